@@ -1,0 +1,95 @@
+"""The two MLlib classifiers, fitted on the train side with balanced class weights."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+
+from matchsieve.models.examples import Examples
+from matchsieve.models.scaling import FEATURE_ARRAY
+from matchsieve.operators.frames import materialize, summarise
+
+Classifier = RandomForestClassificationModel | LogisticRegressionModel
+
+# Label 1 is predicted above this probability.
+DECISION_THRESHOLD = 0.5
+
+_COLUMNS = {
+    "featuresCol": "_vector",
+    "labelCol": "label",
+    "weightCol": "weight",
+    "probabilityCol": "_probabilities",
+    "rawPredictionCol": "_votes",
+    "predictionCol": "_prediction",
+}
+
+_FOREST_BINS = 64
+_REGRESSION_TOLERANCE = 1e-10
+
+_MIN_TASKS = 8
+_ROWS_PER_TASK = 250_000
+
+
+def fit_forest(examples: Examples) -> RandomForestClassificationModel:
+    """Grow the random forest.
+
+    MLlib seeds its bootstrap per partition, so the rows are first laid out by their identity. The
+    forest then depends on the rows alone, not on how they were stored or on the cluster.
+    """
+    settings = examples.settings
+    rows = examples.train_side().selectExpr(
+        *examples.identity, FEATURE_ARRAY, "label", "class_weight AS weight"
+    )
+    forest = RandomForestClassifier(
+        numTrees=settings.forest_trees,
+        maxDepth=settings.forest_depth,
+        minInstancesPerNode=settings.forest_min_leaf,
+        featureSubsetStrategy="sqrt",
+        maxBins=_FOREST_BINS,
+        seed=settings.seed,
+        **_COLUMNS,
+    )
+    return forest.fit(_lay_out(rows, examples.identity, examples.train_rows))
+
+
+def fit_regression(examples: Examples) -> LogisticRegressionModel:
+    """Minimise the weighted log loss plus half the sum of the squared coefficients.
+
+    Equal examples are merged into one with their summed weight, which leaves the loss unchanged.
+    MLlib averages the loss over the weights, and balanced weights sum to the number of rows.
+    """
+    merged = summarise(
+        examples.train_side().groupBy(FEATURE_ARRAY, "label"), weight="count(*) * max(class_weight)"
+    )
+    regression = LogisticRegression(
+        maxIter=examples.settings.regression_iterations,
+        regParam=1 / examples.train_rows,
+        standardization=False,
+        tol=_REGRESSION_TOLERANCE,
+        **_COLUMNS,
+    )
+    return regression.fit(_lay_out(merged, [FEATURE_ARRAY, "label"], examples.train_rows))
+
+
+def add_probability(rows: DataFrame, classifier: Classifier, name: str) -> DataFrame:
+    """Add the classifier's probability of label 1 for each row's `FEATURE_ARRAY`."""
+    predicted = classifier.transform(_with_vector(rows))
+    probability = vector_to_array(predicted[_COLUMNS["probabilityCol"]])[1]
+    return predicted.select(*rows.columns, probability.alias(name))
+
+
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_COLUMNS["featuresCol"], array_to_vector(rows[FEATURE_ARRAY]))
+
+
+def _lay_out(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    """Checkpoint training rows in partitions and an order that `key` alone decides."""
+    tasks = max(_MIN_TASKS, row_count // _ROWS_PER_TASK)
+    ordered = rows.repartition(tasks, *key).sortWithinPartitions(*key)
+    return _with_vector(materialize(ordered.select(FEATURE_ARRAY, "label", "weight")))
