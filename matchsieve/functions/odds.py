@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from matchsieve.functions.numbers import finite, is_finite
+from matchsieve.functions.numbers import finite, finite_or_zero, indicator, is_finite
 
 # Probabilities closer than this count as equal when the favourite is chosen.
 _TIE_TOLERANCE = "1e-12"
@@ -10,9 +10,9 @@ _TIE_TOLERANCE = "1e-12"
 
 def mean_price(prices: Sequence[str]) -> str:
     """The mean of the finite `prices`, null if there is none."""
-    quoted = f"filter(array({', '.join(prices)}), price -> {is_finite('price')})"
-    mean = "try_divide(aggregate(quoted, 0D, (sum, price) -> sum + price), size(quoted))"
-    return f"transform(array({quoted}), quoted -> {mean})[0]"
+    summed = " + ".join(map(finite_or_zero, prices))
+    counted = " + ".join(indicator(is_finite(price)) for price in prices)
+    return f"try_divide({summed}, {counted})"
 
 
 def movement(opening: str, closing: str) -> str:

@@ -6,6 +6,9 @@ _WHITE_SPACE = (
     r"\u2005\u2006\u2007\u2008\u2009\u200A\u2028\u2029\u202F\u205F\u3000'"
 )
 
+_COUNT = r"^\d{1,4}(\.0)?\z"
+_DECIMAL = r"^[+-]?(\d++\.?\d*+|\.\d++)\z"
+
 # The accepted ways to write a date, each with the rewrite that makes it year-month-day.
 _DATE_LAYOUTS = {
     r"^(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z": "$3-$2-$1",
@@ -19,6 +22,11 @@ def trimmed(text: str) -> str:
     return f"btrim({text}, {_WHITE_SPACE})"
 
 
+def has_content(text: str) -> str:
+    """Whether `text` holds anything but white space."""
+    return rf"{text} RLIKE r'\P{{IsWhite_Space}}'"
+
+
 def result_letter(text: str) -> str:
     """A result with its padding removed and h, d and a in upper case."""
     return f"translate({trimmed(text)}, 'hda', 'HDA')"
@@ -31,14 +39,12 @@ def is_result(letter: str) -> str:
 
 def as_count(text: str) -> str:
     """One to four digits, with or without a trailing `.0`, as an int."""
-    bare = trimmed(text)
-    return rf"if({bare} RLIKE r'^\d{{1,4}}(\.0)?\z', int(double({bare})), NULL)"
+    return f"int({_as_number(text, _COUNT)})"
 
 
 def as_decimal(text: str) -> str:
     """A decimal number, possibly signed, as a double."""
-    bare = trimmed(text)
-    return rf"if({bare} RLIKE r'^[+-]?(\d++\.?\d*+|\.\d++)\z', double({bare}), NULL)"
+    return _as_number(text, _DECIMAL)
 
 
 def as_date(text: str) -> str:
@@ -56,3 +62,10 @@ def as_utc_time(text: str) -> str:
     layout = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d)?Z\z"
     parsed = rf"try_to_timestamp({text}, 'yyyy-MM-dd\'T\'HH:mm[:ss]X')"
     return f"if({text} RLIKE r'{layout}', {parsed}, NULL)"
+
+
+def _as_number(text: str, pattern: str) -> str:
+    """Few cells are padded, so trimming is left for those that do not fit as they are."""
+    bare = trimmed(text)
+    return f"""CASE WHEN {text} RLIKE r'{pattern}' THEN double({text})
+                    WHEN {bare} RLIKE r'{pattern}' THEN double({bare}) END"""

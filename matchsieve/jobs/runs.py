@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchsieve.errors import UnusableInputError
 from matchsieve.jobs import ingest, scoring, tables
-from matchsieve.jobs.process import Processed, process_and_store
+from matchsieve.jobs.process import Processed, process_raw_table
 from matchsieve.jobs.resume import Run
 from matchsieve.models.registry import saved_version
 from matchsieve.operators.frames import has
@@ -56,7 +56,7 @@ class _Source:
     ingest: Callable[[Warehouse, Downloads], DataFrame]
 
     def process(self, warehouse: Warehouse) -> Processed:
-        return process_and_store(warehouse, warehouse.read(self.raw_table), self.processed_table)
+        return process_raw_table(warehouse, self.raw_table, self.processed_table)
 
 
 def _ingest_leagues(warehouse: Warehouse, downloads: Downloads) -> DataFrame:

@@ -1,6 +1,12 @@
-"""The two MLlib classifiers, fitted on the train side with balanced class weights."""
+"""The two MLlib classifiers, fitted on the whole train side with balanced class weights.
+
+Both pass over their input dozens of times, and most features take few values. Matches that a
+model cannot tell apart are therefore merged first into rows that carry their summed weight. One
+pass over all matches then leaves a training set that soon stops growing with their number.
+"""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.ml.classification import (
     LogisticRegression,
@@ -11,9 +17,11 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
+from matchsieve.functions.numbers import double
 from matchsieve.models.examples import Examples
 from matchsieve.models.scaling import FEATURE_ARRAY
-from matchsieve.operators.frames import materialize, summarise
+from matchsieve.operators.frames import derive, materialize, summarise
+from matchsieve.operators.sampling import draw_sample
 
 Classifier = RandomForestClassificationModel | LogisticRegressionModel
 
@@ -29,22 +37,37 @@ _COLUMNS = {
     "predictionCol": "_prediction",
 }
 
+# Trees split a feature between at most this many values, chosen from a sample as MLlib does.
 _FOREST_BINS = 64
+_BIN_SAMPLE = 10_000
+
+# Sums of multiples of this are exact, so that the order of summing cannot decide a split.
+_WEIGHT_STEP = 2**-12
+
 _REGRESSION_TOLERANCE = 1e-10
 
-_MIN_TASKS = 8
-_ROWS_PER_TASK = 250_000
+_MIN_ROWS_PER_TASK = 5_000
+_MAX_ROWS_PER_TASK = 100_000
+_USUAL_TASKS = 8
 
 
 def fit_forest(examples: Examples) -> RandomForestClassificationModel:
     """Grow the random forest.
 
-    MLlib seeds its bootstrap per partition, so the rows are first laid out by their identity. The
-    forest then depends on the rows alone, not on how they were stored or on the cluster.
+    Matches that share all bins are merged into as many blocks as a leaf needs rows. A leaf then
+    has enough blocks exactly when it has enough matches, and the bootstrap draws blocks.
     """
     settings = examples.settings
-    rows = examples.train_side().selectExpr(
-        *examples.identity, FEATURE_ARRAY, "label", "class_weight AS weight"
+    binned = ", ".join(
+        _nearest(f"{FEATURE_ARRAY}[{index}]", values)
+        for index, values in enumerate(_bin_values(examples))
+    )
+    alike = _count_alike(derive(examples.train_side(), {FEATURE_ARRAY: f"array({binned})"}))
+    parts = f"least(count, {settings.forest_min_leaf})"
+    step = double(_WEIGHT_STEP)
+    blocks = derive(
+        alike.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS block"),
+        weight=f"((count + block) div {parts}) * rint(class_weight / {step}) * {step}",
     )
     forest = RandomForestClassifier(
         numTrees=settings.forest_trees,
@@ -55,18 +78,15 @@ def fit_forest(examples: Examples) -> RandomForestClassificationModel:
         seed=settings.seed,
         **_COLUMNS,
     )
-    return forest.fit(_lay_out(rows, examples.identity, examples.train_rows))
+    return forest.fit(_lay_out(blocks, [FEATURE_ARRAY, "label", "block"]))
 
 
 def fit_regression(examples: Examples) -> LogisticRegressionModel:
     """Minimise the weighted log loss plus half the sum of the squared coefficients.
 
-    Equal examples are merged into one with their summed weight, which leaves the loss unchanged.
     MLlib averages the loss over the weights, and balanced weights sum to the number of rows.
     """
-    merged = summarise(
-        examples.train_side().groupBy(FEATURE_ARRAY, "label"), weight="count(*) * max(class_weight)"
-    )
+    merged = derive(_count_alike(examples.train_side()), weight="count * class_weight")
     regression = LogisticRegression(
         maxIter=examples.settings.regression_iterations,
         regParam=1 / examples.train_rows,
@@ -74,7 +94,7 @@ def fit_regression(examples: Examples) -> LogisticRegressionModel:
         tol=_REGRESSION_TOLERANCE,
         **_COLUMNS,
     )
-    return regression.fit(_lay_out(merged, [FEATURE_ARRAY, "label"], examples.train_rows))
+    return regression.fit(_lay_out(merged, [FEATURE_ARRAY, "label"]))
 
 
 def add_probability(rows: DataFrame, classifier: Classifier, name: str) -> DataFrame:
@@ -84,12 +104,49 @@ def add_probability(rows: DataFrame, classifier: Classifier, name: str) -> DataF
     return predicted.select(*rows.columns, probability.alias(name))
 
 
+def _bin_values(examples: Examples) -> list[list[float]]:
+    """Per feature, the distinct values among its evenly spaced class-weighted quantiles."""
+    rows = examples.train_side().select(*examples.identity, FEATURE_ARRAY, "class_weight")
+    seed = examples.settings.seed
+    sample = draw_sample(rows, examples.identity, _BIN_SAMPLE, examples.train_rows, seed)
+    shares = ", ".join(double(step / (_FOREST_BINS - 1)) for step in range(_FOREST_BINS))
+    values = sample.selectExpr(f"posexplode({FEATURE_ARRAY}) AS (feature, value)", "class_weight")
+    quantiles = summarise(
+        values.groupBy("feature"),
+        values=f"percentile(value, array({shares}), bigint(100 * class_weight))",
+    )
+    return [sorted(set(values)) for _, values in sorted(quantiles.collect())]
+
+
+def _nearest(number: str, values: Sequence[float]) -> str:
+    """The closest of the sorted `values`.
+
+    Trees split midway between two of them, so they treat `number` exactly like that value.
+    """
+    if len(values) == 1:
+        return double(values[0])
+    choices = " ".join(
+        f"WHEN {number} <= {double((low + high) / 2)} THEN {double(low)}"
+        for low, high in pairwise(values)
+    )
+    return f"CASE {choices} ELSE {double(values[-1])} END"
+
+
+def _count_alike(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(FEATURE_ARRAY, "label", "class_weight").count()
+
+
 def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_COLUMNS["featuresCol"], array_to_vector(rows[FEATURE_ARRAY]))
 
 
-def _lay_out(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
-    """Checkpoint training rows in partitions and an order that `key` alone decides."""
-    tasks = max(_MIN_TASKS, row_count // _ROWS_PER_TASK)
-    ordered = rows.repartition(tasks, *key).sortWithinPartitions(*key)
-    return _with_vector(materialize(ordered.select(FEATURE_ARRAY, "label", "weight")))
+def _lay_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Put training rows into partitions, and into an order, that their `key` alone decides.
+
+    MLlib seeds and sums per partition. This makes a model depend on the rows only, not on how they
+    were stored or on the size of the cluster.
+    """
+    rows = materialize(rows.select(*key, "weight"))
+    count = rows.count()
+    tasks = max(min(count // _MIN_ROWS_PER_TASK + 1, _USUAL_TASKS), count // _MAX_ROWS_PER_TASK)
+    return _with_vector(rows.repartition(tasks, *key).sortWithinPartitions(*key))

@@ -1,10 +1,15 @@
-"""From raw rows with features to processed matches: cleaning, team form and flags."""
+"""From raw rows to processed matches: cleaning, team form and flags.
+
+Repeats and form are settled on the few columns that decide them. Joining the outcome back by the
+unique ordinal drops the repeats from the full rows, which are shuffled only that once.
+"""
 
 from pyspark.sql import DataFrame
 
 from matchsieve.config import DEFAULT_FLAG_RULES, FlagRules
-from matchsieve.operators.cleaning import drop_repeats, tidy_matches
+from matchsieve.operators.cleaning import complete_matches, drop_repeats, tidy_matches
 from matchsieve.operators.distribution import Spread
+from matchsieve.operators.features import add_league_features, add_match_totals
 from matchsieve.operators.flags import add_flags
 from matchsieve.operators.form import form_before_match
 from matchsieve.operators.frames import materialize, present
@@ -13,17 +18,32 @@ from matchsieve.session import side_by_side
 
 
 def process_matches(raw: DataFrame, rules: FlagRules = DEFAULT_FLAG_RULES) -> DataFrame:
-    """Clean league or cup rows, and add both teams' form and the anomaly flags.
+    """Clean league or cup rows that have their features, and add team form and anomaly flags."""
+    form, cards = _form_and_cards(raw)
+    return add_flags(_with_form(tidy_matches(raw), form), cards, rules)
+
 
-    Repeats and form are settled on the few columns that decide them. Joining the outcome back by
-    the unique ordinal drops the repeats from the full rows, which are shuffled only that once.
+def process_history(history: DataFrame, rules: FlagRules = DEFAULT_FLAG_RULES) -> DataFrame:
+    """`process_matches` for league rows that have no features yet.
+
+    They are added after the shuffle, which is a third smaller that way when all columns are kept.
+    A query that needs only a few of them is better off adding them first.
     """
-    keys = MatchKeys.of(raw)
-    tidy = tidy_matches(raw)
-    deciding = present(tidy, [*keys.ordinal, *keys.match, *RESULT, "total_cards"])
-    results = materialize(drop_repeats(tidy.select(deciding)))
+    form, cards = _form_and_cards(add_match_totals(history))
+    return add_flags(tidy_matches(add_league_features(_with_form(history, form))), cards, rules)
+
+
+def _form_and_cards(rows: DataFrame) -> tuple[DataFrame, Spread]:
+    """The form before each match that cleaning keeps, and the spread of those matches' cards."""
+    keys = MatchKeys.of(rows)
+    deciding = rows.select(present(rows, [*keys.ordinal, *keys.match, *RESULT, "total_cards"]))
+    results = materialize(drop_repeats(complete_matches(deciding)))
     match_count, cards = side_by_side(
-        raw.sparkSession, results.count, lambda: Spread.of(results, "total_cards")
+        rows.sparkSession, results.count, lambda: Spread.of(results, "total_cards")
     )
-    form = form_before_match(results, match_count)
-    return add_flags(tidy.join(form.hint("merge"), list(keys.ordinal)), cards, rules)
+    return form_before_match(results, match_count), cards
+
+
+def _with_form(rows: DataFrame, form: DataFrame) -> DataFrame:
+    # Both sides grow with the data, so neither is to be broadcast on a low size estimate.
+    return rows.join(form.hint("merge"), list(MatchKeys.of(rows).ordinal))

@@ -5,8 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from matchsieve.config import FLAGS
-from matchsieve.jobs import tables
-from matchsieve.jobs.process import process_and_store
+from matchsieve.jobs.process import process_league_history
 from matchsieve.operators import features
 from matchsieve.operators.cleaning import clean_matches, with_both_teams
 from matchsieve.operators.flags import flag_cards_by_referee
@@ -51,8 +50,8 @@ def team_form_before_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def process_league_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean league matches with all features, team form and the seven flags."""
-    raw = stages.raw_league(spark, data_dir)
-    matches = process_and_store(Warehouse(spark), raw, tables.PROCESSED_LEAGUE).matches
+    history = stages.league_history(spark, data_dir)
+    matches = process_league_history(Warehouse(spark), history).matches
     evidence = ["odds_movement_abs_max", "total_cards", "home_win_streak"]
     return matches.select(present(matches, [*_MATCH, *evidence, *FLAGS, "total_flags"]))
 

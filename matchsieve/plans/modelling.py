@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from matchsieve.config import DEFAULT_MODEL_SETTINGS, LEAGUE_FEATURES
-from matchsieve.jobs import run_log, scoring, tables
+from matchsieve.jobs import run_log, scoring
+from matchsieve.jobs.process import process_league_history
 from matchsieve.models import classifiers, registry
 from matchsieve.models.evaluation import classifier_quality, label_outputs
 from matchsieve.models.examples import Examples
@@ -85,8 +86,7 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of a saved and reloaded model, beside those of the run that trained it."""
     warehouse = Warehouse(spark)
-    processed = stages.processed_league(spark, data_dir)
-    warehouse.replace(tables.PROCESSED_LEAGUE, processed, by_season=True)
+    process_league_history(warehouse, stages.league_history(spark, data_dir))
     trained = scoring.train_and_score(warehouse)
     trained = materialize(trained.selectExpr("row_id", "integrity_score AS trained_score"))
     rescored = scoring.score_with_saved_model(warehouse)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from matchsieve.jobs import ingest, tables
-from matchsieve.jobs.process import process_and_store
+from matchsieve.jobs.process import process_raw_table
 from matchsieve.jobs.scoring import LEAGUE_MODEL
 from matchsieve.models.integrity import Training, train
 from matchsieve.models.labels import LABEL_INPUTS
@@ -15,7 +15,7 @@ from matchsieve.operators.cleaning import clean_matches
 from matchsieve.operators.ensemble import add_scores
 from matchsieve.operators.features import add_league_features, add_league_name
 from matchsieve.operators.frames import materialize, present
-from matchsieve.operators.processing import process_matches
+from matchsieve.operators.processing import process_history, process_matches
 from matchsieve.sources import cup_json
 from matchsieve.sources.inputs import read_input
 from matchsieve.sources.warehouse import Warehouse
@@ -80,7 +80,7 @@ def warehouse_with_model(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def store_processed_league(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Store the processed league matches, with their league names."""
-    matches = named(processed_league(warehouse.spark, data_dir), data_dir)
+    matches = named(process_history(league_history(warehouse.spark, data_dir)), data_dir)
     return warehouse.replace(tables.PROCESSED_LEAGUE, matches, by_season=True)
 
 
@@ -91,5 +91,5 @@ def store_raw_cup(warehouse: Warehouse, data_dir: str) -> DataFrame:
 
 def store_processed_cup(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Store the raw cup matches, and the processed ones made from that table."""
-    raw = store_raw_cup(warehouse, data_dir)
-    return process_and_store(warehouse, raw, tables.PROCESSED_CUP).matches
+    store_raw_cup(warehouse, data_dir)
+    return process_raw_table(warehouse, tables.RAW_CUP, tables.PROCESSED_CUP).matches

@@ -18,6 +18,14 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Match tables are wide. Fused into one generated method, their projections pass the 8000 bytes
+# beyond which the JVM never compiles a method, and run five times slower. With these settings
+# Spark generates many small methods for them instead. They have no effect on results.
+_WIDE_ROW_SETTINGS = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.maxFields": "30",
+}
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by `settings`."""
@@ -25,6 +33,13 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("matchsieve").config(map=options).getOrCreate()
 
 
+def tune_for_wide_rows(spark: SparkSession) -> None:
+    """Apply the code generation settings for wide rows, except those the user has chosen."""
+    for key, value in _WIDE_ROW_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

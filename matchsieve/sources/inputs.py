@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchsieve.errors import MissingTableError
 from matchsieve.operators.frames import collect_lookup
 from matchsieve.schemas import INPUT_SCHEMAS
+from matchsieve.session import tune_for_wide_rows
 from matchsieve.sources.files import Files
 
 # Read with the columns it really has, because those decide which features and flags apply.
@@ -21,6 +22,7 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     path = _path(data_dir, table)
     if not has_input(spark, data_dir, table):
         raise MissingTableError(f"Input table {table} not found at {path}")
+    tune_for_wide_rows(spark)
     reader = spark.read if table == _OPEN_LAYOUT else spark.read.schema(INPUT_SCHEMAS[table])
     return reader.parquet(path)
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from matchsieve.errors import MissingTableError
 from matchsieve.functions.dates import season_start
 from matchsieve.operators.frames import derive
-from matchsieve.session import shared_folder
+from matchsieve.session import shared_folder, tune_for_wide_rows
 from matchsieve.sources.files import Files
 
 # Tables stored by season have one folder per first year. The season's own text stays a data
@@ -40,6 +40,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         """Open the warehouse at `root`, or a new one in the session's shared folder."""
+        tune_for_wide_rows(spark)
         self.spark = spark
         self.root = str(root or f"{shared_folder(spark)}/matchsieve-{fresh_name()}").rstrip("/")
         self.files = Files(spark)
