@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchsieve.config import DEFAULT_MODEL_SETTINGS, ModelSettings
-from matchsieve.errors import UnusableInputError
 from matchsieve.functions.numbers import double
 from matchsieve.models import isolation_trees
 from matchsieve.models.isolation_trees import expected_path_length, grow_tree, mean_path_lengths
@@ -66,6 +65,8 @@ class IsolationForest:
 
     def anomaly_score(self) -> Column:
         """How quickly a row's `FEATURE_ARRAY` is isolated: 0 to 1, higher being more unusual."""
+        if self.trees.num_rows == 0:
+            return F.expr(double(None))
         arrays = [np.stack(self.trees[part].to_numpy()) for part in _TREE_PARTS]
         usual_path = expected_path_length(self.trees["sample_size"][0].as_py()) or 1.0
 
@@ -90,8 +91,6 @@ def _tree_samples(rows: DataFrame, identity: tuple[str, ...], settings: ModelSet
     tree that is the same as drawing from all rows.
     """
     row_count = rows.count()
-    if row_count == 0:
-        raise UnusableInputError("An isolation forest needs at least one match")
     sample_size = min(settings.isolation_sample, row_count)
     pool_size = min(settings.isolation_trees * sample_size, row_count)
     points = rows.selectExpr(*identity, f"{FEATURE_ARRAY} AS point")

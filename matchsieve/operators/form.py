@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchsieve.operators.frames import derive
-from matchsieve.operators.slices import SLICE, slice_large_groups
+from matchsieve.operators.slices import IN_LARGE_GROUP, SLICE, slice_large_groups
 from matchsieve.schemas import SIDES, MatchKeys
 
 RECENT_RESULTS = 5
@@ -114,7 +114,7 @@ def _records_before(entries: DataFrame, order: Sequence[str], entry_count: int)
         return _accumulate(entries, ["team"], order, skip_current=True)
 
     partition = ["team", SLICE]
-    slices = join_records(sliced.where(f"{SLICE} IS NOT NULL"), partition, order)
+    slices = join_records(sliced.where(IN_LARGE_GROUP), partition, order)
     earlier = _accumulate(slices, ["team"], [SLICE], skip_current=True).selectExpr(
         *partition, *(f"{field} AS earlier_{field}" for field in RECORD)
     )

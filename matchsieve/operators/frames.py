@@ -18,6 +18,8 @@ MAX_LOOKUP_ROWS = 10_000
 def derive(rows: DataFrame, columns: Mapping[str, str] | None = None, **more: str) -> DataFrame:
     """Add or replace columns, each given as a SQL expression over the existing ones."""
     expressions = {**(columns or {}), **more}
+    if not expressions:
+        return rows
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 

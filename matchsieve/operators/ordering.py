@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchsieve.operators.frames import derive, materialize, summarise
-from matchsieve.operators.slices import SLICE, slice_large_groups
+from matchsieve.operators.slices import IN_LARGE_GROUP, SLICE, slice_large_groups
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -42,7 +42,7 @@ def with_running_total(
         return _running_total(rows, group, order, weight)
 
     partition = [*group, SLICE]
-    large = sliced.where(f"{SLICE} IS NOT NULL")
+    large = sliced.where(IN_LARGE_GROUP)
     slices = summarise(large.groupBy(partition), weight=f"sum({weight})")
     offsets = _running_total(slices, group, [SLICE], "weight").selectExpr(
         *partition, "before AS _earlier_slices", "total AS _all_slices"

@@ -7,13 +7,14 @@ group amount to. Where the cuts fall affects the speed of such an operator, neve
 
 from collections.abc import Sequence
 
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from matchsieve.operators.frames import derive, summarise
 
 SLICE = "_slice"
+IN_LARGE_GROUP = "_in_large_group"
 
 SLICE_ROWS_SETTING = "spark.matchsieve.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -27,7 +28,7 @@ _SAMPLES_PER_SLICE = 20
 def slice_large_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], row_count: int
 ) -> DataFrame | None:
-    """Add `SLICE`, which rises with `order` inside each large group and is null in the others.
+    """Add `IN_LARGE_GROUP`, and `SLICE`, which rises with `order` there and is 0 elsewhere.
 
     `order` lists ascending SQL expressions that together are unique within a group. Returns None
     if no group is large, in which case a plain window is the better plan.
@@ -37,31 +38,41 @@ def slice_large_groups(
     if row_count <= 2 * slice_rows:
         return None
 
-    keyed = derive(rows, _group=f"xxhash64({', '.join(group)})", _key=f"struct({', '.join(order)})")
-    cuts = _choose_cuts(keyed.select("_group", "_key"), slice_rows)
-    chosen = cuts.toArrow()
-    if chosen.num_rows == 0:
+    group_hash = f"xxhash64({', '.join(group)})"
+    terms = ", ".join(f"{term} AS term_{index}" for index, term in enumerate(order))
+    keyed = derive(rows, _key=f"struct({group_hash} AS group_hash, {terms})")
+    cuts = _choose_cuts(keyed.select("_key"), slice_rows)
+    if not cuts.groups:
         return None
 
-    fixed_cuts = F.broadcast(rows.sparkSession.createDataFrame(chosen, cuts.schema))
-    most_cuts = pc.max(pc.list_value_length(chosen["_cuts"])).as_py()
-    sliced = _count_cuts_passed(keyed.join(fixed_cuts, "_group", "left"), most_cuts)
-    return sliced.select(*rows.columns, SLICE)
+    # Spark folds the cuts into one constant, so no row has to carry them.
+    listed = F.sort_array(F.from_json(F.lit(cuts.json), ArrayType(keyed.schema["_key"].dataType)))
+    is_large = F.expr(f"{group_hash} IN ({', '.join(f'{value}L' for value in cuts.groups)})")
+    passed = _cuts_passed(listed, cuts.size, F.col("_key"))
+    columns = {IN_LARGE_GROUP: is_large, SLICE: F.when(is_large, passed).otherwise(0)}
+    return keyed.withColumns(columns).drop("_key")
 
 
-def _choose_cuts(keys: DataFrame, slice_rows: int) -> DataFrame:
-    """Per large group, the sorted keys that lie about `slice_rows` rows apart."""
+def _choose_cuts(keys: DataFrame, slice_rows: int) -> Row:
+    """The keys that lie about `slice_rows` rows apart in a group, and the groups that have any."""
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    position = F.row_number().over(Window.partitionBy("_group").orderBy("_key"))
-    sample = keys.sample(stride / slice_rows, seed=0).withColumn("position", position)
-    cuts = sample.where(f"position % {stride} = 0")
-    return summarise(cuts.groupBy("_group"), _cuts="sort_array(collect_list(_key))")
-
-
-def _count_cuts_passed(rows: DataFrame, most_cuts: int) -> DataFrame:
-    """Binary search for `_key` in `_cuts`, with one projection per halving."""
-    rows = derive(rows, {SLICE: "if(_cuts IS NULL, NULL, 0)"})
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = f"{SLICE} + {1 << bit}"
-        rows = derive(rows, {SLICE: f"if(get(_cuts, {further} - 1) <= _key, {further}, {SLICE})"})
-    return rows
+    sample = derive(
+        keys.sample(stride / slice_rows, seed=0),
+        position="row_number() OVER (PARTITION BY _key.group_hash ORDER BY _key)",
+    )
+    return summarise(
+        sample.where(f"position % {stride} = 0"),
+        size="count(*)",
+        json="to_json(collect_list(_key))",
+        groups="collect_set(_key.group_hash)",
+    ).first()
+
+
+def _cuts_passed(cuts: Column, size: int, key: Column) -> Column:
+    """How many of the `size` sorted `cuts` are at most `key`, by binary search."""
+    steps = [1 << bit for bit in reversed(range(size.bit_length()))]
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -99,6 +99,11 @@ def cup_top_home_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return cup.top_home_teams(stages.raw_cup(spark, data_dir))
 
 
+def cup_top_scoring_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 teams that scored the most cup goals."""
+    return cup.top_scoring_teams(stages.raw_cup(spark, data_dir))
+
+
 def cup_matches_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cup matches, results and goals per host country."""
     return cup.matches_by_country(stages.raw_cup(spark, data_dir))

@@ -96,6 +96,12 @@ def match_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.match_highlights(requests, stages.processed_league(spark, data_dir))
 
 
+def match_fact_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each detail request, the match's score, shots, corners, cards and form, side by side."""
+    requests = read_input(spark, data_dir, "match_lookups")
+    return details.match_fact_sheets(requests, stages.processed_league(spark, data_dir))
+
+
 def _store_scores(warehouse: Warehouse, data_dir: str) -> DataFrame:
     rows = stages.outside_scores(warehouse.spark, data_dir)
     return warehouse.replace(tables.OUTSIDE_SCORES, rows, by_season=True)

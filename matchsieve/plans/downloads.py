@@ -28,6 +28,12 @@ def league_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.drop("league_code", "season", "fetched_at")
 
 
+def league_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every download and line that an ingest leaves out, with the reason, to follow up on."""
+    audit = league_csv.audit_files(league_csv.open_files(*_downloads(spark, data_dir)))
+    return league_csv.rejections(audit).select("file_id", "league_code", "season", "line_no", "reason")
+
+
 def ingest_league_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all downloads, whatever their layout, into one typed raw table with features."""
     leagues = read_input(spark, data_dir, "leagues")

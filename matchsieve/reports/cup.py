@@ -59,6 +59,20 @@ def top_home_teams(matches: DataFrame, limit: int = 15) -> DataFrame:
     return top_rows(counts, ["-home_matches", "home_team"], limit)
 
 
+def top_scoring_teams(matches: DataFrame, limit: int = 15) -> DataFrame:
+    """The teams with the most goals, at home and away together; fewer matches break a tie."""
+    sides = matches.selectExpr(
+        "stack(2, home_team, home_goals, away_team, away_goals) AS (team, scored)"
+    )
+    totals = summarise(
+        sides.where("team IS NOT NULL").groupBy("team"),
+        matches="count(*)",
+        goals="sum(scored)",
+        goals_per_match="avg(scored)",
+    )
+    return top_rows(totals, ["-goals", "matches", "team"], limit)
+
+
 def matches_by_country(matches: DataFrame) -> DataFrame:
     """Matches, results and goals per host country."""
     return summarise(

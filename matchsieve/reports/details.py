@@ -9,7 +9,7 @@ from matchsieve.operators.flags import raised_flags
 from matchsieve.operators.frames import derive, present, text_map
 from matchsieve.operators.ordering import first_per_key
 from matchsieve.reports.scores import add_level_labels, score_identity
-from matchsieve.schemas import MATCH_KEY, MatchKeys
+from matchsieve.schemas import MATCH_KEY, RESULT, SIDES, MatchKeys
 
 # The key figures of a match, each with the test that makes it stand out.
 HIGHLIGHTS = {
@@ -22,6 +22,18 @@ HIGHLIGHTS = {
     "total_flags": ">= 2",
 }
 
+_FACTS = (
+    *RESULT,
+    "ht_result",
+    *(
+        f"{side}_{fact}"
+        for fact in ("shots", "corners", "yellow_cards", "red_cards", "form_last5")
+        for side in SIDES
+    ),
+    "home_win_streak",
+    "away_loss_streak",
+)
+
 
 def flag_reasons(matches: DataFrame, display_labels: DataFrame) -> DataFrame:
     """Add the names, captions and explanations of each processed match's raised flags."""
@@ -52,6 +64,12 @@ def match_highlights(requests: DataFrame, matches: DataFrame) -> DataFrame:
     return known.select("request_id", "metric", *identity, "metric_value", "highlighted")
 
 
+def match_fact_sheets(requests: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per request that finds a processed match: both sides' score, statistics and form."""
+    facts = present(matches, [*MatchKeys.of(matches).ordinal, *_FACTS])
+    return _distinct(requests).join(matches, list(MATCH_KEY)).select("request_id", *facts)
+
+
 def match_details(
     requests: DataFrame, scores: DataFrame, matches: DataFrame, display_labels: DataFrame
 ) -> DataFrame:

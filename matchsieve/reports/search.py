@@ -9,7 +9,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchsieve.operators.frames import collect_lookup, derive
+from matchsieve.operators.frames import collect_lookup, derive, materialize
 from matchsieve.operators.ordering import with_running_total
 from matchsieve.reports.scores import score_identity
 from matchsieve.schemas import TEAMS
@@ -18,6 +18,14 @@ PAGE_SIZE = 20
 MIN_PATTERN_LENGTH = 2
 
 _SHOWN = ("league_name", "season", "integrity_score", "alert_level")
+_DISPLAY = {
+    "date_text": "string(match_date)",
+    "score_display": "array_join(array(string(home_goals), string(away_goals)), ' - ', '?')",
+}
+
+# Rises from new matches to old ones to undated ones.
+_AGE = f"coalesce(-bigint(unix_date(match_date)), {2**32})"
+_DAY = ["search_id", "age"]
 
 
 @dataclass(frozen=True)
@@ -68,38 +76,25 @@ def search_pages(scores: DataFrame, searches: Sequence[Search]) -> DataFrame:
     """Answer all `searches` together, each with its page of hits.
 
     Hits are never sorted as a whole, so a deep page costs no more than the first. One pass counts
-    them per day, which tells the days that a page touches; a second ranks the hits of those days.
+    them per day, which tells the days that a page touches; a second reads and ranks only those.
     """
     identity = score_identity(scores)
-    day = ["search_id", "age"]
-    hits = _hits(scores, searches)
-
-    per_day = hits.groupBy(*day, "skipped").count()
-    page_days = (
-        with_running_total(per_day, ["search_id"], ["age"], "count")
-        .where(f"before < skipped + {PAGE_SIZE} AND before + count > skipped")
-        .selectExpr(*day, "before AS newer_hits", "total AS total_hits")
-    )
-    # A page touches at most as many days as it has rows, which bounds the broadcast.
-    nearby = hits.join(F.broadcast(page_days), day).selectExpr(
-        *day,
-        "skipped",
-        "newer_hits",
-        "total_hits",
-        *identity,
-        "string(match_date) AS date_text",
-        *TEAMS,
-        "concat(nvl(string(home_goals), '?'), ' - ', nvl(string(away_goals), '?')) AS score_display",
-        *_SHOWN,
-    )
-    placed = derive(with_running_total(nearby, day, identity), place="newer_hits + before + 1")
-    return placed.where(f"place - skipped BETWEEN 1 AND {PAGE_SIZE}").select(
-        "search_id", "place", "total_hits", *identity, "date_text", *TEAMS, "score_display", *_SHOWN
-    )
+    scores = derive(scores, age=_AGE)
+    days = _page_days(_hits(scores, searches))
+
+    # A page touches at most as many days as it has rows, which bounds this list and the broadcast.
+    ages = ", ".join(["NULL", *(str(age) for (age,) in days.select("age").distinct().collect())])
+    nearby = _hits(scores.where(f"age IN ({ages})"), searches).join(F.broadcast(days), _DAY)
+    shown = ["total_hits", *identity, "date_text", *TEAMS, "score_display", *_SHOWN]
+    listed = derive(nearby, _DISPLAY).select(*_DAY, "skipped", "newer_hits", *shown)
+
+    placed = derive(with_running_total(listed, _DAY, identity), place="newer_hits + before + 1")
+    page = placed.where(f"place - skipped BETWEEN 1 AND {PAGE_SIZE}")
+    return page.select("search_id", "place", *shown)
 
 
 def _hits(scores: DataFrame, searches: Sequence[Search]) -> DataFrame:
-    """One row per score and search that it satisfies. `age` rises from new to old to undated."""
+    """One row per score and search that it satisfies."""
     found = [
         F.when(
             search.condition(scores.sparkSession),
@@ -108,8 +103,15 @@ def _hits(scores: DataFrame, searches: Sequence[Search]) -> DataFrame:
         for search in searches
     ]
     listed = F.array(*found).cast("array<struct<search_id: bigint, skipped: bigint>>")
-    hits = scores.select("*", F.inline(listed)).where("search_id IS NOT NULL")
-    return derive(hits, age=f"coalesce(-bigint(unix_date(match_date)), {2**32}L)")
+    return scores.select("*", F.inline(listed)).where("search_id IS NOT NULL")
+
+
+def _page_days(hits: DataFrame) -> DataFrame:
+    """The days with hits on each search's page, and how many of its hits are newer."""
+    per_day = hits.groupBy(*_DAY, "skipped").count()
+    counted = with_running_total(per_day, ["search_id"], ["age"], "count")
+    touched = counted.where(f"before < skipped + {PAGE_SIZE} AND before + count > skipped")
+    return materialize(touched.selectExpr(*_DAY, "before AS newer_hits", "total AS total_hits"))
 
 
 def _is_valid_pattern(spark: SparkSession, pattern: str) -> bool:

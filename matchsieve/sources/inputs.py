@@ -1,36 +1,66 @@
-"""The input tables: one Parquet file or folder each, named `<table>.parquet`."""
+"""The input tables of a data folder.
+
+Each is a Parquet file or folder named `<table>.parquet`. The two download tables may instead be a
+folder `<table>/` of the downloaded files themselves.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matchsieve.errors import MissingTableError
-from matchsieve.operators.frames import collect_lookup
+from matchsieve.functions.text import as_count, as_date
+from matchsieve.operators.frames import collect_lookup, derive
 from matchsieve.schemas import INPUT_SCHEMAS
 from matchsieve.session import tune_for_wide_rows
 from matchsieve.sources.files import Files
+from matchsieve.sources.headers import STANDARD_ALIASES
+from matchsieve.sources.landing import read_cup_folder, read_league_folder
 
-# Read with the columns it really has, because those decide which features and flags apply.
-_OPEN_LAYOUT = "league_matches"
+_FOLDER_READERS = {"league_files": read_league_folder, "cup_scoreboards": read_cup_folder}
+_TEXT_READERS = {"int": as_count, "date": as_date}
 
 
 def has_input(spark: SparkSession, data_dir: str, table: str) -> bool:
-    """Whether `data_dir` holds `table`."""
-    return Files(spark).exists(_path(data_dir, table))
+    """Whether `data_dir` holds `table` in either form."""
+    files, stem = Files(spark), _stem(data_dir, table)
+    return files.exists(f"{stem}.parquet") or (table in _FOLDER_READERS and files.exists(stem))
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one of the tables of `INPUT_SCHEMAS` from `data_dir`."""
-    path = _path(data_dir, table)
-    if not has_input(spark, data_dir, table):
-        raise MissingTableError(f"Input table {table} not found at {path}")
+    """Read one of the tables of `INPUT_SCHEMAS` from `data_dir`.
+
+    The league history keeps the columns it really has, since they decide which flags apply.
+    """
     tune_for_wide_rows(spark)
-    reader = spark.read if table == _OPEN_LAYOUT else spark.read.schema(INPUT_SCHEMAS[table])
-    return reader.parquet(path)
+    stem = _stem(data_dir, table)
+    if Files(spark).exists(f"{stem}.parquet"):
+        if table == "league_matches":
+            return _with_declared_types(spark.read.parquet(f"{stem}.parquet"), INPUT_SCHEMAS[table])
+        return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{stem}.parquet")
+    if has_input(spark, data_dir, table):
+        return _FOLDER_READERS[table](spark, stem)
+    raise MissingTableError(f"Input table {table} not found at {stem}.parquet")
 
 
 def read_aliases(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """The column name that each known CSV header stands for."""
+    """The column that each known CSV header stands for; the customary ones without a table."""
+    if not has_input(spark, data_dir, "header_aliases"):
+        return STANDARD_ALIASES
     return dict(collect_lookup(read_input(spark, data_dir, "header_aliases"), "header_aliases"))
 
 
-def _path(data_dir: str, table: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+def _with_declared_types(rows: DataFrame, schema: str) -> DataFrame:
+    """Convert columns that were stored with another type. Values that do not fit become null."""
+    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+
+    def converted(column: str, stored: str) -> str:
+        if stored == "string" and declared[column] in _TEXT_READERS:
+            return _TEXT_READERS[declared[column]](column)
+        return f"try_cast({column} AS {declared[column]})"
+
+    others = {column: stored for column, stored in rows.dtypes if declared.get(column, stored) != stored}
+    return derive(rows, {column: converted(column, stored) for column, stored in others.items()})
+
+
+def _stem(data_dir: str, table: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{table}"
