@@ -46,9 +46,11 @@ _WEIGHT_STEP = 2**-12
 
 _REGRESSION_TOLERANCE = 1e-10
 
+# Each model is fitted with its usual number of tasks, unless they would be too small or too large.
+_FOREST_TASKS = 8
+_REGRESSION_TASKS = 2
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 100_000
-_USUAL_TASKS = 8
 
 
 def fit_forest(examples: Examples) -> RandomForestClassificationModel:
@@ -78,7 +80,7 @@ def fit_forest(examples: Examples) -> RandomForestClassificationModel:
         seed=settings.seed,
         **_COLUMNS,
     )
-    return forest.fit(_lay_out(blocks, [FEATURE_ARRAY, "label", "block"]))
+    return forest.fit(_lay_out(blocks, [FEATURE_ARRAY, "label", "block"], _FOREST_TASKS))
 
 
 def fit_regression(examples: Examples) -> LogisticRegressionModel:
@@ -94,7 +96,7 @@ def fit_regression(examples: Examples) -> LogisticRegressionModel:
         tol=_REGRESSION_TOLERANCE,
         **_COLUMNS,
     )
-    return regression.fit(_lay_out(merged, [FEATURE_ARRAY, "label"]))
+    return regression.fit(_lay_out(merged, [FEATURE_ARRAY, "label"], _REGRESSION_TASKS))
 
 
 def add_probability(rows: DataFrame, classifier: Classifier, name: str) -> DataFrame:
@@ -140,7 +142,7 @@ def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_COLUMNS["featuresCol"], array_to_vector(rows[FEATURE_ARRAY]))
 
 
-def _lay_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _lay_out(rows: DataFrame, key: Sequence[str], usual_tasks: int) -> DataFrame:
     """Put training rows into partitions, and into an order, that their `key` alone decides.
 
     MLlib seeds and sums per partition. This makes a model depend on the rows only, not on how they
@@ -148,5 +150,5 @@ def _lay_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     rows = materialize(rows.select(*key, "weight"))
     count = rows.count()
-    tasks = max(min(count // _MIN_ROWS_PER_TASK + 1, _USUAL_TASKS), count // _MAX_ROWS_PER_TASK)
+    tasks = max(min(count // _MIN_ROWS_PER_TASK + 1, usual_tasks), count // _MAX_ROWS_PER_TASK)
     return _with_vector(rows.repartition(tasks, *key).sortWithinPartitions(*key))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
@@ -25,19 +27,23 @@ class Scaling:
 
     @staticmethod
     def fit(matches: DataFrame, features: Sequence[str]) -> Scaling:
-        """Measure those of `features` that the table has, in one pass."""
+        """Measure those of `features` that the table has, in one pass.
+
+        The last bit of a mean can tip a split in a tree, so the sums are made independent of the
+        order of the rows. That is what lets a training run be repeated exactly.
+        """
         usable = present(matches, features)
         if not usable:
             raise UnusableInputError(f"The table has none of the features {list(features)}")
+        whole = {name for name, data_type in matches.dtypes if data_type in ("int", "bigint")}
+
+        def sums(x: str) -> str:
+            summed = "sum({})".format if x in whole else _steady_sum
+            return f"struct(count(*), min({x}), max({x}), {summed(x)}, {summed(f'{x} * {x}')})"
+
         filled = matches.selectExpr(*(f"{_filled(feature)} AS {feature}" for feature in usable))
-        measured = filled.selectExpr(
-            *(
-                f"if(min({f}) < max({f}), array(avg({f}), stddev_pop({f})), "
-                f"array(coalesce(min({f}), 0), 1D))"
-                for f in usable
-            )
-        ).first()
-        return Scaling(dict(zip(usable, map(tuple, measured), strict=True)))
+        measured = filled.selectExpr(*map(sums, usable)).first()
+        return Scaling({name: _moments(*row) for name, row in zip(usable, measured, strict=True)})
 
     @property
     def features(self) -> list[str]:
@@ -63,5 +69,20 @@ class Scaling:
         }
 
 
+def _steady_sum(number: str) -> str:
+    """Sum in two parts: multiples of 1/1024, which add up exactly, and rests too small to matter."""
+    coarse = f"rint({number} * 1024) / 1024"
+    return f"sum({coarse}) + sum({number} - {coarse})"
+
+
+def _moments(count: int, low: float, high: float, total: float, squares: float) -> tuple[float, float]:
+    if low == high:
+        return low or 0.0, 1.0
+    if not math.isfinite(squares):
+        raise UnusableInputError(f"A feature that ranges from {low} to {high} cannot be scaled")
+    mean = Fraction(total) / count
+    return float(mean), math.sqrt(max(Fraction(squares) / count - mean**2, 0)) or 1.0
+
+
 def _filled(feature: str) -> str:
     return finite_or_zero(f"try_cast({feature} AS double)")
