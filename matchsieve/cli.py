@@ -1,128 +1,29 @@
 """The command line: one job per call, for a person or a scheduler to start."""
 
-import argparse
 import logging
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
-
+from matchsieve import commands
+from matchsieve.config import ALERT_LEVELS
 from matchsieve.errors import MatchsieveError
-from matchsieve.jobs import history, process, relational, reporting, runs, scoring, tables
-from matchsieve.jobs.resume import Run
-from matchsieve.operators.ensemble import add_scores
-from matchsieve.operators.features import add_league_features, add_league_name
-from matchsieve.operators.processing import process_matches
-from matchsieve.reports import flags, scores
+from matchsieve.jobs import runs, scoring, tables
 from matchsieve.session import build_session
-from matchsieve.sources.inputs import has_input, read_aliases, read_input
 from matchsieve.sources.warehouse import Warehouse
 
 log = logging.getLogger("matchsieve")
 
-_MODELS = {spec.prefix: spec for spec in (scoring.LEAGUE_MODEL, scoring.CUP_MODEL)}
 _SHOWN_ROWS = 30
 
 
-class Commands:
-    """One method per command. What it returns is printed."""
-
-    def __init__(self, warehouse: Warehouse, options: argparse.Namespace):
-        self._warehouse = warehouse
-        self._options = options
-
-    def ingest(self) -> None:
-        """Load the downloads of the last seasons into the raw tables."""
-        self._steps("ingest")
-
-    def process(self) -> DataFrame:
-        """Clean and flag the raw tables."""
-        return self._steps("process")
-
-    def all(self) -> DataFrame:
-        """Ingest, then process."""
-        return self._steps("all")
-
-    def process_history(self) -> DataFrame:
-        """Make the processed league table from the stored history instead of from downloads."""
-        named = add_league_name(self._input("league_matches"), self._input("leagues"))
-        return flags.flag_summary(process.process_league_history(self._warehouse, named).matches)
-
-    def train(self) -> DataFrame:
-        """Train and save a model on a processed table, and score that table."""
-        spec = _MODELS[self._options.model]
-        return scores.top_suspicious(scoring.train_and_score(self._warehouse, spec))
-
-    def score(self) -> DataFrame:
-        """Score a processed table with the saved model."""
-        spec = _MODELS[self._options.model]
-        return scores.alert_distribution(scoring.score_with_saved_model(self._warehouse, spec))
-
-    def weekly(self) -> DataFrame:
-        """Ingest, process and score the current season; resumes after a stop."""
-        return self._recurring("weekly", runs.weekly_scoring, runs.WEEKLY_SEASONS)
-
-    def monthly(self) -> DataFrame:
-        """Ingest and process three seasons, retrain and score; resumes after a stop."""
-        return self._recurring("monthly", runs.monthly_retraining, runs.MONTHLY_SEASONS)
-
-    def explore(self) -> DataFrame:
-        """Store the exploratory analysis."""
-        return reporting.write_exploratory_report(self._warehouse)
-
-    def dashboard(self) -> DataFrame:
-        """Store the tables behind the dashboard."""
-        return reporting.refresh_dashboard(self._warehouse)
-
-    def refresh(self) -> None:
-        """Replace the downloaded leagues and seasons in the raw history."""
-        if not self._warehouse.exists(tables.RAW_HISTORY):
-            history.store_raw_history(self._warehouse, self._input("league_matches"))
-        history.refresh_seasons(self._warehouse, self._input("league_files"), self._aliases())
-
-    def merge(self) -> None:
-        """Merge new and corrected matches into the clean history."""
-        if not self._warehouse.exists(tables.CLEAN_HISTORY):
-            history.store_clean_history(self._warehouse, self._input("league_matches"))
-        history.merge_matches(self._warehouse, self._input("league_files"), self._aliases())
-
-    def load_tables(self) -> None:
-        """Load the relational tables from the stored history."""
-        warehouse, rows = self._warehouse, self._input("league_matches")
-        relational.load_matches(warehouse, rows)
-        relational.load_betting_odds(warehouse, rows)
-        relational.load_match_stats(warehouse, rows)
-        relational.load_team_form(warehouse, rows)
-        if has_input(warehouse.spark, self._options.data, "model_outputs"):
-            processed = process_matches(add_league_features(rows))
-            outside = add_scores(self._input("model_outputs"))
-            relational.load_integrity_scores(warehouse, outside, processed)
-
-    def _steps(self, step: str) -> DataFrame | None:
-        options = self._options
-        seasons = options.seasons or runs.FULL_RUN_SEASONS
-        return runs.ingest_and_process(self._warehouse, options.data, options.date, step, seasons)
-
-    def _recurring(self, name: str, job: Callable[..., DataFrame], seasons: int) -> DataFrame:
-        options = self._options
-        run = Run(self._warehouse, options.run_id or f"{name}-{options.date}")
-        scored = job(run, options.data, options.date, options.seasons or seasons)
-        return scores.alert_distribution(scored)
-
-    def _input(self, table: str) -> DataFrame:
-        return read_input(self._warehouse.spark, self._options.data, table)
-
-    def _aliases(self) -> dict[str, str]:
-        return read_aliases(self._warehouse.spark, self._options.data)
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the command in `arguments` and return the exit status."""
+    """Run the command in `arguments`, show what it returns, and give the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        shown = options.command(Commands(Warehouse(build_session(), options.warehouse), options))
+        shown = options.command(Warehouse(build_session(), options.warehouse), options)
     except MatchsieveError as error:
         log.error("%s", error)
         return 1
@@ -131,19 +32,55 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    shared = ArgumentParser(add_help=False)
     shared.add_argument("--warehouse", required=True, help="folder of the tables that jobs write")
     shared.add_argument("--data", default=".", help="folder of the input tables")
-    shared.add_argument("--seasons", type=int, help="how many seasons to look back")
     shared.add_argument("--date", type=date.fromisoformat, default=date.today(), help="run date")
-    shared.add_argument("--model", choices=_MODELS, default=scoring.LEAGUE_MODEL.prefix)
-    shared.add_argument("--run-id", help="the run to resume; by default the one of the run date")
 
-    parser = argparse.ArgumentParser(prog="matchsieve", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, method in vars(Commands).items():
-        if not name.startswith("_"):
-            command = commands.add_parser(name.replace("_", "-"), parents=[shared], help=method.__doc__)
-            command.set_defaults(command=method)
+    parser = ArgumentParser(prog="matchsieve", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Callable, seasons: int | None = None) -> ArgumentParser:
+        about = command.__doc__
+        added = subparsers.add_parser(name, parents=[shared], help=about, description=about)
+        added.set_defaults(command=command)
+        if seasons:
+            added.add_argument("--seasons", type=int, default=seasons, help="seasons to look back")
+        return added
+
+    add("ingest", commands.ingest, runs.FULL_RUN_SEASONS)
+    add("process", commands.process)
+    add("all", commands.ingest_and_process, runs.FULL_RUN_SEASONS)
+    add("process-history", commands.process_history)
+    for added in (add("train", commands.train), add("score", commands.score)):
+        added.add_argument("--model", choices=scoring.MODELS, default=scoring.LEAGUE_MODEL.prefix)
+    add("what-if", commands.what_if)
+    for added in (
+        add("weekly", commands.weekly, runs.WEEKLY_SEASONS),
+        add("monthly", commands.monthly, runs.MONTHLY_SEASONS),
+    ):
+        added.add_argument("--run-id", help="the run to resume; by default that of the run date")
+    add("explore", commands.explore)
+    add("dashboard", commands.dashboard)
+    add("refresh", commands.refresh)
+    add("merge", commands.merge)
+    add("audit", commands.audit)
+    add("load-tables", commands.load_tables)
+
+    search = add("search", commands.search)
+    search.add_argument("--league", action="append", help="a league name; may be repeated")
+    search.add_argument("--level", action="append", choices=ALERT_LEVELS, help="may be repeated")
+    search.add_argument("--team", help="a regular expression to be found in either team")
+    search.add_argument("--page", type=int, default=1)
+
+    export = add("export", commands.export)
+    export.add_argument("--table", default=tables.LEAGUE_SCORES, help="the warehouse table")
+    for added in (search, export):
+        added.add_argument("--season", action="append", help="such as 2024-2025; may be repeated")
+
+    stream = add("stream", commands.stream)
+    stream.add_argument("live_table", choices=commands.STREAMS)
+    stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--interval", help="such as '5 minutes'; without it, stop when caught up")
     return parser

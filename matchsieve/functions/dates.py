@@ -9,8 +9,3 @@ def utc_date(instant: str) -> str:
 def month_label(date: str) -> str:
     """`yyyy-MM`, or `NaT` for a missing date."""
     return f"coalesce(substring_index(string({date}), '-', 2), 'NaT')"
-
-
-def season_start(season: str) -> str:
-    """The first year of a season such as `2023-2024`; 0 for any other text and for null."""
-    return rf"if({season} RLIKE r'^\d{{4}}-\d{{4}}\z', int(left({season}, 4)), 0)"

@@ -11,15 +11,22 @@ _DECIMAL = r"^[+-]?(\d++\.?\d*+|\.\d++)\z"
 
 # The accepted ways to write a date, each with the rewrite that makes it year-month-day.
 _DATE_LAYOUTS = {
-    r"^(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z": "$3-$2-$1",
-    r"^(\d{1,2})/(\d{1,2})/(\d{2})\z": "20$3-$2-$1",
-    r"^(?!0000)(\d{4})-(\d{1,2})-(\d{1,2})\z": "$1-$2-$3",
+    r"(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})": "$3-$2-$1",
+    r"(\d{1,2})/(\d{1,2})/(\d{2})": "20$3-$2-$1",
+    r"(?!0000)(\d{4})-(\d{1,2})-(\d{1,2})": "$1-$2-$3",
 }
+_PADDING = r"\p{IsWhite_Space}*+"
 
 
 def trimmed(text: str) -> str:
-    """`text` without leading and trailing Unicode white space."""
-    return f"btrim({text}, {_WHITE_SPACE})"
+    """`text` without leading and trailing Unicode white space.
+
+    Trimming by a set of characters is slow, so it is skipped where both ends are visible ASCII.
+    """
+    last_byte = f"substr(binary({text}), -1)"
+    starts_visibly = f"{text} >= '!' AND {text} < '~'"
+    ends_visibly = f"{last_byte} >= binary('!') AND {last_byte} < binary('~')"
+    return f"if({starts_visibly} AND {ends_visibly}, {text}, {_stripped(text)})"
 
 
 def has_content(text: str) -> str:
@@ -29,7 +36,7 @@ def has_content(text: str) -> str:
 
 def result_letter(text: str) -> str:
     """A result with its padding removed and h, d and a in upper case."""
-    return f"translate({trimmed(text)}, 'hda', 'HDA')"
+    return f"if({is_result(text)}, {text}, translate({_stripped(text)}, 'hda', 'HDA'))"
 
 
 def is_result(letter: str) -> str:
@@ -49,10 +56,10 @@ def as_decimal(text: str) -> str:
 
 def as_date(text: str) -> str:
     """A real date written day/month/yyyy, day/month/yy or yyyy-month-day."""
-    bare = trimmed(text)
+    rewrites = {rf"r'^{_PADDING}{layout}{_PADDING}\z'": to for layout, to in _DATE_LAYOUTS.items()}
     layouts = " ".join(
-        f"WHEN {bare} RLIKE r'{pattern}' THEN regexp_replace({bare}, r'{pattern}', '{rewrite}')"
-        for pattern, rewrite in _DATE_LAYOUTS.items()
+        f"WHEN {text} RLIKE {pattern} THEN regexp_replace({text}, {pattern}, '{rewrite}')"
+        for pattern, rewrite in rewrites.items()
     )
     return f"try_cast(CASE {layouts} END AS date)"
 
@@ -64,8 +71,12 @@ def as_utc_time(text: str) -> str:
     return f"if({text} RLIKE r'{layout}', {parsed}, NULL)"
 
 
+def _stripped(text: str) -> str:
+    return f"btrim({text}, {_WHITE_SPACE})"
+
+
 def _as_number(text: str, pattern: str) -> str:
     """Few cells are padded, so trimming is left for those that do not fit as they are."""
-    bare = trimmed(text)
+    bare = _stripped(text)
     return f"""CASE WHEN {text} RLIKE r'{pattern}' THEN double({text})
                     WHEN {bare} RLIKE r'{pattern}' THEN double({bare}) END"""

@@ -27,7 +27,7 @@ def ingest_leagues(
     files = league_csv.open_files(downloads, aliases)
     matches = league_csv.read_matches(league_csv.newest_files(files) if newest_only else files)
     raw = add_league_features(add_league_name(matches, leagues))
-    rejections = league_csv.rejections(league_csv.audit_files(files))
+    rejections = league_csv.rejections(league_csv.judge_lines(files))
     stored, _ = side_by_side(
         warehouse.spark,
         lambda: warehouse.replace(tables.RAW_LEAGUE, raw),
@@ -45,9 +45,9 @@ def audit_league_files(
     warehouse: Warehouse, downloads: DataFrame, aliases: Mapping[str, str]
 ) -> DataFrame:
     """Account for every line of every download, and quarantine what an ingest would leave out."""
-    audit = materialize(league_csv.audit_files(league_csv.open_files(downloads, aliases)))
-    warehouse.replace(tables.REJECTED_LEAGUE_LINES, league_csv.rejections(audit))
-    return audit.drop("rejected")
+    judged = materialize(league_csv.judge_lines(league_csv.open_files(downloads, aliases)))
+    warehouse.replace(tables.REJECTED_LEAGUE_LINES, league_csv.rejections(judged))
+    return league_csv.audit_files(judged)
 
 
 def audit_cup_boards(warehouse: Warehouse, boards: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Loading the relational tables. Each load replaces its table, so repeating it adds no rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from matchsieve.jobs import tables
@@ -10,12 +12,19 @@ from matchsieve.session import side_by_side
 from matchsieve.sources.warehouse import Warehouse
 
 
+def load_history(warehouse: Warehouse, history: DataFrame) -> None:
+    """Load the four tables that follow from the stored league rows alone."""
+    loads = (load_matches, load_betting_odds, load_match_stats, load_team_form)
+    side_by_side(warehouse.spark, *(partial(load, warehouse, history) for load in loads))
+
+
 def load_matches(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     """Load the matches table by season; matches that break a constraint are quarantined."""
     candidates = relational.candidate_matches(history)
+    rows = relational.match_rows(candidates)
     stored, _ = side_by_side(
         warehouse.spark,
-        lambda: warehouse.replace(tables.MATCHES, relational.match_rows(candidates), by_season=True),
+        lambda: warehouse.replace(tables.MATCHES, rows, by_season=True),
         lambda: warehouse.replace(tables.REJECTED_MATCHES, relational.rejected(candidates)),
     )
     return stored

@@ -1,7 +1,9 @@
 """Training the integrity model, and scoring processed matches with a new or a saved one."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +19,7 @@ from matchsieve.jobs.run_log import log_run
 from matchsieve.models.integrity import train
 from matchsieve.models.labels import LABEL_INPUTS
 from matchsieve.models.registry import load_model, save_model
+from matchsieve.models.what_if import score_entries
 from matchsieve.operators.frames import has, present
 from matchsieve.reports import scores as score_reports
 from matchsieve.schemas import RESULT, SCORES, MatchKeys
@@ -39,6 +42,7 @@ class ModelSpec:
 
 LEAGUE_MODEL = ModelSpec("league", LEAGUE_FEATURES, tables.PROCESSED_LEAGUE, tables.LEAGUE_SCORES)
 CUP_MODEL = ModelSpec("cup", CUP_FEATURES, tables.PROCESSED_CUP, tables.CUP_SCORES)
+MODELS = {spec.prefix: spec for spec in (LEAGUE_MODEL, CUP_MODEL)}
 
 
 def train_and_score(
@@ -47,18 +51,22 @@ def train_and_score(
     """Train on the processed table, replace the saved model and the scores, and log the run."""
     matches = _needed(warehouse.read(spec.matches_table), [*spec.features, *LABEL_INPUTS])
     training = train(matches, spec.features, spec.settings)
-    outputs, _ = side_by_side(
-        warehouse.spark,
-        training.outputs,
-        lambda: save_model(warehouse, spec.prefix, training.model),
+    scored, _ = side_by_side(
+        warehouse.spark, training.scores, lambda: save_model(warehouse, spec.prefix, training.model)
     )
+    report = f"{tables.TRAINING_REPORT}/{spec.prefix}"
 
     def publish() -> dict[str, float | None]:
-        scores = _store_scores(warehouse, spec, training.scores(outputs))
-        _write_training_report(warehouse, spec, scores)
+        scores = _store_scores(warehouse, spec, scored)
+        write_sections(warehouse, report, _score_sections(scores))
         return score_reports.run_metrics(scores)
 
-    alerts, quality = side_by_side(warehouse.spark, publish, lambda: training.metrics(outputs))
+    def evaluate() -> dict[str, float]:
+        metrics = training.metrics()
+        warehouse.replace(f"{report}/holdout_class_report", training.holdout_quality)
+        return metrics
+
+    alerts, quality = side_by_side(warehouse.spark, publish, evaluate)
     parameters = {"model_prefix": spec.prefix, **training.parameters()}
     run_id = log_run(warehouse, "training", parameters, {**quality, **alerts}, run_id)
     log.info("Run %s trained model '%s': %s; %s", run_id, spec.prefix, quality, alerts)
@@ -79,6 +87,14 @@ def score_with_saved_model(
     return scores
 
 
+def score_what_if(
+    warehouse: Warehouse, entries: DataFrame, spec: ModelSpec = LEAGUE_MODEL
+) -> DataFrame:
+    """Score typed-in matches with the saved model, each on the scale of its training batch."""
+    scored = score_entries(entries, load_model(warehouse, spec.prefix))
+    return scored.select("entry_id", "odds_movement_abs_max", "total_goals", "total_flags", *SCORES)
+
+
 def _described(matches: DataFrame) -> list[str]:
     """The columns by which the scores table describes a match."""
     keys = MatchKeys.of(matches)
@@ -95,11 +111,11 @@ def _store_scores(warehouse: Warehouse, spec: ModelSpec, scored: DataFrame) -> D
     return warehouse.replace(spec.scores_table, rows, by_season=True)
 
 
-def _write_training_report(warehouse: Warehouse, spec: ModelSpec, scores: DataFrame) -> None:
+def _score_sections(scores: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     sections = {
-        "alert_distribution": lambda: score_reports.alert_distribution(scores),
-        "top_suspicious_matches": lambda: score_reports.top_suspicious(scores),
+        "alert_distribution": partial(score_reports.alert_distribution, scores),
+        "top_suspicious_matches": partial(score_reports.top_suspicious, scores),
     }
     if has(scores, "league_name"):
-        sections["league_score_comparison"] = lambda: score_reports.league_comparison(scores)
-    write_sections(warehouse, f"{tables.TRAINING_REPORT}/{spec.prefix}", sections)
+        sections["league_score_comparison"] = partial(score_reports.league_comparison, scores)
+    return sections

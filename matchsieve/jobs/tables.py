@@ -11,6 +11,7 @@ CLEAN_HISTORY = "history/clean_matches"
 LEAGUE_SCORES = "scores/league"
 CUP_SCORES = "scores/cup"
 OUTSIDE_SCORES = "scores/outside_model"
+WHAT_IF_SCORES = "scores/what_if"
 RUN_LOG = "run_log"
 
 MATCHES = "relational/matches"
@@ -37,3 +38,6 @@ LIVE_MONTHLY_ALERTS = "live/monthly_alerts"
 TRAINING_REPORT = "reports/training"
 EXPLORATORY_REPORT = "reports/exploratory"
 DASHBOARD = "reports/dashboard"
+
+# The folder that holds tables as CSV files.
+EXPORTS = "exports"

@@ -5,20 +5,24 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from matchsieve.functions.numbers import is_finite
-from matchsieve.models.classifiers import DECISION_THRESHOLD
 from matchsieve.operators.distribution import as_series, frequency_table, pairs_won
 from matchsieve.operators.frames import local_frame, summarise
+from matchsieve.operators.joins import look_up
 from matchsieve.schemas import MATCH_STRUCT
 
 CLASSIFIER_OUTPUTS = {"rf": "rf_proba", "lr": "lr_proba"}
 
+# Label 1 is predicted above this probability.
+DECISION_THRESHOLD = 0.5
+
 
 def label_outputs(outputs: DataFrame, labelled: DataFrame) -> DataFrame:
     """The stored model outputs that have both probabilities, with the `label` of their match."""
     probabilities = CLASSIFIER_OUTPUTS.values()
     usable = outputs.where(" AND ".join(map(is_finite, probabilities)))
     labels = labelled.selectExpr(f"{MATCH_STRUCT} AS match", "label")
-    return usable.selectExpr(f"{MATCH_STRUCT} AS match", *probabilities).join(labels, "match")
+    keyed = usable.selectExpr("output_id", f"{MATCH_STRUCT} AS match", *probabilities)
+    return look_up(keyed, [labels], ["match"], ["output_id"])
 
 
 def classifier_quality(
@@ -39,12 +43,10 @@ def classifier_quality(
         auc=f"try_divide({pairs_won('ones')}, double(sum(ones)) * sum(frequency - ones))",
     )
     names = local_frame(predictions.sparkSession, zip(probabilities), "series string")
-    classes = names.join(counts, "series", "left").fillna(0).selectExpr(
-        "series",
-        "auc",
-        """stack(2, 0, true_zeros, false_zeros, false_ones,
-                    1, true_ones, false_ones, false_zeros) AS (label, hits, false_alarms, misses)""",
-    )
+    per_label = """stack(2, 0, true_zeros, false_zeros, false_ones,
+                            1, true_ones, false_ones, false_zeros)"""
+    counts = names.join(counts, "series", "left").fillna(0)
+    classes = counts.selectExpr("*", f"{per_label} AS (label, hits, false_alarms, misses)")
     return classes.selectExpr(
         "series AS model_name",
         "label",

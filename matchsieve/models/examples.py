@@ -54,6 +54,11 @@ class Examples:
         """The size of the hold-out side."""
         return sum(self.split.test_rows.values())
 
+    @property
+    def match_count(self) -> int:
+        """The size of both sides together."""
+        return self.train_rows + self.test_rows
+
     def train_side(self) -> DataFrame:
         """The rows that classifiers may learn from."""
         return self.rows.where("side = 'train'")

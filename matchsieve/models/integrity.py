@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from matchsieve.config import DEFAULT_MODEL_SETTINGS, ENSEMBLE_WEIGHTS, ModelSettings
-from matchsieve.models.classifiers import add_probability, fit_forest, fit_regression
 from matchsieve.models.evaluation import classifier_quality
 from matchsieve.models.examples import Examples
 from matchsieve.models.isolation_forest import IsolationForest, mark_anomalies
+from matchsieve.models.random_forest import RandomForest
+from matchsieve.models.regression import Regression
 from matchsieve.models.scaling import FEATURE_ARRAY, Scaling
 from matchsieve.operators.distribution import Spread
 from matchsieve.operators.ensemble import AnomalyRange, add_scores
-from matchsieve.operators.frames import local_frame, materialize, use_all_cores
+from matchsieve.operators.frames import materialize, use_all_cores
 from matchsieve.session import side_by_side
 
 
@@ -26,8 +27,8 @@ class IntegrityModel:
 
     scaling: Scaling
     isolation: IsolationForest
-    forest: RandomForestClassificationModel
-    regression: LogisticRegressionModel
+    forest: RandomForest
+    regression: Regression
     cards: Spread
     anomaly_range: AnomalyRange
 
@@ -39,26 +40,37 @@ class IntegrityModel:
         """Add the scores on the scale of the training batch, so no row affects another."""
         return add_scores(self._outputs(matches), self.anomaly_range)
 
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Replace `FEATURE_ARRAY` by the probabilities of both classifiers, checkpointed."""
+        rows = self.forest.add_probability(rows, "rf_proba")
+        return materialize(self.regression.add_probability(rows, "lr_proba").drop(FEATURE_ARRAY))
+
     def _outputs(self, matches: DataFrame) -> DataFrame:
         rows = self.scaling.add_feature_array(use_all_cores(matches))
-        return _classify(_add_iso_raw(rows, self.isolation), self.forest, self.regression)
+        return self.classify(_add_iso_raw(rows, self.isolation))
 
 
 @dataclass(frozen=True)
 class Training:
-    """A newly fitted model, and its outputs for the examples it was fitted on."""
+    """A newly fitted model, and what it makes of the examples it was fitted on."""
 
     model: IntegrityModel
     examples: Examples
     isolated: DataFrame
 
+    @cached_property
     def outputs(self) -> DataFrame:
-        """The examples of both sides with the three raw model outputs, checkpointed."""
-        return _classify(self.isolated, self.model.forest, self.model.regression)
+        """The examples of both sides with the three raw model outputs."""
+        return self.model.classify(self.isolated)
+
+    @cached_property
+    def holdout_quality(self) -> DataFrame:
+        """Precision, recall, F1 and ROC area on the hold-out side, per classifier and label."""
+        return materialize(classifier_quality(self.outputs.where("side = 'test'")))
 
-    def scores(self, outputs: DataFrame) -> DataFrame:
+    def scores(self) -> DataFrame:
         """The examples with their scores."""
-        return add_scores(outputs, self.model.anomaly_range)
+        return add_scores(self.outputs, self.model.anomaly_range)
 
     def parameters(self) -> dict[str, object]:
         """What the run was configured with."""
@@ -68,24 +80,22 @@ class Training:
             **{f"ensemble_weight_{name}": weight for name, weight in ENSEMBLE_WEIGHTS.items()},
             "feature_count": len(features),
             "features": ",".join(features),
-            "total_matches": self.examples.train_rows + self.examples.test_rows,
+            "total_matches": self.examples.match_count,
         }
 
-    def metrics(self, outputs: DataFrame) -> dict[str, float]:
+    def metrics(self) -> dict[str, float]:
         """Sample sizes, the share of anomalies, and both classifiers' hold-out quality."""
         examples = self.examples
-        match_count = examples.train_rows + examples.test_rows
-        contamination = examples.settings.contamination
         anomalies, quality = side_by_side(
-            outputs.sparkSession,
-            lambda: mark_anomalies(outputs, "-iso_raw", contamination).where("is_anomaly").count(),
-            lambda: classifier_quality(outputs.where("side = 'test'")).where("label = 1").collect(),
+            self.isolated.sparkSession,
+            self._count_anomalies,
+            lambda: self.holdout_quality.where("label = 1").collect(),
         )
         metrics = {
             "train_samples": examples.train_rows,
             "test_samples": examples.test_rows,
-            "suspicious_pct": 100 * examples.split.size(1) / match_count,
-            "iso_anomalies_pct": 100 * anomalies / match_count,
+            "suspicious_pct": 100 * examples.split.size(1) / examples.match_count,
+            "iso_anomalies_pct": 100 * anomalies / examples.match_count,
         }
         for row in quality:
             metrics[f"{row.model_name}_auc"] = row.auc
@@ -93,6 +103,10 @@ class Training:
                 metrics[f"{row.model_name}_{figure}"] = row[f"class_{figure}"]
         return metrics
 
+    def _count_anomalies(self) -> int:
+        marked = mark_anomalies(self.isolated, "-iso_raw", self.examples.settings.contamination)
+        return marked.where("is_anomaly").count()
+
 
 def train(
     matches: DataFrame, features: Sequence[str], settings: ModelSettings = DEFAULT_MODEL_SETTINGS
@@ -101,14 +115,15 @@ def train(
     examples = Examples.prepare(matches, features, settings)
 
     def isolate() -> tuple[IsolationForest, DataFrame, AnomalyRange]:
-        isolation = IsolationForest.fit(examples.rows, examples.identity, settings)
-        isolated = materialize(_add_iso_raw(use_all_cores(examples.rows), isolation))
+        rows = examples.rows.select(*matches.drop("label").columns, "label", "side", FEATURE_ARRAY)
+        isolation = IsolationForest.fit(rows, examples.identity, settings)
+        isolated = materialize(_add_iso_raw(use_all_cores(rows, *examples.identity), isolation))
         return isolation, isolated, AnomalyRange.of(isolated)
 
     forest, regression, (isolation, isolated, anomaly_range), cards = side_by_side(
         matches.sparkSession,
-        lambda: fit_forest(examples),
-        lambda: fit_regression(examples),
+        lambda: RandomForest.fit(examples),
+        lambda: Regression.fit(examples),
         isolate,
         lambda: Spread.of(matches, "total_cards"),
     )
@@ -116,25 +131,5 @@ def train(
     return Training(model, examples, isolated)
 
 
-def feature_importances(
-    spark: SparkSession, forest: RandomForestClassificationModel, features: Sequence[str]
-) -> DataFrame:
-    """Each feature's share of the forest's impurity decrease, and its `place` by that share."""
-    shares = dict(zip(features, forest.featureImportances.toArray().tolist(), strict=True))
-    ranked = sorted(shares, key=lambda feature: (-shares[feature], feature))
-    return local_frame(
-        spark,
-        [(feature, shares[feature], place) for place, feature in enumerate(ranked, start=1)],
-        "feature string, importance double, place int",
-    )
-
-
 def _add_iso_raw(rows: DataFrame, isolation: IsolationForest) -> DataFrame:
     return rows.withColumn("iso_raw", -isolation.anomaly_score())
-
-
-def _classify(
-    rows: DataFrame, forest: RandomForestClassificationModel, regression: LogisticRegressionModel
-) -> DataFrame:
-    rows = add_probability(add_probability(rows, forest, "rf_proba"), regression, "lr_proba")
-    return materialize(rows.drop(FEATURE_ARRAY))

@@ -7,12 +7,14 @@ version that has one, so replacing a model is atomic and a failed save leaves th
 import json
 from dataclasses import asdict
 
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 
 from matchsieve.errors import MissingModelError
-from matchsieve.models.integrity import IntegrityModel, feature_importances
+from matchsieve.models.integrity import IntegrityModel
 from matchsieve.models.isolation_forest import IsolationForest
+from matchsieve.models.random_forest import RandomForest
+from matchsieve.models.regression import Regression
 from matchsieve.models.scaling import Scaling
 from matchsieve.operators.distribution import Spread
 from matchsieve.operators.ensemble import AnomalyRange
@@ -27,16 +29,20 @@ def save_model(warehouse: Warehouse, prefix: str, model: IntegrityModel) -> None
     """Make `model` the one saved under `prefix`, with its feature importances beside it."""
     spark = warehouse.spark
     version = f"models/{prefix}/{fresh_name()}"
-    importances = feature_importances(spark, model.forest, model.scaling.features)
+    trees = model.isolation.to_frame(spark)
+    importances = model.forest.importances(spark, model.scaling.features)
     side_by_side(
         spark,
-        lambda: model.forest.save(warehouse.path(f"{version}/random_forest")),
-        lambda: model.regression.save(warehouse.path(f"{version}/logistic_regression")),
-        lambda: warehouse.replace(f"{version}/isolation_forest", model.isolation.to_frame(spark)),
+        lambda: model.forest.model.save(warehouse.path(f"{version}/random_forest")),
+        lambda: warehouse.replace(f"{version}/isolation_forest", trees),
         lambda: warehouse.replace(f"{version}/feature_importance", importances),
     )
     save_scaling(warehouse, version, model.scaling)
-    manifest = {"cards": asdict(model.cards), "anomaly_range": asdict(model.anomaly_range)}
+    manifest = {
+        "regression": asdict(model.regression),
+        "cards": asdict(model.cards),
+        "anomaly_range": asdict(model.anomaly_range),
+    }
     warehouse.files.create_text(warehouse.path(f"{version}/{_MANIFEST}"), json.dumps(manifest))
 
 
@@ -45,17 +51,16 @@ def load_model(warehouse: Warehouse, prefix: str) -> IntegrityModel:
     version = saved_version(warehouse, prefix)
     folder = warehouse.path(version)
     manifest = json.loads(warehouse.files.read_text(f"{folder}/{_MANIFEST}"))
-    isolation, forest, regression = side_by_side(
+    isolation, forest = side_by_side(
         warehouse.spark,
         lambda: IsolationForest.from_frame(warehouse.read(f"{version}/isolation_forest")),
-        lambda: RandomForestClassificationModel.load(f"{folder}/random_forest"),
-        lambda: LogisticRegressionModel.load(f"{folder}/logistic_regression"),
+        lambda: RandomForest(RandomForestClassificationModel.load(f"{folder}/random_forest")),
     )
     return IntegrityModel(
         load_scaling(warehouse, version),
         isolation,
         forest,
-        regression,
+        Regression(**manifest["regression"]),
         Spread(**manifest["cards"]),
         AnomalyRange(**manifest["anomaly_range"]),
     )

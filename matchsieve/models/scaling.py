@@ -70,12 +70,14 @@ class Scaling:
 
 
 def _steady_sum(number: str) -> str:
-    """Sum in two parts: multiples of 1/1024, which add up exactly, and rests too small to matter."""
+    """Sum in two parts: multiples of 1/1024, which add up exactly, and their tiny remainders."""
     coarse = f"rint({number} * 1024) / 1024"
     return f"sum({coarse}) + sum({number} - {coarse})"
 
 
-def _moments(count: int, low: float, high: float, total: float, squares: float) -> tuple[float, float]:
+def _moments(
+    count: int, low: float, high: float, total: float, squares: float
+) -> tuple[float, float]:
     if low == high:
         return low or 0.0, 1.0
     if not math.isfinite(squares):

@@ -37,7 +37,8 @@ class Split:
     ) -> Split:
         """Hold out `test_percent` of each label, rounded up. Reads `labelled` twice."""
         sizes = dict(labelled.groupBy("label").count().collect())
-        test_rows = {label: -(-size * settings.test_percent // 100) for label, size in sizes.items()}
+        percent = settings.test_percent
+        test_rows = {label: (size * percent + 99) // 100 for label, size in sizes.items()}
         ranges = {label: lot_range(test_rows[label], size) for label, size in sizes.items()}
         low, high = (_per_label({k: f"{r[end]}L" for k, r in ranges.items()}) for end in (0, 1))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from matchsieve.functions.numbers import indicator, total
 from matchsieve.functions.odds import favourite, mean_price, movement, result_of
 from matchsieve.operators.frames import derive, has, present
+from matchsieve.operators.joins import broadcast_if_small
 from matchsieve.schemas import CLOSING_SOURCE, OPENING_SOURCE, OUTCOMES, PRICE_SOURCES
 
 _YELLOW_CARDS = ("home_yellow_cards", "away_yellow_cards")
@@ -87,11 +88,9 @@ def add_cup_features(matches: DataFrame) -> DataFrame:
 
 
 def add_league_name(rows: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Add `league_name`; a code that `leagues` does not know is its own name.
-
-    `leagues` grows with the data, so Spark decides from its size whether to broadcast it.
-    """
-    named = rows.join(leagues.select("league_code", "league_name"), "league_code", "left")
+    """Add `league_name`; a code that `leagues` does not know is its own name."""
+    names = broadcast_if_small(leagues.select("league_code", "league_name"))
+    named = rows.join(names, "league_code", "left")
     return derive(named, league_name="coalesce(league_name, league_code)")
 
 

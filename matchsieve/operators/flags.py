@@ -6,6 +6,8 @@ from matchsieve.config import DEFAULT_FLAG_RULES, FLAGS, FlagRules
 from matchsieve.functions.numbers import double, indicator
 from matchsieve.operators.distribution import Spread
 from matchsieve.operators.frames import derive, has, materialize, present, summarise
+from matchsieve.operators.joins import look_up
+from matchsieve.schemas import MatchKeys
 
 # The feature without which a table does not get each flag.
 FLAG_FEATURES = {
@@ -60,9 +62,7 @@ def raised_flags(matches: DataFrame) -> str:
     return f"array_compact(array({names}))"
 
 
-def flag_cards_by_referee(
-    matches: DataFrame, rules: FlagRules = DEFAULT_FLAG_RULES
-) -> DataFrame:
+def flag_cards_by_referee(matches: DataFrame, rules: FlagRules = DEFAULT_FLAG_RULES) -> DataFrame:
     """Compare each match's cards with those of its own referee instead of all matches.
 
     Referees are summarised first and joined back, so a very busy one never fills a single task.
@@ -74,8 +74,9 @@ def flag_cards_by_referee(
         referee_mean="avg(total_cards)",
         referee_std="stddev_samp(total_cards)",
     )
+    compared = look_up(refereed, [habits], ["referee"], MatchKeys.of(matches).ordinal)
     limit = f"referee_mean + {double(rules.cards_deviations)} * referee_std"
     return derive(
-        refereed.join(habits, "referee").select(*matches.columns, *habits.columns[1:]),
+        compared.select(*matches.columns, *habits.columns[1:]),
         flag_cards_anomaly=indicator(f"total_cards - ({limit}) > {_REFEREE_TOLERANCE}"),
     )

@@ -69,7 +69,8 @@ def team_records(matches: DataFrame, match_count: int, per: Sequence[str] = ())
 
 def join_records(records: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Join the consecutive records of each group into one. Groups must be of bounded size."""
-    marked = derive(records, _is_last=f"lead(matches_played) OVER ({_window(group, order)}) IS NULL")
+    following = f"lead(matches_played) OVER ({_window(group, order)})"
+    marked = derive(records, _is_last=f"{following} IS NULL")
     joined = _accumulate(marked, group, order, skip_current=False)
     return joined.where("_is_last").select(*group, *RECORD)
 
@@ -151,7 +152,8 @@ def _accumulate(
     lags = reversed(range(skip_current, skip_current + RECENT_RESULTS))
     recent = [f"lag(last5_results, {lag}) OVER ({window})" for lag in lags]
 
-    reached = derive(records, _reached=f"sum(matches_played) OVER ({window} ROWS UNBOUNDED PRECEDING)")
+    played = f"sum(matches_played) OVER ({window} ROWS UNBOUNDED PRECEDING)"
+    reached = derive(records, _reached=played)
     return derive(reached, {**totals, **streaks}, last5_results=_latest(recent))
 
 

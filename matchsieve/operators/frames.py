@@ -13,6 +13,7 @@ from matchsieve.errors import UnusableInputError
 from matchsieve.session import shared_folder
 
 MAX_LOOKUP_ROWS = 10_000
+MAX_SKETCH_TASKS = 4096
 
 
 def derive(rows: DataFrame, columns: Mapping[str, str] | None = None, **more: str) -> DataFrame:
@@ -45,13 +46,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
+def use_all_cores(rows: DataFrame, *identity: str) -> DataFrame:
     """Spread a scan with fewer partitions than cores before heavy work on each row.
 
-    Large inputs already have enough partitions and are not shuffled.
+    Rows are dealt out by their `identity`, or else in turn. Large inputs already have enough
+    partitions and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, *identity) if scan_tasks(rows) < cores else rows
+
+
+def scan_tasks(rows: DataFrame) -> int:
+    """The number of tasks that read the stored or checkpointed `rows`."""
+    return rows.select().rdd.getNumPartitions()
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the tasks that scan `rows`, since one task has to merge a group's sketches from all."""
+    return rows.coalesce(MAX_SKETCH_TASKS)
 
 
 def collect_lookup(rows: DataFrame, name: str) -> list[Row]:

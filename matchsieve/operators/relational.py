@@ -10,6 +10,7 @@ from matchsieve.operators.cleaning import complete_matches, drop_repeats
 from matchsieve.operators.flags import raised_flags
 from matchsieve.operators.form import team_records
 from matchsieve.operators.frames import derive, materialize
+from matchsieve.operators.joins import look_up
 from matchsieve.operators.ordering import first_per_key
 from matchsieve.schemas import (
     BOOKMAKERS,
@@ -78,7 +79,7 @@ def accepted(matches: DataFrame) -> DataFrame:
 
 def rejected(matches: DataFrame) -> DataFrame:
     """The matches that break a declared constraint, with the `reason`."""
-    judged = matches.selectExpr("row_id", "season", *MATCH_KEY, "referee", f"{_REJECTION} AS reason")
+    judged = derive(matches.select("row_id", "season", *MATCH_KEY, "referee"), reason=_REJECTION)
     return judged.where("reason IS NOT NULL")
 
 
@@ -124,7 +125,7 @@ def pair_scores(scores: DataFrame, processed: DataFrame) -> DataFrame:
         *MATCH_KEY, "match_id", f"to_json({raised_flags(processed)}) AS alert_reasons"
     )
     verdicts = scores.select(*MATCH_KEY, "output_id", "scored_at", "integrity_score", "alert_level")
-    return verdicts.join(reasons, list(MATCH_KEY), "left")
+    return look_up(verdicts, [reasons], MATCH_KEY, ["output_id"], "left")
 
 
 def integrity_score_rows(paired_scores: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def lot_range(rank: int, row_count: int) -> tuple[int, int]:
     Only the few rows in this range need sorting to find it exactly.
     """
     margin = 10 * math.isqrt(rank) + 100
-    low, high = (LOWEST_LOT + 2**64 * r // max(row_count, 1) for r in (rank - margin, rank + margin))
+    ranks = (rank - margin, rank + margin)
+    low, high = (LOWEST_LOT + 2**64 * bound // max(row_count, 1) for bound in ranks)
     return max(low, LOWEST_LOT), min(high, HIGHEST_LOT)
 
 

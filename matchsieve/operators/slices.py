@@ -1,13 +1,13 @@
-"""Cutting oversized groups into ordered slices, so that a window never sorts one in one task.
+"""Finding oversized groups, and cutting them into ordered slices that each fit in one task.
 
 A window runs each of its partitions in a single task. Operators that need a running value over
 a group therefore run the window per (group, slice), and then add what the earlier slices of the
 group amount to. Where the cuts fall affects the speed of such an operator, never its result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -25,6 +25,25 @@ MAX_CUTS = 16_384
 _SAMPLES_PER_SLICE = 20
 
 
+def group_hash(group: Sequence[str]) -> str:
+    """A bigint that stands for a group. Groups that happen to share one are merely cut alike."""
+    return f"xxhash64({', '.join(group)})"
+
+
+def is_among(group: Sequence[str], hashes: Iterable[int]) -> str:
+    """Whether a row's `group_hash` is one of `hashes`."""
+    return f"{group_hash(group)} IN ({', '.join(f'{value}L' for value in hashes)})"
+
+
+def large_groups(rows: DataFrame, group: Sequence[str], row_count: int) -> dict[int, int]:
+    """For each group that fills two slices or more, its `group_hash` and about how many."""
+    sample, stride = _sample(rows.selectExpr(f"{group_hash(group)} AS group_hash"), row_count)
+    if sample is None:
+        return {}
+    sizes = summarise(sample.groupBy("group_hash"), slices=f"count(*) div {stride}")
+    return dict(sizes.where("slices >= 2").collect())
+
+
 def slice_large_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], row_count: int
 ) -> DataFrame | None:
@@ -33,39 +52,37 @@ def slice_large_groups(
     `order` lists ascending SQL expressions that together are unique within a group. Returns None
     if no group is large, in which case a plain window is the better plan.
     """
-    smallest = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = max(smallest, row_count // MAX_CUTS + 1)
-    if row_count <= 2 * slice_rows:
-        return None
-
-    group_hash = f"xxhash64({', '.join(group)})"
     terms = ", ".join(f"{term} AS term_{index}" for index, term in enumerate(order))
-    keyed = derive(rows, _key=f"struct({group_hash} AS group_hash, {terms})")
-    cuts = _choose_cuts(keyed.select("_key"), slice_rows)
+    keyed = derive(rows, _key=f"struct({group_hash(group)} AS group_hash, {terms})")
+    sample, stride = _sample(keyed.select("_key"), row_count)
+    if sample is None:
+        return None
+    position = "row_number() OVER (PARTITION BY _key.group_hash ORDER BY _key)"
+    cuts = summarise(
+        derive(sample, position=position).where(f"position % {stride} = 0"),
+        size="count(*)",
+        json="to_json(collect_list(_key))",
+        groups="collect_set(_key.group_hash)",
+    ).first()
     if not cuts.groups:
         return None
 
     # Spark folds the cuts into one constant, so no row has to carry them.
     listed = F.sort_array(F.from_json(F.lit(cuts.json), ArrayType(keyed.schema["_key"].dataType)))
-    is_large = F.expr(f"{group_hash} IN ({', '.join(f'{value}L' for value in cuts.groups)})")
+    is_large = F.expr(is_among(group, cuts.groups))
     passed = _cuts_passed(listed, cuts.size, F.col("_key"))
     columns = {IN_LARGE_GROUP: is_large, SLICE: F.when(is_large, passed).otherwise(0)}
     return keyed.withColumns(columns).drop("_key")
 
 
-def _choose_cuts(keys: DataFrame, slice_rows: int) -> Row:
-    """The keys that lie about `slice_rows` rows apart in a group, and the groups that have any."""
+def _sample(rows: DataFrame, row_count: int) -> tuple[DataFrame | None, int]:
+    """A sample of `rows`, None if they are too few to cut, and its size per full slice."""
+    smallest = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slice_rows = max(smallest, row_count // MAX_CUTS + 1)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = derive(
-        keys.sample(stride / slice_rows, seed=0),
-        position="row_number() OVER (PARTITION BY _key.group_hash ORDER BY _key)",
-    )
-    return summarise(
-        sample.where(f"position % {stride} = 0"),
-        size="count(*)",
-        json="to_json(collect_list(_key))",
-        groups="collect_set(_key.group_hash)",
-    ).first()
+    if row_count <= 2 * slice_rows:
+        return None, stride
+    return rows.sample(stride / slice_rows, seed=0), stride
 
 
 def _cuts_passed(cuts: Column, size: int, key: Column) -> Column:

@@ -32,8 +32,7 @@ def flag_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_mean_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leagues ranked by their mean number of flags per match."""
-    matches = stages.named(stages.processed_league(spark, data_dir), data_dir)
-    return flags.league_mean_flags(matches)
+    return flags.league_mean_flags(_league_flag_counts(spark, data_dir), weight="count")
 
 
 def flag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +87,8 @@ def movement_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_flags_kruskal_wallis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kruskal-Wallis test of whether leagues differ in their number of flags."""
-    matches = stages.named(stages.processed_league(spark, data_dir), data_dir)
-    return significance.league_flags_kruskal_wallis(matches)
+    counts = _league_flag_counts(spark, data_dir)
+    return significance.league_flags_kruskal_wallis(counts, weight="count")
 
 
 def half_time_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +104,9 @@ def match_totals_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outliers in goals, cards, fouls and price movement, by quartile fences and by z-score."""
     return outliers.outlier_counts(stages.clean_league(spark, data_dir))
+
+
+def _league_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches per league and number of flags. Counting comes first, so only counts are joined."""
+    counts = stages.processed_league(spark, data_dir).groupBy("league_code", "total_flags").count()
+    return stages.named(counts, data_dir)

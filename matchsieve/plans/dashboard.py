@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchsieve.jobs import reporting, run_log, tables
 from matchsieve.operators.ensemble import complete_outputs
 from matchsieve.plans import stages
-from matchsieve.reports import details, scores, search
+from matchsieve.reports import alerts, details, scores, search
 from matchsieve.schemas import MATCH_KEY, RESULT, SCORES
 from matchsieve.session import side_by_side
 from matchsieve.sources.inputs import has_input, read_input
@@ -43,6 +43,11 @@ def alert_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.add_level_labels(levels, read_input(spark, data_dir, "display_labels"))
 
 
+def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores that analysts must hear of: each match's first alert, and its escalation."""
+    return alerts.notifications(stages.outside_scores(spark, data_dir))
+
+
 def league_score_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leagues compared by mean score, top score and share of high alerts."""
     return scores.league_comparison(stages.outside_scores(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchsieve.jobs import history, ingest
+from matchsieve.jobs import history, ingest, tables
 from matchsieve.plans import stages
 from matchsieve.schemas import MATCH_KEY, RESULT
 from matchsieve.sources import csv_exchange, league_csv, manifests
@@ -24,14 +24,13 @@ def league_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per download, whether it is usable and what became of its lines; rejects are quarantined."""
-    audit = ingest.audit_league_files(Warehouse(spark), *_downloads(spark, data_dir))
-    return audit.drop("league_code", "season", "fetched_at")
+    return ingest.audit_league_files(Warehouse(spark), *_downloads(spark, data_dir))
 
 
 def league_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every download and line that an ingest leaves out, with the reason, to follow up on."""
-    audit = league_csv.audit_files(league_csv.open_files(*_downloads(spark, data_dir)))
-    return league_csv.rejections(audit).select("file_id", "league_code", "season", "line_no", "reason")
+    judged = league_csv.judge_lines(league_csv.open_files(*_downloads(spark, data_dir)))
+    return league_csv.rejections(judged).drop("fetched_at", "line")
 
 
 def ingest_league_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +71,11 @@ def merge_landed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_hand_over(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole league history as CSV files, and read it back with its types."""
     rows = stages.league_history(spark, data_dir)
-    folder = Warehouse(spark).path("exports/league_matches")
+    folder = Warehouse(spark).path(f"{tables.EXPORTS}/league_matches")
     csv_exchange.write_csv(rows, folder)
-    return csv_exchange.read_csv(spark, folder, rows.schema).select(
-        "row_id", "season", "league_code", *MATCH_KEY, "referee", *RESULT, "ps_home", "ps_close_home"
-    )
+    described = ["row_id", "season", "league_code", *MATCH_KEY, "referee", *RESULT]
+    read_back = csv_exchange.read_csv(spark, folder, rows.schema)
+    return read_back.select(*described, "ps_home", "ps_close_home")
 
 
 def _downloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, str]]:

@@ -1,20 +1,18 @@
 """Queries that label, train, evaluate and score."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from matchsieve.config import DEFAULT_MODEL_SETTINGS, LEAGUE_FEATURES
-from matchsieve.jobs import run_log, scoring
-from matchsieve.jobs.process import process_league_history
-from matchsieve.models import classifiers, registry
-from matchsieve.models.evaluation import classifier_quality, label_outputs
+from matchsieve.jobs import run_log, scoring, tables
+from matchsieve.models import registry
+from matchsieve.models.evaluation import DECISION_THRESHOLD, classifier_quality, label_outputs
 from matchsieve.models.examples import Examples
 from matchsieve.models.isolation_forest import IsolationForest, mark_anomalies
 from matchsieve.models.labels import LABEL_RULES, add_labels
+from matchsieve.models.random_forest import RandomForest
+from matchsieve.models.regression import Regression
 from matchsieve.models.scaling import Scaling
 from matchsieve.models.split import Split
-from matchsieve.models.what_if import score_entries
 from matchsieve.operators.frames import materialize, use_all_cores
 from matchsieve.plans import stages
 from matchsieve.schemas import MATCH_KEY, RESULT, SCORES
@@ -46,18 +44,18 @@ def isolation_forest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = stages.model_inputs(spark, data_dir, LEAGUE_FEATURES)
     points = Scaling.fit(matches, LEAGUE_FEATURES).add_feature_array(matches)
     anomaly_score = IsolationForest.fit(points, ("row_id",)).anomaly_score().alias("anomaly_score")
-    scored = materialize(use_all_cores(points).select("row_id", anomaly_score))
+    scored = materialize(use_all_cores(points, "row_id").select("row_id", anomaly_score))
     return mark_anomalies(scored, "anomaly_score", DEFAULT_MODEL_SETTINGS.contamination)
 
 
 def random_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random forest's prediction for every train and hold-out match."""
-    return _predictions(classifiers.fit_forest, "forest_probability", spark, data_dir)
+    return _predictions(RandomForest, "forest_probability", spark, data_dir)
 
 
 def logistic_regression_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic regression's prediction for every train and hold-out match."""
-    return _predictions(classifiers.fit_regression, "fitted_probability", spark, data_dir)
+    return _predictions(Regression, "fitted_probability", spark, data_dir)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +68,15 @@ def training_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, judge the models on the hold-out matches, and return what was logged of the run."""
     warehouse = Warehouse(spark)
     training = stages.league_training(spark, data_dir)
-    metrics = training.metrics(training.outputs())
-    run_id = run_log.log_run(warehouse, "training", training.parameters(), metrics)
+    run_id = run_log.log_run(warehouse, "training", training.parameters(), training.metrics())
     return run_log.logged_metrics(warehouse, run_id)
 
 
+def holdout_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each newly trained classifier finds normal and suspicious hold-out matches."""
+    return stages.league_training(spark, data_dir).holdout_quality
+
+
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the league model, and give every match its score and alert level."""
     warehouse = Warehouse(spark)
@@ -86,7 +88,7 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of a saved and reloaded model, beside those of the run that trained it."""
     warehouse = Warehouse(spark)
-    process_league_history(warehouse, stages.league_history(spark, data_dir))
+    warehouse.replace(tables.PROCESSED_LEAGUE, stages.analysed_league(spark, data_dir))
     trained = scoring.train_and_score(warehouse)
     trained = materialize(trained.selectExpr("row_id", "integrity_score AS trained_score"))
     rescored = scoring.score_with_saved_model(warehouse)
@@ -104,9 +106,7 @@ def cup_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def what_if_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the matches that users typed in with the saved model, each on its own."""
     entries = read_input(spark, data_dir, "whatif_entries")
-    warehouse = stages.warehouse_with_model(spark, data_dir)
-    scored = score_entries(entries, registry.load_model(warehouse, scoring.LEAGUE_MODEL.prefix))
-    return scored.select("entry_id", "odds_movement_abs_max", "total_goals", "total_flags", *SCORES)
+    return scoring.score_what_if(stages.warehouse_with_model(spark, data_dir), entries)
 
 
 def deployed_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +116,10 @@ def deployed_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(
-    fit: Callable[[Examples], classifiers.Classifier], name: str, spark: SparkSession, data_dir: str
+    kind: type[RandomForest | Regression], name: str, spark: SparkSession, data_dir: str
 ) -> DataFrame:
     matches = stages.model_inputs(spark, data_dir, LEAGUE_FEATURES)
     examples = Examples.prepare(matches, LEAGUE_FEATURES)
-    rows = classifiers.add_probability(use_all_cores(examples.rows), fit(examples), name)
-    predicted = f"int({name} > {classifiers.DECISION_THRESHOLD}) AS predicted"
+    rows = kind.fit(examples).add_probability(use_all_cores(examples.rows, "row_id"), name)
+    predicted = f"int({name} > {DECISION_THRESHOLD}) AS predicted"
     return rows.selectExpr("row_id", "label", "side", name, predicted)

@@ -15,7 +15,8 @@ from matchsieve.operators.cleaning import clean_matches
 from matchsieve.operators.ensemble import add_scores
 from matchsieve.operators.features import add_league_features, add_league_name
 from matchsieve.operators.frames import materialize, present
-from matchsieve.operators.processing import process_history, process_matches
+from matchsieve.operators.processing import process_matches
+from matchsieve.schemas import MATCH_KEY, OUTCOMES, RESULT
 from matchsieve.sources import cup_json
 from matchsieve.sources.inputs import read_input
 from matchsieve.sources.warehouse import Warehouse
@@ -23,6 +24,12 @@ from matchsieve.sources.warehouse import Warehouse
 # The day as of which the queries choose their seasons, so that their results can be repeated.
 RUN_DATE = date(2025, 5, 12)
 
+_ANALYSED_COLUMNS = (
+    *("row_id", "season", "league_code", *MATCH_KEY, *RESULT),
+    *(f"avg_odds_{outcome}" for outcome in OUTCOMES),
+    *("total_fouls", "total_corners", *LEAGUE_MODEL.features, "total_flags"),
+)
+
 
 def league_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored league rows."""
@@ -44,6 +51,12 @@ def processed_league(spark: SparkSession, data_dir: str) -> DataFrame:
     return process_matches(raw_league(spark, data_dir))
 
 
+def analysed_league(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed league matches with only the columns that models and reports read."""
+    matches = processed_league(spark, data_dir)
+    return matches.select(present(matches, _ANALYSED_COLUMNS))
+
+
 def named(matches: DataFrame, data_dir: str) -> DataFrame:
     """League matches with their `league_name`."""
     return add_league_name(matches, read_input(matches.sparkSession, data_dir, "leagues"))
@@ -79,9 +92,9 @@ def warehouse_with_model(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def store_processed_league(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """Store the processed league matches, with their league names."""
-    matches = named(process_history(league_history(warehouse.spark, data_dir)), data_dir)
-    return warehouse.replace(tables.PROCESSED_LEAGUE, matches, by_season=True)
+    """Store what models and reports read of the processed league matches, with league names."""
+    matches = named(analysed_league(warehouse.spark, data_dir), data_dir)
+    return warehouse.replace(tables.PROCESSED_LEAGUE, matches)
 
 
 def store_raw_cup(warehouse: Warehouse, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from matchsieve.config import CUP_NAME
 from matchsieve.functions.dates import utc_date
-from matchsieve.operators.frames import derive, materialize, present, summarise
+from matchsieve.operators.frames import derive, for_sketching, materialize, present, summarise
 from matchsieve.schemas import MATCH_KEY, RESULT, MatchKeys
 
 # 2^14 registers per sketch, for a standard error under one percent.
@@ -58,7 +58,7 @@ def estimate_coverage(rows: DataFrame) -> DataFrame:
     sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {_SKETCH_BITS})"
     seasons = materialize(
         summarise(
-            rows.groupBy("season"),
+            for_sketching(rows).groupBy("season"),
             row_count="count(*)",
             first_date="min(match_date)",
             last_date="max(match_date)",

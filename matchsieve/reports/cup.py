@@ -17,9 +17,8 @@ _HISTOGRAMS = {
 
 def profile(matches: DataFrame) -> DataFrame:
     """One row on the venues, goals and attendance of the cup."""
-    matches = materialize(
-        matches.select("stadium", "country", "home_goals", "away_goals", "total_goals", "attendance")
-    )
+    goals = ["home_goals", "away_goals", "total_goals"]
+    matches = materialize(matches.select("stadium", "country", *goals, "attendance"))
     return summarise(
         matches,
         matches="count(*)",

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from matchsieve.config import DEFAULT_FLAG_RULES, FLAGS, SEVERITY_BANDS
 from matchsieve.functions.numbers import double
 from matchsieve.operators.flags import raised_flags
-from matchsieve.operators.frames import derive, present, text_map
+from matchsieve.operators.frames import derive, materialize, present, text_map
+from matchsieve.operators.joins import look_up
 from matchsieve.operators.ordering import first_per_key
 from matchsieve.reports.scores import add_level_labels, score_identity
 from matchsieve.schemas import MATCH_KEY, RESULT, SIDES, MatchKeys
@@ -55,7 +56,7 @@ def match_highlights(requests: DataFrame, matches: DataFrame) -> DataFrame:
     identity = MatchKeys.of(matches).ordinal
     metrics = present(matches, HIGHLIGHTS)
     figures = ", ".join(f"'{name}', double({name}), {name} {HIGHLIGHTS[name]}" for name in metrics)
-    listed = _distinct(requests).join(matches, list(MATCH_KEY)).selectExpr(
+    listed = _answer(requests, [matches]).selectExpr(
         "request_id",
         *identity,
         f"stack({len(metrics)}, {figures}) AS (metric, metric_value, highlighted)",
@@ -67,7 +68,7 @@ def match_highlights(requests: DataFrame, matches: DataFrame) -> DataFrame:
 def match_fact_sheets(requests: DataFrame, matches: DataFrame) -> DataFrame:
     """Per request that finds a processed match: both sides' score, statistics and form."""
     facts = present(matches, [*MatchKeys.of(matches).ordinal, *_FACTS])
-    return _distinct(requests).join(matches, list(MATCH_KEY)).select("request_id", *facts)
+    return _answer(requests, [matches]).select("request_id", *facts)
 
 
 def match_details(
@@ -88,7 +89,7 @@ def match_details(
     verdicts = first_scores.select(*key, *output, "integrity_score", "alert_level", *bands)
     flags = matches.select(*key, *MatchKeys.of(matches).ordinal, "total_flags")
 
-    found = _distinct(requests).join(verdicts, key, "left").join(flags, key, "left")
+    found = _answer(requests, [verdicts, flags], "left")
     return add_level_labels(found, display_labels).selectExpr(
         "request_id",
         *output,
@@ -100,5 +101,7 @@ def match_details(
     )
 
 
-def _distinct(requests: DataFrame) -> DataFrame:
-    return requests.select("request_id", *MATCH_KEY).distinct()
+def _answer(requests: DataFrame, per_match: list[DataFrame], how: str = "inner") -> DataFrame:
+    """Each request once, with what the tables that have one row per match say about it."""
+    distinct = materialize(requests.select("request_id", *MATCH_KEY).distinct())
+    return look_up(distinct, per_match, MATCH_KEY, ["request_id"], how)

@@ -34,10 +34,12 @@ def flag_count_distribution(matches: DataFrame) -> DataFrame:
     return _shares(matches, conditions).toDF("flag_count", "matches", "pct")
 
 
-def league_mean_flags(matches: DataFrame) -> DataFrame:
-    """Leagues placed by their mean number of flags per match."""
+def league_mean_flags(matches: DataFrame, weight: str = "1") -> DataFrame:
+    """Leagues placed by their mean number of flags per match; a row stands for `weight` matches."""
     leagues = summarise(
-        matches.groupBy("league_name"), matches="count(*)", mean_flags="avg(total_flags)"
+        matches.groupBy("league_name"),
+        matches=f"sum({weight})",
+        mean_flags=f"sum(total_flags * {weight}) / sum({weight})",
     )
     return with_place(leagues, ["-mean_flags", "league_name"])
 

@@ -12,7 +12,7 @@ from matchsieve.operators.distribution import (
     frequency_table,
     quantile,
 )
-from matchsieve.operators.frames import derive, local_frame, materialize, summarise
+from matchsieve.operators.frames import derive, for_sketching, local_frame, materialize, summarise
 from matchsieve.operators.histograms import Bins, histogram
 from matchsieve.schemas import OUTCOMES
 
@@ -59,7 +59,7 @@ def movement_profile(
 def estimate_movement_quantiles(matches: DataFrame) -> DataFrame:
     """Movement quantiles per season and for `all` seasons, from sketches that need no sort."""
     moved = matches.selectExpr("season", "odds_movement_abs_max AS movement")
-    moved = materialize(moved.where("movement IS NOT NULL"))
+    moved = for_sketching(materialize(moved.where("movement IS NOT NULL")))
     shares = ", ".join(double(percentile / 100) for percentile in _ESTIMATED_PERCENTILES)
     figures = {
         "matches": "count(*)",
@@ -70,7 +70,7 @@ def estimate_movement_quantiles(matches: DataFrame) -> DataFrame:
     return seasons.union(summarise(moved, season="'all'", **figures)).selectExpr(
         "season",
         "matches",
-        *(f"estimates[{i}] AS p{percentile}" for i, percentile in enumerate(_ESTIMATED_PERCENTILES)),
+        *(f"estimates[{index}] AS p{p}" for index, p in enumerate(_ESTIMATED_PERCENTILES)),
         "max_movement",
     )
 

@@ -1,6 +1,7 @@
 """The figures and chart tables that summarise scored matches."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchsieve.config import ALERT_LEVELS
 from matchsieve.functions.dates import month_label
@@ -60,9 +61,10 @@ def alert_distribution(scores: DataFrame) -> DataFrame:
 
 
 def add_level_labels(rows: DataFrame, display_labels: DataFrame) -> DataFrame:
-    """Add `caption`, `icon` and `colour` of the `alert_level`; an unlisted one is its own caption."""
+    """Add the `alert_level`'s `caption`, `icon` and `colour`; if unlisted it is its own caption."""
     labels = display_labels.selectExpr("label_code AS alert_level", "caption", "icon", "colour")
-    return rows.join(labels, "alert_level", "left").selectExpr(
+    one_per_level = labels.where(F.col("alert_level").isin(*ALERT_LEVELS))
+    return rows.join(F.broadcast(one_per_level), "alert_level", "left").selectExpr(
         *rows.columns, "coalesce(caption, alert_level) AS caption", "icon", "colour"
     )
 
@@ -134,6 +136,6 @@ def movement_goals_sample(
 
     output = present(scores, ["output_id"])
     verdict = ["integrity_score", "alert_level"]
-    pairs = scores.selectExpr(match, *output, *verdict).join(sample.hint("broadcast"), "match")
+    pairs = scores.selectExpr(match, *output, *verdict).join(F.broadcast(sample), "match")
     sample_size = f"{min(size, population)}L AS sample_size"
     return pairs.selectExpr(*identity, *output, *plotted, *verdict, sample_size)

@@ -9,7 +9,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchsieve.operators.frames import collect_lookup, derive, materialize
+from matchsieve.operators.frames import collect_lookup, derive, local_frame
 from matchsieve.operators.ordering import with_running_total
 from matchsieve.reports.scores import score_identity
 from matchsieve.schemas import TEAMS
@@ -27,6 +27,10 @@ _DISPLAY = {
 _AGE = f"coalesce(-bigint(unix_date(match_date)), {2**32})"
 _DAY = ["search_id", "age"]
 
+_LOWER_TEAMS = {f"_lower_{team}": f"lower({team})" for team in TEAMS}
+_SATISFIED_TYPE = "array<struct<search_id: bigint, skipped: bigint>>"
+_PAGE_DAYS_SCHEMA = "search_id bigint, age bigint, newer_hits bigint, total_hits bigint"
+
 
 @dataclass(frozen=True)
 class Search:
@@ -49,7 +53,7 @@ class Search:
         return (max(self.page_no or 1, 1) - 1) * PAGE_SIZE
 
     def condition(self, spark: SparkSession) -> Column:
-        """The filter that selects this search's hits."""
+        """The filter that selects this search's hits among scores with lower-cased teams."""
         facets = {
             "league_name": self.league_names,
             "season": self.seasons,
@@ -63,7 +67,8 @@ class Search:
             pattern = self.team_search.lower()
             if not _is_valid_pattern(spark, pattern):
                 return F.lit(False)
-            condition &= F.lower("home_team").rlike(pattern) | F.lower("away_team").rlike(pattern)
+            home, away = map(F.col, _LOWER_TEAMS)
+            condition &= home.rlike(pattern) | away.rlike(pattern)
         return condition
 
 
@@ -79,12 +84,17 @@ def search_pages(scores: DataFrame, searches: Sequence[Search]) -> DataFrame:
     them per day, which tells the days that a page touches; a second reads and ranks only those.
     """
     identity = score_identity(scores)
-    scores = derive(scores, age=_AGE)
-    days = _page_days(_hits(scores, searches))
+    satisfied = _satisfied(scores.sparkSession, searches)
+    scores = derive(scores, _LOWER_TEAMS, age=_AGE)
+
+    def hits(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.inline(satisfied)).where("search_id IS NOT NULL")
 
     # A page touches at most as many days as it has rows, which bounds this list and the broadcast.
-    ages = ", ".join(["NULL", *(str(age) for (age,) in days.select("age").distinct().collect())])
-    nearby = _hits(scores.where(f"age IN ({ages})"), searches).join(F.broadcast(days), _DAY)
+    touched = _page_days(hits(scores)).collect()
+    days = F.broadcast(local_frame(scores.sparkSession, touched, _PAGE_DAYS_SCHEMA))
+    ages = ", ".join(["NULL", *{str(day.age) for day in touched}])
+    nearby = hits(scores.where(f"age IN ({ages})")).join(days, _DAY)
     shown = ["total_hits", *identity, "date_text", *TEAMS, "score_display", *_SHOWN]
     listed = derive(nearby, _DISPLAY).select(*_DAY, "skipped", "newer_hits", *shown)
 
@@ -93,17 +103,14 @@ def search_pages(scores: DataFrame, searches: Sequence[Search]) -> DataFrame:
     return page.select("search_id", "place", *shown)
 
 
-def _hits(scores: DataFrame, searches: Sequence[Search]) -> DataFrame:
-    """One row per score and search that it satisfies."""
-    found = [
-        F.when(
-            search.condition(scores.sparkSession),
-            F.expr(f"struct({search.search_id:d}L, {search.skipped_hits:d}L)"),
-        )
-        for search in searches
-    ]
-    listed = F.array(*found).cast("array<struct<search_id: bigint, skipped: bigint>>")
-    return scores.select("*", F.inline(listed)).where("search_id IS NOT NULL")
+def _satisfied(spark: SparkSession, searches: Sequence[Search]) -> Column:
+    """An array with the id and page offset of each search that a score satisfies, else null."""
+
+    def if_satisfied(search: Search) -> Column:
+        entry = F.expr(f"struct({search.search_id:d}L, {search.skipped_hits:d}L)")
+        return F.when(search.condition(spark), entry)
+
+    return F.array(*map(if_satisfied, searches)).cast(_SATISFIED_TYPE)
 
 
 def _page_days(hits: DataFrame) -> DataFrame:
@@ -111,7 +118,7 @@ def _page_days(hits: DataFrame) -> DataFrame:
     per_day = hits.groupBy(*_DAY, "skipped").count()
     counted = with_running_total(per_day, ["search_id"], ["age"], "count")
     touched = counted.where(f"before < skipped + {PAGE_SIZE} AND before + count > skipped")
-    return materialize(touched.selectExpr(*_DAY, "before AS newer_hits", "total AS total_hits"))
+    return touched.select(*_DAY, "before", "total")
 
 
 def _is_valid_pattern(spark: SparkSession, pattern: str) -> bool:

@@ -41,7 +41,7 @@ _VERDICT = "p_value double, significant boolean"
 
 
 def goals_shapiro_wilk(matches: DataFrame, size: int = 5000, seed: int = 42) -> DataFrame:
-    """Whether goals are normally distributed, on a sample: the test is defined up to 5000 values."""
+    """Whether goals are normally distributed, on a sample: the test takes 5000 values at most."""
     identity = MatchKeys.of(matches).ordinal
     goals = materialize(matches.select(*identity, "total_goals"))
     sample = draw_sample(goals, identity, size, goals.count(), seed)
@@ -110,9 +110,9 @@ def movement_mann_whitney(matches: DataFrame) -> DataFrame:
     return local_frame(matches.sparkSession, rows, schema)
 
 
-def league_flags_kruskal_wallis(matches: DataFrame) -> DataFrame:
-    """Whether the number of flags of processed matches differs between leagues."""
-    cells = matches.groupBy("league_name", "total_flags").count()
+def league_flags_kruskal_wallis(matches: DataFrame, weight: str = "1") -> DataFrame:
+    """Whether the number of flags differs between leagues; a row stands for `weight` matches."""
+    cells = summarise(matches.groupBy("league_name", "total_flags"), count=f"sum({weight})")
     # A league has at most one row here per possible number of flags, so this window is small.
     sized = derive(cells, league_size="sum(count) OVER (PARTITION BY league_name)")
     cells = materialize(

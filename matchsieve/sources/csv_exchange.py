@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from matchsieve.errors import MissingTableError
+from matchsieve.errors import MissingTableError, UnusableInputError
 from matchsieve.sources.files import Files
 
 # RFC 4180 quoting, with padding and line breaks inside values left exactly as they are.
@@ -21,14 +21,20 @@ _DIALECT = {
 _ROWS_PER_FILE = 250_000
 
 # How a value of each type is exported. Empty text and NaN are both written as missing.
-_EXPORTED = {"string": "if({0} = '', NULL, {0})", "double": "nanvl({0}, NULL)"}
+_EXPORTED = {
+    "string": "if({0} = '', NULL, {0})",
+    "double": "nanvl({0}, NULL)",
+    **dict.fromkeys(("array", "map", "struct"), "to_json({0})"),
+}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write `rows` as CSV files with headers, in place of an earlier export."""
+    """Write `rows` as CSV files with headers, in place of an earlier export but of nothing else."""
+    if _holds_other_files(Files(rows.sparkSession), folder):
+        raise UnusableInputError(f"{folder} is no earlier export, so it is not replaced")
     columns = [
-        f"{_EXPORTED.get(data_type, '{0}').format(f'`{name}`')} AS `{name}`"
-        for name, data_type in rows.dtypes
+        f"{_EXPORTED.get(field.dataType.typeName(), '{0}')} AS {{0}}".format(f"`{field.name}`")
+        for field in rows.schema
     ]
     writer = rows.selectExpr(*columns).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
     writer.csv(folder, mode="overwrite")
@@ -40,3 +46,10 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
         raise MissingTableError(f"No CSV export found at {folder}")
     reader = spark.read.schema(schema).options(**_DIALECT)
     return reader.csv(folder, multiLine=True, enforceSchema=False, mode="FAILFAST")
+
+
+def _holds_other_files(files: Files, folder: str) -> bool:
+    """Whether `folder` holds anything but the output of a finished or an interrupted Spark job."""
+    if files.exists(f"{folder}/_SUCCESS"):
+        return False
+    return not all(name.startswith(("part-", "_temporary")) for name in files.names(folder))

@@ -102,7 +102,8 @@ def _open_boards(boards: DataFrame) -> DataFrame:
     """
     enclosed = F.expr("""if(http_status = 200, concat('[', json_text, ',{"_end":true}]'), NULL)""")
     schema = f"array<struct<events: array<{EVENT_SCHEMA}>, _end: boolean>>"
-    parsed = use_all_cores(boards).withColumn("parts", F.from_json(enclosed, schema, _STRICT_JSON))
+    parts = F.from_json(enclosed, schema, _STRICT_JSON)
+    parsed = use_all_cores(boards, "board_id").withColumn("parts", parts)
     readable = "size(parts) = 2 AND get(parts, 0) IS NOT NULL AND get(parts, 1)._end"
     return parsed.selectExpr(
         "board_id",

@@ -24,6 +24,12 @@ class Files:
         listing = self._system(folder).listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in listing)
 
+    def file_count(self, path: str) -> int:
+        """The number of files at or below `path`; 0 if it does not exist."""
+        if not self.exists(path):
+            return 0
+        return self._system(path).getContentSummary(self._path(path)).getFileCount()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system(path).open(self._path(path))

@@ -20,10 +20,17 @@ _FOLDER_READERS = {"league_files": read_league_folder, "cup_scoreboards": read_c
 _TEXT_READERS = {"int": as_count, "date": as_date}
 
 
+def input_path(data_dir: str, table: str) -> str:
+    """Where `data_dir` holds `table` as Parquet."""
+    return f"{_stem(data_dir, table)}.parquet"
+
+
 def has_input(spark: SparkSession, data_dir: str, table: str) -> bool:
     """Whether `data_dir` holds `table` in either form."""
-    files, stem = Files(spark), _stem(data_dir, table)
-    return files.exists(f"{stem}.parquet") or (table in _FOLDER_READERS and files.exists(stem))
+    files = Files(spark)
+    if files.exists(input_path(data_dir, table)):
+        return True
+    return table in _FOLDER_READERS and files.exists(_stem(data_dir, table))
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -32,14 +39,14 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     The league history keeps the columns it really has, since they decide which flags apply.
     """
     tune_for_wide_rows(spark)
-    stem = _stem(data_dir, table)
-    if Files(spark).exists(f"{stem}.parquet"):
+    path = input_path(data_dir, table)
+    if Files(spark).exists(path):
         if table == "league_matches":
-            return _with_declared_types(spark.read.parquet(f"{stem}.parquet"), INPUT_SCHEMAS[table])
-        return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{stem}.parquet")
+            return _with_declared_types(spark.read.parquet(path), INPUT_SCHEMAS[table])
+        return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
     if has_input(spark, data_dir, table):
-        return _FOLDER_READERS[table](spark, stem)
-    raise MissingTableError(f"Input table {table} not found at {stem}.parquet")
+        return _FOLDER_READERS[table](spark, _stem(data_dir, table))
+    raise MissingTableError(f"Input table {table} not found at {path}")
 
 
 def read_aliases(spark: SparkSession, data_dir: str) -> dict[str, str]:
@@ -58,8 +65,8 @@ def _with_declared_types(rows: DataFrame, schema: str) -> DataFrame:
             return _TEXT_READERS[declared[column]](column)
         return f"try_cast({column} AS {declared[column]})"
 
-    others = {column: stored for column, stored in rows.dtypes if declared.get(column, stored) != stored}
-    return derive(rows, {column: converted(column, stored) for column, stored in others.items()})
+    others = [(name, kind) for name, kind in rows.dtypes if declared.get(name, kind) != kind]
+    return derive(rows, {name: converted(name, stored) for name, stored in others})
 
 
 def _stem(data_dir: str, table: str) -> str:

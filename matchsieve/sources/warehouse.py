@@ -1,8 +1,7 @@
 """A folder of Parquet tables through which the jobs hand their results to each other."""
 
-from __future__ import annotations
-
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -12,14 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchsieve.errors import MissingTableError
-from matchsieve.functions.dates import season_start
-from matchsieve.operators.frames import derive
+from matchsieve.operators.frames import derive, materialize
+from matchsieve.operators.joins import broadcast_if_small
 from matchsieve.session import shared_folder, tune_for_wide_rows
 from matchsieve.sources.files import Files
 
-# Tables stored by season have one folder per first year. The season's own text stays a data
-# column, so any text survives the round trip and none of it becomes part of a path.
+# Tables stored by season have one folder per first year, and folder 0 for any other season text.
+# That text stays a data column, so it survives the round trip and never becomes part of a path.
 SEASON_FOLDER = "season_start"
+_SEASON_PATTERN = "[0-9]{4}-[0-9]{4}"
 
 _DESCRIPTION = "_table.json"
 _STAGED = "_staged.json"
@@ -57,9 +57,14 @@ class Warehouse:
         """A name that changes whenever `table` is replaced; None if it does not exist."""
         return self._description(table)["version"] if self.exists(table) else None
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of `table`."""
-        return self._scan(table).drop(SEASON_FOLDER)
+    def read(self, table: str, seasons: Sequence[str] | None = None) -> DataFrame:
+        """The rows of `table`, or of some `seasons` alone, which skips the other folders."""
+        rows = self._scan(table)
+        if seasons:
+            rows = rows.where(F.col("season").isin(*seasons))
+            if SEASON_FOLDER in rows.columns:
+                rows = rows.where(F.col(SEASON_FOLDER).isin(*map(_first_year, seasons)))
+        return rows.drop(SEASON_FOLDER)
 
     def read_for_update(self, table: str) -> DataFrame:
         """The rows of `table`, once any interrupted `upsert` has been completed."""
@@ -69,7 +74,7 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame, by_season: bool = False) -> DataFrame:
         """Write `rows` in place of `table`, and return them as stored."""
         if by_season:
-            rows = _with_season_folder(rows)
+            rows = _gathered(_with_season_folder(rows), [SEASON_FOLDER])
         folders = [SEASON_FOLDER] if by_season else []
         rows.write.parquet(self.path(table), mode="overwrite", partitionBy=folders)
         self._describe(table, rows.schema)
@@ -77,7 +82,7 @@ class Warehouse:
 
     def replace_parts(self, table: str, rows: DataFrame, *part: str) -> None:
         """Add `rows` to `table`, in place of earlier rows with the same values of `part`."""
-        _overwrite_partitions(rows, self.path(table), part)
+        _overwrite_partitions(_gathered(rows, part), self.path(table), part)
         if not self.exists(table):
             self._describe(table, rows.schema)
 
@@ -86,7 +91,7 @@ class Warehouse:
 
         Only the seasons that gain or lose a row are rewritten. Their new content is first staged
         in full, so a stop while it is being published loses nothing: the next update finishes it.
-        `rows` is read several times, so it should be checkpointed.
+        `rows` is read twice, so it should be checkpointed.
         """
         if not self.exists(table):
             self.replace(table, rows, by_season=True)
@@ -95,16 +100,19 @@ class Warehouse:
 
         stored = self._scan(table)
         rows = _with_season_folder(rows)
-        keys = rows.select(F.struct(*key).alias("_key")).distinct()
+        keys = materialize(rows.select(F.struct(*key).alias("_key"), SEASON_FOLDER).distinct())
+        touched = keys.select(SEASON_FOLDER)
+        keys = broadcast_if_small(keys.select("_key"))
         same_key = F.struct(*key) == F.col("_key")
-        displaced = stored.join(keys, same_key, "left_semi")
-        touched = rows.select(SEASON_FOLDER).union(displaced.select(SEASON_FOLDER)).distinct()
-        seasons = [year for (year,) in touched.collect()]
+        if "season" not in key:
+            touched = touched.union(stored.join(keys, same_key, "left_semi").select(SEASON_FOLDER))
+        seasons = [year for (year,) in touched.distinct().collect()]
         if not seasons:
             return
 
         kept = stored.where(F.col(SEASON_FOLDER).isin(seasons)).join(keys, same_key, "left_anti")
-        content = kept.unionByName(rows, allowMissingColumns=True).select(stored.columns)
+        added = _gathered(rows, [SEASON_FOLDER])
+        content = kept.unionByName(added, allowMissingColumns=True).select(stored.columns)
         staging = f"{self._staging_area(table)}/{fresh_name()}"
         content.write.parquet(staging, partitionBy=SEASON_FOLDER)
         self.files.create_text(f"{staging}/{_STAGED}", json.dumps(seasons))
@@ -122,14 +130,15 @@ class Warehouse:
         self.files.create_text(f"{staging}/{_PUBLISHED}", "")
 
     def _finish_interrupted(self, table: str) -> None:
-        for name in self.files.names(self._staging_area(table)):
-            staging = f"{self._staging_area(table)}/{name}"
-            markers = self.files.names(staging)
+        area = self._staging_area(table)
+        for name in self.files.names(area):
+            markers = self.files.names(f"{area}/{name}")
             if _STAGED in markers and _PUBLISHED not in markers:
-                self._publish(table, staging)
+                self._publish(table, f"{area}/{name}")
 
     def _staging_area(self, table: str) -> str:
-        return self.path(f"_staging/{table}")
+        """Updates are staged per version, so none outlives a replacement of the whole table."""
+        return self.path(f"_staging/{table}/{self.version(table)}")
 
     def _scan(self, table: str) -> DataFrame:
         return self.spark.read.schema(self._schema(table)).parquet(self.path(table))
@@ -148,7 +157,20 @@ class Warehouse:
 
 
 def _with_season_folder(rows: DataFrame) -> DataFrame:
-    return derive(rows, {SEASON_FOLDER: season_start("season")})
+    first_year = rf"if(season RLIKE r'^{_SEASON_PATTERN}\z', int(left(season, 4)), 0)"
+    return derive(rows, {SEASON_FOLDER: first_year})
+
+
+def _first_year(season: str) -> int:
+    return int(season[:4]) if re.fullmatch(_SEASON_PATTERN, season) else 0
+
+
+def _gathered(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Arrange `rows` so that a task writes one sizeable file instead of a sliver per folder.
+
+    Adaptive execution spreads a large folder over as many tasks as it needs.
+    """
+    return rows.hint("rebalance", *folders)
 
 
 def _overwrite_partitions(rows: DataFrame, path: str, folders: Sequence[str]) -> None:

@@ -31,7 +31,7 @@ def maintain_league_matches(
         warehouse.upsert(tables.LIVE_LEAGUE, rows, key)
 
     def quarantine(files: DataFrame, batch_id: int) -> None:
-        rejections = league_csv.rejections(league_csv.audit_files(files))
+        rejections = league_csv.rejections(league_csv.judge_lines(files))
         rows = derive(rejections, batch_id=f"{batch_id}L")
         warehouse.replace_parts(tables.LIVE_REJECTED_LINES, rows, "batch_id")
 

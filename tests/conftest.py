@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from matchsieve.operators import joins
 from matchsieve.operators.slices import SLICE_ROWS_SETTING
 from matchsieve.session import build_session
 from matchsieve.sources.warehouse import Warehouse
@@ -15,6 +16,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -53,6 +56,15 @@ def tiny_slices(spark):
     spark.conf.unset(SLICE_ROWS_SETTING)
 
 
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Make every table count as too large to broadcast."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(params=["whole groups", "sliced groups"])
 def either_plan(request):
     if request.param == "sliced groups":

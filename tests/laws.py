@@ -5,7 +5,12 @@ import pandas as pd
 
 SCORE_COLUMNS = ["integrity_score", "iso_score", "rf_score", "lr_score"]
 
-_LEVEL_RANGES = {"normal": (0, 30), "monitor": (30, 60), "suspicious": (60, 80), "high_alert": (80, 100)}
+_LEVEL_RANGES = {
+    "normal": (0, 30),
+    "monitor": (30, 60),
+    "suspicious": (60, 80),
+    "high_alert": (80, 100),
+}
 
 
 def assert_score_laws(scores: pd.DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Small input tables, made up for the tests and deliberately full of faulty and corrupted values."""
+"""Small input tables, made up for the tests and deliberately full of faulty or corrupted values."""
 
 import json
 import math
@@ -39,6 +39,7 @@ _ODD_SEASONS = ["", "2024", "../up/é=1", "2019-2020", "a season with too long a
 _ODD_RESULTS = [None, "", "h", " A ", "d ", "X", "HH"]
 _ODD_PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, -250.0]
 _ODD_CELLS = ["", " ", "#N/A", " 2 ", "2.0", "2.00", "-1", "+3", ".5", "4.", "1e2", "12345", "٣"]
+_ODD_SCORES = ["", "1.0", " 1", "0011", "12345", "1\n"]
 _ODD_DATES = ["", "TBC", "31/02/2024", "29/02/24", " 3/8/2023 ", "1/2/99", "2024-2-3", "3/8/202"]
 
 
@@ -162,7 +163,8 @@ class _AwkwardRows(random.Random):
     def match(self, row_id):
         day = self.mostly(self.randrange(-20, 20) * 19, [None])
         home, away = self.team(), self.team()
-        score = (self.randrange(3) + 2 * (home == "Busy FC"), self.randrange(2) + 3 * (away == "Busy FC"))
+        home_edge, away_edge = 2 * (home == "Busy FC"), 3 * (away == "Busy FC")
+        score = (self.randrange(3) + home_edge, self.randrange(2) + away_edge)
         row = match(row_id, day, home, away, self.mostly(score, [(9, 3)], 0.02))
         quoted = self.random() > 0.1
         for price in LEAGUE_PRICES:
@@ -221,14 +223,15 @@ class _AwkwardRows(random.Random):
         return self.sparse(
             id=side,
             homeAway=self.mostly(side, ["home", "away", "HOME"]),
-            score=self.mostly(str(self.randrange(4)), ["", "1.0", " 1", "0011", "12345", "1\n"], 0.04),
+            score=self.mostly(str(self.randrange(4)), _ODD_SCORES, 0.04),
             form=self.mostly("WWDLW", [""]),
             team=self.sparse(displayName=self.team()),
             statistics=statistics,
         )
 
     def play(self):
-        texts = ["Yellow Card", "RED card", "Second Yellow", "Yellow-Red", "Penalty - Scored", "Goal"]
+        cards = ["Yellow Card", "RED card", "Second Yellow", "Yellow-Red"]
+        texts = [*cards, "Penalty - Scored", "Goal"]
         return self.sparse(
             type=self.sparse(text=self.choice(texts)),
             team=self.sparse(id=self.choice(["home", "away", "other"])),
@@ -238,7 +241,8 @@ class _AwkwardRows(random.Random):
 
     def venue(self):
         address = self.sparse(city="Tö\"wn", country=self.choice(["North", "north", "South ", ""]))
-        return self.mostly(self.sparse(fullName=self.choice("XYZ"), address=address), [{}, None], 0.3)
+        venue = self.sparse(fullName=self.choice("XYZ"), address=address)
+        return self.mostly(venue, [{}, None], 0.3)
 
     def event(self):
         sides = self.sample([self.competitor("home"), self.competitor("away")], 2)
@@ -248,7 +252,9 @@ class _AwkwardRows(random.Random):
             venue=self.venue(),
             series=self.sparse(title=self.choice(["Final", ""])),
             leg=self.sparse(displayValue="1st Leg"),
-            competitors=self.mostly(sides, [[], sides[:1], [*sides, self.competitor("away")]], 0.05),
+            competitors=self.mostly(
+                sides, [[], sides[:1], [*sides, self.competitor("away")]], 0.05
+            ),
             details=[self.mostly(self.play(), [None], 0.02) for _ in range(self.randrange(20))],
         )
         kickoff = f"2023-10-{self.randrange(1, 9):02d}T{self.choice(['00:30', '23:30:00'])}Z"

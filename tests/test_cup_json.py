@@ -21,10 +21,12 @@ def play(text, team, seconds=None, goal=False):
 
 
 def test_only_a_whole_json_object_is_readable(spark, warehouse):
-    texts = ["{}", ' {"events": null} ', "{} x", "{}{}", "{},{}", "{}]", "[]", "null", "{'a': 1}", None]
+    corrupted = ["{} x", "{}{}", "{},{}", "{}]", "[]", "null", "{'a': 1}", None]
+    texts = ["{}", ' {"events": null} ', *corrupted]
     boards = [board(number, json_text=text) for number, text in enumerate(texts)]
     audit = ingest.audit_cup_boards(warehouse, frame(spark, "cup_scoreboards", boards))
-    assert [row.status for row in audit.orderBy("board_id").collect()] == ["ok"] * 2 + ["unreadable"] * 8
+    statuses = [row.status for row in audit.orderBy("board_id").collect()]
+    assert statuses == ["ok"] * 2 + ["unreadable"] * 8
 
 
 def test_rejected_boards_and_events_are_quarantined_with_their_reason(spark, warehouse):
@@ -76,7 +78,8 @@ def test_timeline_rules(spark):
     row = matches_of(spark, board(1, event("a", KICKOFF, details=details))).first()
     assert (row.home_yellow_cards, row.home_red_cards, row.total_cards) == (1, 2, 3)
     assert (row.goal_minutes_home, row.goal_minutes_away) == ("45',45'", ",1'")
-    assert (row.ht_home_goals, row.ht_away_goals, row.ht_result, row.ht_result_changed) == (1, 2, "A", 1)
+    assert (row.ht_home_goals, row.ht_away_goals) == (1, 2)
+    assert (row.ht_result, row.ht_result_changed) == ("A", 1)
 
 
 def test_boards_can_be_a_folder_of_files(spark, tmp_path):

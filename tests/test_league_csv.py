@@ -41,7 +41,8 @@ def column_of(spark, header, cells, column):
                 "TBC": None,
             },
         ),
-        ("FTHG", "home_goals", {"2": 2, " 2.0 ": 2, "0007": 7, "2.5": None, "-1": None, "two": None}),
+        ("FTHG", "home_goals", {"2": 2, " 2.0 ": 2, "0007": 7}),
+        ("FTAG", "away_goals", {"2.5": None, "-1": None, "two": None}),
         ("PSH", "ps_home", {"1.95": 1.95, "-1": -1.0, "+2 ": 2.0, "#N/A": None, "NaN": None}),
         ("Referee", "referee", {" A B ": " A B ", '"A, ""B"""': 'A, "B"', '""': None, "": None}),
     ],
@@ -51,7 +52,8 @@ def test_cells_are_read_by_type(spark, header, column, readings):
 
 
 def test_the_leftmost_filled_cell_wins_when_headers_collide(spark):
-    assert column_of(spark, "HG,FTHG", ["1,2", ",2", "x,2", ","], "home_goals") == [1, 2, None, None]
+    goals = column_of(spark, "HG,FTHG", ["1,2", ",2", "x,2", ","], "home_goals")
+    assert goals == [1, 2, None, None]
 
 
 def test_unknown_headers_are_normalised_and_kept(spark):
@@ -79,7 +81,8 @@ def test_ingest_quarantines_what_it_leaves_out_and_replaces_its_table(spark, war
     lines = ["", HEADER, "D,1/2/24,A,B,1,0,H,", " ", ",,,,,0,H", "D,1/2/24,A", "D,1/2/24,A,B"]
     downloads = frame(spark, "league_files", [download(1, *lines), download(2, "a,b"), download(3)])
     for _ in range(2):
-        raw = ingest.ingest_leagues(warehouse, downloads, STANDARD_ALIASES, frame(spark, "leagues", []))
+        leagues = frame(spark, "leagues", [])
+        raw = ingest.ingest_leagues(warehouse, downloads, STANDARD_ALIASES, leagues)
 
     assert rows_of(raw.select("file_id", "line_no", "league_name")) == [(1, 7, "L1")]
     rejected = warehouse.read(tables.REJECTED_LEAGUE_LINES)
@@ -104,9 +107,10 @@ def test_downloads_can_be_a_folder_of_files(spark, tmp_path):
         os.utime(path, (86400, 86400))
 
     downloads = read_input(spark, tmp_path, "league_files")
-    matches = league_csv.read_matches(league_csv.open_files(downloads, read_aliases(spark, tmp_path)))
+    files = league_csv.open_files(downloads, read_aliases(spark, tmp_path))
+    shown = ["season", "league_code", "home_team", "unix_seconds(fetched_at)"]
     assert_same_rows(
-        rows_of(matches.selectExpr("season", "league_code", "home_team", "unix_seconds(fetched_at)")),
+        rows_of(league_csv.read_matches(files).selectExpr(*shown)),
         [("2023-2024", "E 0", "Élan", 86400), ("2024-2025", "F1", "Élan", 86400)],
     )
 

@@ -6,14 +6,17 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from matchsieve.config import LEAGUE_FEATURES
 from matchsieve.errors import MissingModelError, MissingTableError, UnusableInputError
 from matchsieve.jobs import run_log, scoring, tables
 from matchsieve.models import isolation_trees, registry
-from matchsieve.models.classifiers import add_probability, fit_forest
 from matchsieve.models.examples import Examples
 from matchsieve.models.labels import add_labels
+from matchsieve.models.random_forest import RandomForest
+from matchsieve.models.regression import Regression
 from matchsieve.models.scaling import Scaling
 from matchsieve.models.split import Split
 from matchsieve.models.what_if import score_entries
@@ -78,7 +81,8 @@ def test_the_split_is_exact_fair_and_independent_of_layout(spark, sizes):
     if sizes[1] == 1:
         assert sides[sides.label == 1].class_weight.isna().all()
     else:
-        assert list(train.groupby("label").class_weight.sum()) == pytest.approx([len(train) / 2] * 2)
+        weights = train.groupby("label").class_weight.sum()
+        assert list(weights) == pytest.approx([len(train) / 2] * 2)
         assert held_out.id.mean() == pytest.approx(sizes[0] / 2, rel=0.01)
 
 
@@ -98,7 +102,9 @@ def test_scaling_skips_absent_features_and_zeroes_constant_ones(spark):
 
 def test_labels_fall_back_on_the_sum_of_the_flags(spark):
     rows = spark.range(2).selectExpr(
-        "1 AS flag_odds_movement", "1 AS flag_streak_break", "nullif(int(id), 0) AS flag_cards_anomaly"
+        "1 AS flag_odds_movement",
+        "1 AS flag_streak_break",
+        "nullif(int(id), 0) AS flag_cards_anomaly",
     )
     assert [row.label for row in add_labels(rows).collect()] == [0, 1]
 
@@ -120,7 +126,7 @@ def test_the_isolation_forest_agrees_with_a_textbook_one(spark, medium_tables, f
     found = by_row(modelling.isolation_forest_anomalies(spark, medium_tables))
     points, random = features.to_numpy(), np.random.default_rng(1)
     samples = (random.choice(points, 256, replace=False) for _ in range(200))
-    paths = np.mean([recursive_path_lengths(sample, points, 0, random) for sample in samples], axis=0)
+    paths = np.mean([recursive_path_lengths(drawn, points, 0, random) for drawn in samples], axis=0)
     textbook = pd.Series(2 ** (-paths / isolation_trees.expected_path_length(256)), found.index)
 
     score = found.anomaly_score
@@ -140,7 +146,8 @@ def test_the_regression_reaches_the_exact_minimum(spark, medium_tables, features
     for _ in range(30):
         p = 1 / (1 + np.exp(-design @ coefficients))
         gradient = design.T @ (weights * (p - split.label)) + penalty @ coefficients
-        coefficients -= np.linalg.solve(design.T * (weights * p * (1 - p)) @ design + penalty, gradient)
+        curvature = design.T * (weights * p * (1 - p)) @ design + penalty
+        coefficients -= np.linalg.solve(curvature, gradient)
 
     assert fitted.side.equals(split.side)
     assert np.allclose(fitted.fitted_probability, p, atol=1e-3)
@@ -157,14 +164,25 @@ def test_the_forest_is_accurate_on_held_out_matches_and_repeats(spark, medium_ta
 def test_merged_matches_keep_their_weight_in_the_forest(spark):
     # Suspicious matches are 30 percent of one half and 10 percent of the other.
     rows = spark.range(100_000).selectExpr(
-        "id AS row_id", "int(id < 50000) AS half", "if(id < 15000 OR id >= 95000, 3, 0) AS total_flags"
+        "id AS row_id",
+        "int(id < 50000) AS half",
+        "if(id < 15000 OR id >= 95000, 3, 0) AS total_flags",
     )
     examples = Examples.prepare(rows, ["half"])
-    predicted = add_probability(examples.rows, fit_forest(examples), "p").select("half", "p")
+    predicted = RandomForest.fit(examples).add_probability(examples.rows, "p").select("half", "p")
     balanced = {1: (0.3 / 0.2) / (0.3 / 0.2 + 0.7 / 0.8), 0: (0.1 / 0.2) / (0.1 / 0.2 + 0.9 / 0.8)}
     assert dict(predicted.distinct().collect()) == pytest.approx(balanced, abs=0.05)
 
 
+@pytest.mark.parametrize("kind", [RandomForest, Regression])
+def test_classifiers_work_in_a_session_that_observes_metrics(spark, kind):
+    rows = spark.newSession().range(200).selectExpr("id AS row_id", "id div 50 AS total_flags")
+    rows.observe(Observation(), F.count("row_id")).count()
+    examples = Examples.prepare(rows, ["total_flags"])
+    predicted = kind.fit(examples).add_probability(examples.rows, "p")
+    assert predicted.where("int(p > 0.5) = label").count() == 200
+
+
 def test_scores_obey_their_laws(scores, features):
     assert scores.index.equals(features.index)
     assert_score_laws(scores)

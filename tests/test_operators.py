@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from matchsieve.errors import UnusableInputError
-from matchsieve.operators import slices
+from matchsieve.operators import joins, slices
 from matchsieve.operators.distribution import exact_quantile
 from matchsieve.operators.ensemble import AnomalyRange, add_scores
-from matchsieve.operators.frames import MAX_LOOKUP_ROWS, collect_lookup, local_frame
+from matchsieve.operators.frames import MAX_LOOKUP_ROWS, collect_lookup, local_frame, summarise
 from matchsieve.operators.histograms import Bins, histogram
 from matchsieve.operators.ordering import first_per_key, top_rows, with_running_total
 from matchsieve.operators.sampling import draw_sample
@@ -23,7 +23,8 @@ def plan_of(frame, capsys):
 def test_a_group_with_a_third_of_all_rows_is_cut_into_even_ordered_slices(spark):
     rows = spark.range(3_000_000).selectExpr("id", "if(id < 1000000, -1, id div 1000) AS team")
     sliced = slices.slice_large_groups(rows, ["team"], ["id"], 3_000_000)
-    parts = sliced.where(slices.IN_LARGE_GROUP).groupBy("team", slices.SLICE).agg({"id": "min", "*": "count"})
+    large = sliced.where(slices.IN_LARGE_GROUP)
+    parts = large.groupBy("team", slices.SLICE).agg({"id": "min", "*": "count"})
     parts = parts.orderBy(slices.SLICE).collect()
 
     sizes = [part["count(1)"] for part in parts]
@@ -57,6 +58,31 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, capsys):
     assert sorted(row.id for row in first.collect()) == list(range(89, 100))
 
 
+def test_a_key_with_a_third_of_all_rows_is_looked_up_in_several_tasks(spark, no_broadcasts):
+    rows = spark.range(3_000_000).selectExpr("id", "if(id < 1000000, 0, id div 10) AS key")
+    table = spark.range(200_000).selectExpr("id AS key", "id + 1 AS found")
+    found = joins.look_up(rows, [table], ["key"], ["id"], "left")
+
+    assert found.columns == ["key", "id", "found"]
+    tasks = found.selectExpr("*", "spark_partition_id() AS task").groupBy("task")
+    counts = summarise(
+        tasks, total="count(*)", right="count_if(found = key + 1)", hot="count_if(key = 0)"
+    ).toPandas()
+    assert (counts.total.sum(), counts.right.sum()) == (3_000_000, 2_000_000)
+    assert counts.hot.max() < 500_000
+
+
+def test_only_a_table_measured_as_small_is_broadcast(spark, no_broadcasts, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+
+    def is_broadcast(name_length):
+        names = spark.range(10).selectExpr("id", f"repeat('x', {name_length}) AS name")
+        joined = spark.range(100).join(joins.broadcast_if_small(names), "id")
+        return "BroadcastHashJoin" in plan_of(joined, capsys)
+
+    assert is_broadcast(10) and not is_broadcast(200)
+
+
 def test_a_narrow_report_reads_no_prices(spark, small_tables, capsys):
     assert "b365" not in plan_of(analysis.goals_jarque_bera(spark, small_tables), capsys)
 

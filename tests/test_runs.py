@@ -1,4 +1,4 @@
-"""The end-to-end runs, their reports, and the command line."""
+"""The end-to-end runs and their reports."""
 
 import shutil
 from datetime import date
@@ -7,7 +7,6 @@ from unittest.mock import Mock
 
 import pytest
 
-from matchsieve import cli
 from matchsieve.errors import MissingModelError, UnusableInputError
 from matchsieve.jobs import ingest, reporting, runs, scoring, tables
 from matchsieve.jobs.resume import Run
@@ -97,7 +96,9 @@ def test_the_weekly_run_does_nothing_without_a_model(warehouse, small_tables):
     assert not warehouse.files.exists(warehouse.root)
 
 
-def test_a_missing_or_failing_source_is_skipped(warehouse, small_tables, tmp_path, monkeypatch, caplog):
+def test_a_missing_or_failing_source_is_skipped(
+    warehouse, small_tables, tmp_path, monkeypatch, caplog
+):
     cup_only = only(small_tables, tmp_path, "cup_scoreboards")
     report = runs.ingest_and_process(warehouse, cup_only, TODAY)
     assert rows_of(report.select("source").distinct()) == [("cup",)]
@@ -129,25 +130,5 @@ def test_stored_sections_equal_their_queries(spark, warehouse, small_tables):
         sections = warehouse.files.names(warehouse.path(folder))
         assert len(sections) == count
         for name in filter(sql.is_stated, sections):
-            assert_matches_sql(warehouse.read(f"{folder}/{name}"), sql.statement(name), small_tables)
-
-
-def test_the_commands_build_on_each_other(warehouse, small_tables, capsys, caplog):
-    def command(name):
-        return cli.main([name, "--data", small_tables, "--warehouse", warehouse.root, f"--date={TODAY}"])
-
-    assert command("dashboard") == 1
-    assert tables.LEAGUE_SCORES in caplog.text
-
-    assert command("ingest") == 0
-    assert warehouse.exists(tables.RAW_LEAGUE) and not warehouse.exists(tables.PROCESSED_LEAGUE)
-    for name in ("process", "train", "dashboard", "process-history", "score", "merge", "load-tables"):
-        assert command(name) == 0
-    assert "high_alerts" in capsys.readouterr().out
-
-    matches = warehouse.read(tables.MATCHES)
-    for table in (tables.BETTING_ODDS, tables.MATCH_STATS, tables.INTEGRITY_SCORES):
-        assert warehouse.read(table).join(matches, "match_id", "left_anti").isEmpty()
-    rejected = warehouse.read(tables.REJECTED_MATCHES).count()
-    assert matches.count() + rejected == warehouse.read(tables.PROCESSED_LEAGUE).count()
-    assert not warehouse.read(tables.REJECTED_SCORES).isEmpty()
+            stored = warehouse.read(f"{folder}/{name}")
+            assert_matches_sql(stored, sql.statement(name), small_tables)

@@ -61,26 +61,31 @@ def test_shapiro_wilk_rejects_one_normal_sample_in_twenty():
 def test_shapiro_wilk_takes_all_of_few_matches(spark, awkward_tables, matches):
     row = analysis.goals_shapiro_wilk(spark, awkward_tables).first()
     w, _ = probability.shapiro_wilk(np.sort(matches.total_goals))
-    assert (row.sample_size, row.w_statistic, row.is_normal) == (len(matches), pytest.approx(w), False)
+    assert (row.sample_size, row.is_normal) == (len(matches), False)
+    assert row.w_statistic == pytest.approx(w)
 
 
 def test_shapiro_wilk_samples_many_matches_fairly(spark, medium_tables):
-    goals = np.sort(stages.clean_league(spark, medium_tables).select("total_goals").toPandas().total_goals)
-    w, _ = probability.shapiro_wilk(goals[((np.arange(5000) + 0.5) * len(goals) / 5000).astype(int)])
+    clean = stages.clean_league(spark, medium_tables)
+    goals = np.sort(clean.select("total_goals").toPandas().total_goals)
+    evenly_spaced = ((np.arange(5000) + 0.5) * len(goals) / 5000).astype(int)
+    w, _ = probability.shapiro_wilk(goals[evenly_spaced])
     row = analysis.goals_shapiro_wilk(spark, medium_tables).first()
     assert (row.sample_size, row.w_statistic) == (5000, pytest.approx(w, abs=0.015))
 
 
 def test_mann_whitney_equals_counting_all_pairs(spark, awkward_tables, either_plan, matches):
     moved = matches.dropna(subset="odds_movement_abs_max")
-    ones, zeros = (moved.odds_movement_abs_max[moved.result_surprise == n].to_numpy() for n in (1, 0))
+    movements = moved.odds_movement_abs_max
+    ones, zeros = (movements[moved.result_surprise == n].to_numpy() for n in (1, 0))
     u = (ones[:, None] > zeros).sum() + (ones[:, None] == zeros).sum() / 2
     n, pairs, ties = len(moved), len(ones) * len(zeros), moved.odds_movement_abs_max.value_counts()
     deviation = math.sqrt(pairs / 12 * (n + 1 - (ties**3 - ties).sum() / (n * (n - 1))))
     p_value = math.erfc((abs(u - pairs / 2) - 0.5) / deviation / math.sqrt(2))
 
     row = analysis.movement_mann_whitney(spark, awkward_tables).first()
-    expected = (len(ones), len(zeros), u, p_value, p_value < 0.05, np.median(ones), np.median(zeros))
+    medians = (np.median(ones), np.median(zeros))
+    expected = (len(ones), len(zeros), u, p_value, p_value < 0.05, *medians)
     assert tuple(row) == pytest.approx(expected)
 
 

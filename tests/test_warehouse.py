@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from matchsieve.errors import MissingTableError
+from matchsieve.errors import MissingTableError, UnusableInputError
 from matchsieve.jobs import history, run_log, tables
 from matchsieve.operators.frames import local_frame
 from matchsieve.session import shared_folder, tune_for_wide_rows
@@ -47,7 +47,8 @@ def test_any_season_text_survives_storage(spark, warehouse):
 
 
 def test_an_empty_table_keeps_its_columns_and_a_missing_one_is_named(spark, warehouse):
-    assert warehouse.replace("t", keyed(spark), by_season=True).columns == ["key", "season", "value"]
+    stored = warehouse.replace("t", keyed(spark), by_season=True)
+    assert stored.columns == ["key", "season", "value"]
     with pytest.raises(MissingTableError, match="other"):
         warehouse.read("other")
 
@@ -61,7 +62,34 @@ def test_upsert_rewrites_only_the_seasons_it_touches(spark, warehouse):
 
     assert sorted(row.value for row in warehouse.read("t").collect()) == [1, 3, 4, 5]
     assert files_in(warehouse, "t/season_start=2020") == untouched
-    assert warehouse.files.names(warehouse.path("_staging/t")) == []
+    assert not list(Path(warehouse.path("_staging/t")).glob("*/*"))
+
+
+def test_an_upsert_too_large_to_broadcast_gives_the_same_table(spark, warehouse, no_broadcasts):
+    warehouse.upsert("t", keyed(spark, ("a", "2020-2021", 1), (None, "2020-2021", 2)), ["key"])
+    warehouse.upsert("t", keyed(spark, (None, "2020-2021", 3), (None, "2021-2022", 4)), ["key"])
+    assert sorted(row.value for row in warehouse.read("t").collect()) == [1, 3, 4]
+
+
+def test_a_stopped_upsert_does_not_outlive_a_replacement(spark, warehouse, monkeypatch):
+    warehouse.replace("t", keyed(spark, ("a", "2020-2021", 1)), by_season=True)
+    stop_while_publishing(monkeypatch, warehouse, 2020)
+    with pytest.raises(Stopped):
+        warehouse.upsert("t", keyed(spark, ("b", "2020-2021", 2)), ["key"])
+
+    warehouse.replace("t", keyed(spark, ("c", "2020-2021", 3)), by_season=True)
+    assert rows_of(warehouse.read_for_update("t")) == [("c", "2020-2021", 3)]
+
+
+@pytest.mark.parametrize("by_season", [True, False])
+def test_seasons_can_be_read_alone(spark, warehouse, by_season, capsys):
+    rows = [("a", "2020-2021", 1), ("b", "2021-2022", 2), ("c", "odd", 3), ("d", "other", 4)]
+    warehouse.replace("t", keyed(spark, *rows), by_season)
+    chosen = warehouse.read("t", seasons=["2021-2022", "odd"])
+    assert_same_rows(rows_of(chosen), rows[1:3])
+
+    chosen.explain("formatted")
+    assert ("PartitionFilters: [" in capsys.readouterr().out) == by_season
 
 
 def test_a_stopped_refresh_can_be_run_again(spark, warehouse, monkeypatch):
@@ -124,6 +152,13 @@ def test_every_column_survives_a_csv_export(spark, awkward_tables, tmp_path):
     assert len(read_back) == len(expected)
 
 
+def test_an_export_never_replaces_a_folder_of_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(UnusableInputError, match="no earlier export"):
+        csv_exchange.write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_new_warehouse_lies_in_the_folder_that_the_session_names(spark, tmp_path):
     shared_folder(spark)
     session = spark.newSession()
