@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from matchsieve.jobs import ingest, scoring, tables
 from matchsieve.jobs.process import Processed, process_raw_table
 from matchsieve.jobs.resume import Run
 from matchsieve.models.registry import saved_version
-from matchsieve.operators.frames import has
+from matchsieve.operators.frames import has, union_all
 from matchsieve.reports.coverage import as_competition
 from matchsieve.reports.flags import top_flagged
 from matchsieve.schemas import MATCH_KEY, RESULT
@@ -113,7 +113,7 @@ def ingest_and_process(
     if len(skipped) == len(_SOURCES):
         raise UnusableInputError(f"Neither source has data: {skipped}")
     listed = [report for report in reports if report is not None]
-    return reduce(lambda first, second: first.union(second), listed) if listed else None
+    return union_all(listed) if listed else None
 
 
 def weekly_scoring(

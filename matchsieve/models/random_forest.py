@@ -1,4 +1,9 @@
-"""MLlib's random forest, fitted on the whole train side with balanced class weights."""
+"""MLlib's random forest, fitted on the whole train side with balanced class weights.
+
+The trees regress on the 0/1 label. That picks the same splits as the Gini impurity, and a leaf's
+mean is its probability. MLlib's classification trees would merge neighbouring leaves that favour
+the same label, and so blur the probabilities that the integrity score is made of.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from matchsieve.functions.numbers import double
@@ -31,13 +35,13 @@ _USUAL_TASKS = 8
 class RandomForest:
     """A fitted forest that tells suspicious matches from normal ones."""
 
-    model: RandomForestClassificationModel
+    model: RandomForestRegressionModel
 
     @staticmethod
     def fit(examples: Examples) -> RandomForest:
         """Grow the trees on the train side."""
         settings = examples.settings
-        classifier = RandomForestClassifier(
+        forest = RandomForestRegressor(
             numTrees=settings.forest_trees,
             maxDepth=settings.forest_depth,
             minInstancesPerNode=settings.forest_min_leaf,
@@ -49,13 +53,21 @@ class RandomForest:
             **MLLIB_COLUMNS,
         )
         blocks = lay_out(_blocks(examples), [FEATURE_ARRAY, "label", "block"], _USUAL_TASKS)
-        # A copy has no training summary, which holds the session and cannot always be serialised.
-        return RandomForest(classifier.fit(blocks).copy())
+        return RandomForest(forest.fit(blocks))
+
+    @staticmethod
+    def load(path: str) -> RandomForest:
+        """The forest saved at `path`."""
+        return RandomForest(RandomForestRegressionModel.load(path))
+
+    def save(self, path: str) -> None:
+        """Write the forest to a new folder."""
+        self.model.save(path)
 
     def add_probability(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of label 1 for each row's `FEATURE_ARRAY`."""
         predicted = self.model.transform(with_vector(rows))
-        probability = vector_to_array(predicted[MLLIB_COLUMNS["probabilityCol"]])[1]
+        probability = predicted[MLLIB_COLUMNS["predictionCol"]]
         return predicted.select(*rows.columns, probability.alias(name))
 
     def importances(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:

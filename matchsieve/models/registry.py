@@ -7,7 +7,6 @@ version that has one, so replacing a model is atomic and a failed save leaves th
 import json
 from dataclasses import asdict
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 
 from matchsieve.errors import MissingModelError
@@ -33,7 +32,7 @@ def save_model(warehouse: Warehouse, prefix: str, model: IntegrityModel) -> None
     importances = model.forest.importances(spark, model.scaling.features)
     side_by_side(
         spark,
-        lambda: model.forest.model.save(warehouse.path(f"{version}/random_forest")),
+        lambda: model.forest.save(warehouse.path(f"{version}/random_forest")),
         lambda: warehouse.replace(f"{version}/isolation_forest", trees),
         lambda: warehouse.replace(f"{version}/feature_importance", importances),
     )
@@ -54,7 +53,7 @@ def load_model(warehouse: Warehouse, prefix: str) -> IntegrityModel:
     isolation, forest = side_by_side(
         warehouse.spark,
         lambda: IsolationForest.from_frame(warehouse.read(f"{version}/isolation_forest")),
-        lambda: RandomForest(RandomForestClassificationModel.load(f"{folder}/random_forest")),
+        lambda: RandomForest.load(f"{folder}/random_forest"),
     )
     return IntegrityModel(
         load_scaling(warehouse, version),

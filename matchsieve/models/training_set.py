@@ -1,4 +1,4 @@
-"""Compact, repeatable training sets for MLlib's classifiers.
+"""Compact, repeatable training sets for the two models that MLlib fits.
 
 They pass over their input dozens of times, and most features take few values. Matches that a
 model cannot tell apart are therefore merged first into rows that carry their summed weight. One
@@ -17,8 +17,6 @@ MLLIB_COLUMNS = {
     "featuresCol": "_vector",
     "labelCol": "label",
     "weightCol": "weight",
-    "probabilityCol": "_probabilities",
-    "rawPredictionCol": "_votes",
     "predictionCol": "_prediction",
 }
 

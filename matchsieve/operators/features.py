@@ -17,8 +17,13 @@ _RED_CARDS = ("home_red_cards", "away_red_cards")
 
 
 def add_league_features(rows: DataFrame) -> DataFrame:
-    """Add all price and match features, from the values as they were delivered."""
-    return add_match_totals(add_odds_movement(add_odds_consensus(rows)))
+    """Add all price and match features, from the values as they were delivered.
+
+    Every projection copies the whole wide row, so independent features share one.
+    """
+    rows = derive(rows, _mean_prices(rows) | _movements(rows) | _totals(rows))
+    rows = derive(rows, _probabilities(rows) | _largest_movement(rows))
+    return derive(rows, _expectation(rows))
 
 
 def add_odds_consensus(rows: DataFrame) -> DataFrame:
@@ -26,49 +31,20 @@ def add_odds_consensus(rows: DataFrame) -> DataFrame:
 
     A result is a surprise unless it is known to equal the expected one.
     """
-    quotes = {o: present(rows, (f"{source}_{o}" for source in PRICE_SOURCES)) for o in OUTCOMES}
-    rows = derive(rows, {f"avg_odds_{o}": mean_price(quotes[o]) for o in OUTCOMES if quotes[o]})
-    if not all(quotes.values()):
-        return rows
-
-    book = "(implied_prob_home + implied_prob_draw + implied_prob_away)"
-    shares = {f"norm_prob_{o}": f"try_divide(implied_prob_{o}, {book})" for o in OUTCOMES}
-    rows = derive(rows, {f"implied_prob_{o}": f"try_divide(1D, avg_odds_{o})" for o in OUTCOMES})
-    rows = derive(rows, {"overround": f"{book} - 1", **shares})
-    rows = derive(rows, expected_result=favourite(*shares))
-    return derive(rows, result_surprise="if(ft_result = expected_result, 0, 1)")
+    rows = derive(rows, _mean_prices(rows))
+    rows = derive(rows, _probabilities(rows))
+    return derive(rows, _expectation(rows))
 
 
 def add_odds_movement(rows: DataFrame) -> DataFrame:
     """Add how far each price moved from opening to closing, and the largest absolute move."""
-    pairs = {o: (f"{OPENING_SOURCE}_{o}", f"{CLOSING_SOURCE}_{o}") for o in OUTCOMES}
-    moves = {f"odds_movement_{o}": movement(*pairs[o]) for o in OUTCOMES if has(rows, *pairs[o])}
-    if not moves:
-        return rows
-    sizes = ", ".join(f"abs({move})" for move in moves)
-    return derive(derive(rows, moves), odds_movement_abs_max=f"greatest({sizes}, NULL)")
+    rows = derive(rows, _movements(rows))
+    return derive(rows, _largest_movement(rows))
 
 
 def add_match_totals(rows: DataFrame) -> DataFrame:
     """Add the goal, shot, foul, card and corner totals; each is null if one of its parts is."""
-    recipes = {
-        "total_goals": (total, "home_goals", "away_goals"),
-        "goal_difference": (_difference, "home_goals", "away_goals"),
-        "ht_total_goals": (total, "ht_home_goals", "ht_away_goals"),
-        "second_half_home_goals": (_difference, "home_goals", "ht_home_goals"),
-        "second_half_away_goals": (_difference, "away_goals", "ht_away_goals"),
-        "ht_result_changed": (_differs, "ht_result", "ft_result"),
-        "total_shots": (total, "home_shots", "away_shots"),
-        "shot_accuracy_home": (_accuracy, "home_shots_on_target", "home_shots"),
-        "shot_accuracy_away": (_accuracy, "away_shots_on_target", "away_shots"),
-        "total_fouls": (total, "home_fouls", "away_fouls"),
-        "total_cards": (total, *_YELLOW_CARDS, *present(rows, _RED_CARDS)),
-        "total_corners": (total, "home_corners", "away_corners"),
-    }
-    return derive(
-        rows,
-        {name: formula(*parts) for name, (formula, *parts) in recipes.items() if has(rows, *parts)},
-    )
+    return derive(rows, _totals(rows))
 
 
 def add_cup_features(matches: DataFrame) -> DataFrame:
@@ -94,6 +70,59 @@ def add_league_name(rows: DataFrame, leagues: DataFrame) -> DataFrame:
     return derive(named, league_name="coalesce(league_name, league_code)")
 
 
+def _mean_prices(rows: DataFrame) -> dict[str, str]:
+    quotes = {o: present(rows, (f"{source}_{o}" for source in PRICE_SOURCES)) for o in OUTCOMES}
+    return {f"avg_odds_{o}": mean_price(prices) for o, prices in quotes.items() if prices}
+
+
+def _probabilities(rows: DataFrame) -> dict[str, str]:
+    if not has(rows, *(f"avg_odds_{o}" for o in OUTCOMES)):
+        return {}
+    implied = {o: f"try_divide(1D, avg_odds_{o})" for o in OUTCOMES}
+    book = f"({' + '.join(implied.values())})"
+    return {
+        **{f"implied_prob_{o}": implied[o] for o in OUTCOMES},
+        "overround": f"{book} - 1",
+        **{f"norm_prob_{o}": f"try_divide({implied[o]}, {book})" for o in OUTCOMES},
+    }
+
+
+def _expectation(rows: DataFrame) -> dict[str, str]:
+    shares = [f"norm_prob_{o}" for o in OUTCOMES]
+    if not has(rows, *shares):
+        return {}
+    expected = favourite(*shares)
+    return {"expected_result": expected, "result_surprise": f"if(ft_result = {expected}, 0, 1)"}
+
+
+def _movements(rows: DataFrame) -> dict[str, str]:
+    pairs = {o: (f"{OPENING_SOURCE}_{o}", f"{CLOSING_SOURCE}_{o}") for o in OUTCOMES}
+    return {f"odds_movement_{o}": movement(*pair) for o, pair in pairs.items() if has(rows, *pair)}
+
+
+def _largest_movement(rows: DataFrame) -> dict[str, str]:
+    sizes = [f"abs({move})" for move in present(rows, (f"odds_movement_{o}" for o in OUTCOMES))]
+    return {"odds_movement_abs_max": f"greatest({', '.join(sizes)}, NULL)"} if sizes else {}
+
+
+def _totals(rows: DataFrame) -> dict[str, str]:
+    recipes = {
+        "total_goals": (total, "home_goals", "away_goals"),
+        "goal_difference": (_difference, "home_goals", "away_goals"),
+        "ht_total_goals": (total, "ht_home_goals", "ht_away_goals"),
+        "second_half_home_goals": (_difference, "home_goals", "ht_home_goals"),
+        "second_half_away_goals": (_difference, "away_goals", "ht_away_goals"),
+        "ht_result_changed": (_differs, "ht_result", "ft_result"),
+        "total_shots": (total, "home_shots", "away_shots"),
+        "shot_accuracy_home": (_accuracy, "home_shots_on_target", "home_shots"),
+        "shot_accuracy_away": (_accuracy, "away_shots_on_target", "away_shots"),
+        "total_fouls": (total, "home_fouls", "away_fouls"),
+        "total_cards": (total, *_YELLOW_CARDS, *present(rows, _RED_CARDS)),
+        "total_corners": (total, "home_corners", "away_corners"),
+    }
+    return {name: make(*parts) for name, (make, *parts) in recipes.items() if has(rows, *parts)}
+
+
 def _difference(minuend: str, subtrahend: str) -> str:
     return f"bigint({minuend}) - {subtrahend}"
 

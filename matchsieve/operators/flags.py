@@ -47,8 +47,8 @@ def add_flags(
 
 def with_flags(rows: DataFrame, conditions: dict[str, str]) -> DataFrame:
     """Add a 0/1 column per named SQL condition, and their sum as `total_flags`."""
-    flagged = derive(rows, {flag: indicator(condition) for flag, condition in conditions.items()})
-    return derive(flagged, total_flags=" + ".join(["0", *conditions]))
+    flags = {flag: indicator(condition) for flag, condition in conditions.items()}
+    return derive(rows, flags, total_flags=" + ".join(["0", *flags.values()]))
 
 
 def too_many_cards(cards: Spread, rules: FlagRules = DEFAULT_FLAG_RULES) -> str:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
@@ -40,6 +41,11 @@ def present(rows: DataFrame, columns: Iterable[str]) -> list[str]:
     return [column for column in dict.fromkeys(columns) if column in available]
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables with the same columns."""
+    return reduce(lambda first, second: first.unionByName(second), tables)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchsieve.operators.frames import derive, summarise
-from matchsieve.operators.slices import group_hash, is_among, large_groups
+from matchsieve.operators.slices import MAX_CUTS, group_hash, is_among, large_groups
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+# Parts are hashed to tasks, so some meet. Several per slice even that out.
+_PARTS_PER_SLICE = 8
 _SALT = "_salt"
 
 
@@ -29,7 +31,8 @@ def look_up(
     """
     hot_keys = large_groups(rows, key, rows.count())
     if hot_keys:
-        parts = f"if({is_among(key, hot_keys)}, {max(hot_keys.values())}, 1)"
+        most = min(_PARTS_PER_SLICE * max(hot_keys.values()), MAX_CUTS)
+        parts = f"if({is_among(key, hot_keys)}, {most}, 1)"
         rows = derive(rows, {_SALT: f"int(pmod({group_hash(identity)}, {parts}))"})
         copies = f"explode(sequence(0, {parts} - 1)) AS {_SALT}"
         tables = [table.selectExpr("*", copies) for table in tables]

@@ -36,12 +36,12 @@ def is_among(group: Sequence[str], hashes: Iterable[int]) -> str:
 
 
 def large_groups(rows: DataFrame, group: Sequence[str], row_count: int) -> dict[int, int]:
-    """For each group that fills two slices or more, its `group_hash` and about how many."""
+    """For each group that fills a slice, its `group_hash` and about how many it fills."""
     sample, stride = _sample(rows.selectExpr(f"{group_hash(group)} AS group_hash"), row_count)
     if sample is None:
         return {}
     sizes = summarise(sample.groupBy("group_hash"), slices=f"count(*) div {stride}")
-    return dict(sizes.where("slices >= 2").collect())
+    return dict(sizes.where("slices >= 1").collect())
 
 
 def slice_large_groups(

@@ -23,7 +23,7 @@ def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dashboard's inputs and chart tables, and return its headline figures."""
     warehouse = Warehouse(spark)
-    loads = [_store_scores, stages.store_processed_league]
+    loads = [_store_scores, stages.store_unnamed_league]
     if has_input(spark, data_dir, "cup_scoreboards"):
         loads.append(stages.store_raw_cup)
     side_by_side(spark, *(partial(load, warehouse, data_dir) for load in loads))

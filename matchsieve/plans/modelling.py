@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchsieve.config import DEFAULT_MODEL_SETTINGS, LEAGUE_FEATURES
-from matchsieve.jobs import run_log, scoring, tables
+from matchsieve.jobs import run_log, scoring
 from matchsieve.models import registry
 from matchsieve.models.evaluation import DECISION_THRESHOLD, classifier_quality, label_outputs
 from matchsieve.models.examples import Examples
@@ -88,7 +88,7 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of a saved and reloaded model, beside those of the run that trained it."""
     warehouse = Warehouse(spark)
-    warehouse.replace(tables.PROCESSED_LEAGUE, stages.analysed_league(spark, data_dir))
+    stages.store_unnamed_league(warehouse, data_dir)
     trained = scoring.train_and_score(warehouse)
     trained = materialize(trained.selectExpr("row_id", "integrity_score AS trained_score"))
     rescored = scoring.score_with_saved_model(warehouse)

@@ -97,6 +97,11 @@ def store_processed_league(warehouse: Warehouse, data_dir: str) -> DataFrame:
     return warehouse.replace(tables.PROCESSED_LEAGUE, matches)
 
 
+def store_unnamed_league(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """`store_processed_league` for jobs that need no league names."""
+    return warehouse.replace(tables.PROCESSED_LEAGUE, analysed_league(warehouse.spark, data_dir))
+
+
 def store_raw_cup(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Store the raw cup matches."""
     return ingest.ingest_cup(warehouse, read_input(warehouse.spark, data_dir, "cup_scoreboards"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchsieve.operators.frames import collect_lookup, derive, local_frame
+from matchsieve.operators.frames import collect_lookup, derive, local_frame, union_all
 from matchsieve.operators.ordering import with_running_total
 from matchsieve.reports.scores import score_identity
 from matchsieve.schemas import TEAMS
@@ -17,6 +18,9 @@ from matchsieve.schemas import TEAMS
 PAGE_SIZE = 20
 MIN_PATTERN_LENGTH = 2
 
+# All conditions of a pass form one expression, which has to stay small enough to compile.
+_SEARCHES_PER_PASS = 100
+
 _SHOWN = ("league_name", "season", "integrity_score", "alert_level")
 _DISPLAY = {
     "date_text": "string(match_date)",
@@ -78,11 +82,16 @@ def load_searches(saved_searches: DataFrame) -> list[Search]:
 
 
 def search_pages(scores: DataFrame, searches: Sequence[Search]) -> DataFrame:
-    """Answer all `searches` together, each with its page of hits.
+    """Answer each of `searches` with its page of hits; many of them share a pass over `scores`.
 
     Hits are never sorted as a whole, so a deep page costs no more than the first. One pass counts
     them per day, which tells the days that a page touches; a second reads and ranks only those.
     """
+    groups = list(batched(searches, _SEARCHES_PER_PASS)) or [()]
+    return union_all(_pages(scores, group) for group in groups)
+
+
+def _pages(scores: DataFrame, searches: Sequence[Search]) -> DataFrame:
     identity = score_identity(scores)
     satisfied = _satisfied(scores.sparkSession, searches)
     scores = derive(scores, _LOWER_TEAMS, age=_AGE)

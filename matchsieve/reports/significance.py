@@ -51,7 +51,7 @@ def goals_shapiro_wilk(matches: DataFrame, size: int = 5000, seed: int = 42) ->
     rows = []
     if len(ordered) >= MIN_SHAPIRO_MATCHES and len(counts) > 1:
         w, p_value = probability.shapiro_wilk(ordered)
-        rows.append((len(ordered), w, _reported(p_value), p_value > SIGNIFICANCE_LEVEL))
+        rows.append((len(ordered), w, p_value, p_value > SIGNIFICANCE_LEVEL))
     schema = "sample_size bigint, w_statistic double, p_value double, is_normal boolean"
     return local_frame(matches.sparkSession, rows, schema)
 
@@ -214,8 +214,4 @@ def _correlation_verdict(rho: float | None, size: int) -> tuple[float | None, bo
 
 
 def _verdict(p_value: float) -> tuple[float, bool]:
-    return _reported(p_value), p_value < SIGNIFICANCE_LEVEL
-
-
-def _reported(p_value: float) -> float:
-    return 0.0 if p_value < NEGLIGIBLE_P else min(p_value, 1.0)
+    return 0.0 if p_value < NEGLIGIBLE_P else min(p_value, 1.0), p_value < SIGNIFICANCE_LEVEL

@@ -21,6 +21,9 @@ from matchsieve.sources.files import Files
 SEASON_FOLDER = "season_start"
 _SEASON_PATTERN = "[0-9]{4}-[0-9]{4}"
 
+# Enough shuffle partitions for most folders of a table to start with one of their own.
+_FOLDER_PARTITIONS = 64
+
 _DESCRIPTION = "_table.json"
 _STAGED = "_staged.json"
 _PUBLISHED = "_published"
@@ -170,7 +173,7 @@ def _gathered(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
 
     Adaptive execution spreads a large folder over as many tasks as it needs.
     """
-    return rows.hint("rebalance", *folders)
+    return rows.hint("rebalance", _FOLDER_PARTITIONS, *folders)
 
 
 def _overwrite_partitions(rows: DataFrame, path: str, folders: Sequence[str]) -> None:

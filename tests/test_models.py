@@ -23,6 +23,7 @@ from matchsieve.models.what_if import score_entries
 from matchsieve.plans import modelling, stages
 from matchsieve.sources.inputs import read_input
 from matchsieve.sources.warehouse import Warehouse
+from tests import brute_force
 from tests.laws import SCORE_COLUMNS, assert_score_laws, roc_area
 from tests.made_up import frame
 
@@ -54,21 +55,6 @@ def by_row(rows) -> pd.DataFrame:
     return rows.toPandas().set_index("row_id").sort_index()
 
 
-def recursive_path_lengths(sample, points, depth, random):
-    """A textbook isolation tree, grown and descended in one recursion."""
-    varying = np.flatnonzero(np.ptp(sample, axis=0))
-    if depth == 8 or len(varying) == 0:
-        return np.full(len(points), depth + isolation_trees.expected_path_length(len(sample)))
-    feature = random.choice(varying)
-    cut = random.uniform(sample[:, feature].min(), sample[:, feature].max())
-    lengths = np.empty(len(points))
-    for compare in (np.less_equal, np.greater):
-        going = compare(points[:, feature], cut)
-        held = sample[compare(sample[:, feature], cut)]
-        lengths[going] = recursive_path_lengths(held, points[going], depth + 1, random)
-    return lengths
-
-
 @pytest.mark.parametrize("sizes", [(200_003, 11), (6, 1)])
 def test_the_split_is_exact_fair_and_independent_of_layout(spark, sizes):
     rows = spark.range(sum(sizes)).selectExpr("id", f"int(id >= {sizes[0]}) AS label")
@@ -124,10 +110,7 @@ def test_an_isolation_tree_allows_for_points_it_cannot_separate():
 
 def test_the_isolation_forest_agrees_with_a_textbook_one(spark, medium_tables, features, scores):
     found = by_row(modelling.isolation_forest_anomalies(spark, medium_tables))
-    points, random = features.to_numpy(), np.random.default_rng(1)
-    samples = (random.choice(points, 256, replace=False) for _ in range(200))
-    paths = np.mean([recursive_path_lengths(drawn, points, 0, random) for drawn in samples], axis=0)
-    textbook = pd.Series(2 ** (-paths / isolation_trees.expected_path_length(256)), found.index)
+    textbook = brute_force.isolation_scores(features)
 
     score = found.anomaly_score
     assert score.rank().corr(textbook.rank()) > 0.97
@@ -139,18 +122,10 @@ def test_the_isolation_forest_agrees_with_a_textbook_one(spark, medium_tables, f
 
 def test_the_regression_reaches_the_exact_minimum(spark, medium_tables, features, split):
     fitted = by_row(modelling.logistic_regression_holdout(spark, medium_tables))
-    design = np.column_stack([np.ones(len(features)), features])
-    weights = np.where(split.side == "train", split.class_weight, 0)
-    penalty = np.diag([0.0] + [1.0] * features.shape[1])
-    coefficients = np.zeros(len(penalty))
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-design @ coefficients))
-        gradient = design.T @ (weights * (p - split.label)) + penalty @ coefficients
-        curvature = design.T * (weights * p * (1 - p)) @ design + penalty
-        coefficients -= np.linalg.solve(curvature, gradient)
+    exact = brute_force.regression_probabilities(features, split)
 
     assert fitted.side.equals(split.side)
-    assert np.allclose(fitted.fitted_probability, p, atol=1e-3)
+    assert np.allclose(fitted.fitted_probability, exact, atol=1e-3)
     assert (fitted.predicted == (fitted.fitted_probability > 0.5)).all()
 
 
