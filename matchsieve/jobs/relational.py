@@ -1,5 +1,6 @@
 """Loading the relational tables. Each load replaces its table, so repeating it adds no rows."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,39 +8,37 @@ from pyspark.sql import DataFrame
 from matchsieve.jobs import tables
 from matchsieve.operators import relational
 from matchsieve.operators.frames import materialize
-from matchsieve.schemas import MATCH_KEY
+from matchsieve.schemas import LEAGUE_PRICES, MATCH_KEY, MATCH_STATS
 from matchsieve.session import side_by_side
 from matchsieve.sources.warehouse import Warehouse
 
+# The tables that follow from the league history: how each is derived, and from which columns
+# besides those that say what match it is and how it ended.
+_HISTORY_TABLES = {
+    tables.MATCHES: (relational.match_rows, relational.MATCH_DETAILS),
+    tables.REJECTED_MATCHES: (relational.rejected, ()),
+    tables.BETTING_ODDS: (relational.betting_odds_rows, LEAGUE_PRICES),
+    tables.MATCH_STATS: (relational.match_stats_rows, MATCH_STATS),
+    tables.TEAM_FORM: (relational.team_form_rows, ()),
+}
 
-def load_history(warehouse: Warehouse, history: DataFrame) -> None:
-    """Load the four tables that follow from the stored league rows alone."""
-    loads = (load_matches, load_betting_odds, load_match_stats, load_team_form)
-    side_by_side(warehouse.spark, *(partial(load, warehouse, history) for load in loads))
 
+def load_history(
+    warehouse: Warehouse, history: DataFrame, wanted: Sequence[str] = tuple(_HISTORY_TABLES)
+) -> None:
+    """Load the `wanted` tables: matches, their quarantine, prices, statistics and team form.
 
-def load_matches(warehouse: Warehouse, history: DataFrame) -> DataFrame:
-    """Load the matches table by season; matches that break a constraint are quarantined."""
-    candidates = relational.candidate_matches(history)
-    rows = relational.match_rows(candidates)
-    stored, _ = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.replace(tables.MATCHES, rows, by_season=True),
-        lambda: warehouse.replace(tables.REJECTED_MATCHES, relational.rejected(candidates)),
-    )
-    return stored
+    Repeats are dropped once for all of them, so every `match_id` refers to a loaded match.
+    """
+    columns = [column for table in wanted for column in _HISTORY_TABLES[table][1]]
+    matches = materialize(relational.candidate_matches(history, columns))
 
+    def load(table: str) -> None:
+        derive_rows, _ = _HISTORY_TABLES[table]
+        by_season = table == tables.MATCHES
+        warehouse.replace(table, derive_rows(matches), by_season, shuffled=True)
 
-def load_betting_odds(warehouse: Warehouse, history: DataFrame) -> DataFrame:
-    """Load the prices of the matches that `load_matches` accepts."""
-    rows = relational.betting_odds_rows(relational.candidate_matches(history))
-    return warehouse.replace(tables.BETTING_ODDS, rows)
-
-
-def load_match_stats(warehouse: Warehouse, history: DataFrame) -> DataFrame:
-    """Load the statistics of the matches that `load_matches` accepts."""
-    rows = relational.match_stats_rows(relational.candidate_matches(history))
-    return warehouse.replace(tables.MATCH_STATS, rows)
+    side_by_side(warehouse.spark, *(partial(load, table) for table in wanted))
 
 
 def load_integrity_scores(
@@ -56,9 +55,3 @@ def load_integrity_scores(
         lambda: warehouse.replace(tables.REJECTED_SCORES, orphans),
     )
     return stored
-
-
-def load_team_form(warehouse: Warehouse, history: DataFrame) -> DataFrame:
-    """Load the record of each team and season."""
-    rows = relational.team_form_rows(relational.candidate_matches(history))
-    return warehouse.replace(tables.TEAM_FORM, rows)

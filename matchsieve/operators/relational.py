@@ -1,5 +1,7 @@
 """The five relational tables: their declared schemas, and how their rows are derived."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -9,12 +11,13 @@ from matchsieve.functions.text import is_result, result_letter
 from matchsieve.operators.cleaning import complete_matches, drop_repeats
 from matchsieve.operators.flags import raised_flags
 from matchsieve.operators.form import team_records
-from matchsieve.operators.frames import derive, materialize
+from matchsieve.operators.frames import derive
 from matchsieve.operators.joins import look_up
 from matchsieve.operators.ordering import first_per_key
 from matchsieve.schemas import (
     BOOKMAKERS,
     CLOSING_SOURCE,
+    INPUT_SCHEMAS,
     MARKETS,
     MATCH_KEY,
     MATCH_STATS,
@@ -24,6 +27,8 @@ from matchsieve.schemas import (
     typed,
 )
 
+MATCH_DETAILS = ("kickoff_time", "ht_home_goals", "ht_away_goals", "ht_result")
+
 _OPENING = ("home_win_odds", "draw_odds", "away_win_odds")
 _GOAL_LINE = ("over25_odds", "under25_odds")
 _CLOSING = ("home_win_close", "draw_close", "away_win_close")
@@ -64,9 +69,14 @@ _REJECTION = f"""CASE WHEN match_date IS NULL THEN 'date_null'
                       WHEN {TEXT_TOO_LONG} THEN 'text_too_long' END"""
 
 
-def candidate_matches(history: DataFrame) -> DataFrame:
-    """One row per match of the stored history, with its prices still as they were delivered."""
-    return drop_repeats(complete_matches(history))
+def candidate_matches(history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per match of the stored history, with further `columns` as they were delivered.
+
+    A column that the history lacks is null, as it is for a season that was published without it.
+    """
+    declared = StructType.fromDDL(INPUT_SCHEMAS["league_matches"])
+    names = ["row_id", "season", *MATCH_KEY, *RESULT, "referee", *columns]
+    return drop_repeats(complete_matches(history.to(StructType([declared[n] for n in names]))))
 
 
 def accepted(matches: DataFrame) -> DataFrame:
@@ -137,10 +147,9 @@ def integrity_score_rows(paired_scores: DataFrame) -> DataFrame:
 
 
 def team_form_rows(matches: DataFrame) -> DataFrame:
-    """The form table: each team's record per season, and the streaks it ends the season with."""
-    results = materialize(matches.select("row_id", "season", *MATCH_KEY, *RESULT))
+    """The form table: each team's record and closing streaks per season of checkpointed matches."""
     rows = derive(
-        team_records(results, results.count(), per=["season"]),
+        team_records(matches, matches.count(), per=["season"]),
         current_win_streak="int(win_streak)",
         current_loss_streak="int(loss_streak)",
         current_unbeaten_streak="int(unbeaten_streak)",

@@ -1,30 +1,31 @@
 """Queries that load the relational tables and check their constraints."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from matchsieve.jobs import relational
+from matchsieve.jobs import relational, tables
 from matchsieve.plans import stages
 from matchsieve.reports.constraints import audit_constraints
 from matchsieve.session import side_by_side
 from matchsieve.sources.inputs import read_input
 from matchsieve.sources.warehouse import Warehouse
 
+# Tables that refer to matches are loaded together with these.
+_MATCH_TABLES = (tables.MATCHES, tables.REJECTED_MATCHES)
+
 
 def matches_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the matches that meet the declared constraints, and quarantine the others."""
-    return relational.load_matches(Warehouse(spark), stages.league_history(spark, data_dir))
+    return _load(spark, data_dir, *_MATCH_TABLES)
 
 
 def betting_odds_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the prices, one row per match and bookmaker."""
-    return _load_with_matches(relational.load_betting_odds, spark, data_dir)
+    return _load(spark, data_dir, tables.BETTING_ODDS, *_MATCH_TABLES)
 
 
 def match_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the shots, corners, fouls and cards of each match."""
-    return _load_with_matches(relational.load_match_stats, spark, data_dir)
+    return _load(spark, data_dir, tables.MATCH_STATS, *_MATCH_TABLES)
 
 
 def integrity_scores_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def integrity_scores_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_season_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each team's record and closing streaks per season."""
-    return relational.load_team_form(Warehouse(spark), stages.league_history(spark, data_dir))
+    return _load(spark, data_dir, tables.TEAM_FORM)
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +51,7 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_constraints(stages.league_history(spark, data_dir), outputs)
 
 
-def _load_with_matches(
-    load: Callable[[Warehouse, DataFrame], DataFrame], spark: SparkSession, data_dir: str
-) -> DataFrame:
-    """Load a table together with the matches table that its `match_id` refers to."""
+def _load(spark: SparkSession, data_dir: str, table: str, *others: str) -> DataFrame:
     warehouse = Warehouse(spark)
-    history = stages.league_history(spark, data_dir)
-    loaded, _ = side_by_side(
-        spark, lambda: load(warehouse, history), lambda: relational.load_matches(warehouse, history)
-    )
-    return loaded
+    relational.load_history(warehouse, stages.league_history(spark, data_dir), [table, *others])
+    return warehouse.read(table)

@@ -87,10 +87,15 @@ def league_training(spark: SparkSession, data_dir: str) -> Training:
 def warehouse_with_model(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse in which the league model, fitted on the stored history, is saved."""
     warehouse = Warehouse(spark)
-    save_model(warehouse, LEAGUE_MODEL.prefix, league_training(spark, data_dir).model)
+    store_league_model(warehouse, data_dir)
     return warehouse
 
 
+def store_league_model(warehouse: Warehouse, data_dir: str) -> None:
+    """Fit the league model on the stored history, and save it."""
+    save_model(warehouse, LEAGUE_MODEL.prefix, league_training(warehouse.spark, data_dir).model)
+
+
 def store_processed_league(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Store what models and reports read of the processed league matches, with league names."""
     matches = named(analysed_league(warehouse.spark, data_dir), data_dir)

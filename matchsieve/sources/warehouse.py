@@ -74,11 +74,18 @@ class Warehouse:
         self._finish_interrupted(table)
         return self.read(table)
 
-    def replace(self, table: str, rows: DataFrame, by_season: bool = False) -> DataFrame:
-        """Write `rows` in place of `table`, and return them as stored."""
-        if by_season:
-            rows = _gathered(_with_season_folder(rows), [SEASON_FOLDER])
+    def replace(
+        self, table: str, rows: DataFrame, by_season: bool = False, shuffled: bool = False
+    ) -> DataFrame:
+        """Write `rows` in place of `table`, and return them as stored.
+
+        If they have been `shuffled`, every task holds a little of every season, and they are
+        gathered by season first. Other rows are written where they lie.
+        """
         folders = [SEASON_FOLDER] if by_season else []
+        if by_season:
+            rows = _with_season_folder(rows)
+            rows = _gathered(rows, folders) if shuffled else rows
         rows.write.parquet(self.path(table), mode="overwrite", partitionBy=folders)
         self._describe(table, rows.schema)
         return self.read(table)
@@ -97,7 +104,7 @@ class Warehouse:
         `rows` is read twice, so it should be checkpointed.
         """
         if not self.exists(table):
-            self.replace(table, rows, by_season=True)
+            self.replace(table, rows, by_season=True, shuffled=True)
             return
         self._finish_interrupted(table)
 

@@ -10,14 +10,14 @@ import pytest
 
 from matchsieve.config import FLAGS, FlagRules
 from matchsieve.errors import MissingTableError
-from matchsieve.jobs import tables
+from matchsieve.jobs import relational, tables
 from matchsieve.jobs.process import process_league_history, process_raw_table
 from matchsieve.operators.cleaning import clean_matches
 from matchsieve.operators.features import add_league_features
 from matchsieve.operators.form import form_before_match
 from matchsieve.operators.processing import process_history, process_matches
 from matchsieve.plans import matches as match_plans
-from matchsieve.schemas import LEAGUE_PRICES, MATCH_STATS
+from matchsieve.schemas import LEAGUE_PRICES, MATCH_KEY, MATCH_STATS, RESULT
 from matchsieve.sources.inputs import read_input
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import frame, match
@@ -124,6 +124,17 @@ def test_flags_without_their_input_columns_are_left_out(spark, tmp_path):
     assert processed.first().total_flags == 1
 
 
+def test_relational_tables_load_from_a_history_with_few_columns(spark, warehouse):
+    rows = league(spark, [match(1, 0, "A", "B", bw_home=2.5)])
+    bare = rows.select("row_id", "season", *MATCH_KEY, *RESULT, "bw_home")
+    relational.load_history(warehouse, bare)
+
+    prices = warehouse.read(tables.BETTING_ODDS).select("match_id", "bookmaker", "home_win_odds")
+    assert rows_of(prices) == [(1, "bw", 2.5)]
+    assert warehouse.read(tables.MATCHES).count() == 1
+    assert warehouse.read(tables.MATCH_STATS).isEmpty()
+
+
 def test_columns_stored_as_text_are_converted(spark, tmp_path):
     rows = league(spark, [match(1, 0, "A", "B"), match(2, 1, "A", "B")]).selectExpr(
         "* EXCEPT (home_goals, away_goals, match_date)",
