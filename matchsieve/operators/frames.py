@@ -25,6 +25,16 @@ def derive(rows: DataFrame, columns: Mapping[str, str] | None = None, **more: st
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def derive_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add new columns that are costly to compute.
+
+    Spark pushes a later filter below a projection by copying the expressions it tests. It cannot
+    do that with the output of a generator, so these columns are computed once per row.
+    """
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+
+
 def summarise(rows: DataFrame | GroupedData, **aggregates: str) -> DataFrame:
     """Aggregate to the named columns, each given as a SQL expression."""
     return rows.agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM's own lower-casing has a fast path for ASCII and no tables to build at start-up.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Streams and training runs repeat more distinct plans than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -17,6 +19,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(map(_plain, row)) for row in zip(*columns, strict=True)]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, with the details of every operator."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB statement over the input tables in `data_dir`."""
     with duckdb.connect() as database:

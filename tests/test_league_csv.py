@@ -7,10 +7,11 @@ import pytest
 
 from matchsieve.errors import MissingTableError
 from matchsieve.jobs import ingest, tables
+from matchsieve.operators.cleaning import complete_matches
 from matchsieve.sources import league_csv
 from matchsieve.sources.headers import STANDARD_ALIASES
 from matchsieve.sources.inputs import read_aliases, read_input
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.made_up import HEADER, download, frame
 
 
@@ -63,6 +64,12 @@ def test_unknown_headers_are_normalised_and_kept(spark):
     assert row.other_columns == {"b365over2.5": "1.9", "match_note": "Fog"}
 
 
+def test_cleaning_does_not_make_spark_read_the_cells_again(spark, small_tables):
+    files = league_csv.open_files(read_input(spark, small_tables, "league_files"), STANDARD_ALIASES)
+    plan = plan_of(complete_matches(league_csv.read_matches(files)))
+    assert plan.count("transform(counts_at") == 1
+
+
 def test_the_newest_file_with_rows_wins(spark):
     line = "D,1/2/24,A,B,1,0,H"
     files = opened(

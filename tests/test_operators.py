@@ -12,12 +12,7 @@ from matchsieve.operators.histograms import Bins, histogram
 from matchsieve.operators.ordering import first_per_key, top_rows, with_running_total
 from matchsieve.operators.sampling import draw_sample
 from matchsieve.plans import analysis
-from tests.compare import rows_of
-
-
-def plan_of(frame, capsys):
-    frame.explain("formatted")
-    return capsys.readouterr().out
+from tests.compare import plan_of, rows_of
 
 
 def test_a_group_with_a_third_of_all_rows_is_cut_into_even_ordered_slices(spark):
@@ -51,10 +46,10 @@ def test_running_totals_span_thousands_of_slices(spark, tiny_slices):
     assert totals.where("before = id * (id - 1) / 2 AND total = 199990000").count() == 20_000
 
 
-def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, capsys):
+def test_copies_of_a_key_are_dropped_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id", "if(id < 90, NULL, id) AS key")
     first = first_per_key(rows, ["key"], ["id DESC"])
-    assert "row_number(), 1, Partial" in plan_of(first, capsys)
+    assert "row_number(), 1, Partial" in plan_of(first)
     assert sorted(row.id for row in first.collect()) == list(range(89, 100))
 
 
@@ -72,19 +67,19 @@ def test_a_key_with_a_third_of_all_rows_is_looked_up_in_several_tasks(spark, no_
     assert counts.hot.max() < 500_000
 
 
-def test_only_a_table_measured_as_small_is_broadcast(spark, no_broadcasts, monkeypatch, capsys):
+def test_only_a_table_measured_as_small_is_broadcast(spark, no_broadcasts, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
 
     def is_broadcast(name_length):
         names = spark.range(10).selectExpr("id", f"repeat('x', {name_length}) AS name")
         joined = spark.range(100).join(joins.broadcast_if_small(names), "id")
-        return "BroadcastHashJoin" in plan_of(joined, capsys)
+        return "BroadcastHashJoin" in plan_of(joined)
 
     assert is_broadcast(10) and not is_broadcast(200)
 
 
-def test_a_narrow_report_reads_no_prices(spark, small_tables, capsys):
-    assert "b365" not in plan_of(analysis.goals_jarque_bera(spark, small_tables), capsys)
+def test_a_narrow_report_reads_no_prices(spark, small_tables):
+    assert "b365" not in plan_of(analysis.goals_jarque_bera(spark, small_tables))
 
 
 def test_top_rows_are_numbered_in_order(spark):

@@ -13,7 +13,7 @@ from matchsieve.sources import csv_exchange
 from matchsieve.sources.headers import STANDARD_ALIASES
 from matchsieve.sources.inputs import read_input
 from matchsieve.sources.warehouse import Warehouse
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.made_up import HEADER, download, frame, match
 
 
@@ -82,14 +82,12 @@ def test_a_stopped_upsert_does_not_outlive_a_replacement(spark, warehouse, monke
 
 
 @pytest.mark.parametrize("by_season", [True, False])
-def test_seasons_can_be_read_alone(spark, warehouse, by_season, capsys):
+def test_seasons_can_be_read_alone(spark, warehouse, by_season):
     rows = [("a", "2020-2021", 1), ("b", "2021-2022", 2), ("c", "odd", 3), ("d", "other", 4)]
     warehouse.replace("t", keyed(spark, *rows), by_season)
     chosen = warehouse.read("t", seasons=["2021-2022", "odd"])
     assert_same_rows(rows_of(chosen), rows[1:3])
-
-    chosen.explain("formatted")
-    assert ("PartitionFilters: [" in capsys.readouterr().out) == by_season
+    assert ("PartitionFilters: [" in plan_of(chosen)) == by_season
 
 
 def test_a_stopped_refresh_can_be_run_again(spark, warehouse, monkeypatch):
