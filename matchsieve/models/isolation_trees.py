@@ -2,14 +2,11 @@
 
 A tree is stored as a complete binary tree: node 1 is the root, and node `i` has the children
 `2i` and `2i + 1`. A node that does not split sends every point left, so all paths are equally
-long and a whole batch of points can descend all trees together.
+long and a whole batch of points can descend a tree together.
 """
 
 import numpy as np
 
-# Points that descend together; few enough for their node numbers to stay in the CPU cache.
-_BLOCK_ROWS = 128
-
 
 def expected_path_length(size: int) -> float:
     """The mean depth at which a point is isolated among `size` points."""
@@ -49,16 +46,14 @@ def mean_path_lengths(
 ) -> np.ndarray:
     """Each point's path length averaged over the trees, which are the rows of the other arrays."""
     trees, leaves = features.shape
-    tree_starts = np.arange(trees) * leaves
-    means = np.empty(len(points))
-    for start in range(0, len(points), _BLOCK_ROWS):
-        block = points[start : start + _BLOCK_ROWS]
-        row_starts = np.arange(len(block))[:, None] * block.shape[1]
-        nodes = np.ones((len(block), trees), dtype=np.intp)
+    count = len(points)
+    by_feature, rows = points.T.ravel(), np.arange(count)
+    summed = np.zeros(count)
+    for tree in range(trees):
+        feature_starts = features[tree].astype(np.intp) * count
+        nodes = np.ones(count, dtype=np.intp)
         for _ in range(leaves.bit_length() - 1):
-            at = nodes + tree_starts
-            nodes *= 2
-            nodes += block.take(features.take(at) + row_starts) > thresholds.take(at)
-        reached = path_lengths.take(nodes + (tree_starts - leaves))
-        means[start : start + _BLOCK_ROWS] = reached.mean(axis=1)
-    return means
+            values = by_feature.take(feature_starts.take(nodes) + rows)
+            nodes = 2 * nodes + (values > thresholds[tree].take(nodes))
+        summed += path_lengths[tree].take(nodes - leaves)
+    return summed / trees

@@ -1,7 +1,7 @@
 """Price and match features of a single row.
 
-Bookmakers and statistics come and go between seasons, so every league feature is added only if
-the table has the columns it is made of.
+Bookmakers and statistics come and go between seasons, so every feature is added only if the table
+has the columns it is made of.
 """
 
 from pyspark.sql import DataFrame
@@ -48,19 +48,22 @@ def add_match_totals(rows: DataFrame) -> DataFrame:
 
 
 def add_cup_features(matches: DataFrame) -> DataFrame:
-    """Add the totals and half-time result of cup matches; a missing statistic counts as 0."""
-    ht_result = result_of("ht_home_goals", "ht_away_goals")
-    return derive(
-        matches,
-        total_goals=total("home_goals", "away_goals"),
-        goal_difference=_difference("home_goals", "away_goals"),
-        ht_total_goals=total("ht_home_goals", "ht_away_goals"),
-        ht_result=ht_result,
-        ht_result_changed=_differs(ht_result, "ft_result"),
-        total_cards=total(*_YELLOW_CARDS, *_RED_CARDS),
-        total_fouls="coalesce(home_fouls, 0) + coalesce(away_fouls, 0)",
-        total_corners="coalesce(home_corners, 0) + coalesce(away_corners, 0)",
-    )
+    """Add the totals and half-time result of cup matches; a null statistic counts as 0."""
+    features = {
+        "total_goals": total("home_goals", "away_goals"),
+        "goal_difference": _difference("home_goals", "away_goals"),
+    }
+    if has(matches, "ht_home_goals", "ht_away_goals"):
+        ht_result = result_of("ht_home_goals", "ht_away_goals")
+        features["ht_total_goals"] = total("ht_home_goals", "ht_away_goals")
+        features["ht_result"] = ht_result
+        features["ht_result_changed"] = _differs(ht_result, "ft_result")
+    if has(matches, *_YELLOW_CARDS, *_RED_CARDS):
+        features["total_cards"] = total(*_YELLOW_CARDS, *_RED_CARDS)
+    for count in ("fouls", "corners"):
+        if has(matches, f"home_{count}", f"away_{count}"):
+            features[f"total_{count}"] = f"coalesce(home_{count}, 0) + coalesce(away_{count}, 0)"
+    return derive(matches, features)
 
 
 def add_league_name(rows: DataFrame, leagues: DataFrame) -> DataFrame:

@@ -51,17 +51,19 @@ def process_cup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cup_event_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Venue, crowd, stage and published form of each cup match."""
-    return stages.raw_cup(spark, data_dir).select("event_id", *cup_json.CONTEXT_COLUMNS)
+    return stages.cup_results(spark, data_dir).select("event_id", *cup_json.CONTEXT_COLUMNS)
 
 
 def cup_timeline_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards, goal minutes and half-time goals per side, from each cup match's timeline."""
-    return stages.raw_cup(spark, data_dir).select("event_id", *cup_json.TIMELINE_COLUMNS)
+    matches = stages.raw_cup(spark, data_dir, statistics=False)
+    return matches.select("event_id", *cup_json.TIMELINE_COLUMNS)
 
 
 def cup_team_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fouls, corners, shots on target and possession of both sides of each cup match."""
-    return stages.raw_cup(spark, data_dir).select("event_id", *cup_json.STATISTIC_COLUMNS)
+    matches = stages.raw_cup(spark, data_dir, timeline=False)
+    return matches.select("event_id", *cup_json.STATISTIC_COLUMNS)
 
 
 def cup_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +83,12 @@ def cup_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cup_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on the cup's venues, goals and attendance."""
-    return cup.profile(stages.raw_cup(spark, data_dir))
+    return cup.profile(stages.cup_results(spark, data_dir))
 
 
 def cup_result_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cup matches by final result, and by whether the half-time result changed."""
-    return cup.result_distribution(stages.raw_cup(spark, data_dir))
+    return cup.result_distribution(stages.raw_cup(spark, data_dir, statistics=False))
 
 
 def cup_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,14 +98,14 @@ def cup_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cup_top_home_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 teams that hosted the most cup matches."""
-    return cup.top_home_teams(stages.raw_cup(spark, data_dir))
+    return cup.top_home_teams(stages.cup_results(spark, data_dir))
 
 
 def cup_top_scoring_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 teams that scored the most cup goals."""
-    return cup.top_scoring_teams(stages.raw_cup(spark, data_dir))
+    return cup.top_scoring_teams(stages.cup_results(spark, data_dir))
 
 
 def cup_matches_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cup matches, results and goals per host country."""
-    return cup.matches_by_country(stages.raw_cup(spark, data_dir))
+    return cup.matches_by_country(stages.cup_results(spark, data_dir))

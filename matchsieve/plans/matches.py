@@ -82,7 +82,7 @@ def top_flagged_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_competitions_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """League and cup matches in one table, for reports that span both."""
     league = stages.named(clean_matches(stages.league_history(spark, data_dir)), data_dir)
-    return coverage.all_competitions(league, stages.raw_cup(spark, data_dir))
+    return coverage.all_competitions(league, stages.cup_results(spark, data_dir))
 
 
 def _added_by(add_features: Callable[[DataFrame], DataFrame], history: DataFrame) -> DataFrame:

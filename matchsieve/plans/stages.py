@@ -62,9 +62,17 @@ def named(matches: DataFrame, data_dir: str) -> DataFrame:
     return add_league_name(matches, read_input(matches.sparkSession, data_dir, "leagues"))
 
 
-def raw_cup(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_cup(
+    spark: SparkSession, data_dir: str, timeline: bool = True, statistics: bool = True
+) -> DataFrame:
     """One row per completed cup event."""
-    return cup_json.read_matches(read_input(spark, data_dir, "cup_scoreboards"))
+    boards = read_input(spark, data_dir, "cup_scoreboards")
+    return cup_json.read_matches(boards, timeline, statistics)
+
+
+def cup_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result and context of each completed cup event."""
+    return raw_cup(spark, data_dir, timeline=False, statistics=False)
 
 
 def outside_scores(spark: SparkSession, data_dir: str) -> DataFrame:

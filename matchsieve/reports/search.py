@@ -42,6 +42,7 @@ class Search:
 
     An empty list and a `team_search` of under two characters do not filter. A longer one is a
     regular expression to be found in either team, whatever the case; an invalid one finds nothing.
+    With `literal` it is plain text instead.
     """
 
     search_id: int = 0
@@ -50,6 +51,7 @@ class Search:
     alert_levels: Sequence[str | None] | None = None
     team_search: str | None = None
     page_no: int | None = None
+    literal: bool = False
 
     @property
     def skipped_hits(self) -> int:
@@ -69,10 +71,11 @@ class Search:
                 condition &= F.col(column).isin(list(wanted))
         if len(self.team_search or "") >= MIN_PATTERN_LENGTH:
             pattern = self.team_search.lower()
-            if not _is_valid_pattern(spark, pattern):
+            if not (self.literal or _is_valid_pattern(spark, pattern)):
                 return F.lit(False)
-            home, away = map(F.col, _LOWER_TEAMS)
-            condition &= home.rlike(pattern) | away.rlike(pattern)
+            find = F.contains if self.literal else F.rlike
+            at_home, away = (find(team, F.lit(pattern)) for team in _LOWER_TEAMS)
+            condition &= at_home | away
         return condition
 
 

@@ -16,6 +16,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Sizes estimated after parsing or a checkpoint can be far too low, so only measured ones count.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     # The JVM's own lower-casing has a fast path for ASCII and no tables to build at start-up.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Streams and training runs repeat more distinct plans than the default cache of 100 holds.

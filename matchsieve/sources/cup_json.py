@@ -11,20 +11,10 @@ from matchsieve.operators.ordering import first_per_key
 from matchsieve.schemas import SIDES
 
 _VENUE = "struct<fullName: string, address: struct<city: string, country: string>>"
-_COMPETITOR = """struct<
-    id: string, homeAway: string, score: string, form: string,
-    team: struct<displayName: string>,
-    statistics: array<struct<name: string, displayValue: string, value: double>>>"""
+_STATISTIC = "struct<name: string, displayValue: string, value: double>"
 _DETAIL = """struct<
     type: struct<text: string>, team: struct<id: string>, scoringPlay: boolean,
     clock: struct<value: double, displayValue: string>>"""
-_COMPETITION = f"""struct<
-    status: struct<type: struct<completed: boolean>>, attendance: bigint, venue: {_VENUE},
-    series: struct<title: string>, leg: struct<displayValue: string>,
-    competitors: array<{_COMPETITOR}>, details: array<{_DETAIL}>>"""
-EVENT_SCHEMA = f"""struct<
-    id: string, date: string, season: struct<displayName: string>, venue: {_VENUE},
-    competitions: array<{_COMPETITION}>>"""
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -44,11 +34,34 @@ LISTING_ORDER = ("kickoff NULLS LAST", "board_id", "event_no")
 _EVENT_FATES = ("too_few_sides", "not_completed", "bad_score", "repeated", "kept")
 
 
-def read_matches(boards: DataFrame) -> DataFrame:
-    """One row per completed event, with its context, timeline, statistics and features."""
-    events = _list_events(boards).where("fault IS NULL")
-    columns = {**_result(), **_context(), **_timeline(), **_statistics()}
-    listings = _with_plays_by_side(events).selectExpr(
+def event_schema(timeline: bool = True, statistics: bool = True) -> str:
+    """The declared type of an event, with or without the two lists that make up most of it."""
+    competitor = f"""struct<
+        id: string, homeAway: string, score: string, form: string, team: struct<displayName: string>
+        {f", statistics: array<{_STATISTIC}>" if statistics else ""}>"""
+    competition = f"""struct<
+        status: struct<type: struct<completed: boolean>>, attendance: bigint, venue: {_VENUE},
+        series: struct<title: string>, leg: struct<displayValue: string>,
+        competitors: array<{competitor}> {f", details: array<{_DETAIL}>" if timeline else ""}>"""
+    return f"""struct<
+        id: string, date: string, season: struct<displayName: string>, venue: {_VENUE},
+        competitions: array<{competition}>>"""
+
+
+def read_matches(boards: DataFrame, timeline: bool = True, statistics: bool = True) -> DataFrame:
+    """One row per completed event, with its context, `timeline`, `statistics` and features.
+
+    Spark cannot prune a JSON schema through the list of events. Leaving out both optional parts
+    where a job does not need them halves the time spent on parsing.
+    """
+    events = _list_events(boards, event_schema(timeline, statistics)).where("fault IS NULL")
+    columns = _result() | _context()
+    if timeline:
+        events = _with_plays_by_side(events)
+        columns |= _timeline()
+    if statistics:
+        columns |= _statistics()
+    listings = events.selectExpr(
         "event_id",
         "board_id",
         "event_no",
@@ -63,9 +76,8 @@ def read_matches(boards: DataFrame) -> DataFrame:
 def judge_events(boards: DataFrame) -> DataFrame:
     """The `fate` of every listed event. A board without events has one row with a null fate."""
     listing = ["board_id", "event_no"]
-    events = materialize(
-        _list_events(boards).select(*listing, "status", "event_id", "kickoff", "fault")
-    )
+    events = _list_events(boards, event_schema(timeline=False, statistics=False))
+    events = materialize(events.select(*listing, "status", "event_id", "kickoff", "fault"))
     winners = first_per_key(events.where("fault IS NULL"), ["event_id"], LISTING_ORDER)
     return events.join(winners.selectExpr(*listing, "'kept' AS won"), listing, "left").selectExpr(
         *listing,
@@ -94,14 +106,14 @@ def rejections(judged: DataFrame) -> DataFrame:
     )
 
 
-def _open_boards(boards: DataFrame) -> DataFrame:
+def _open_boards(boards: DataFrame, event_type: str) -> DataFrame:
     """Each board's `status` and, if it is usable, its `events`.
 
     `from_json` ignores whatever follows the first JSON value. Parsing the text as the first of
     two array elements shows in the same pass whether it is one object and nothing else.
     """
     enclosed = F.expr("""if(http_status = 200, concat('[', json_text, ',{"_end":true}]'), NULL)""")
-    schema = f"array<struct<events: array<{EVENT_SCHEMA}>, _end: boolean>>"
+    schema = f"array<struct<events: array<{event_type}>, _end: boolean>>"
     parts = F.from_json(enclosed, schema, _STRICT_JSON)
     parsed = use_all_cores(boards, "board_id").withColumn("parts", parts)
     readable = "size(parts) = 2 AND get(parts, 0) IS NOT NULL AND get(parts, 1)._end"
@@ -114,9 +126,9 @@ def _open_boards(boards: DataFrame) -> DataFrame:
     )
 
 
-def _list_events(boards: DataFrame) -> DataFrame:
+def _list_events(boards: DataFrame, event_type: str) -> DataFrame:
     """One row per event, with its two sides and the `fault` that disqualifies it, if any."""
-    events = _open_boards(boards).selectExpr(
+    events = _open_boards(boards, event_type).selectExpr(
         "board_id", "season", "status", "posexplode_outer(events) AS (index, event)"
     )
     events = derive(

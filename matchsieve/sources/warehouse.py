@@ -86,7 +86,8 @@ class Warehouse:
         if by_season:
             rows = _with_season_folder(rows)
             rows = _gathered(rows, folders) if shuffled else rows
-        rows.write.parquet(self.path(table), mode="overwrite", partitionBy=folders)
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(table), mode="overwrite", partitionBy=folders)
         self._describe(table, rows.schema)
         return self.read(table)
 

@@ -5,7 +5,7 @@ import pytest
 
 from matchsieve.operators import joins
 from matchsieve.operators.slices import SLICE_ROWS_SETTING
-from matchsieve.session import build_session
+from matchsieve.session import RECOMMENDED_SETTINGS, build_session
 from matchsieve.sources.warehouse import Warehouse
 from tests import made_up
 
@@ -60,9 +60,10 @@ def tiny_slices(spark):
 def no_broadcasts(spark, monkeypatch):
     """Make every table count as too large to broadcast."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set(setting, RECOMMENDED_SETTINGS[setting])
 
 
 @pytest.fixture(params=["whole groups", "sliced groups"])

@@ -53,6 +53,14 @@ def test_an_empty_table_keeps_its_columns_and_a_missing_one_is_named(spark, ware
         warehouse.read("other")
 
 
+def test_replacing_drops_old_seasons_whatever_the_session_prefers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    warehouse = Warehouse(session, str(tmp_path))
+    for row in (("a", "2020-2021", 1), ("b", "2021-2022", 2)):
+        assert rows_of(warehouse.replace("t", keyed(session, row), by_season=True)) == [row]
+
+
 def test_upsert_rewrites_only_the_seasons_it_touches(spark, warehouse):
     stored = keyed(spark, ("a", "2020-2021", 1), (None, "2021-2022", 2), ("c", "2022-2023", 3))
     warehouse.replace("t", stored, by_season=True)
