@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows."""
+"""Joins that stay balanced under very frequent keys, and broadcast only what they have measured."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -46,5 +46,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     That spares the other side its shuffle. Larger `rows` are left to a shuffled join, whose
     skewed partitions adaptive execution splits.
     """
-    size = summarise(rows, bytes="coalesce(sum(octet_length(to_json(struct(*)))), 0)").first().bytes
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if _is_small(rows) else rows
+
+
+def narrowed_to(tables: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]:
+    """Prepare large `tables` for a join on the checkpointed `keys`.
+
+    If the keys are few enough to broadcast, rows without one are dropped where they lie instead of
+    being shuffled. Otherwise the tables stay as they are.
+    """
+    if not _is_small(keys):
+        return list(tables)
+    return [table.join(F.broadcast(keys), keys.columns, "left_semi") for table in tables]
+
+
+def _is_small(rows: DataFrame) -> bool:
+    size = summarise(rows, bytes="coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+    return size.first().bytes <= MAX_BROADCAST_BYTES

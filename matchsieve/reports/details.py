@@ -7,7 +7,7 @@ from matchsieve.config import DEFAULT_FLAG_RULES, FLAGS, SEVERITY_BANDS
 from matchsieve.functions.numbers import double
 from matchsieve.operators.flags import raised_flags
 from matchsieve.operators.frames import derive, materialize, present, text_map
-from matchsieve.operators.joins import look_up
+from matchsieve.operators.joins import look_up, narrowed_to
 from matchsieve.operators.ordering import first_per_key
 from matchsieve.reports.scores import add_level_labels, score_identity
 from matchsieve.schemas import MATCH_KEY, RESULT, SIDES, MatchKeys
@@ -104,4 +104,5 @@ def match_details(
 def _answer(requests: DataFrame, per_match: list[DataFrame], how: str = "inner") -> DataFrame:
     """Each request once, with what the tables that have one row per match say about it."""
     distinct = materialize(requests.select("request_id", *MATCH_KEY).distinct())
-    return look_up(distinct, per_match, MATCH_KEY, ["request_id"], how)
+    asked_for = narrowed_to(per_match, distinct.select(*MATCH_KEY))
+    return look_up(distinct, asked_for, MATCH_KEY, ["request_id"], how)

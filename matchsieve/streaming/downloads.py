@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from matchsieve.jobs import tables
 from matchsieve.operators.features import add_league_features
 from matchsieve.operators.frames import derive, materialize
+from matchsieve.operators.joins import narrowed_to
 from matchsieve.operators.ordering import first_per_key
 from matchsieve.session import side_by_side
 from matchsieve.sources import cup_json, league_csv
@@ -65,7 +66,7 @@ def _beating_stored(
     if not warehouse.exists(table):
         return arrived
     deciding = [*key, *(term.split()[0] for term in order)]
-    stored = warehouse.read_for_update(table).join(arrived, list(key), "left_semi")
+    [stored] = narrowed_to([warehouse.read_for_update(table)], arrived.select(*key))
     rivals = stored.selectExpr(*deciding, "false AS is_new").union(
         arrived.selectExpr(*deciding, "true AS is_new")
     )
