@@ -52,7 +52,9 @@ def _parser() -> ArgumentParser:
     add("ingest", commands.ingest, runs.FULL_RUN_SEASONS)
     add("process", commands.process)
     add("all", commands.ingest_and_process, runs.FULL_RUN_SEASONS)
-    add("process-history", commands.process_history)
+    add("process-history", commands.process_history).add_argument(
+        "--refreshed", action="store_true", help="take the history as `refresh` has left it"
+    )
     for added in (add("train", commands.train), add("score", commands.score)):
         added.add_argument("--model", choices=scoring.MODELS, default=scoring.LEAGUE_MODEL.prefix)
     add("what-if", commands.what_if)

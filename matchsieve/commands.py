@@ -51,7 +51,11 @@ def ingest_and_process(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 def process_history(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Make the processed league table from the stored history instead of from downloads."""
-    named = add_league_name(*_inputs(warehouse, options, "league_matches", "leagues"))
+    if options.refreshed:
+        rows = history.refreshed_history(warehouse)
+    else:
+        rows = _input(warehouse, options, "league_matches")
+    named = add_league_name(rows, _input(warehouse, options, "leagues"))
     return flags.flag_summary(process_league_history(warehouse, named).matches)
 
 
@@ -68,7 +72,7 @@ def score(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 def what_if(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Score the matches that users typed in with the saved model."""
-    entries = read_input(warehouse.spark, options.data, "whatif_entries")
+    entries = _input(warehouse, options, "whatif_entries")
     return warehouse.replace(tables.WHAT_IF_SCORES, scoring.score_what_if(warehouse, entries))
 
 
@@ -108,28 +112,29 @@ def export(warehouse: Warehouse, options: Namespace) -> None:
 def refresh(warehouse: Warehouse, options: Namespace) -> None:
     """Replace the downloaded leagues and seasons in the raw history."""
     if not warehouse.exists(tables.RAW_HISTORY):
-        history.store_raw_history(warehouse, *_inputs(warehouse, options, "league_matches"))
+        history.store_raw_history(warehouse, _input(warehouse, options, "league_matches"))
     history.refresh_seasons(warehouse, *_downloads(warehouse, options))
 
 
 def merge(warehouse: Warehouse, options: Namespace) -> None:
     """Merge new and corrected matches into the clean history."""
     if not warehouse.exists(tables.CLEAN_HISTORY):
-        history.store_clean_history(warehouse, *_inputs(warehouse, options, "league_matches"))
+        history.store_clean_history(warehouse, _input(warehouse, options, "league_matches"))
     history.merge_matches(warehouse, *_downloads(warehouse, options))
 
 
 def audit(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Count the stored rows that break a constraint of the relational tables."""
-    return audit_constraints(*_inputs(warehouse, options, "league_matches", "model_outputs"))
+    rows = _input(warehouse, options, "league_matches")
+    return audit_constraints(rows, _input(warehouse, options, "model_outputs"))
 
 
 def load_tables(warehouse: Warehouse, options: Namespace) -> None:
     """Load the relational tables from the stored history."""
-    rows = read_input(warehouse.spark, options.data, "league_matches")
+    rows = _input(warehouse, options, "league_matches")
     relational.load_history(warehouse, rows)
     if has_input(warehouse.spark, options.data, "model_outputs"):
-        outside = add_scores(read_input(warehouse.spark, options.data, "model_outputs"))
+        outside = add_scores(_input(warehouse, options, "model_outputs"))
         processed = process_matches(add_league_features(rows))
         relational.load_integrity_scores(warehouse, outside, processed)
 
@@ -153,7 +158,7 @@ def _start_stream(warehouse: Warehouse, options: Namespace) -> StreamingQuery:
         case "scores":
             return maintain_scores(warehouse, arrivals, scoring.LEAGUE_MODEL.prefix, interval)
         case _:
-            scale = fixed_anomaly_range(warehouse, read_input(spark, options.data, "model_outputs"))
+            scale = fixed_anomaly_range(warehouse, _input(warehouse, options, "model_outputs"))
             return maintain_monthly_alerts(warehouse, arrivals, scale, interval)
 
 
@@ -164,10 +169,10 @@ def _recurring(
     return scores.alert_distribution(job(run, options.data, options.date, options.seasons))
 
 
-def _inputs(warehouse: Warehouse, options: Namespace, *names: str) -> list[DataFrame]:
-    return [read_input(warehouse.spark, options.data, name) for name in names]
+def _input(warehouse: Warehouse, options: Namespace, table: str) -> DataFrame:
+    return read_input(warehouse.spark, options.data, table)
 
 
 def _downloads(warehouse: Warehouse, options: Namespace) -> tuple[DataFrame, dict[str, str]]:
-    downloads = read_input(warehouse.spark, options.data, "league_files")
+    downloads = _input(warehouse, options, "league_files")
     return downloads, read_aliases(warehouse.spark, options.data)

@@ -10,8 +10,15 @@ from pyspark.sql import SparkSession
 
 from matchsieve.errors import MatchsieveError
 
-RECOMMENDED_SETTINGS = {
+# Settings that cannot be changed once Spark has started.
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and training runs repeat more distinct plans than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+RECOMMENDED_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,9 +28,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     # The JVM's own lower-casing has a fast path for ASCII and no tables to build at start-up.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Streams and training runs repeat more distinct plans than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # Match tables are wide. Fused into one generated method, their projections pass the 8000 bytes
@@ -36,16 +40,16 @@ _WIDE_ROW_SETTINGS = {
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, overridden by `settings`."""
-    options = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("matchsieve").config(map=options).getOrCreate()
+    """A session with `settings`, and the recommended ones wherever the user has made no choice."""
+    options = _START_SETTINGS | (settings or {})
+    spark = SparkSession.builder.appName("matchsieve").config(map=options).getOrCreate()
+    _set_unless_chosen(spark, RECOMMENDED_SETTINGS)
+    return spark
 
 
 def tune_for_wide_rows(spark: SparkSession) -> None:
     """Apply the code generation settings for wide rows, except those the user has chosen."""
-    for key, value in _WIDE_ROW_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_unless_chosen(spark, _WIDE_ROW_SETTINGS)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,3 +73,9 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]
+
+
+def _set_unless_chosen(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

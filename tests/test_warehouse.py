@@ -8,6 +8,7 @@ import pytest
 from matchsieve.errors import MissingTableError, UnusableInputError
 from matchsieve.jobs import history, run_log, tables
 from matchsieve.operators.frames import local_frame
+from matchsieve.operators.processing import process_history
 from matchsieve.session import shared_folder, tune_for_wide_rows
 from matchsieve.sources import csv_exchange
 from matchsieve.sources.headers import STANDARD_ALIASES
@@ -113,6 +114,18 @@ def test_a_stopped_refresh_can_be_run_again(spark, warehouse, monkeypatch):
         assert_same_rows(rows_of(shown), [(2, None, "C"), (None, 7, "E")])
 
 
+def test_a_refreshed_history_keeps_new_columns_and_can_be_processed(spark, warehouse):
+    stored = [match(5, 0, "A", "B", league_code="L2"), match(6, 31, "A", "C", league_code="L2")]
+    history.store_raw_history(warehouse, frame(spark, "league_matches", stored).drop("ps_home"))
+    lines = [f"{HEADER},PSH,Note", "D,1/2/24,A,C,0,5,A", "D,2/2/24,A,D,1,0,H,1.5,Fog"]
+    downloads = frame(spark, "league_files", [download(-7, *lines)])
+    history.refresh_seasons(warehouse, downloads, STANDARD_ALIASES)
+
+    processed = process_history(history.refreshed_history(warehouse)).orderBy("match_date")
+    shown = processed.selectExpr("home_win_streak", "ps_home", "other_columns['note']")
+    assert rows_of(shown) == [(0, None, None), (1, None, None), (2, 1.5, "Fog")]
+
+
 def test_a_stopped_merge_can_be_run_again(spark, warehouse, monkeypatch, caplog):
     stored = [match(1, 0, "A", "B", season="2022-2023"), match(2, 0, "C", "D")]
     history.store_clean_history(warehouse, frame(spark, "league_matches", stored))
