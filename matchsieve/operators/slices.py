@@ -70,11 +70,21 @@ def slice_large_groups(
     # Spark folds the cuts into one constant, so no row has to carry them.
     listed = F.sort_array(F.from_json(F.lit(cuts.json), ArrayType(keyed.schema["_key"].dataType)))
     is_large = F.expr(is_among(group, cuts.groups))
-    passed = _cuts_passed(listed, cuts.size, F.col("_key"))
+    passed = cuts_passed(listed, cuts.size, F.col("_key"))
     columns = {IN_LARGE_GROUP: is_large, SLICE: F.when(is_large, passed).otherwise(0)}
     return keyed.withColumns(columns).drop("_key")
 
 
+def cuts_passed(cuts: Column, size: int, key: Column) -> Column:
+    """How many of the `size` sorted `cuts` are at most `key`, by binary search."""
+    steps = [1 << bit for bit in reversed(range(size.bit_length()))]
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def _sample(rows: DataFrame, row_count: int) -> tuple[DataFrame | None, int]:
     """A sample of `rows`, None if they are too few to cut, and its size per full slice."""
     smallest = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
@@ -83,13 +93,3 @@ def _sample(rows: DataFrame, row_count: int) -> tuple[DataFrame | None, int]:
     if row_count <= 2 * slice_rows:
         return None, stride
     return rows.sample(stride / slice_rows, seed=0), stride
-
-
-def _cuts_passed(cuts: Column, size: int, key: Column) -> Column:
-    """How many of the `size` sorted `cuts` are at most `key`, by binary search."""
-    steps = [1 << bit for bit in reversed(range(size.bit_length()))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
