@@ -19,6 +19,8 @@ from matchsieve.llm.words import hash_strings, split_terms
 from matchsieve.operators.frames import derive, summarise
 
 _STEM_CHARS = (5, 7)
+# In longer texts, counts are rates per so many words. Otherwise chance hits would add up.
+_RATE_WORDS = 1000
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ def fit_toxicity(
         cells = (as_lists(part, matrix.rows, len(texts)) for part in (matrix.columns, matrix.values))
         return *cells, telling_words
 
-    schema = "columns array<int>, values array<double>, telling_words long"
+    schema = "columns array<int>, values array<double>, telling_words double"
     described = with_computed(examples, schema, describe, [F.col("text")])
     table = derive(described, text="xxhash64(text)").toArrow().sort_by("text")
     cells = (pc.list_flatten(table[part]).to_numpy() for part in ("columns", "values"))
@@ -124,7 +126,7 @@ def _feature_sets(texts: pa.Array) -> list[list[np.ndarray]]:
 
 
 def _feature_matrix(texts: pa.Array, features: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """The root of how often each text has each of `features`, and how many of its words have one."""
+    """How often each text has each of `features`, on a log scale, and how many words have one."""
     terms = split_terms(texts)
     hashes = _term_features(terms.vocabulary)
     columns = pc.index_in(hashes.ravel(), pa.array(features)).fill_null(-1).to_numpy()
@@ -134,5 +136,7 @@ def _feature_matrix(texts: pa.Array, features: np.ndarray) -> tuple[SparseRows,
 
     width = max(len(features), 1)
     cells, counts = np.unique((owners[:, None] * width + found)[found >= 0], return_counts=True)
-    matrix = SparseRows(cells // width, cells % width, np.sqrt(counts), len(texts))
-    return matrix, np.bincount(owners, minlength=len(texts))
+    scales = _RATE_WORDS / np.maximum(np.bincount(terms.owners, minlength=len(texts)), _RATE_WORDS)
+    rows = cells // width
+    matrix = SparseRows(rows, cells % width, np.log2(1 + counts * scales[rows]), len(texts))
+    return matrix, np.bincount(owners, minlength=len(texts)) * scales
