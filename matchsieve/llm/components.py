@@ -10,9 +10,9 @@ from matchsieve.operators.joins import look_up
 def component_roots(links: DataFrame) -> DataFrame:
     """The `root`, the smallest node of its component, of every other `node` in `links`.
 
-    `links` has two bigint columns, `node` and `parent`, with `node` the larger. The number of links
-    never grows, the steps needed grow with the logarithm of a component's size, and no step
-    gathers the links of a node in one task.
+    `links` has the columns `node` and `parent`, with `node` the larger. The number of links never
+    grows, the steps needed grow with the logarithm of a component's size, and no step gathers the
+    links of a node in one task.
     """
     links = materialize(links.distinct())
     while not _are_stars(links):

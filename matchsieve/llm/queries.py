@@ -4,6 +4,8 @@
 toxic) and `pages.parquet` (page_id, url, html). Tokenizer files are looked up in TOKENIZER_DIR.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchsieve.llm.packing import cut_documents, pack_pieces
@@ -11,6 +13,7 @@ from matchsieve.llm.quality_classifier import fit_quality, score_quality
 from matchsieve.llm.quality_rules import MEASURES, apply_cascade, plan_cascade
 from matchsieve.llm.secret_scan import BASE_KINDS, scan_secrets
 from matchsieve.llm.simhash import near_duplicate_groups
+from matchsieve.llm.spot_matching import near_duplicate_classes
 from matchsieve.llm.streaming_bpe import encode_and_decode
 from matchsieve.llm.token_counts import count_tokens
 from matchsieve.llm.toxicity import fit_toxicity, grade_toxicity
@@ -47,6 +50,11 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded.select("doc_id", "toxic", "toxic_probability", "expected_severity", "grade")
 
 
+def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SpotSigs fingerprint, and the smallest id among its near duplicates."""
+    return near_duplicate_classes(_documents(spark, data_dir))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score. The labels of a fifth of the ids are held out of training."""
     documents = _documents(spark, data_dir)
@@ -64,6 +72,11 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.selectExpr("doc_id", *MEASURES, base_failed, "kept")
 
 
+def quality_rule_verdicts_sql() -> str:
+    """The DuckDB SQL that states `quality_rule_verdicts`."""
+    return (files(__package__) / "quality_rule_verdicts.sql").read_text(encoding="utf-8")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as `kind:start:end`, with counts and a digest of the base kinds."""
 
