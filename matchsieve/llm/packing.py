@@ -82,7 +82,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: `sequence_id`, its `ids`, and the pieces' `offsets`."""
+    """One row per sequence: `sequence_id`, its `ids`, and the `offsets` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     joined = "aggregate(parts.ids, X'', (sequence, piece) -> concat(sequence, piece))"
     gathered = packed.groupBy("sequence_id").agg(parts)

@@ -96,7 +96,8 @@ def plan_search(
         values = (_slice_values(matrix, bits) for bits in slices)
         return np.concatenate([np.bincount(found, minlength=cells) for found in values])
 
-    counts = iter(_summed_counts(fingerprints, count_values, len(slices) * cells).reshape(-1, cells))
+    summed = _summed_counts(fingerprints, count_values, len(slices) * cells)
+    counts = iter(summed.reshape(-1, cells))
     partitions = [Partition(group, [next(counts) for _ in group], total) for group in sliced]
     return SearchPlan(partitions, distance)
 

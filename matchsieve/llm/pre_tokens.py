@@ -41,7 +41,8 @@ class PreTokenizer:
     def __init__(self, settings: dict):
         self._keeps_space = _keeps_space(settings["pre_tokenizer"] or {})
         steps = _steps(settings["normalizer"], "normalizers")
-        known = [{"type": "NFC"}, {"type": "Lowercase"}, *[_SQUEEZE_SPACE] * (not self._keeps_space)]
+        known = [{"type": "NFC"}, {"type": "Lowercase"}]
+        known += [] if self._keeps_space else [_SQUEEZE_SPACE]
         if any(step not in known for step in steps):
             raise UnusableInputError("The tokenizer's normaliser is not supported")
         if not all(_is_plain_special(token, steps) for token in settings["added_tokens"]):
@@ -54,7 +55,7 @@ class PreTokenizer:
         self._kinds: np.ndarray | None = None
 
     def blocks(self, texts: Iterable[str]) -> Iterator[Words]:
-        """The words of `texts` in UTF-8, about `BLOCK_BYTES` at a time. A special token is a word."""
+        """The words and special tokens of `texts` in UTF-8, about `BLOCK_BYTES` at a time."""
         block, size = [], 0
         for owner, text in enumerate(texts):
             for part, is_special in self._parts(text):

@@ -101,7 +101,9 @@ def scan_secrets(
     return clean.union(scanned.drop(number, found))
 
 
-def redact_secrets(scanned: DataFrame, keep_examples: bool = False, text: str = "text") -> DataFrame:
+def redact_secrets(
+    scanned: DataFrame, keep_examples: bool = False, text: str = "text"
+) -> DataFrame:
     """Replace the values found by `scan_secrets` with `REDACTION_MARK`; overlapping ones as one.
 
     Texts without findings stay as they are, null ones too. With `keep_examples`, so do examples.
@@ -145,7 +147,8 @@ def _candidates(texts: DataFrame) -> DataFrame:
         values = F.regexp_extract_all("text", pattern, kind.value_group).alias("value")
         found = F.when(_occurs(kind, F.col("text")), F.arrays_zip(*lengths, values))
         facts = {"place": place, "kind": kind.name, "min_chars": kind.min_chars}
-        return F.struct(*(F.lit(fact).alias(name) for name, fact in facts.items()), found.alias("all"))
+        constants = (F.lit(fact).alias(name) for name, fact in facts.items())
+        return F.struct(*constants, found.alias("all"))
 
     origin = ["row", "owner", "repository"]
     by_kind = texts.select(*origin, F.inline(F.array(*map(matches, range(len(KINDS)), KINDS))))
@@ -168,7 +171,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
 
 
 def _findings(candidates: DataFrame, ownership: Ownership) -> DataFrame:
-    """Each row's reported candidates. Counting in steps keeps a value that everyone has harmless."""
+    """Each row's reported candidates. Counted in steps, a value that everyone has is harmless."""
     holders = candidates.select("digest", "owner", "repository").distinct()
     by_owner = holders.groupBy("digest", "owner").count()
     spread = summarise(by_owner.groupBy("digest"), n_repositories="sum(count)", n_owners="count(*)")

@@ -132,7 +132,7 @@ def _visits(batches: Iterator[pa.RecordBatch], plan: SearchPlan) -> Iterator[pa.
 
 
 def _tiled(visits: DataFrame, tile_rows: int) -> DataFrame:
-    """Cut crowded buckets into a grid, in which each block of probes meets each block of entries."""
+    """Cut crowded buckets into a grid, where each block of probes meets each block of entries."""
     grids = summarise(
         visits.groupBy("bucket"),
         probe_blocks=f"count_if(is_probe) div {tile_rows} + 1",

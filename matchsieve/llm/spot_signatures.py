@@ -61,7 +61,7 @@ def with_spot_signatures(
 
 
 def size_band(size: str, threshold: float) -> str:
-    """The partition of a set `size`. Sets that reach `threshold` lie in the same or adjacent ones."""
+    """The partition of a set `size`. Sets that reach `threshold` lie at most one apart."""
     width = max(-math.log(threshold), 0.01) + ROUNDING_SLACK
     return f"int(floor(ln(greatest({size}, 1)) / {width}D))"
 
@@ -75,7 +75,7 @@ def likeness(left: str, right: str, threshold: float) -> str:
     sizes = [f"size({left})", f"size({right})"]
     bands = [size_band(size, threshold) for size in sizes]
     bar = f"{threshold - ROUNDING_SLACK}D"
-    prefixes = [f"slice({own}, 1, {prefix_size(f'size({own})', threshold)})" for own in (left, right)]
+    prefixes = [f"slice({s}, 1, {prefix_size(f'size({s})', threshold)})" for s in (left, right)]
     shared = f"size(array_intersect({left}, {right}))"
     jaccard = f"shared / ({' + '.join(sizes)} - shared)"
     return f"""CASE
@@ -87,7 +87,7 @@ def likeness(left: str, right: str, threshold: float) -> str:
 
 
 def prefix_size(size: str, threshold: float) -> str:
-    """So many of a set's first signatures, in any common order, include one of every set like it."""
+    """In any common order, alike sets share one of so many of their first signatures."""
     return f"int({size} - ceil({threshold - ROUNDING_SLACK}D * {size}) + 1)"
 
 

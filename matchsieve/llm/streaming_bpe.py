@@ -116,7 +116,7 @@ class Encoder:
     def stable_tokens(
         self, data: np.ndarray, positions: np.ndarray, ends: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Slide a window over each word `data[position:end]`, and emit places and ids step by step."""
+        """Slide a window over each word `data[position:end]`; each step emits places and ids."""
         while len(positions):
             stops = np.minimum(positions + self._window, ends)
             words, places = expand_ranges(positions, stops - positions)

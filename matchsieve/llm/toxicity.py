@@ -63,7 +63,7 @@ def fit_toxicity(
 
     def describe(texts: pa.Array) -> tuple:
         matrix, telling_words = _feature_matrix(texts, features)
-        cells = (as_lists(part, matrix.rows, len(texts)) for part in (matrix.columns, matrix.values))
+        cells = (as_lists(of, matrix.rows, len(texts)) for of in (matrix.columns, matrix.values))
         return *cells, telling_words
 
     schema = "columns array<int>, values array<double>, telling_words double"

@@ -73,7 +73,8 @@ def filter_urls(
     verdicts = F.create_map(*(F.lit(part) for rule in rules.items() for part in rule))
     by_rule = verdicts.cast("map<string, string>")[F.col("rule")]
     verdict = F.coalesce(by_rule, F.when(probability > 0.5, "block").otherwise("allow"))
-    return scored.withColumns({"block_probability": probability, "verdict": verdict}).drop(key, found)
+    judged = scored.withColumns({"block_probability": probability, "verdict": verdict})
+    return judged.drop(key, found)
 
 
 def with_host_and_path(pages: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def count_words(pages: DataFrame, listed: Sequence[str]) -> DataFrame:
 
 
 def address_words(addresses: DataFrame, word_counts: DataFrame) -> DataFrame:
-    """A row of `address` and `word` for every word in the `host` and `path` of distinct addresses."""
+    """An `address` and a `word` for each word in the `host` and `path` of distinct addresses."""
     letter_runs = "regexp_extract_all(host || path, '[A-Za-z]+', 0)"
     written = addresses.selectExpr("address", f"explode({letter_runs}) AS name")
     names = materialize(derive(written, name="lower(name)"))

@@ -11,7 +11,8 @@ from tests.llm.texts import ODD_TEXTS, documents
 
 
 def with_length(rows):
-    return with_computed(rows, "n long", lambda texts: [pc.utf8_length(texts)], [whole_text("text")])
+    inputs = [whole_text("text")]
+    return with_computed(rows, "n long", lambda texts: [pc.utf8_length(texts)], inputs)
 
 
 def test_other_columns_pass_through_whatever_their_names(spark):

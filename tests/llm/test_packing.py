@@ -8,7 +8,12 @@ import numpy as np
 import pytest
 
 from matchsieve.errors import UnusableInputError
-from matchsieve.llm.configurations import best_fit, knapsack_values, plan_sequences, solve_relaxation
+from matchsieve.llm.configurations import (
+    best_fit,
+    knapsack_values,
+    plan_sequences,
+    solve_relaxation,
+)
 from matchsieve.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from matchsieve.llm.streaming_bpe import ID_TYPE
 from tests.llm.texts import ODD_TEXTS, documents, prose

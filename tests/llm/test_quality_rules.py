@@ -75,6 +75,7 @@ def test_the_planned_order_follows_the_data_and_changes_no_verdict(spark):
 
 
 def test_no_rule_runs_after_one_has_objected(spark):
-    cascade = [CascadeStep(rule, 0, 0) for rule in (too_few_words, lambda text: 1 / text.n_words > 1)]
+    rules = (too_few_words, lambda text: 1 / text.n_words > 1)
+    cascade = [CascadeStep(rule, 0, 0) for rule in rules]
     judged = apply_cascade(documents(spark, [None, prose(1, 50_000)]), cascade)
     assert by_id(judged, "rejected_by") == ["too_few_words", None]

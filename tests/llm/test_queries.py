@@ -160,7 +160,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, byte_bpe, monk
         packed_rows.extend(row.asDict() for row in sorted(docs.collect()))
         return corpus_pipeline.pack(spark, docs, sf_dir)
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:-1], ("p", noting_pack)])
+    stages = [*corpus_pipeline.STAGES[:-1], ("noted", noting_pack)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     pieces = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
 
     redacted = f"{prose(500)} password=[REDACTED]"

@@ -22,14 +22,15 @@ def owned(spark, texts):
 
 def test_base_spans_equal_brute_force(spark):
     draw = random.Random(0)
-    parts = ["token", "PassWord", "api_key", "APIKEY", "ſecret", "=", ":", " ", '"', "'", "\n", "🙂"]
+    parts = ["token", "PassWord", "api_key", "APIKEY", "ſecret", *"=: \"'\n🙂"]
     parts += ["é", "AKIA", "ABCDEFG", "0123abcd", "x-y_z/1.2+", ACCESS_KEY, HEX_KEY]
     texts = ["".join(draw.choices(parts, k=25)) for _ in range(400)]
     texts += [*ODD_TEXTS, "token=secret: abcdefghijklmnop", HEX_KEY, f"é {HEX_KEY} " * 5000]
     texts += [f"{prose(1, 30_000)} secret='{HEX_KEY}'", "f" * 200_000]
 
     base = {kind.name for kind in BASE_KINDS}
-    for text, secrets in zip(texts, by_id(scan_secrets(owned(spark, texts)), "secrets"), strict=True):
+    found = by_id(scan_secrets(owned(spark, texts)), "secrets")
+    for text, secrets in zip(texts, found, strict=True):
         assert [(s.kind, s.start, s.end) for s in secrets if s.kind in base] == base_secrets(text)
 
 
@@ -63,11 +64,11 @@ def test_redaction_replaces_values_and_nothing_else(spark):
         f'🙂é token = "{HEX_KEY}" \ufeff{ACCESS_KEY}\ufeff.': (
             '🙂é token = "[REDACTED]" \ufeff[REDACTED]\ufeff.'
         ),
-        f"secret:xx{HEX_KEY}-{ACCESS_KEY}-yy then {OPAQUE_KEY}": "secret:[REDACTED] then [REDACTED]",
+        f"secret:xx{HEX_KEY}-{ACCESS_KEY}-yy or {OPAQUE_KEY}": "secret:[REDACTED] or [REDACTED]",
         "password=changeme-please": "password=[REDACTED]",
         f"ü {HEX_KEY}" * 3000: "ü [REDACTED]" * 3000,
     }
     scanned = scan_secrets(owned(spark, cases).selectExpr("*", "1 AS secrets", "2 AS n", "3 AS s"))
     assert by_id(redact_secrets(scanned), "text") == list(cases.values())
-    assert by_id(redact_secrets(scanned, keep_examples=True), "text")[5] == "password=changeme-please"
+    assert "password=changeme-please" in by_id(redact_secrets(scanned, keep_examples=True), "text")
     assert not any(node in plan_of(redact_secrets(scanned)) for node in ("Python", "Arrow"))

@@ -23,7 +23,8 @@ from matchsieve.llm.token_counts import count_tokens, whole_tokens
 from matchsieve.llm.vocabulary import Vocabulary, byte_alphabet
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
 
-LONG_TEXTS = [prose(1, 40_000), "a" * 9001, "".join(prose(2, 3000).split()).replace(".", ""), " " * 5000]
+LONG_WORD = "".join(filter(str.isalpha, prose(2, 3000)))
+LONG_TEXTS = [prose(1, 40_000), LONG_WORD, "a" * 9001, " " * 5000]
 TEXTS = [*ODD_TEXTS, *LONG_TEXTS]
 
 
@@ -37,7 +38,7 @@ def unpacked(values):
 
 
 def own_ids(vocabulary, texts, lookahead=None):
-    encoder = Encoder(vocabulary, sufficient_lookahead(vocabulary) if lookahead is None else lookahead)
+    encoder = Encoder(vocabulary, lookahead or sufficient_lookahead(vocabulary))
     return unpacked(encoder.encode(pa.array(texts))[0].to_pylist())
 
 
@@ -101,7 +102,8 @@ def test_the_lookahead_suffices_for_random_merge_lists(tmp_path, seed):
 
 def test_tokens_of_a_long_word_are_emitted_from_a_bounded_window(byte_bpe):
     lookahead, data = sufficient_lookahead(byte_bpe[0]), np.frombuffer(b"banana" * 5000, np.uint8)
-    steps = Encoder(byte_bpe[0], lookahead).stable_tokens(data, np.array([0]), np.array([len(data)]))
+    encoder = Encoder(byte_bpe[0], lookahead)
+    steps = encoder.stable_tokens(data, np.array([0]), np.array([len(data)]))
     assert max(np.ptp(places) for places, _ in steps) < 5 * lookahead < len(data)
 
 

@@ -38,7 +38,8 @@ def test_hosts_paths_and_rules_worked_by_hand(spark):
 
 def test_viterbi_finds_the_cheapest_split():
     draw = random.Random(0)
-    costs = {"".join(draw.choices("ab", k=draw.randint(2, 4))): draw.uniform(1, 9) for _ in range(8)}
+    known = ("".join(draw.choices("ab", k=draw.randint(2, 4))) for _ in range(8))
+    costs = {word: draw.uniform(1, 9) for word in known}
 
     def cost(word):
         return min(costs.get(word, math.inf), 10 + len(word) * math.log(10))
@@ -70,13 +71,14 @@ def test_names_are_split_by_how_common_their_words_are(spark):
 
 
 def test_naive_bayes_equals_its_formula(spark):
-    addresses = {1: "win win cash", 2: "cash news", 3: "news daily", 4: "daily win", 5: "win unseen"}
+    addresses = {1: "win win cash", 2: "cash news", 3: "news daily", 4: "daily win", 5: "win novel"}
     blocked = {1: True, 2: False, 3: False, 4: False}
     listed = [(key, word) for key, words in addresses.items() for word in words.split()]
     words = local_frame(spark, listed, "address long, word string")
-    model = fit_addresses(words, local_frame(spark, blocked.items(), "address long, blocked boolean"))
+    labels = local_frame(spark, blocked.items(), "address long, blocked boolean")
+    model = fit_addresses(words, labels)
 
-    bad, good = (Counter(w for key, w in listed if blocked.get(key) is side) for side in (True, False))
+    good, bad = (Counter(w for key, w in listed if blocked.get(key) == side) for side in (0, 1))
     for key, probability in score_addresses(words, model).collect():
         ratios = ((bad[w] / 3 + 0.1 / 9) / (good[w] / 6 + 0.1 / 9) for w in addresses[key].split())
         odds = 2 / 4 * math.prod(ratios)
