@@ -33,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts stay.
     """
-    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    model = fit_toxicity(*(read_table(spark, sf_dir, table) for table in ("documents", "labels")))
     return _with_same_columns(docs, lambda own: grade_toxicity(own, model).where("NOT toxic"))
 
 
@@ -68,7 +68,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the `documents` of `sf_dir` through all stages, each written as Parquet and reread.
 
-    They are written to a new folder under `spark.checkpoint.dir`. The packing stays there, and so do
+    They go to a new folder under `spark.checkpoint.dir`. The packing stays there, and so do
     the final documents that it refers to; earlier tables are removed once they have been used.
     """
     folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
@@ -82,6 +82,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _with_same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply `step` with the columns that it does not use under neutral names, so none is replaced."""
+    """Apply `step` with the columns it does not use under neutral names, so none is replaced."""
     names = [name if name in _USED_COLUMNS else f"extra{n}" for n, name in enumerate(docs.columns)]
     return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
