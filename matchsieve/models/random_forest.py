@@ -9,21 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from matchsieve.functions.numbers import double
 from matchsieve.models.examples import Examples
-from matchsieve.models.scaling import FEATURE_ARRAY
-from matchsieve.models.training_set import MLLIB_COLUMNS, count_alike, lay_out, with_vector
-from matchsieve.operators.frames import derive, local_frame, summarise
-from matchsieve.operators.sampling import draw_sample
+from matchsieve.models.training_set import MLLIB_COLUMNS, lay_out, with_vector
+from matchsieve.operators.frames import derive, local_frame
 
-# Trees split a feature between at most this many values, chosen from a sample as MLlib does.
 _BINS = 64
-_BIN_SAMPLE = 10_000
+
+# Each tree sees as many distinct matches as a bootstrap would give it, but each of them once.
+# MLlib would count a match that is drawn twice as two of the rows that a leaf needs.
+_SHARE_PER_TREE = 0.632
 
 # Sums of multiples of this are exact, so that the order of summing cannot decide a split.
 _WEIGHT_STEP = 2**-12
@@ -46,14 +45,17 @@ class RandomForest:
             maxDepth=settings.forest_depth,
             minInstancesPerNode=settings.forest_min_leaf,
             featureSubsetStrategy="sqrt",
+            bootstrap=False,
+            subsamplingRate=_SHARE_PER_TREE,
             maxBins=_BINS,
             cacheNodeIds=True,
             checkpointInterval=-1,
             seed=settings.seed,
             **MLLIB_COLUMNS,
         )
-        blocks = lay_out(_blocks(examples), [FEATURE_ARRAY, "label", "block"], _USUAL_TASKS)
-        return RandomForest(forest.fit(blocks))
+        step = double(_WEIGHT_STEP)
+        weighted = derive(examples.train_side(), weight=f"rint(class_weight / {step}) * {step}")
+        return RandomForest(forest.fit(lay_out(weighted, examples.identity, _USUAL_TASKS)))
 
     @staticmethod
     def load(path: str) -> RandomForest:
@@ -79,50 +81,3 @@ class RandomForest:
             [(feature, shares[feature], place) for place, feature in enumerate(ranked, start=1)],
             "feature string, importance double, place int",
         )
-
-
-def _blocks(examples: Examples) -> DataFrame:
-    """Merge the matches that share all bins into as many weighted blocks as a leaf needs rows.
-
-    A leaf then has enough blocks exactly when it has enough matches, and the bootstrap draws
-    blocks. Their number is bounded by the bins, however many matches there are.
-    """
-    binned = ", ".join(
-        _nearest(f"{FEATURE_ARRAY}[{index}]", values)
-        for index, values in enumerate(_bin_values(examples))
-    )
-    alike = count_alike(derive(examples.train_side(), {FEATURE_ARRAY: f"array({binned})"}))
-    parts = f"least(count, {examples.settings.forest_min_leaf})"
-    step = double(_WEIGHT_STEP)
-    return derive(
-        alike.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS block"),
-        weight=f"((count + block) div {parts}) * rint(class_weight / {step}) * {step}",
-    )
-
-
-def _bin_values(examples: Examples) -> list[list[float]]:
-    """Per feature, the distinct values among its evenly spaced class-weighted quantiles."""
-    rows = examples.train_side().select(*examples.identity, FEATURE_ARRAY, "class_weight")
-    seed = examples.settings.seed
-    sample = draw_sample(rows, examples.identity, _BIN_SAMPLE, examples.train_rows, seed)
-    shares = ", ".join(double(step / (_BINS - 1)) for step in range(_BINS))
-    values = sample.selectExpr(f"posexplode({FEATURE_ARRAY}) AS (feature, value)", "class_weight")
-    quantiles = summarise(
-        values.groupBy("feature"),
-        values=f"percentile(value, array({shares}), bigint(100 * class_weight))",
-    )
-    return [sorted(set(values)) for _, values in sorted(quantiles.collect())]
-
-
-def _nearest(number: str, values: Sequence[float]) -> str:
-    """The closest of the sorted `values`.
-
-    Trees split midway between two of them, so they treat `number` exactly like that value.
-    """
-    if len(values) == 1:
-        return double(values[0])
-    choices = " ".join(
-        f"WHEN {number} <= {double((low + high) / 2)} THEN {double(low)}"
-        for low, high in pairwise(values)
-    )
-    return f"CASE {choices} ELSE {double(values[-1])} END"

@@ -15,6 +15,9 @@ from matchsieve.operators.frames import derive, present
 
 FEATURE_ARRAY = "_features"
 
+# Values whose squares overflow are measured in this unit.
+_HUGE_UNIT = 2.0**600
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -39,7 +42,9 @@ class Scaling:
 
         def sums(x: str) -> str:
             summed = "sum({})".format if x in whole else _steady_sum
-            return f"struct(count(*), min({x}), max({x}), {summed(x)}, {summed(f'{x} * {x}')})"
+            small = f"({x} / {double(_HUGE_UNIT)})"
+            figures = [summed(x), summed(f"{x} * {x}"), f"sum({small})", f"sum({small} * {small})"]
+            return f"struct(count(*), min({x}), max({x}), {', '.join(figures)})"
 
         filled = matches.selectExpr(*(f"{_filled(feature)} AS {feature}" for feature in usable))
         measured = filled.selectExpr(*map(sums, usable)).first()
@@ -75,15 +80,12 @@ def _steady_sum(number: str) -> str:
     return f"sum({coarse}) + sum({number} - {coarse})"
 
 
-def _moments(
-    count: int, low: float, high: float, total: float, squares: float
-) -> tuple[float, float]:
+def _moments(count: int, low: float, high: float, *sums: float) -> tuple[float, float]:
     if low == high:
         return low or 0.0, 1.0
-    if not math.isfinite(squares):
-        raise UnusableInputError(f"A feature that ranges from {low} to {high} cannot be scaled")
+    unit, total, squares = (1, *sums[:2]) if math.isfinite(sums[1]) else (_HUGE_UNIT, *sums[2:])
     mean = Fraction(total) / count
-    return float(mean), math.sqrt(max(Fraction(squares) / count - mean**2, 0)) or 1.0
+    return unit * float(mean), unit * math.sqrt(max(Fraction(squares) / count - mean**2, 0)) or 1.0
 
 
 def _filled(feature: str) -> str:

@@ -1,9 +1,4 @@
-"""Compact, repeatable training sets for the two models that MLlib fits.
-
-They pass over their input dozens of times, and most features take few values. Matches that a
-model cannot tell apart are therefore merged first into rows that carry their summed weight. One
-pass over all matches then leaves a training set that grows far more slowly than their number.
-"""
+"""Repeatable training sets for the two models that MLlib fits."""
 
 from collections.abc import Sequence
 
@@ -11,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from matchsieve.models.scaling import FEATURE_ARRAY
-from matchsieve.operators.frames import materialize
+from matchsieve.operators.frames import materialize, present
 
 MLLIB_COLUMNS = {
     "featuresCol": "_vector",
@@ -26,7 +21,10 @@ _MAX_ROWS_PER_TASK = 100_000
 
 
 def count_alike(rows: DataFrame) -> DataFrame:
-    """One row per distinct `FEATURE_ARRAY` and `label`, with its `class_weight` and `count`."""
+    """One row per distinct `FEATURE_ARRAY` and `label`, with its `class_weight` and `count`.
+
+    Most features take few values, so these rows grow far more slowly than the matches.
+    """
     return rows.groupBy(FEATURE_ARRAY, "label", "class_weight").count()
 
 
@@ -41,7 +39,7 @@ def lay_out(rows: DataFrame, key: Sequence[str], usual_tasks: int) -> DataFrame:
     MLlib seeds and sums per partition. This makes a model depend on the rows only, not on how they
     were stored or on the size of the cluster.
     """
-    rows = materialize(rows.select(*key, "weight"))
+    rows = materialize(rows.select(present(rows, [*key, FEATURE_ARRAY, "label", "weight"])))
     count = rows.count()
     tasks = max(min(count // _MIN_ROWS_PER_TASK + 1, usual_tasks), count // _MAX_ROWS_PER_TASK)
     return with_vector(rows.repartition(tasks, *key).sortWithinPartitions(*key))

@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from matchsieve.models.random_forest import RandomForest
 from matchsieve.models.regression import Regression
 from matchsieve.models.scaling import Scaling
 from matchsieve.models.split import Split
+from matchsieve.models.training_set import with_vector
 from matchsieve.models.what_if import score_entries
 from matchsieve.plans import modelling, stages
 from matchsieve.sources.inputs import read_input
@@ -136,7 +138,30 @@ def test_the_forest_is_accurate_on_held_out_matches_and_repeats(spark, medium_ta
     assert np.allclose(100 * fitted.forest_probability, scores.rf_score, atol=0.0051)
 
 
-def test_merged_matches_keep_their_weight_in_the_forest(spark):
+def test_every_leaf_of_the_forest_holds_five_training_matches(spark, medium_tables):
+    matches = stages.model_inputs(spark, medium_tables, LEAGUE_FEATURES)
+    examples = Examples.prepare(matches, LEAGUE_FEATURES)
+    forest = RandomForest.fit(examples).model.setLeafCol("leaves")
+    reached = forest.transform(with_vector(examples.train_side())).select(vector_to_array("leaves"))
+    leaves = np.array(reached.toArrow()[0].to_pylist(), int)
+    assert leaves.shape == (examples.train_rows, 200)
+    assert min(np.bincount(of_tree).min() for of_tree in leaves.T) >= 5
+
+
+def test_the_forest_is_sure_of_a_feature_that_separates_the_labels(spark):
+    rows = spark.range(100_000).selectExpr("id AS row_id", "if(id % 4 = 0, 3, 0) AS total_flags")
+    examples = Examples.prepare(rows, ["total_flags"])
+    predicted = RandomForest.fit(examples).add_probability(examples.rows, "p").select("label", "p")
+    assert dict(predicted.distinct().collect()) == pytest.approx({0: 0, 1: 1}, abs=0.01)
+
+
+def test_an_absurdly_large_feature_is_still_scaled(spark):
+    rows = spark.range(5).selectExpr("if(id = 0, 5e200D, 0) AS movement")
+    scaled = Scaling.fit(rows, ["movement"]).standardize(rows)
+    assert [row.movement for row in scaled.collect()] == pytest.approx([2, *[-0.5] * 4])
+
+
+def test_the_forest_weighs_both_labels_equally(spark):
     # Suspicious matches are 30 percent of one half and 10 percent of the other.
     rows = spark.range(100_000).selectExpr(
         "id AS row_id",
