@@ -14,7 +14,7 @@ from matchsieve.errors import UnusableInputError
 from matchsieve.session import shared_folder
 
 MAX_LOOKUP_ROWS = 10_000
-MAX_SKETCH_TASKS = 4096
+SKETCH_SHARDS = 512
 
 
 def derive(rows: DataFrame, columns: Mapping[str, str] | None = None, **more: str) -> DataFrame:
@@ -77,9 +77,12 @@ def scan_tasks(rows: DataFrame) -> int:
     return rows.select().rdd.getNumPartitions()
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Bound the tasks that scan `rows`, since one task has to merge a group's sketches from all."""
-    return rows.coalesce(MAX_SKETCH_TASKS)
+def sketch_groups(rows: DataFrame, *group: str) -> GroupedData:
+    """Group for the first of two levels of sketches, so that no task merges those of all others.
+
+    The scan keeps its width, and each of its tasks feeds one of `SKETCH_SHARDS` per group.
+    """
+    return derive(rows, _shard=f"spark_partition_id() % {SKETCH_SHARDS}").groupBy(*group, "_shard")
 
 
 def collect_lookup(rows: DataFrame, name: str) -> list[Row]:

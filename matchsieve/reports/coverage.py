@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from matchsieve.config import CUP_NAME
 from matchsieve.functions.dates import utc_date
-from matchsieve.operators.frames import derive, for_sketching, materialize, present, summarise
+from matchsieve.operators.frames import derive, materialize, present, sketch_groups, summarise
 from matchsieve.schemas import MATCH_KEY, RESULT, MatchKeys
 
 # 2^14 registers per sketch, for a standard error under one percent.
@@ -51,28 +51,26 @@ def coverage(matches: DataFrame, source: str) -> DataFrame:
 def estimate_coverage(rows: DataFrame) -> DataFrame:
     """Estimated distinct teams, referees and leagues of raw rows, per season and for `all`.
 
-    One scan builds a fixed-size sketch per season and column; the overall row merges those.
+    One scan builds fixed-size sketches, which are merged per season and then overall.
     """
     sketched = ("home_team", "away_team", "referee", "league_code")
     # Names are hashed first because a sketch would skip the empty name.
     sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {_SKETCH_BITS})"
-    seasons = materialize(
-        summarise(
-            for_sketching(rows).groupBy("season"),
-            row_count="count(*)",
-            first_date="min(match_date)",
-            last_date="max(match_date)",
-            **{column: sketch.format(column) for column in sketched},
-        )
+    shards = summarise(
+        sketch_groups(rows.select("season", "match_date", *sketched), "season"),
+        row_count="count(*)",
+        first_date="min(match_date)",
+        last_date="max(match_date)",
+        **{column: sketch.format(column) for column in sketched},
     )
-    overall = summarise(
-        seasons,
-        season="'all'",
-        row_count="coalesce(sum(row_count), 0)",
-        first_date="min(first_date)",
-        last_date="max(last_date)",
+    merged = {
+        "row_count": "coalesce(sum(row_count), 0)",
+        "first_date": "min(first_date)",
+        "last_date": "max(last_date)",
         **{column: f"hll_union_agg({column})" for column in sketched},
-    )
+    }
+    seasons = materialize(summarise(shards.groupBy("season"), **merged))
+    overall = summarise(seasons, season="'all'", **merged)
     return seasons.union(overall).selectExpr(
         "season",
         "row_count",

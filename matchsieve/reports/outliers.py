@@ -35,17 +35,21 @@ def volume_outliers(matches: DataFrame, metrics: Sequence[str] = VOLUME_METRICS)
 def outlier_counts(matches: DataFrame, metrics: Sequence[str] = COUNTED_METRICS) -> DataFrame:
     """Per metric, its exact quartiles and fences, and how many values each method rejects."""
     table = frequency_table(as_series(matches, {m: m for m in present(matches, metrics)}))
-    mean_square = "sum(value * value * frequency) / sum(frequency)"
-    shapes = summarise(
+    centres = summarise(
         table.groupBy("series"),
         matches=COUNT,
         q1=quantile(0.25),
         q3=quantile(0.75),
         mean=MEAN,
-        deviation=f"if(count(*) > 1, sqrt({mean_square} - pow({MEAN}, 2)), NULL)",
+        extent="nullif(max(value) - min(value), 0)",
     )
+    centres = materialize(centres.where(f"matches >= {MIN_VALUES}"))
+    # Distances from the mean do not cancel as squared values do; as shares they do not overflow.
+    variance = "sum(pow((value - mean) / extent, 2) * frequency) / matches"
+    centred = table.join(F.broadcast(centres), "series").groupBy(centres.columns)
+    shapes = summarise(centred, deviation=f"extent * sqrt({variance})")
     limits = derive(
-        shapes.where(f"matches >= {MIN_VALUES}"),
+        shapes,
         lower_fence=f"q1 - {FENCE_RANGES} * (q3 - q1)",
         upper_fence=f"q3 + {FENCE_RANGES} * (q3 - q1)",
     )

@@ -12,7 +12,7 @@ from matchsieve.operators.distribution import (
     frequency_table,
     quantile,
 )
-from matchsieve.operators.frames import derive, for_sketching, local_frame, materialize, summarise
+from matchsieve.operators.frames import derive, local_frame, materialize, sketch_groups, summarise
 from matchsieve.operators.histograms import Bins, histogram
 from matchsieve.schemas import OUTCOMES
 
@@ -20,8 +20,10 @@ _MOVEMENT = {"movement": "odds_movement_abs_max"}
 
 _ESTIMATED_PERCENTILES = (25, 50, 75, 95, 99)
 
-# An estimate's rank is off by at most the inverse of this, as a share of all values.
+# As a share of all values, an estimate's rank is off by at most the inverse of the accuracy plus
+# half the inverse of the number of evenly spaced quantiles that stand for a shard.
 _SKETCH_ACCURACY = 2500
+_SHARD_QUANTILES = 1000
 
 
 def odds_profile(matches: DataFrame) -> DataFrame:
@@ -59,15 +61,23 @@ def movement_profile(
 def estimate_movement_quantiles(matches: DataFrame) -> DataFrame:
     """Movement quantiles per season and for `all` seasons, from sketches that need no sort."""
     moved = matches.selectExpr("season", "odds_movement_abs_max AS movement")
-    moved = for_sketching(materialize(moved.where("movement IS NOT NULL")))
+    moved = moved.where("movement IS NOT NULL")
+    spaced = ", ".join(f"{(n + 0.5) / _SHARD_QUANTILES}D" for n in range(_SHARD_QUANTILES))
+    shards = summarise(
+        sketch_groups(moved, "season"),
+        size="count(*)",
+        highest="max(movement)",
+        quantiles=f"percentile_approx(movement, array({spaced}), {_SKETCH_ACCURACY})",
+    )
+    points = materialize(shards).selectExpr("*", "posexplode(quantiles) AS (index, movement)")
     shares = ", ".join(double(percentile / 100) for percentile in _ESTIMATED_PERCENTILES)
     figures = {
-        "matches": "count(*)",
-        "estimates": f"percentile_approx(movement, array({shares}), {_SKETCH_ACCURACY})",
-        "max_movement": "max(movement)",
+        "matches": "coalesce(sum(if(index = 0, size, 0)), 0)",
+        "estimates": f"percentile(movement, array({shares}), size)",
+        "max_movement": "max(highest)",
     }
-    seasons = summarise(moved.groupBy("season"), **figures)
-    return seasons.union(summarise(moved, season="'all'", **figures)).selectExpr(
+    seasons = summarise(points.groupBy("season"), **figures)
+    return seasons.union(summarise(points, season="'all'", **figures)).selectExpr(
         "season",
         "matches",
         *(f"estimates[{index}] AS p{p}" for index, p in enumerate(_ESTIMATED_PERCENTILES)),

@@ -1,5 +1,7 @@
 """Cup scoreboards: nested JSON documents that list the events of a match day."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ _DETAIL = """struct<
     type: struct<text: string>, team: struct<id: string>, scoringPlay: boolean,
     clock: struct<value: double, displayValue: string>>"""
 
+# Closes the array in which a text is parsed. It is drawn at random, so no text can imitate it.
+_END_MARK = uuid.uuid4().hex
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The scoreboard's name for each team statistic that is kept.
@@ -112,11 +116,13 @@ def _open_boards(boards: DataFrame, event_type: str) -> DataFrame:
     `from_json` ignores whatever follows the first JSON value. Parsing the text as the first of
     two array elements shows in the same pass whether it is one object and nothing else.
     """
-    enclosed = F.expr("""if(http_status = 200, concat('[', json_text, ',{"_end":true}]'), NULL)""")
-    schema = f"array<struct<events: array<{event_type}>, _end: boolean>>"
+    closing = f',{{"_end":"{_END_MARK}"}}]'
+    enclosed = F.expr(f"if(http_status = 200, concat('[', json_text, '{closing}'), NULL)")
+    schema = f"array<struct<events: array<{event_type}>, _end: string>>"
     parts = F.from_json(enclosed, schema, _STRICT_JSON)
     parsed = use_all_cores(boards, "board_id").withColumn("parts", parts)
-    readable = "size(parts) = 2 AND get(parts, 0) IS NOT NULL AND get(parts, 1)._end"
+    is_closed = f"get(parts, 1)._end = '{_END_MARK}'"
+    readable = f"size(parts) = 2 AND get(parts, 0) IS NOT NULL AND {is_closed}"
     return parsed.selectExpr(
         "board_id",
         "season",
