@@ -9,6 +9,7 @@ from matchsieve import commands
 from matchsieve.config import ALERT_LEVELS
 from matchsieve.errors import MatchsieveError
 from matchsieve.jobs import runs, scoring, tables
+from matchsieve.reports.search import SORT_COLUMNS
 from matchsieve.session import build_session
 from matchsieve.sources.warehouse import Warehouse
 
@@ -49,13 +50,18 @@ def _parser() -> ArgumentParser:
             added.add_argument("--seasons", type=int, default=seasons, help="seasons to look back")
         return added
 
-    add("ingest", commands.ingest, runs.FULL_RUN_SEASONS)
+    for added in (
+        add("ingest", commands.ingest, runs.FULL_RUN_SEASONS),
+        add("all", commands.ingest_and_process, runs.FULL_RUN_SEASONS),
+    ):
+        added.add_argument("--league", action="append", help="a code or name; may be repeated")
     add("process", commands.process)
-    add("all", commands.ingest_and_process, runs.FULL_RUN_SEASONS)
-    add("process-history", commands.process_history).add_argument(
-        "--refreshed", action="store_true", help="take the history as `refresh` has left it"
-    )
-    for added in (add("train", commands.train), add("score", commands.score)):
+    stored = add("process-history", commands.process_history).add_mutually_exclusive_group()
+    for word, table in {"refreshed": tables.RAW_HISTORY, "merged": tables.CLEAN_HISTORY}.items():
+        take = {"dest": "history", "action": "store_const", "const": table}
+        stored.add_argument(f"--{word}", **take, help=f"take the warehouse's {word} history")
+    search = add("search", commands.search)
+    for added in (add("train", commands.train), add("score", commands.score), search):
         added.add_argument("--model", choices=scoring.MODELS, default=scoring.LEAGUE_MODEL.prefix)
     add("what-if", commands.what_if)
     for added in (
@@ -68,16 +74,26 @@ def _parser() -> ArgumentParser:
     add("refresh", commands.refresh)
     add("merge", commands.merge)
     add("audit", commands.audit)
-    add("load-tables", commands.load_tables)
+    add("load-tables", commands.load_tables).add_argument(
+        "--own-scores", action="store_true", help="load the league model's, not the outside ones"
+    )
+    add("alerts", commands.alerts)
+
+    shown = add("match", commands.show_match)
+    shown.add_argument("day", type=date.fromisoformat, help="the date of the match")
+    shown.add_argument("home", help="the home team")
+    shown.add_argument("away", help="the away team")
 
-    search = add("search", commands.search)
     search.add_argument("--league", action="append", help="a league name; may be repeated")
     search.add_argument("--level", action="append", choices=ALERT_LEVELS, help="may be repeated")
     search.add_argument("--team", help="a regular expression to be found in either team")
     search.add_argument("--page", type=int, default=1)
+    search.add_argument("--sort", choices=SORT_COLUMNS, default="match_date")
+    search.add_argument("--ascending", action="store_true", help="show the lowest values first")
 
     export = add("export", commands.export)
-    export.add_argument("--table", default=tables.LEAGUE_SCORES, help="the warehouse table")
+    for added in (export, add("unused", commands.unused)):
+        added.add_argument("--table", default=tables.LEAGUE_SCORES, help="the warehouse table")
     for added in (search, export):
         added.add_argument("--season", action="append", help="such as 2024-2025; may be repeated")
 

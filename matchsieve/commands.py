@@ -4,6 +4,7 @@ from argparse import Namespace
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchsieve.jobs import history, relational, reporting, runs, scoring, tables
@@ -11,10 +12,12 @@ from matchsieve.jobs.process import process_league_history
 from matchsieve.jobs.resume import Run
 from matchsieve.operators.ensemble import add_scores
 from matchsieve.operators.features import add_league_features, add_league_name
+from matchsieve.operators.frames import derive, local_frame
 from matchsieve.operators.processing import process_matches
-from matchsieve.reports import flags, scores
+from matchsieve.reports import details, flags, scores
 from matchsieve.reports.constraints import audit_constraints
 from matchsieve.reports.search import Search, search_pages
+from matchsieve.schemas import MatchKeys
 from matchsieve.sources.csv_exchange import write_csv
 from matchsieve.sources.inputs import has_input, read_aliases, read_input
 from matchsieve.sources.warehouse import Warehouse
@@ -36,7 +39,7 @@ STREAMS = {
 
 def ingest(warehouse: Warehouse, options: Namespace) -> None:
     """Load the downloads of the last seasons into the raw tables."""
-    runs.ingest_and_process(warehouse, options.data, options.date, "ingest", options.seasons)
+    _load("ingest", warehouse, options)
 
 
 def process(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -46,13 +49,13 @@ def process(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 def ingest_and_process(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Ingest, then process."""
-    return runs.ingest_and_process(warehouse, options.data, options.date, "all", options.seasons)
+    return _load("all", warehouse, options)
 
 
 def process_history(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Make the processed league table from the stored history instead of from downloads."""
-    if options.refreshed:
-        rows = history.refreshed_history(warehouse)
+    if options.history:
+        rows = history.read_history(warehouse, options.history)
     else:
         rows = _input(warehouse, options, "league_matches")
     named = add_league_name(rows, _input(warehouse, options, "leagues"))
@@ -97,12 +100,41 @@ def dashboard(warehouse: Warehouse, _options: Namespace) -> DataFrame:
 
 
 def search(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """Show one page of the scored league matches, newest first."""
+    """Show one page of the scored league or cup matches, by default newest first."""
     wanted = Search(0, options.league, options.season, options.level, options.team, options.page)
-    page = search_pages(warehouse.read(tables.LEAGUE_SCORES, options.season), [wanted])
+    scored = warehouse.read(scoring.MODELS[options.model].scores_table, options.season)
+    page = search_pages(scored, [wanted], options.sort, descending=not options.ascending)
     return page.drop("search_id").orderBy("place")
 
 
+def show_match(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Show a scored league match with its severity bands, statistics and both teams' form."""
+    asked = [(0, options.day, options.home, options.away)]
+    schema = "request_id bigint, match_date date, home_team string, away_team string"
+    request = local_frame(warehouse.spark, asked, schema)
+    scored, matches = (
+        warehouse.read(table).where(F.col("match_date") == options.day)
+        for table in (tables.LEAGUE_SCORES, tables.PROCESSED_LEAGUE)
+    )
+    labels = _input(warehouse, options, "display_labels")
+    verdict = details.match_details(request, scored, matches, labels)
+    key = ["request_id", *MatchKeys.of(matches).ordinal]
+    found = verdict.join(details.match_fact_sheets(request, matches), key).drop(*key)
+    as_text = derive(found, {column: f"string({column})" for column in found.columns})
+    return as_text.unpivot([], None, "fact", "value")
+
+
+def alerts(warehouse: Warehouse, _options: Namespace) -> DataFrame:
+    """Record and show the league scores that analysts have not yet heard of."""
+    return reporting.record_alerts(warehouse).orderBy(F.desc("integrity_score"))
+
+
+def unused(warehouse: Warehouse, options: Namespace) -> None:
+    """Print the folders of a table that hold none of its rows, for a retention job to remove."""
+    for folder in warehouse.unused_folders(options.table):
+        print(folder)
+
+
 def export(warehouse: Warehouse, options: Namespace) -> None:
     """Write a table as CSV files into the warehouse's folder exports."""
     rows = warehouse.read(options.table, options.season)
@@ -133,7 +165,10 @@ def load_tables(warehouse: Warehouse, options: Namespace) -> None:
     """Load the relational tables from the stored history."""
     rows = _input(warehouse, options, "league_matches")
     relational.load_history(warehouse, rows)
-    if has_input(warehouse.spark, options.data, "model_outputs"):
+    if options.own_scores:
+        own = map(warehouse.read, (tables.LEAGUE_SCORES, tables.PROCESSED_LEAGUE))
+        relational.load_integrity_scores(warehouse, *own)
+    elif has_input(warehouse.spark, options.data, "model_outputs"):
         outside = add_scores(_input(warehouse, options, "model_outputs"))
         processed = process_matches(add_league_features(rows))
         relational.load_integrity_scores(warehouse, outside, processed)
@@ -162,6 +197,11 @@ def _start_stream(warehouse: Warehouse, options: Namespace) -> StreamingQuery:
             return maintain_monthly_alerts(warehouse, arrivals, scale, interval)
 
 
+def _load(step: str, warehouse: Warehouse, options: Namespace) -> DataFrame | None:
+    chosen = (options.seasons, options.league or ())
+    return runs.ingest_and_process(warehouse, options.data, options.date, step, *chosen)
+
+
 def _recurring(
     name: str, job: Callable[..., DataFrame], warehouse: Warehouse, options: Namespace
 ) -> DataFrame:

@@ -7,11 +7,18 @@ from pyspark.sql import DataFrame
 from matchsieve.jobs import tables
 from matchsieve.operators.features import add_league_features, add_league_name
 from matchsieve.operators.frames import materialize
-from matchsieve.session import side_by_side
+from matchsieve.operators.joins import broadcast_if_small
 from matchsieve.sources import cup_json, league_csv
 from matchsieve.sources.warehouse import Warehouse
 
 
+def of_leagues(downloads: DataFrame, leagues: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The downloads of the `wanted` leagues, each given in a column `league` by code or by name."""
+    named = leagues.join(wanted.selectExpr("league AS league_name"), "league_name", "left_semi")
+    codes = materialize(named.select("league_code").union(wanted.select("league")).distinct())
+    return downloads.join(broadcast_if_small(codes), "league_code", "left_semi")
+
+
 def ingest_leagues(
     warehouse: Warehouse,
     downloads: DataFrame,
@@ -25,15 +32,14 @@ def ingest_leagues(
     `newest_only`, each league and season is taken from its newest usable download alone.
     """
     files = league_csv.open_files(downloads, aliases)
-    matches = league_csv.read_matches(league_csv.newest_files(files) if newest_only else files)
-    raw = add_league_features(add_league_name(matches, leagues))
-    rejections = league_csv.rejections(league_csv.judge_lines(files))
-    stored, _ = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.replace(tables.RAW_LEAGUE, raw),
-        lambda: warehouse.replace(tables.REJECTED_LEAGUE_LINES, rejections),
-    )
-    return stored
+    chosen = materialize(league_csv.newest_files(files).select("file_id")) if newest_only else None
+    lines = add_league_features(add_league_name(league_csv.read_lines(files, chosen), leagues))
+    columns = {
+        tables.RAW_LEAGUE: lines.drop("reason", "line").columns,
+        tables.REJECTED_LEAGUE_LINES: league_csv.REJECTION,
+    }
+    warehouse.replace_both(lines, "reason IS NULL", columns)
+    return warehouse.read(tables.RAW_LEAGUE)
 
 
 def ingest_cup(warehouse: Warehouse, boards: DataFrame) -> DataFrame:

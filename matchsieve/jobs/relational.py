@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from matchsieve.jobs import tables
 from matchsieve.operators import relational
 from matchsieve.operators.frames import materialize
-from matchsieve.schemas import LEAGUE_PRICES, MATCH_KEY, MATCH_STATS
+from matchsieve.schemas import LEAGUE_PRICES, MATCH_KEY, MATCH_STATS, score_identity
 from matchsieve.session import side_by_side
 from matchsieve.sources.warehouse import Warehouse
 
@@ -47,7 +47,7 @@ def load_integrity_scores(
     """Load each match's latest score and its reasons; scores without a match are quarantined."""
     paired = materialize(relational.pair_scores(scores, processed))
     orphans = paired.where("match_id IS NULL").selectExpr(
-        "output_id", *MATCH_KEY, "'no_such_match' AS reason"
+        *score_identity(scores), *MATCH_KEY, "'no_such_match' AS reason"
     )
     stored, _ = side_by_side(
         warehouse.spark,

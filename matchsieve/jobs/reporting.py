@@ -7,10 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from matchsieve.jobs import tables
-from matchsieve.operators.frames import has
+from matchsieve.operators.frames import derive, has, materialize
 from matchsieve.reports import cup, flags, outliers, prices, significance
 from matchsieve.reports import scores as score_reports
+from matchsieve.reports.alerts import notifications
 from matchsieve.reports.coverage import as_competition, coverage
+from matchsieve.schemas import MATCH_KEY
 from matchsieve.session import side_by_side
 from matchsieve.sources.warehouse import Warehouse
 
@@ -45,6 +47,20 @@ _CUP_SECTIONS = {
 }
 
 
+def record_alerts(warehouse: Warehouse) -> DataFrame:
+    """Add to the alerts table what is news in the current league scores, and return that.
+
+    Every scoring run replaces the scores, so it is this table that remembers what has been told.
+    """
+    news = materialize(_as_told(notifications(warehouse.read(tables.LEAGUE_SCORES))))
+    if warehouse.exists(tables.ALERTS):
+        earlier = derive(warehouse.read_near(tables.ALERTS, news), is_news="false")
+        both = earlier.unionByName(derive(news, is_news="true"))
+        news = materialize(notifications(both, identity=["is_news"]).where("is_news"))
+    warehouse.upsert(tables.ALERTS, _as_told(news), [*MATCH_KEY, "alert_level"])
+    return _as_told(news)
+
+
 def write_sections(
     warehouse: Warehouse, folder: str, sections: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
@@ -98,3 +114,8 @@ def refresh_dashboard(warehouse: Warehouse, scores_table: str = tables.LEAGUE_SC
     else:
         log.warning("No raw cup table: the dashboard is refreshed without cup matches")
     return write_sections(warehouse, tables.DASHBOARD, sections)["headline"]
+
+
+def _as_told(alerts: DataFrame) -> DataFrame:
+    verdict = ["integrity_score", "alert_level", "notice"]
+    return alerts.select("scored_at", *MATCH_KEY, "league_name", *verdict)

@@ -1,7 +1,7 @@
 """The end-to-end runs: ingest and process, the weekly scoring and the monthly retraining."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -14,12 +14,12 @@ from matchsieve.jobs import ingest, scoring, tables
 from matchsieve.jobs.process import Processed, process_raw_table
 from matchsieve.jobs.resume import Run
 from matchsieve.models.registry import saved_version
-from matchsieve.operators.frames import has, union_all
+from matchsieve.operators.frames import has, local_frame, union_all
 from matchsieve.reports.coverage import as_competition
 from matchsieve.reports.flags import top_flagged
 from matchsieve.schemas import MATCH_KEY, RESULT
 from matchsieve.session import side_by_side
-from matchsieve.sources.inputs import has_input, read_aliases, read_input
+from matchsieve.sources.inputs import has_input, read_aliases, read_input, read_misplaced
 from matchsieve.sources.manifests import FIRST_CUP_YEAR, FIRST_LEAGUE_YEAR, last_seasons
 from matchsieve.sources.warehouse import Warehouse
 
@@ -35,14 +35,23 @@ MONTHLY_SEASONS = 3
 
 @dataclass(frozen=True)
 class Downloads:
-    """The downloads in `data_dir` that belong to the last `seasons` as of `run_date`."""
+    """The downloads in `data_dir` that belong to the last `seasons` as of `run_date`.
+
+    If `leagues` lists any codes or names, only the league files of those are wanted.
+    """
 
     data_dir: str
     run_date: date
     seasons: int
+    leagues: Sequence[str] = ()
 
     def read(self, warehouse: Warehouse, table: str, first_year: int) -> DataFrame:
-        """The wanted rows of the input `table`."""
+        """The wanted seasons of the input `table`. Files at an odd path are quarantined."""
+        misplaced = read_misplaced(warehouse.spark, self.data_dir, table)
+        if misplaced is not None:
+            quarantine = tables.MISPLACED_FILES[table]
+            if count := warehouse.replace(quarantine, misplaced).count():
+                log.warning("%d files of %s have an odd path; see %s", count, table, quarantine)
         wanted = [season.label for season in last_seasons(self.run_date, self.seasons, first_year)]
         return read_input(warehouse.spark, self.data_dir, table).where(F.col("season").isin(wanted))
 
@@ -60,13 +69,14 @@ class _Source:
 
 
 def _ingest_leagues(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
-    return ingest.ingest_leagues(
-        warehouse,
-        downloads.read(warehouse, "league_files", FIRST_LEAGUE_YEAR),
-        read_aliases(warehouse.spark, downloads.data_dir),
-        read_input(warehouse.spark, downloads.data_dir, "leagues"),
-        newest_only=True,
-    )
+    spark = warehouse.spark
+    files = downloads.read(warehouse, "league_files", FIRST_LEAGUE_YEAR)
+    leagues = read_input(spark, downloads.data_dir, "leagues")
+    if downloads.leagues:
+        wanted = local_frame(spark, zip(downloads.leagues), "league string")
+        files = ingest.of_leagues(files, leagues, wanted)
+    aliases = read_aliases(spark, downloads.data_dir)
+    return ingest.ingest_leagues(warehouse, files, aliases, leagues, newest_only=True)
 
 
 def _ingest_cup(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
@@ -86,6 +96,7 @@ def ingest_and_process(
     run_date: date,
     step: str = "all",
     seasons: int = FULL_RUN_SEASONS,
+    leagues: Sequence[str] = (),
 ) -> DataFrame | None:
     """Ingest both sources, process their raw tables, or do one after the other.
 
@@ -94,7 +105,7 @@ def ingest_and_process(
     """
     if step not in STEPS:
         raise ValueError(f"step must be one of {STEPS}, not {step!r}")
-    downloads = Downloads(data_dir, run_date, seasons)
+    downloads = Downloads(data_dir, run_date, seasons, leagues)
     skipped: dict[str, str] = {}
 
     def run(source: _Source) -> DataFrame | None:

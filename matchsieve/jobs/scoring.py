@@ -107,7 +107,7 @@ def _needed(matches: DataFrame, model_inputs: list[str]) -> DataFrame:
 
 
 def _store_scores(warehouse: Warehouse, spec: ModelSpec, scored: DataFrame) -> DataFrame:
-    rows = scored.select(*_described(scored), *SCORES)
+    rows = scored.selectExpr(*_described(scored), *SCORES, "current_timestamp() AS scored_at")
     return warehouse.replace(spec.scores_table, rows, by_season=True)
 
 

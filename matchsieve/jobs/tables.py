@@ -12,6 +12,7 @@ LEAGUE_SCORES = "scores/league"
 CUP_SCORES = "scores/cup"
 OUTSIDE_SCORES = "scores/outside_model"
 WHAT_IF_SCORES = "scores/what_if"
+ALERTS = "scores/alerts"
 RUN_LOG = "run_log"
 
 MATCHES = "relational/matches"
@@ -22,6 +23,10 @@ TEAM_FORM = "relational/team_form"
 
 REJECTED_LEAGUE_LINES = "quarantine/league_lines"
 REJECTED_CUP_EVENTS = "quarantine/cup_events"
+MISPLACED_FILES = {
+    "league_files": "quarantine/league_files",
+    "cup_scoreboards": "quarantine/cup_files",
+}
 REJECTED_MATCHES = "quarantine/matches"
 REJECTED_SCORES = "quarantine/scores"
 
@@ -29,9 +34,10 @@ LIVE_LEAGUE = "live/league_matches"
 LIVE_REJECTED_LINES = "live/rejected_league_lines"
 LIVE_CUP = "live/cup_matches"
 LIVE_RESULTS = "live/results"
-LIVE_TEAM_YEARS = "live/team_years"
+LIVE_TEAM_MONTHS = "live/team_months"
 LIVE_TEAM_FORM = "live/team_form"
 LIVE_SCORES = "live/scored_matches"
+LIVE_SCORED_TEAM_MONTHS = "live/scored_team_months"
 LIVE_MONTHLY_ALERTS = "live/monthly_alerts"
 
 # Folders that hold one table per section.

@@ -3,7 +3,7 @@
 Everything here is built on the *record* of a stretch of a team's history: its totals, the streaks
 it ends with and its last five results. One match is a record too, and consecutive records join
 into a longer one. The same window formulas therefore run over the matches inside a slice of a
-very long history, over those slices, and over the stored yearly records of the streaming job.
+very long history, over those slices, and over the stored monthly records of the streams.
 """
 
 from collections.abc import Sequence
@@ -35,15 +35,23 @@ _FORM = {
 FORM_SIDES = {column: side for column, (side, _) in _FORM.items()}
 
 
-def form_before_match(matches: DataFrame, match_count: int) -> DataFrame:
+def form_before_match(
+    matches: DataFrame, match_count: int, opening: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Both teams' form going into each of the clean `matches`, keyed by the match's ordinal.
 
     A team's history spans all leagues, seasons and both sides, ordered by date with unknown dates
-    last. `matches` is read up to three times, so it should be stored or checkpointed.
+    last. It starts from the team's record in `opening`, if there is one. The columns `keep` are
+    passed on. `matches` is read up to three times, so it should be stored or checkpointed.
     """
     keys = MatchKeys.of(matches)
-    entries = _entries(derive(matches, faces_itself="home_team = away_team"), ["faces_itself"])
+    marked = derive(matches, faces_itself="home_team = away_team")
+    entries = _entries(marked, ["faces_itself", *keep])
+    if opening is not None:
+        # An opening record has nulls in all ordering columns, and so comes first.
+        entries = entries.unionByName(opening, allowMissingColumns=True)
     before = _records_before(entries, _entry_order(keys), 2 * match_count)
+    before = before.where("is_away IS NOT NULL")
 
     # A team that faces itself brings the same history to both sides: that of its home entry.
     both_entries = f"PARTITION BY {', '.join(keys.ordinal)} ORDER BY is_away"
@@ -53,7 +61,7 @@ def form_before_match(matches: DataFrame, match_count: int) -> DataFrame:
         else value
         for column, (side, value) in _FORM.items()
     }
-    return derive(before, columns).where("NOT is_away").select(*keys.ordinal, *_FORM)
+    return derive(before, columns).where("NOT is_away").select(*keys.ordinal, *keep, *_FORM)
 
 
 def team_records(matches: DataFrame, match_count: int, per: Sequence[str] = ()) -> DataFrame:

@@ -40,6 +40,15 @@ def look_up(
     return reduce(lambda found, table: found.join(table, list(key), how), tables, rows).drop(_SALT)
 
 
+def attach(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], identity: Sequence[str]
+) -> DataFrame:
+    """Left-join a checkpointed `table`: by broadcast if it is small, else by `look_up`."""
+    if _is_small(table):
+        return rows.join(F.broadcast(table), list(key), "left")
+    return look_up(rows, [table], key, identity, "left")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark stored or checkpointed `rows` for a broadcast join if their measured size allows it.
 

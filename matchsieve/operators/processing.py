@@ -4,46 +4,91 @@ Repeats and form are settled on the few columns that decide them. Joining the ou
 unique ordinal drops the repeats from the full rows, which are shuffled only that once.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from matchsieve.config import DEFAULT_FLAG_RULES, FlagRules
+from matchsieve.errors import UnusableInputError
 from matchsieve.operators.cleaning import complete_matches, drop_repeats, tidy_matches
 from matchsieve.operators.distribution import Spread
 from matchsieve.operators.features import add_league_features, add_match_totals
 from matchsieve.operators.flags import add_flags
-from matchsieve.operators.form import form_before_match
-from matchsieve.operators.frames import materialize, present
+from matchsieve.operators.form import FORM_SIDES, form_before_match
+from matchsieve.operators.frames import derive, materialize, present, summarise
 from matchsieve.schemas import RESULT, MatchKeys
 from matchsieve.session import side_by_side
+from matchsieve.sources.layout import FIRST_YEAR
+
 
+def process_matches(
+    raw: DataFrame, rules: FlagRules = DEFAULT_FLAG_RULES, by_season: bool = False
+) -> DataFrame:
+    """Clean league or cup rows that have their features, and add team form and anomaly flags.
 
-def process_matches(raw: DataFrame, rules: FlagRules = DEFAULT_FLAG_RULES) -> DataFrame:
-    """Clean league or cup rows that have their features, and add team form and anomaly flags."""
-    form, cards = _form_and_cards(raw)
-    return add_flags(_with_form(tidy_matches(raw), form), cards, rules)
+    With `by_season`, a task ends up with the rows of few seasons, ready to be stored that way.
+    A match without its ordinal is an error.
+    """
+    formed, cards = _with_form(tidy_matches(raw), raw, by_season)
+    return add_flags(formed, cards, rules)
 
 
-def process_history(history: DataFrame, rules: FlagRules = DEFAULT_FLAG_RULES) -> DataFrame:
+def process_history(
+    history: DataFrame, rules: FlagRules = DEFAULT_FLAG_RULES, by_season: bool = False
+) -> DataFrame:
     """`process_matches` for league rows that have no features yet.
 
     They are added after the shuffle, which is a third smaller that way when all columns are kept.
     A query that needs only a few of them is better off adding them first.
     """
-    form, cards = _form_and_cards(add_match_totals(history))
-    return add_flags(tidy_matches(add_league_features(_with_form(history, form))), cards, rules)
+    formed, cards = _with_form(history, add_match_totals(history), by_season)
+    return add_flags(tidy_matches(add_league_features(formed)), cards, rules)
 
 
-def _form_and_cards(rows: DataFrame) -> tuple[DataFrame, Spread]:
-    """The form before each match that cleaning keeps, and the spread of those matches' cards."""
-    keys = MatchKeys.of(rows)
-    deciding = rows.select(present(rows, [*keys.ordinal, *keys.match, *RESULT, "total_cards"]))
-    results = materialize(drop_repeats(complete_matches(deciding)))
-    match_count, cards = side_by_side(
-        rows.sparkSession, results.count, lambda: Spread.of(results, "total_cards")
+def _with_form(rows: DataFrame, totalled: DataFrame, by_season: bool) -> tuple[DataFrame, Spread]:
+    """Those `rows` that cleaning keeps with their form, and the spread of their cards."""
+    keys, season = MatchKeys.of(rows), ["season"] * by_season
+    needed = present(totalled, [*keys.ordinal, *keys.match, *RESULT, "total_cards", *season])
+    results = materialize(drop_repeats(complete_matches(totalled.select(needed))))
+    sizes, cards = side_by_side(
+        rows.sparkSession,
+        lambda: _count_matches(results, FIRST_YEAR if by_season else "int(0)"),
+        lambda: Spread.of(results, "total_cards"),
     )
-    return form_before_match(results, match_count), cards
+    form = form_before_match(results, sum(sizes.values()), keep=season)
+    if by_season:
+        return _joined_within_seasons(rows, form, sizes), cards
+    # Both sides grow with the data, so neither is to be broadcast on a low size estimate.
+    return rows.join(form.hint("merge"), list(keys.ordinal)), cards
 
 
-def _with_form(rows: DataFrame, form: DataFrame) -> DataFrame:
-    # Both sides grow with the data, so neither is to be broadcast on a low size estimate.
-    return rows.join(form.hint("merge"), list(MatchKeys.of(rows).ordinal))
+def _count_matches(results: DataFrame, group: str) -> dict[int, int]:
+    ordinal = MatchKeys.of(results).ordinal
+    unplaced = " OR ".join(f"{column} IS NULL" for column in ordinal)
+    grouped = derive(results, _group=group).groupBy("_group")
+    counts = summarise(grouped, matches="count(*)", unplaced=f"count_if({unplaced})").collect()
+    if missing := sum(row.unplaced for row in counts):
+        raise UnusableInputError(f"{missing} matches have no {' or no '.join(ordinal)}")
+    return {year: matches for year, matches, _ in counts}
+
+
+def _joined_within_seasons(rows: DataFrame, form: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Join by ordinal in partitions of one season each. A season gets its share by `sizes`.
+
+    A join would insist on partitions by ordinal alone. Instead both sides are shuffled together,
+    and sorted so that each row directly follows its form.
+    """
+    wanted = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordinal = MatchKeys.of(rows).ordinal
+    lot, cases, taken = f"xxhash64({', '.join(ordinal)})", [], 0
+    for year, size in sorted(sizes.items()) or [(0, 1)]:
+        share = math.ceil(wanted * size / max(sum(sizes.values()), 1))
+        cases.append(f"WHEN {year} THEN {taken} + pmod({lot}, {share})")
+        taken += share
+    task = f"int(CASE {FIRST_YEAR} {' '.join(cases)} ELSE pmod({lot}, {taken}) END)"
+
+    forms = form.selectExpr(*ordinal, "season", f"struct({', '.join(FORM_SIDES)}) AS _form")
+    both = derive(rows.unionByName(forms, allowMissingColumns=True), _task=task)
+    window = f"PARTITION BY {', '.join(ordinal)}, _task ORDER BY _form IS NULL"
+    paired = derive(both.repartitionById(taken, "_task"), _form=f"lag(_form) OVER ({window})")
+    return paired.where("_form IS NOT NULL").select(*rows.columns, "_form.*")

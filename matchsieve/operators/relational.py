@@ -11,7 +11,7 @@ from matchsieve.functions.text import is_result, result_letter
 from matchsieve.operators.cleaning import complete_matches, drop_repeats
 from matchsieve.operators.flags import raised_flags
 from matchsieve.operators.form import team_records
-from matchsieve.operators.frames import derive
+from matchsieve.operators.frames import derive, has
 from matchsieve.operators.joins import look_up
 from matchsieve.operators.ordering import first_per_key
 from matchsieve.schemas import (
@@ -24,6 +24,7 @@ from matchsieve.schemas import (
     OPENING_SOURCE,
     OUTCOMES,
     RESULT,
+    score_identity,
     typed,
 )
 
@@ -134,15 +135,21 @@ def pair_scores(scores: DataFrame, processed: DataFrame) -> DataFrame:
     reasons = accepted(processed).selectExpr(
         *MATCH_KEY, "match_id", f"to_json({raised_flags(processed)}) AS alert_reasons"
     )
-    verdicts = scores.select(*MATCH_KEY, "output_id", "scored_at", "integrity_score", "alert_level")
-    return look_up(verdicts, [reasons], MATCH_KEY, ["output_id"], "left")
+    identity = score_identity(scores)
+    verdicts = scores.select(*MATCH_KEY, *identity, "scored_at", "integrity_score", "alert_level")
+    return look_up(verdicts, [reasons], MATCH_KEY, identity, "left")
 
 
 def integrity_score_rows(paired_scores: DataFrame) -> DataFrame:
-    """The scores table: the latest score of each match, not yet reviewed."""
+    """The scores table: the latest score of each match, not yet reviewed.
+
+    Only the scores of an outside model have an `output_id`.
+    """
     matched = paired_scores.where("match_id IS NOT NULL")
-    latest = first_per_key(matched, ["match_id"], ["scored_at DESC", "output_id DESC"])
-    rows = derive(latest, dict.fromkeys(_SUB_SCORES, "0D"), reviewed="false")
+    latest_first = [f"{column} DESC" for column in ("scored_at", *score_identity(matched))]
+    latest = first_per_key(matched, ["match_id"], latest_first)
+    output_id = "output_id" if has(latest, "output_id") else "bigint(NULL)"
+    rows = derive(latest, dict.fromkeys(_SUB_SCORES, "0D"), output_id=output_id, reviewed="false")
     return _declared(rows, INTEGRITY_SCORES_SCHEMA)
 
 

@@ -85,6 +85,12 @@ def match_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_pages(stages.outside_scores(spark, data_dir), searches)
 
 
+def match_search_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wanted page of scored matches for each saved search, highest integrity score first."""
+    searches = search.load_searches(read_input(spark, data_dir, "saved_searches"))
+    return search.search_pages(stages.outside_scores(spark, data_dir), searches, "integrity_score")
+
+
 def match_detail_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each detail request, the match's score, severity bands and flag count."""
     return details.match_details(

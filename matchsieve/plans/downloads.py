@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchsieve.jobs import history, ingest, tables
+from matchsieve.operators.frames import summarise
 from matchsieve.plans import stages
 from matchsieve.schemas import MATCH_KEY, RESULT
 from matchsieve.sources import csv_exchange, league_csv, manifests
@@ -51,6 +52,17 @@ def ingest_league_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_followed_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only the leagues that saved searches name, and count their files and matches."""
+    leagues, searches = (read_input(spark, data_dir, t) for t in ("leagues", "saved_searches"))
+    downloads, aliases = _downloads(spark, data_dir)
+    followed = searches.selectExpr("explode(league_names) AS league")
+    chosen = ingest.of_leagues(downloads, leagues, followed)
+    loaded = ingest.ingest_leagues(Warehouse(spark), chosen, aliases, leagues)
+    seasons = loaded.groupBy("league_code", "league_name", "season")
+    return summarise(seasons, files="count(DISTINCT file_id)", matches="count(*)")
+
+
 def season_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw history after each downloaded league and season has been replaced as a whole."""
     warehouse = Warehouse(spark)

@@ -1,28 +1,31 @@
 """Which scores analysts have to be told about."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from matchsieve.operators.frames import derive
 from matchsieve.operators.ordering import first_per_key
-from matchsieve.schemas import MATCH_KEY
-
-_SCORING_ORDER = ("scored_at", "output_id")
+from matchsieve.schemas import MATCH_KEY, score_identity
 
 
-def notifications(scores: DataFrame) -> DataFrame:
+def notifications(scores: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
     """The scores that make a match suspicious or a high alert, and worse than it ever was before.
 
     Matches are scored again and again, but analysts should hear of each at most twice: `notice` is
-    `new` for its first alert, and `escalated` when a suspicious match becomes a high alert.
+    `new` for its first alert, and `escalated` when a suspicious match becomes a high alert. Scores
+    of the same time are ordered by `identity`, by default their own.
     """
+    identity = identity or score_identity(scores)
+    order = ["scored_at", *identity]
     alerts = scores.where("alert_level IN ('suspicious', 'high_alert')")
-    first_per_level = first_per_key(alerts, [*MATCH_KEY, "alert_level"], _SCORING_ORDER)
+    first_per_level = first_per_key(alerts, [*MATCH_KEY, "alert_level"], order)
 
     # At most two rows of a match are left, so this window is small.
-    window = f"PARTITION BY {', '.join(MATCH_KEY)} ORDER BY {', '.join(_SCORING_ORDER)}"
+    window = f"PARTITION BY {', '.join(MATCH_KEY)} ORDER BY {', '.join(order)}"
     in_turn = derive(first_per_level, earlier_level=f"lag(alert_level) OVER ({window})")
     return in_turn.where("earlier_level IS DISTINCT FROM 'high_alert'").selectExpr(
-        "output_id",
+        *identity,
         "scored_at",
         *MATCH_KEY,
         "league_name",

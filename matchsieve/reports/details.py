@@ -9,8 +9,8 @@ from matchsieve.operators.flags import raised_flags
 from matchsieve.operators.frames import derive, materialize, present, text_map
 from matchsieve.operators.joins import look_up, narrowed_to
 from matchsieve.operators.ordering import first_per_key
-from matchsieve.reports.scores import add_level_labels, score_identity
-from matchsieve.schemas import MATCH_KEY, RESULT, SIDES, MatchKeys
+from matchsieve.reports.scores import add_level_labels
+from matchsieve.schemas import MATCH_KEY, RESULT, SIDES, MatchKeys, score_identity
 
 # The key figures of a match, each with the test that makes it stand out.
 HIGHLIGHTS = {

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from matchsieve.config import ALERT_LEVELS
 from matchsieve.functions.dates import month_label
 from matchsieve.functions.numbers import percent
-from matchsieve.operators.frames import derive, has, materialize, present, summarise
+from matchsieve.operators.frames import derive, materialize, present, summarise
 from matchsieve.operators.ordering import top_rows, with_place, with_running_total
 from matchsieve.operators.sampling import draw_sample
-from matchsieve.schemas import MATCH_STRUCT, RESULT, TEAMS, MatchKeys
+from matchsieve.schemas import MATCH_STRUCT, RESULT, TEAMS, MatchKeys, score_identity
 
 HIGH_ALERTS = "count_if(alert_level = 'high_alert')"
 SUSPICIOUS = "count_if(alert_level = 'suspicious')"
@@ -20,11 +20,6 @@ MEAN_SCORE = "sum(bigint(rint(integrity_score * 100))) / (100 * greatest(count(*
 _SCORE_BIN_WIDTH = 2
 
 
-def score_identity(scores: DataFrame) -> tuple[str, ...]:
-    """What identifies a score: the id of an outside model's output, else the scored row."""
-    return ("output_id",) if has(scores, "output_id") else MatchKeys.of(scores).ordinal
-
-
 def headline(scores: DataFrame) -> DataFrame:
     """The one row of key figures at the top of the dashboard."""
     return summarise(

@@ -1,8 +1,8 @@
-"""Filtering the scored matches and paging through the hits, newest first."""
+"""Filtering the scored matches and paging through the hits, in the order of any column."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
@@ -10,10 +10,11 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchsieve.operators.frames import collect_lookup, derive, local_frame, union_all
+from matchsieve.errors import UnusableInputError
+from matchsieve.operators.frames import derive, has, local_frame, union_all
 from matchsieve.operators.ordering import with_running_total
-from matchsieve.reports.scores import score_identity
-from matchsieve.schemas import TEAMS
+from matchsieve.reports.coverage import as_competition
+from matchsieve.schemas import TEAMS, score_identity
 
 PAGE_SIZE = 20
 MIN_PATTERN_LENGTH = 2
@@ -27,13 +28,14 @@ _DISPLAY = {
     "score_display": "array_join(array(string(home_goals), string(away_goals)), ' - ', '?')",
 }
 
-# Rises from new matches to old ones to undated ones.
-_AGE = f"coalesce(-bigint(unix_date(match_date)), {2**32})"
-_DAY = ["search_id", "age"]
+SORT_COLUMNS = ("match_date", *TEAMS, "home_goals", "away_goals", *_SHOWN)
+
+# The hits of a search that have the same value in the sort column.
+_TIE = ["search_id", "earlier_hits"]
 
 _LOWER_TEAMS = {f"_lower_{team}": f"lower({team})" for team in TEAMS}
 _SATISFIED_TYPE = "array<struct<search_id: bigint, skipped: bigint>>"
-_PAGE_DAYS_SCHEMA = "search_id bigint, age bigint, newer_hits bigint, total_hits bigint"
+_PAGE_TIES_SCHEMA = "wanted_by bigint, value string, earlier_hits bigint, total_hits bigint"
 
 
 @dataclass(frozen=True)
@@ -79,38 +81,55 @@ class Search:
         return condition
 
 
-def load_searches(saved_searches: DataFrame) -> list[Search]:
-    """The searches that users have saved."""
-    return [Search(**row.asDict()) for row in collect_lookup(saved_searches, "saved_searches")]
+def load_searches(saved_searches: DataFrame) -> Iterator[Search]:
+    """The searches that users have saved, fetched a partition at a time."""
+    return (Search(**row.asDict()) for row in saved_searches.toLocalIterator())
 
 
-def search_pages(scores: DataFrame, searches: Sequence[Search]) -> DataFrame:
+def search_pages(
+    scores: DataFrame,
+    searches: Iterable[Search],
+    sort_by: str = "match_date",
+    descending: bool = True,
+) -> DataFrame:
     """Answer each of `searches` with its page of hits; many of them share a pass over `scores`.
 
-    Hits are never sorted as a whole, so a deep page costs no more than the first. One pass counts
-    them per day, which tells the days that a page touches; a second reads and ranks only those.
+    Those may be league or cup scores. Hits are in the order of `sort_by`, with nulls last and ties
+    in input order. They are never sorted as a whole, so a deep page costs no more than the first:
+    one pass counts them per value, which tells the values that a page touches; a second reads and
+    ranks only those.
     """
-    groups = list(batched(searches, _SEARCHES_PER_PASS)) or [()]
-    return union_all(_pages(scores, group) for group in groups)
+    if sort_by not in SORT_COLUMNS:
+        raise UnusableInputError(f"Hits can be sorted by {', '.join(SORT_COLUMNS)}")
+    scores = scores if has(scores, "match_date") else as_competition(scores)
+    groups = batched(searches, _SEARCHES_PER_PASS)
+    pages = [_pages(scores, group, sort_by, descending) for group in groups]
+    return union_all(pages or [_pages(scores, (), sort_by, descending)])
 
 
-def _pages(scores: DataFrame, searches: Sequence[Search]) -> DataFrame:
-    identity = score_identity(scores)
-    satisfied = _satisfied(scores.sparkSession, searches)
-    scores = derive(scores, _LOWER_TEAMS, age=_AGE)
+def _pages(
+    scores: DataFrame, searches: Sequence[Search], column: str, descending: bool
+) -> DataFrame:
+    spark, identity = scores.sparkSession, score_identity(scores)
+    satisfied, value_type = _satisfied(spark, searches), scores.schema[column].dataType
+    scores = derive(scores, _LOWER_TEAMS)
 
     def hits(rows: DataFrame) -> DataFrame:
         return rows.select("*", F.inline(satisfied)).where("search_id IS NOT NULL")
 
-    # A page touches at most as many days as it has rows, which bounds this list and the broadcast.
-    touched = _page_days(hits(scores)).collect()
-    days = F.broadcast(local_frame(scores.sparkSession, touched, _PAGE_DAYS_SCHEMA))
-    ages = ", ".join(["NULL", *{str(day.age) for day in touched}])
-    nearby = hits(scores.where(f"age IN ({ages})")).join(days, _DAY)
+    # A page touches no more values than it has rows, which bounds this list and the broadcast.
+    touched = _page_ties(hits(scores), column, descending).collect()
+    values = {tie.value for tie in touched}
+    wanted = F.col(column).isin([F.lit(value).cast(value_type) for value in values - {None}])
+    nearby = hits(scores.where(wanted | F.isnull(column) if None in values else wanted))
+
+    ties = F.broadcast(local_frame(spark, touched, _PAGE_TIES_SCHEMA))
+    same_value = F.col(column).eqNullSafe(F.col("value").cast(value_type))
+    tied = nearby.join(ties, same_value & (F.col("search_id") == F.col("wanted_by")))
     shown = ["total_hits", *identity, "date_text", *TEAMS, "score_display", *_SHOWN]
-    listed = derive(nearby, _DISPLAY).select(*_DAY, "skipped", "newer_hits", *shown)
+    listed = derive(tied, _DISPLAY).select(*_TIE, "skipped", *shown)
 
-    placed = derive(with_running_total(listed, _DAY, identity), place="newer_hits + before + 1")
+    placed = derive(with_running_total(listed, _TIE, identity), place="earlier_hits + before + 1")
     page = placed.where(f"place - skipped BETWEEN 1 AND {PAGE_SIZE}")
     return page.select("search_id", "place", *shown)
 
@@ -125,12 +144,15 @@ def _satisfied(spark: SparkSession, searches: Sequence[Search]) -> Column:
     return F.array(*map(if_satisfied, searches)).cast(_SATISFIED_TYPE)
 
 
-def _page_days(hits: DataFrame) -> DataFrame:
-    """The days with hits on each search's page, and how many of its hits are newer."""
-    per_day = hits.groupBy(*_DAY, "skipped").count()
-    counted = with_running_total(per_day, ["search_id"], ["age"], "count")
+def _page_ties(hits: DataFrame, column: str, descending: bool) -> DataFrame:
+    """The values of `column` on each search's page, as text, and how many hits come before each."""
+    per_value = hits.groupBy("search_id", "skipped", column).count()
+    order = [column] if descending else [f"{column} IS NULL", column]
+    counted = with_running_total(per_value, ["search_id"], order, "count")
+    if descending:
+        counted = derive(counted, before="total - before - count")
     touched = counted.where(f"before < skipped + {PAGE_SIZE} AND before + count > skipped")
-    return touched.select(*_DAY, "before", "total")
+    return touched.selectExpr("search_id", f"string({column}) AS value", "before", "total")
 
 
 def _is_valid_pattern(spark: SparkSession, pattern: str) -> bool:

@@ -122,3 +122,8 @@ _KNOWN_KEYS = (
     MatchKeys("match_date", ("file_id", "line_no")),
     MatchKeys("kickoff", ("board_id", "event_no")),
 )
+
+
+def score_identity(scores: DataFrame) -> tuple[str, ...]:
+    """What identifies a score: the id of an outside model's output, else the scored row."""
+    return ("output_id",) if "output_id" in scores.columns else MatchKeys.of(scores).ordinal

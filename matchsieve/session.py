@@ -28,12 +28,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     # The JVM's own lower-casing has a fast path for ASCII and no tables to build at start-up.
     "spark.sql.icu.caseMappings.enabled": "false",
-}
-
-# Match tables are wide. Fused into one generated method, their projections pass the 8000 bytes
-# beyond which the JVM never compiles a method, and run five times slower. With these settings
-# Spark generates many small methods for them instead. They have no effect on results.
-_WIDE_ROW_SETTINGS = {
+    # Match tables are wide. Fused into one generated method, their projections pass the 8000 bytes
+    # beyond which the JVM never compiles a method, and run five times slower. With these two
+    # settings Spark generates many small methods for them instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.maxFields": "30",
 }
@@ -43,15 +40,12 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with `settings`, and the recommended ones wherever the user has made no choice."""
     options = _START_SETTINGS | (settings or {})
     spark = SparkSession.builder.appName("matchsieve").config(map=options).getOrCreate()
-    _set_unless_chosen(spark, RECOMMENDED_SETTINGS)
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
-def tune_for_wide_rows(spark: SparkSession) -> None:
-    """Apply the code generation settings for wide rows, except those the user has chosen."""
-    _set_unless_chosen(spark, _WIDE_ROW_SETTINGS)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -73,9 +67,3 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]
-
-
-def _set_unless_chosen(spark: SparkSession, settings: dict[str, str]) -> None:
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)

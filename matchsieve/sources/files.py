@@ -24,11 +24,9 @@ class Files:
         listing = self._system(folder).listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in listing)
 
-    def file_count(self, path: str) -> int:
-        """The number of files at or below `path`; 0 if it does not exist."""
-        if not self.exists(path):
-            return 0
-        return self._system(path).getContentSummary(self._path(path)).getFileCount()
+    def size(self, path: str) -> int:
+        """The number of bytes at or below `path`."""
+        return self._system(path).getContentSummary(self._path(path)).getLength()
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -54,8 +52,15 @@ class Files:
         """Set the modification time of a file."""
         self._system(path).setTimes(self._path(path), epoch_millis, -1)
 
+    def move_own_folder(self, folder: str, target: str) -> None:
+        """Give a folder that the caller has just written its final, so far unused, name."""
+        system = self._system(folder)
+        system.mkdirs(self._path(target).getParent())
+        if not system.rename(self._path(folder), self._path(target)):
+            raise OSError(f"Could not create {target}")
+
     def remove_own_folder(self, folder: str) -> None:
-        """Remove a working folder that the caller has just made under a fresh name."""
+        """Remove a folder or file that the caller has made in this run under a fresh name."""
         self._system(folder).delete(self._path(folder), True)
 
     def _system(self, path: str):

@@ -11,10 +11,9 @@ from matchsieve.errors import MissingTableError
 from matchsieve.functions.text import as_count, as_date
 from matchsieve.operators.frames import collect_lookup, derive
 from matchsieve.schemas import INPUT_SCHEMAS
-from matchsieve.session import tune_for_wide_rows
 from matchsieve.sources.files import Files
 from matchsieve.sources.headers import STANDARD_ALIASES
-from matchsieve.sources.landing import read_cup_folder, read_league_folder
+from matchsieve.sources.landing import misplaced_files, read_cup_folder, read_league_folder
 
 _FOLDER_READERS = {"league_files": read_league_folder, "cup_scoreboards": read_cup_folder}
 _TEXT_READERS = {"int": as_count, "date": as_date}
@@ -38,7 +37,6 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
     The league history keeps the columns it really has, since they decide which flags apply.
     """
-    tune_for_wide_rows(spark)
     path = input_path(data_dir, table)
     if Files(spark).exists(path):
         if table == "league_matches":
@@ -49,6 +47,13 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     raise MissingTableError(f"Input table {table} not found at {path}")
 
 
+def read_misplaced(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
+    """The files that `read_input` passes over in a download folder; None if it reads no folder."""
+    if Files(spark).exists(input_path(data_dir, table)) or not has_input(spark, data_dir, table):
+        return None
+    return misplaced_files(spark, _stem(data_dir, table), table)
+
+
 def read_aliases(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """The column that each known CSV header stands for; the customary ones without a table."""
     if not has_input(spark, data_dir, "header_aliases"):

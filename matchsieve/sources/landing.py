@@ -12,12 +12,19 @@ from matchsieve.sources.manifests import ROLLOVER_MONTH
 
 _LEAGUE_PATH = r"/(\d\d)\d\d/([^/]+)\.csv\z"
 _BOARD_PATH = r"/(\d{4})-?(\d\d)-?(\d\d)[^/]*\.json\z"
+_BOARD_DAY = "try_cast(concat_ws('-', {}) AS date)".format(
+    ", ".join(f"regexp_extract(path, r'{_BOARD_PATH}', {group})" for group in (1, 2, 3))
+)
+_WELL_PLACED = {
+    "league_files": f"path RLIKE r'{_LEAGUE_PATH}'",
+    "cup_scoreboards": f"{_BOARD_DAY} IS NOT NULL",
+}
 
 
 def read_league_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files `<season code>/<league code>.csv` under `folder`, as rows of `league_files`."""
     year = f"2000 + int(regexp_extract(path, r'{_LEAGUE_PATH}', 1))"
-    return _landed(spark, folder, "*.csv", _LEAGUE_PATH).selectExpr(
+    return _landed(spark, folder, "league_files").selectExpr(
         "id AS file_id",
         f"regexp_extract(path, r'{_LEAGUE_PATH}', 2) AS league_code",
         f"{_season(year)} AS season",
@@ -28,12 +35,9 @@ def read_league_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_cup_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON files under `folder` whose names start with a date, as rows of `cup_scoreboards`."""
-    parts = ", ".join(f"regexp_extract(path, r'{_BOARD_PATH}', {group})" for group in (1, 2, 3))
-    dated = _landed(spark, folder, "*.json", _BOARD_PATH).selectExpr(
-        "*", f"try_cast(concat_ws('-', {parts}) AS date) AS match_day"
-    )
+    dated = _landed(spark, folder, "cup_scoreboards").selectExpr("*", f"{_BOARD_DAY} AS match_day")
     year = f"year(match_day) - int(month(match_day) < {ROLLOVER_MONTH})"
-    return dated.where("match_day IS NOT NULL").selectExpr(
+    return dated.selectExpr(
         "id AS board_id",
         f"{_season(year)} AS season",
         "match_day",
@@ -43,12 +47,21 @@ def read_cup_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _landed(spark: SparkSession, folder: str, glob: str, path_pattern: str) -> DataFrame:
-    """Each matching file as one row. Text that is not UTF-8 is taken to be Latin-1."""
+def misplaced_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The files in the `folder` of `table` whose path does not say what they were fetched for."""
+    misplaced = _files(spark, folder).where(f"NOT ({_WELL_PLACED[table]})")
+    return misplaced.selectExpr("path", "modificationTime AS fetched_at", "'odd_path' AS reason")
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
     if not Files(spark).exists(folder):
         raise MissingTableError(f"No downloads found at {folder}")
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob)
-    files = reader.load(folder).where(f"path RLIKE r'{path_pattern}'")
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+
+
+def _landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Each well-placed file as one row. Text that is not UTF-8 is taken to be Latin-1."""
+    files = _files(spark, folder).where(_WELL_PLACED[table])
     return files.selectExpr(
         "path",
         "xxhash64(path, modificationTime) AS id",

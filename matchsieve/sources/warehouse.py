@@ -1,9 +1,14 @@
-"""A folder of Parquet tables through which the jobs hand their results to each other."""
+"""A folder of Parquet tables through which the jobs hand their results to each other.
+
+Every write goes to a fresh folder and ends with a new description of its table, which names the
+folders that now hold the rows. Readers follow the newest description. So they never see a write
+that is under way or has failed, and any write can be repeated after a stop.
+"""
 
 import json
-import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +18,13 @@ from pyspark.sql.types import StructType
 from matchsieve.errors import MissingTableError
 from matchsieve.operators.frames import derive, materialize
 from matchsieve.operators.joins import broadcast_if_small
-from matchsieve.session import shared_folder, tune_for_wide_rows
+from matchsieve.session import shared_folder
 from matchsieve.sources.files import Files
+from matchsieve.sources.layout import FIRST_YEAR, KEY_FOLDER, SEASON_FOLDER, first_year, key_part
 
-# Tables stored by season have one folder per first year, and folder 0 for any other season text.
-# That text stays a data column, so it survives the round trip and never becomes part of a path.
-SEASON_FOLDER = "season_start"
-_SEASON_PATTERN = "[0-9]{4}-[0-9]{4}"
-
-# Enough shuffle partitions for most folders of a table to start with one of their own.
-_FOLDER_PARTITIONS = 64
-
-_DESCRIPTION = "_table.json"
-_STAGED = "_staged.json"
-_PUBLISHED = "_published"
+_DESCRIPTIONS = "_descriptions"
+_WRITE = "write_id"
+_TARGET = "target_no"
 
 
 def fresh_name() -> str:
@@ -34,19 +32,34 @@ def fresh_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+@dataclass(frozen=True)
+class _Description:
+    # The write that last replaced the whole table.
+    version: str
+    schema: dict
+    # The folder columns that are no part of the rows, with their SQL.
+    layout: dict[str, str]
+    # Each folder of the table, with the write that holds its current rows.
+    folders: dict[str, str]
+
+    @property
+    def paths(self) -> set[str]:
+        return {write + folder for folder, write in self.folders.items()}
+
+
 class Warehouse:
     """Named Parquet tables under one root. A table has one writer at a time.
 
-    A table exists once its description, which holds its schema, has been written after its rows.
-    Every kind of write can be repeated after a stop without losing or doubling rows.
+    Of the folders that a warehouse object has written itself, it removes those that two later
+    writes have left unused. It removes no others; `unused_folders` lists them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         """Open the warehouse at `root`, or a new one in the session's shared folder."""
-        tune_for_wide_rows(spark)
         self.spark = spark
         self.root = str(root or f"{shared_folder(spark)}/matchsieve-{fresh_name()}").rstrip("/")
         self.files = Files(spark)
+        self._own_paths: dict[str, set[str]] = {}
 
     def path(self, name: str) -> str:
         """Where the table or folder `name` lies."""
@@ -54,126 +67,180 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether `table` has been written completely."""
-        return self.files.exists(f"{self.path(table)}/{_DESCRIPTION}")
+        return bool(self._description_files(table))
 
     def version(self, table: str) -> str | None:
-        """A name that changes whenever `table` is replaced; None if it does not exist."""
-        return self._description(table)["version"] if self.exists(table) else None
+        """The folder of the write that last replaced `table`; None if it does not exist."""
+        return self._description(table).version if self.exists(table) else None
 
     def read(self, table: str, seasons: Sequence[str] | None = None) -> DataFrame:
         """The rows of `table`, or of some `seasons` alone, which skips the other folders."""
-        rows = self._scan(table)
+        rows = self._scan(table, self._description(table))
         if seasons:
             rows = rows.where(F.col("season").isin(*seasons))
             if SEASON_FOLDER in rows.columns:
-                rows = rows.where(F.col(SEASON_FOLDER).isin(*map(_first_year, seasons)))
-        return rows.drop(SEASON_FOLDER)
+                rows = rows.where(F.col(SEASON_FOLDER).isin(*map(first_year, seasons)))
+        return rows.drop(SEASON_FOLDER, KEY_FOLDER)
 
-    def read_for_update(self, table: str) -> DataFrame:
-        """The rows of `table`, once any interrupted `upsert` has been completed."""
-        self._finish_interrupted(table)
-        return self.read(table)
+    def read_near(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows of those months or buckets of an upserted `table` in which `keys` would lie."""
+        description = self._description(table)
+        parts = keys.selectExpr(description.layout[KEY_FOLDER]).distinct().collect()
+        return self.read_parts(table, [part for (part,) in parts])
+
+    def read_parts(self, table: str, parts: Sequence[int]) -> DataFrame:
+        """The rows of some months or buckets of an upserted `table`. No others are even listed."""
+        return self._scan(table, self._description(table), parts).drop(SEASON_FOLDER, KEY_FOLDER)
 
     def replace(
-        self, table: str, rows: DataFrame, by_season: bool = False, shuffled: bool = False
+        self,
+        table: str,
+        rows: DataFrame,
+        by_season: bool = False,
+        shuffled: bool = False,
+        key: Sequence[str] = (),
     ) -> DataFrame:
         """Write `rows` in place of `table`, and return them as stored.
 
-        If they have been `shuffled`, every task holds a little of every season, and they are
-        gathered by season first. Other rows are written where they lie.
+        If they have been `shuffled`, every task holds a little of every folder, and they are
+        gathered by folder first. A table that is to be upserted needs the `key` for that.
         """
-        folders = [SEASON_FOLDER] if by_season else []
-        if by_season:
-            rows = _with_season_folder(rows)
-            rows = _gathered(rows, folders) if shuffled else rows
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=folders)
-        self._describe(table, rows.schema)
+        layout = {SEASON_FOLDER: FIRST_YEAR} if by_season else {}
+        if key:
+            layout[KEY_FOLDER] = key_part(self.spark, key)
+        rows = derive(rows, layout)
+        arranged = _gathered(rows, list(layout)) if layout and (shuffled or key) else rows
+        write, folders = self._write(table, arranged, list(layout))
+        self._publish(table, _Description(write, rows.schema.jsonValue(), layout, folders))
         return self.read(table)
 
+    def replace_both(
+        self, rows: DataFrame, condition: str, columns: Mapping[str, Sequence[str]]
+    ) -> None:
+        """Replace two tables, each given with its `columns`, in one pass over `rows`.
+
+        The first gets the rows that meet the SQL `condition`, and the second all others.
+        """
+        staging = self.path(f"_staging/{fresh_name()}")
+        marked = derive(rows, {_TARGET: f"if({condition}, 0, 1)"})
+        marked.write.parquet(staging, partitionBy=_TARGET)
+        for number, (table, own_columns) in enumerate(columns.items()):
+            write, staged = f"{_WRITE}={fresh_name()}", f"{staging}/{_TARGET}={number}"
+            folders = {"": write} if self.files.exists(staged) else {}
+            if folders:
+                self.files.move_own_folder(staged, self.path(f"{table}/{write}"))
+                self._own_paths.setdefault(table, set()).add(write)
+            schema = rows.select(*own_columns).schema.jsonValue()
+            self._publish(table, _Description(write, schema, {}, folders))
+        self.files.remove_own_folder(staging)
+
     def replace_parts(self, table: str, rows: DataFrame, *part: str) -> None:
         """Add `rows` to `table`, in place of earlier rows with the same values of `part`."""
-        _overwrite_partitions(_gathered(rows, part), self.path(table), part)
-        if not self.exists(table):
-            self._describe(table, rows.schema)
+        write, folders = self._write(table, _gathered(rows, part), part)
+        first = _Description(write, rows.schema.jsonValue(), {}, {})
+        earlier = self._description(table) if self.exists(table) else first
+        self._publish(table, replace(earlier, folders=earlier.folders | folders))
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Put `rows` in place of all stored rows that share a `key` with them; nulls are equal.
 
-        Only the seasons that gain or lose a row are rewritten. Their new content is first staged
-        in full, so a stop while it is being published loses nothing: the next update finishes it.
-        `rows` is read twice, so it should be checkpointed.
+        Only the months or buckets of their keys are read, and only the folders that gain or lose a
+        row are written, once. `rows` is read twice, so it should be checkpointed.
         """
         if not self.exists(table):
-            self.replace(table, rows, by_season=True, shuffled=True)
+            self.replace(table, rows, by_season="season" in rows.columns, key=key)
             return
-        self._finish_interrupted(table)
-
-        stored = self._scan(table)
-        rows = _with_season_folder(rows)
-        keys = materialize(rows.select(F.struct(*key).alias("_key"), SEASON_FOLDER).distinct())
-        touched = keys.select(SEASON_FOLDER)
-        keys = broadcast_if_small(keys.select("_key"))
-        same_key = F.struct(*key) == F.col("_key")
-        if "season" not in key:
-            touched = touched.union(stored.join(keys, same_key, "left_semi").select(SEASON_FOLDER))
-        seasons = [year for (year,) in touched.distinct().collect()]
-        if not seasons:
+        description = self._description(table)
+        levels, rows = list(description.layout), derive(rows, description.layout)
+        keys = materialize(rows.select(F.struct(*key).alias("_key"), *levels).distinct())
+        touched = set(keys.select(levels).distinct().collect())
+        if not touched:
             return
 
-        kept = stored.where(F.col(SEASON_FOLDER).isin(seasons)).join(keys, same_key, "left_anti")
-        added = _gathered(rows, [SEASON_FOLDER])
-        content = kept.unionByName(added, allowMissingColumns=True).select(stored.columns)
-        staging = f"{self._staging_area(table)}/{fresh_name()}"
-        content.write.parquet(staging, partitionBy=SEASON_FOLDER)
-        self.files.create_text(f"{staging}/{_STAGED}", json.dumps(seasons))
-        self._publish(table, staging)
-        self.files.remove_own_folder(staging)
-
-    def _publish(self, table: str, staging: str) -> None:
-        content = self.spark.read.schema(self._schema(table)).parquet(staging)
-        _overwrite_partitions(content, self.path(table), [SEASON_FOLDER])
-        seasons = json.loads(self.files.read_text(f"{staging}/{_STAGED}"))
-        emptied = {f"{SEASON_FOLDER}={year:d}" for year in seasons} - set(self.files.names(staging))
-        for folder in emptied:
-            no_rows = content.drop(SEASON_FOLDER).limit(0)
-            no_rows.write.parquet(f"{self.path(table)}/{folder}", mode="overwrite")
-        self.files.create_text(f"{staging}/{_PUBLISHED}", "")
-
-    def _finish_interrupted(self, table: str) -> None:
-        area = self._staging_area(table)
-        for name in self.files.names(area):
-            markers = self.files.names(f"{area}/{name}")
-            if _STAGED in markers and _PUBLISHED not in markers:
-                self._publish(table, f"{area}/{name}")
-
-    def _staging_area(self, table: str) -> str:
-        """Updates are staged per version, so none outlives a replacement of the whole table."""
-        return self.path(f"_staging/{table}/{self.version(table)}")
-
-    def _scan(self, table: str) -> DataFrame:
-        return self.spark.read.schema(self._schema(table)).parquet(self.path(table))
-
-    def _schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._description(table)["schema"])
-
-    def _description(self, table: str) -> dict:
-        if not self.exists(table):
+        stored = self._scan(table, description, [folder[KEY_FOLDER] for folder in touched])
+        keys, same_key = broadcast_if_small(keys.select("_key")), F.struct(*key) == F.col("_key")
+        if SEASON_FOLDER in levels and "season" not in key:
+            losing = stored.join(keys, same_key, "left_semi")
+            touched |= set(losing.select(levels).distinct().collect())
+        names = {"".join(f"/{level}={folder[level]}" for level in levels) for folder in touched}
+        old = {name: write for name, write in description.folders.items() if name in names}
+
+        kept = self._scan(table, replace(description, version="", folders=old))
+        content = kept.join(keys, same_key, "left_anti").unionByName(
+            _gathered(rows, levels), allowMissingColumns=True
+        )
+        _, written = self._write(table, content.select(stored.columns), levels)
+        untouched = {name: write for name, write in description.folders.items() if name not in old}
+        self._publish(table, replace(description, folders=untouched | written))
+
+    def unused_folders(self, table: str) -> list[str]:
+        """The folders of `table` that hold none of its rows, for a retention job to remove."""
+        description, unused = self._description(table), []
+        depth = max((folder.count("/") for folder in description.folders), default=0)
+        for write in self._subfolders(self.path(table), 1):
+            if write[1:] in description.folders.values():
+                below = (write + name for name in self._subfolders(self.path(table) + write, depth))
+                unused += [path for path in below if path[1:] not in description.paths]
+            else:
+                unused.append(write)
+        return [self.path(table) + path for path in unused]
+
+    def _write(self, table: str, rows: DataFrame, levels: Sequence[str]) -> tuple[str, dict]:
+        """Write `rows` where no reader looks yet; give the write's name and its folders."""
+        write = f"{_WRITE}={fresh_name()}"
+        path = self.path(f"{table}/{write}")
+        rows.write.option("partitionOverwriteMode", "static").parquet(path, partitionBy=[*levels])
+        folders = self._subfolders(path, len(levels))
+        self._own_paths.setdefault(table, set()).update([write], (write + name for name in folders))
+        return write, dict.fromkeys(folders, write)
+
+    def _publish(self, table: str, description: _Description) -> None:
+        files = self._description_files(table)
+        in_use = [description, self._description(table)] if files else [description]
+        number = int(files[-1].removesuffix(".json")) + 1 if files else 0
+        target = self.path(f"{table}/{_DESCRIPTIONS}/{number:012d}.json")
+        self.files.create_text(target, json.dumps(asdict(description)))
+
+        # Readers that began before this write may still be using the state before it.
+        own = self._own_paths.setdefault(table, set())
+        needed = {path for state in in_use for path in (*state.paths, *state.folders.values())}
+        for path in own - needed - {f"{_DESCRIPTIONS}/{name}" for name in files[-1:]}:
+            self.files.remove_own_folder(self.path(f"{table}/{path}"))
+            own.remove(path)
+        own.add(target.removeprefix(self.path(f"{table}/")))
+
+    def _scan(
+        self, table: str, description: _Description, parts: Sequence[int] | None = None
+    ) -> DataFrame:
+        paths = description.paths
+        if parts is not None:
+            endings = tuple(f"/{KEY_FOLDER}={part}" for part in parts)
+            paths = {path for path in paths if path.endswith(endings)}
+        elif set(description.folders.values()) == {description.version}:
+            paths = {description.version}
+        schema = StructType.fromJson(description.schema).toNullable()
+        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
+        folders = (self.path(f"{table}/{path}") for path in sorted(paths))
+        return reader.parquet(*folders).drop(_WRITE)
+
+    def _subfolders(self, path: str, depth: int) -> list[str]:
+        """The partition folders `depth` levels below `path`, each as `/a=1/b=2`."""
+        found = [""]
+        for _ in range(depth):
+            below = ((folder, self.files.names(path + folder)) for folder in found)
+            found = [f"{folder}/{name}" for folder, names in below for name in names if "=" in name]
+        return found
+
+    def _description_files(self, table: str) -> list[str]:
+        names = self.files.names(self.path(f"{table}/{_DESCRIPTIONS}"))
+        return [name for name in names if name.endswith(".json")]
+
+    def _description(self, table: str) -> _Description:
+        files = self._description_files(table)
+        if not files:
             raise MissingTableError(f"Table {table} not found in the warehouse at {self.root}")
-        return json.loads(self.files.read_text(f"{self.path(table)}/{_DESCRIPTION}"))
-
-    def _describe(self, table: str, schema: StructType) -> None:
-        description = {"version": fresh_name(), "schema": schema.jsonValue()}
-        self.files.create_text(f"{self.path(table)}/{_DESCRIPTION}", json.dumps(description))
-
-
-def _with_season_folder(rows: DataFrame) -> DataFrame:
-    first_year = rf"if(season RLIKE r'^{_SEASON_PATTERN}\z', int(left(season, 4)), 0)"
-    return derive(rows, {SEASON_FOLDER: first_year})
-
-
-def _first_year(season: str) -> int:
-    return int(season[:4]) if re.fullmatch(_SEASON_PATTERN, season) else 0
+        text = self.files.read_text(self.path(f"{table}/{_DESCRIPTIONS}/{files[-1]}"))
+        return _Description(**json.loads(text))
 
 
 def _gathered(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
@@ -181,9 +248,4 @@ def _gathered(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
 
     Adaptive execution spreads a large folder over as many tasks as it needs.
     """
-    return rows.hint("rebalance", _FOLDER_PARTITIONS, *folders)
-
-
-def _overwrite_partitions(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(folders))
+    return rows.hint("rebalance", *folders)

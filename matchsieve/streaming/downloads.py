@@ -24,22 +24,21 @@ def maintain_league_matches(
 ) -> StreamingQuery:
     """Keep, for each league and season, the rows of the newest download that gives any."""
 
-    def store_matches(files: DataFrame) -> None:
-        key, order = league_csv.LEAGUE_SEASON, league_csv.NEWEST_FIRST
-        newest = materialize(league_csv.newest_files(files))
-        winners = _beating_stored(warehouse, tables.LIVE_LEAGUE, newest, key, order)
-        rows = materialize(add_league_features(league_csv.read_matches(winners)))
-        warehouse.upsert(tables.LIVE_LEAGUE, rows, key)
-
-    def quarantine(files: DataFrame, batch_id: int) -> None:
-        rejections = league_csv.rejections(league_csv.judge_lines(files))
-        rows = derive(rejections, batch_id=f"{batch_id}L")
-        warehouse.replace_parts(tables.LIVE_REJECTED_LINES, rows, "batch_id")
-
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        key, order = league_csv.LEAGUE_SEASON, league_csv.NEWEST_FIRST
         files = league_csv.open_files(batch, aliases)
+        newest = materialize(league_csv.newest_files(files).select(*league_csv.DOWNLOAD))
+        winners = materialize(_beating_stored(warehouse, tables.LIVE_LEAGUE, newest, key, order))
+        lines = materialize(league_csv.read_lines(files, winners))
+
+        matches = add_league_features(lines.where("reason IS NULL").drop("reason", "line"))
+        rejected = lines.where("reason IS NOT NULL").selectExpr(
+            *league_csv.REJECTION, f"{batch_id}L AS batch_id"
+        )
         side_by_side(
-            warehouse.spark, lambda: store_matches(files), lambda: quarantine(files, batch_id)
+            warehouse.spark,
+            lambda: warehouse.upsert(tables.LIVE_LEAGUE, matches, key),
+            lambda: warehouse.replace_parts(tables.LIVE_REJECTED_LINES, rejected, "batch_id"),
         )
 
     return maintain(warehouse, tables.LIVE_LEAGUE, downloads, apply_batch, interval)
@@ -66,7 +65,7 @@ def _beating_stored(
     if not warehouse.exists(table):
         return arrived
     deciding = [*key, *(term.split()[0] for term in order)]
-    [stored] = narrowed_to([warehouse.read_for_update(table)], arrived.select(*key))
+    [stored] = narrowed_to([warehouse.read_near(table, arrived)], arrived.select(*key))
     rivals = stored.selectExpr(*deciding, "false AS is_new").union(
         arrived.selectExpr(*deciding, "true AS is_new")
     )

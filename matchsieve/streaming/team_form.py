@@ -1,24 +1,26 @@
 """Keeping every team's all-time record current as results arrive.
 
-A result may arrive months late or replace an earlier copy, so a record cannot simply be advanced.
-Instead a record is stored per team and calendar year. A batch recomputes only the years it has
-results for, and the all-time table joins the yearly records without reading older results again.
+A batch reads the months that it has results for, and updates only the teams that play in it.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchsieve.jobs import tables
 from matchsieve.operators.cleaning import complete_matches, drop_repeats
-from matchsieve.operators.form import join_records, team_records
+from matchsieve.operators.form import join_records
 from matchsieve.operators.frames import materialize
 from matchsieve.schemas import MATCH_KEY, RESULT
+from matchsieve.session import side_by_side
 from matchsieve.sources.warehouse import Warehouse
 from matchsieve.streaming.runner import maintain
-
-# Years are kept within 1 to 9999, which bounds their number. Undated results come after them all.
-_YEAR = "if(match_date IS NULL, 10000, least(greatest(year(match_date), 1), 9999))"
+from matchsieve.streaming.team_months import (
+    affected_matches,
+    first_months,
+    months_played,
+    read_team_months,
+    store_team_months,
+)
 
 
 def maintain_team_form(
@@ -26,20 +28,23 @@ def maintain_team_form(
 ) -> StreamingQuery:
     """Keep one row per team with its totals, current streaks and last five results."""
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = complete_matches(batch).selectExpr(
-            "row_id", *MATCH_KEY, *RESULT, f"{_YEAR} AS year", f"{batch_id}L AS batch_id"
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        results = complete_matches(batch).select("row_id", *MATCH_KEY, *RESULT)
+        matches = new = arrived = materialize(drop_repeats(results))
+        teams = first_months(arrived)
+        if warehouse.exists(tables.LIVE_RESULTS):
+            stored = warehouse.read_near(tables.LIVE_RESULTS, arrived)
+            matches = affected_matches(stored, arrived, teams)
+            new = matches.where("is_new").select(arrived.columns)
+        changed = months_played(arrived)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.upsert(tables.LIVE_RESULTS, new, MATCH_KEY),
+            lambda: store_team_months(warehouse, tables.LIVE_TEAM_MONTHS, matches, changed),
         )
-        warehouse.replace_parts(tables.LIVE_RESULTS, arrived, "year", "batch_id")
-
-        # Copies of a match share its date, so each year can be freed of repeats on its own.
-        years = [year for (year,) in arrived.select("year").distinct().collect()]
-        affected = warehouse.read(tables.LIVE_RESULTS).where(F.col("year").isin(years))
-        results = materialize(drop_repeats(affected))
-        records = team_records(results, results.count(), per=["year"])
-        warehouse.replace_parts(tables.LIVE_TEAM_YEARS, records, "year")
 
-        all_time = join_records(warehouse.read(tables.LIVE_TEAM_YEARS), ["team"], ["year"])
-        warehouse.replace(tables.LIVE_TEAM_FORM, all_time)
+        months = read_team_months(warehouse, tables.LIVE_TEAM_MONTHS, teams)
+        all_time = materialize(join_records(months, ["team"], ["month"]))
+        warehouse.upsert(tables.LIVE_TEAM_FORM, all_time, ["team"])
 
     return maintain(warehouse, tables.LIVE_TEAM_FORM, arrivals, apply_batch, interval)

@@ -12,6 +12,7 @@ from matchsieve.sources.csv_exchange import read_csv
 from matchsieve.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.laws import assert_score_laws
+from tests.made_up import HEADER, download, write
 
 
 def run(warehouse, data_dir, *arguments) -> int:
@@ -43,6 +44,50 @@ def test_dashboard_and_search_show_the_scores(trained, small_tables, capsys):
     assert len(hits) == 20 and all("2023-2024" in hit for hit in hits)
 
 
+def test_the_top_hit_can_be_opened_and_is_an_alert(trained, small_tables, capsys):
+    dated = trained.read(tables.LEAGUE_SCORES).where("match_date IS NOT NULL")
+    top = dated.orderBy("integrity_score", ascending=False).first()
+    for command in (
+        ["search", "--sort", "integrity_score"],
+        ["match", str(top.match_date), top.home_team, top.away_team],
+        ["alerts"],
+    ):
+        assert run(trained, small_tables, *command) == 0
+        assert f"{top.integrity_score}|" in capsys.readouterr().out
+
+
+def test_the_scores_of_an_earlier_run_are_listed_as_unused(trained, small_tables, capsys):
+    assert run(trained, small_tables, "unused") == 0
+    [folder] = capsys.readouterr().out.split()
+    assert Path(folder).is_dir() and trained.version(tables.LEAGUE_SCORES) not in folder
+
+
+def test_chosen_leagues_can_be_ingested_alone(warehouse, tmp_path):
+    codes = ["L1", "L2", "L3", "L4"]
+    files = [download(n, HEADER, "D,1/2/24,A,B,1,0,H", league=code) for n, code in enumerate(codes)]
+    write(tmp_path / "league_files.parquet", "league_files", files)
+    names = {"L1": "North", "L2": "North", "L3": "South"}
+    leagues = [{"league_code": code, "league_name": name} for code, name in names.items()]
+    write(tmp_path / "leagues.parquet", "leagues", leagues)
+
+    assert run(warehouse, str(tmp_path), "ingest", "--league", "North", "--league", "L4") == 0
+    loaded = warehouse.read(tables.RAW_LEAGUE).select("league_code")
+    assert sorted(rows_of(loaded)) == [("L1",), ("L2",), ("L4",)]
+
+
+def test_downloads_at_an_odd_path_are_quarantined(warehouse, tmp_path):
+    write(tmp_path / "leagues.parquet", "leagues", [])
+    for name in ("2324/L1.csv", "last-season/L2.csv", "2324/L3.txt"):
+        path = tmp_path / "league_files" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"{HEADER}\nD,1/2/24,A,B,1,0,H")
+
+    assert run(warehouse, str(tmp_path), "ingest") == 0
+    assert rows_of(warehouse.read(tables.RAW_LEAGUE).select("league_code")) == [("L1",)]
+    misplaced = warehouse.read(tables.MISPLACED_FILES["league_files"]).collect()
+    assert sorted(Path(file.path).name for file in misplaced) == ["L2.csv", "L3.txt"]
+
+
 def test_what_if_stores_its_scores(trained, small_tables):
     assert run(trained, small_tables, "what-if") == 0
     assert_score_laws(trained.read(tables.WHAT_IF_SCORES).toPandas())
@@ -70,6 +115,9 @@ def test_the_relational_tables_refer_only_to_loaded_matches(trained, small_table
     assert matches.count() + rejected == trained.read(tables.PROCESSED_LEAGUE).count()
     assert not trained.read(tables.REJECTED_SCORES).isEmpty()
 
+    assert run(trained, small_tables, "load-tables", "--own-scores") == 0
+    assert trained.read(tables.INTEGRITY_SCORES).count() == trained.read(tables.MATCHES).count()
+
 
 def test_a_stream_catches_up_and_stops(warehouse, small_tables, tmp_path_factory):
     landing = str(tmp_path_factory.mktemp("landing"))

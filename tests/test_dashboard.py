@@ -2,11 +2,15 @@
 
 from datetime import timedelta
 
-from matchsieve.operators.frames import local_frame
+import pytest
+
+from matchsieve.jobs import tables
+from matchsieve.jobs.reporting import record_alerts
+from matchsieve.operators.frames import MAX_LOOKUP_ROWS, derive, local_frame
 from matchsieve.reports import search
 from matchsieve.reports.alerts import notifications
 from matchsieve.reports.search import Search, search_pages
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.made_up import LOADED
 
 
@@ -44,6 +48,54 @@ def test_more_searches_than_fit_one_pass_are_all_answered(spark, monkeypatch):
     assert search_pages(scores, []).isEmpty()
 
 
+def test_more_saved_searches_than_a_lookup_may_hold_are_all_loaded(spark):
+    saved = spark.range(MAX_LOOKUP_ROWS + 5).selectExpr("id AS search_id")
+    assert sum(1 for _ in search.load_searches(saved)) == MAX_LOOKUP_ROWS + 5
+
+
+@pytest.mark.parametrize(
+    "descending, expected", [(True, [2, 0, 3, 4, 1]), (False, [4, 0, 3, 2, 1])]
+)
+def test_hits_can_be_sorted_by_another_column(spark, monkeypatch, descending, expected):
+    monkeypatch.setattr(search, "PAGE_SIZE", 2)
+    scores = scored(spark, *((team, "normal") for team in ("Elm", None, "Oak", "Elm", "Ash")))
+    pages = [Search(page, page_no=page) for page in (1, 2, 3)]
+    hits = search_pages(scores, pages, "home_team", descending).orderBy("search_id", "place")
+    assert [hit.output_id for hit in hits.collect()] == expected
+
+
+def test_cup_matches_can_be_searched(spark):
+    cup = scored(spark, ("Elm", "normal"), ("Oak", "monitor"), ("Elms", "monitor"))
+    cup = cup.withColumnsRenamed({"output_id": "event_no", "scored_at": "kickoff"})
+    cup = cup.drop("match_date", "league_name").selectExpr("*", "7 AS board_id")
+    hits = search_pages(cup, [Search(alert_levels=["monitor"], team_search="elm")])
+    shown = hits.select("board_id", "event_no", "date_text", "league_name")
+    assert rows_of(shown) == [(7, 2, "2025-01-01", "Cup")]
+
+
+def test_a_page_is_read_with_its_days_pushed_down(spark, warehouse, monkeypatch):
+    plans, rank = [], search.with_running_total
+    monkeypatch.setattr(
+        search, "with_running_total", lambda *args: plans.append(plan_of(args[0])) or rank(*args)
+    )
+    search_pages(warehouse.replace("scores", scored(spark, ("Elm", "normal"))), [Search()])
+    assert "EqualTo(match_date,2024-01-01)" in plans[-1]
+
+
+def test_alerts_are_remembered_from_one_scoring_run_to_the_next(spark, warehouse):
+    def news(days_later, *scores):
+        rows = derive(scored(spark, *scores), scored_at=f"scored_at + INTERVAL {days_later} DAYS")
+        warehouse.replace(tables.LEAGUE_SCORES, rows.withColumnRenamed("output_id", "row_id"))
+        return sorted(rows_of(record_alerts(warehouse).select("home_team", "notice")))
+
+    first = [("Elm", "suspicious"), ("Oak", "high_alert"), ("Ash", "normal")]
+    assert news(0, *first) == [("Elm", "new"), ("Oak", "new")]
+    assert news(0, *first) == []
+    second = [("Elm", "high_alert"), ("Oak", "suspicious"), ("Ash", "suspicious")]
+    assert news(7, *second) == [("Ash", "new"), ("Elm", "escalated")]
+    assert warehouse.read(tables.ALERTS).count() == 4
+
+
 def test_analysts_hear_of_a_match_only_when_it_gets_worse(spark):
     worsening = ["monitor", "suspicious", "normal", "suspicious", "high_alert", "high_alert"]
     scores = scored(

@@ -4,12 +4,14 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from matchsieve.errors import MissingTableError, UnusableInputError
 from matchsieve.jobs import history, run_log, tables
+from matchsieve.jobs.process import process_league_history
 from matchsieve.operators.frames import local_frame
 from matchsieve.operators.processing import process_history
-from matchsieve.session import shared_folder, tune_for_wide_rows
+from matchsieve.session import shared_folder
 from matchsieve.sources import csv_exchange
 from matchsieve.sources.headers import STANDARD_ALIASES
 from matchsieve.sources.inputs import read_input
@@ -26,17 +28,15 @@ def keyed(spark, *rows):
     return local_frame(spark, rows, "key string, season string, value int")
 
 
-def files_in(warehouse, folder):
-    return set(Path(warehouse.path(folder)).glob("*.parquet"))
+def files_of(rows):
+    return set(rows.inputFiles())
 
 
-def stop_while_publishing(monkeypatch, warehouse, season_start):
-    """Make the next update stop at the worst moment: a season is cleared but not yet refilled."""
+def stop_while_publishing(monkeypatch):
+    """Make the next update stop when all its rows are written, but its description is not."""
 
-    def interrupted(_, table, _staging):
+    def interrupted(*_):
         monkeypatch.undo()
-        folder = f"{warehouse.path(table)}/season_start={season_start}"
-        warehouse.spark.range(0).write.parquet(folder, mode="overwrite")
         raise Stopped
 
     monkeypatch.setattr(Warehouse, "_publish", interrupted)
@@ -64,14 +64,82 @@ def test_replacing_drops_old_seasons_whatever_the_session_prefers(spark, tmp_pat
 
 def test_upsert_rewrites_only_the_seasons_it_touches(spark, warehouse):
     stored = keyed(spark, ("a", "2020-2021", 1), (None, "2021-2022", 2), ("c", "2022-2023", 3))
-    warehouse.replace("t", stored, by_season=True)
-    untouched = files_in(warehouse, "t/season_start=2020")
+    warehouse.replace("t", stored, by_season=True, key=["key"])
+    untouched = {file for file in files_of(warehouse.read("t")) if "season_start=2020" in file}
 
     warehouse.upsert("t", keyed(spark, (None, "2022-2023", 4), ("d", "2024-2025", 5)), ["key"])
 
     assert sorted(row.value for row in warehouse.read("t").collect()) == [1, 3, 4, 5]
-    assert files_in(warehouse, "t/season_start=2020") == untouched
-    assert not list(Path(warehouse.path("_staging/t")).glob("*/*"))
+    assert untouched and untouched < files_of(warehouse.read("t"))
+
+
+@pytest.mark.parametrize("kind", ["replace", "upsert", "replace_both"])
+def test_a_write_that_fails_midway_leaves_the_old_rows(spark, warehouse, kind):
+    warehouse.upsert("t", keyed(spark, ("a", "2020-2021", 1)), ["key"])
+    value = "int(if(id < 999, id, raise_error('failed on purpose'))) AS value"
+    failing = spark.range(0, 1000, 1, 4).selectExpr("string(id) key", "'2020-2021' season", value)
+    writes = {
+        "replace": lambda: warehouse.replace("t", failing, by_season=True),
+        "upsert": lambda: warehouse.upsert("t", failing, ["key"]),
+        "replace_both": lambda: warehouse.replace_both(failing, "true", {"t": [], "u": []}),
+    }
+    with pytest.raises(Exception, match="failed on purpose"):
+        writes[kind]()
+    assert rows_of(warehouse.read("t")) == [("a", "2020-2021", 1)]
+
+
+def test_a_reader_outlasts_a_replacement_and_only_own_folders_are_removed(spark, warehouse):
+    Warehouse(spark, warehouse.root).replace("t", keyed(spark, ("a", "", 0)))
+    of_earlier_run = warehouse.path(f"t/{warehouse.version('t')}")
+    readers = [warehouse.replace("t", keyed(spark, ("a", "", value))) for value in (1, 2, 3)]
+
+    assert [reader.first().value for reader in readers[1:]] == [2, 3]
+    assert len(list(Path(warehouse.path("t")).glob("write_id=*"))) == 3
+    unused = warehouse.unused_folders("t")
+    assert len(unused) == 2 and of_earlier_run in unused
+
+
+def test_two_tables_are_written_in_one_pass(spark, warehouse):
+    rows = keyed(spark, ("a", "x", 1), ("b", "y", None))
+    splits = {"value = 1": ([(1,)], [("b",)]), "true": ([(1,), (None,)], [])}
+    for condition, split in splits.items():
+        warehouse.replace_both(rows, condition, {"good": ["value"], "bad": ["key"]})
+        assert_same_rows(rows_of(warehouse.read("good")), split[0])
+        assert_same_rows(rows_of(warehouse.read("bad")), split[1])
+
+
+def test_merging_one_match_writes_its_month_alone_and_once(spark, warehouse, monkeypatch):
+    stored = [match(day, day, "A", "B") for day in range(0, 120, 10)]
+    history.store_clean_history(warehouse, frame(spark, "league_matches", stored))
+    before = files_of(warehouse.read(tables.CLEAN_HISTORY))
+    writes, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, **options):
+        writes.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    downloads = frame(spark, "league_files", [download(7, HEADER, "D,2/2/24,E,F,1,0,H")])
+    assert history.merge_matches(warehouse, downloads, STANDARD_ALIASES).count() == 13
+
+    changed = before ^ files_of(warehouse.read(tables.CLEAN_HISTORY))
+    assert len(before) == 4 and len(writes) == 1
+    assert changed and all("season_start=2023/key_part=202402" in file for file in changed)
+
+
+def test_merged_matches_are_processed_with_their_form(spark, warehouse):
+    stored = [match(1, 0, "A", "B"), match(2, 9, "A", "C", (0, 1))]
+    history.store_clean_history(warehouse, frame(spark, "league_matches", stored))
+    first = download(7, HEADER, "D,10/1/24,A,C,2,0,H", "D,20/1/24,A,D,0,0,D", "D,30/1/24,A,E,1,0,H")
+    for file in (first, download(8, HEADER, "D,20/1/24,A,D,3,0,H")):
+        history.merge_matches(warehouse, frame(spark, "league_files", [file]), STANDARD_ALIASES)
+
+    merged = history.read_history(warehouse, tables.CLEAN_HISTORY)
+    processed = process_league_history(warehouse, merged).matches.orderBy("match_date")
+    shown = processed.select("away_team", "line_no", "home_win_streak", "home_avg_goals_scored")
+    assert rows_of(shown) == [("B", 1, 0, 0), ("C", 2, 1, 1), ("D", 3, 2, 1.5), ("E", 4, 3, 2)]
+    with pytest.raises(UnusableInputError, match="2 matches have no row_id"):
+        process_history(warehouse.read(tables.CLEAN_HISTORY))
 
 
 def test_an_upsert_too_large_to_broadcast_gives_the_same_table(spark, warehouse, no_broadcasts):
@@ -81,13 +149,13 @@ def test_an_upsert_too_large_to_broadcast_gives_the_same_table(spark, warehouse,
 
 
 def test_a_stopped_upsert_does_not_outlive_a_replacement(spark, warehouse, monkeypatch):
-    warehouse.replace("t", keyed(spark, ("a", "2020-2021", 1)), by_season=True)
-    stop_while_publishing(monkeypatch, warehouse, 2020)
+    warehouse.replace("t", keyed(spark, ("a", "2020-2021", 1)), by_season=True, key=["key"])
+    stop_while_publishing(monkeypatch)
     with pytest.raises(Stopped):
         warehouse.upsert("t", keyed(spark, ("b", "2020-2021", 2)), ["key"])
 
     warehouse.replace("t", keyed(spark, ("c", "2020-2021", 3)), by_season=True)
-    assert rows_of(warehouse.read_for_update("t")) == [("c", "2020-2021", 3)]
+    assert rows_of(warehouse.read("t")) == [("c", "2020-2021", 3)]
 
 
 @pytest.mark.parametrize("by_season", [True, False])
@@ -104,7 +172,7 @@ def test_a_stopped_refresh_can_be_run_again(spark, warehouse, monkeypatch):
     history.store_raw_history(warehouse, frame(spark, "league_matches", stored))
     downloads = frame(spark, "league_files", [download(7, HEADER, "D,1/2/24,E,F,1,0,H")])
 
-    stop_while_publishing(monkeypatch, warehouse, 2023)
+    stop_while_publishing(monkeypatch)
     with pytest.raises(Stopped):
         history.refresh_seasons(warehouse, downloads, STANDARD_ALIASES)
 
@@ -121,7 +189,8 @@ def test_a_refreshed_history_keeps_new_columns_and_can_be_processed(spark, wareh
     downloads = frame(spark, "league_files", [download(-7, *lines)])
     history.refresh_seasons(warehouse, downloads, STANDARD_ALIASES)
 
-    processed = process_history(history.refreshed_history(warehouse)).orderBy("match_date")
+    refreshed = history.read_history(warehouse, tables.RAW_HISTORY)
+    processed = process_history(refreshed).orderBy("match_date")
     shown = processed.selectExpr("home_win_streak", "ps_home", "other_columns['note']")
     assert rows_of(shown) == [(0, None, None), (1, None, None), (2, 1.5, "Fog")]
 
@@ -132,16 +201,18 @@ def test_a_stopped_merge_can_be_run_again(spark, warehouse, monkeypatch, caplog)
     lines = ["D,1/1/24,A,B,0,3,A", "D,1/1/24,C,D,1,0,H", "D,TBC,E,F,1,1,d"]
     downloads = frame(spark, "league_files", [download(7, HEADER, *lines)])
 
-    stop_while_publishing(monkeypatch, warehouse, 2023)
+    stop_while_publishing(monkeypatch)
     with pytest.raises(Stopped):
         history.merge_matches(warehouse, downloads, STANDARD_ALIASES)
     with caplog.at_level("INFO", "matchsieve"):
-        merged = history.merge_matches(warehouse, downloads, STANDARD_ALIASES)
+        for _ in range(2):
+            merged = history.merge_matches(warehouse, downloads, STANDARD_ALIASES)
 
     assert_same_rows(
         rows_of(merged.select("row_id", "season", "ft_result")),
         [(1, "2023-2024", "A"), (2, "2023-2024", "H"), (None, "2023-2024", "D")],
     )
+    assert "{'inserted': 1, 'updated': 1, 'unchanged': 1}" in caplog.text
     assert "{'inserted': 0, 'updated': 0, 'unchanged': 3}" in caplog.text
 
 
@@ -186,9 +257,8 @@ def test_a_new_warehouse_lies_in_the_folder_that_the_session_names(spark, tmp_pa
     assert Path(Warehouse(session).root).parent == tmp_path
 
 
-def test_tuning_leaves_the_settings_of_the_user_alone(spark):
+def test_opening_tables_leaves_the_session_alone(spark, small_tables, tmp_path):
     session = spark.newSession()
-    session.conf.set("spark.sql.codegen.maxFields", "77")
-    tune_for_wide_rows(session)
-    assert session.conf.get("spark.sql.codegen.maxFields") == "77"
-    assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
+    before = session.conf.getAll
+    Warehouse(session, str(tmp_path)).replace("t", read_input(session, small_tables, "leagues"))
+    assert session.conf.getAll == before
