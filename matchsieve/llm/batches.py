@@ -1,7 +1,7 @@
 """Computing columns from texts in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,16 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-
-def whole_text(column: str) -> Column:
-    """The text in `column`: empty for a null, and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
-
-
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that no column of `rows` has."""
-    taken = {name.lower() for name in rows.columns}
-    return next(name for number in count() if (name := f"_{stem}{number}") not in taken)
+from matchsieve.llm.columns import unused_name
 
 
 def with_computed(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchsieve.llm.batches import whole_text
+from matchsieve.llm.columns import whole_text
 from matchsieve.operators.frames import materialize, summarise
 from matchsieve.operators.ordering import first_per_key
 from matchsieve.operators.sampling import draw_sample

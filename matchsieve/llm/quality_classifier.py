@@ -15,13 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchsieve.llm.batches import (
-    even_spans,
-    expand_ranges,
-    joined_bytes,
-    whole_text,
-    with_computed,
-)
+from matchsieve.llm.batches import even_spans, expand_ranges, joined_bytes, with_computed
+from matchsieve.llm.columns import whole_text
 from matchsieve.llm.labelled import labelled_sample
 from matchsieve.llm.words import Words, extend_hashes, hash_strings, split_words
 

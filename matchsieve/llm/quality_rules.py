@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchsieve.llm.batches import whole_text, with_computed
+from matchsieve.llm.batches import with_computed
+from matchsieve.llm.columns import whole_text
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SAMPLE_ROWS = 2_000

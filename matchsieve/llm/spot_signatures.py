@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from matchsieve.llm.batches import whole_text, with_computed
+from matchsieve.llm.batches import with_computed
+from matchsieve.llm.columns import whole_text
 from matchsieve.llm.words import extend_hashes, hash_strings, split_terms
 
 # Articles, auxiliaries, prepositions and conjunctions of English, German, French and Spanish.

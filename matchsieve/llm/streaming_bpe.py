@@ -16,13 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchsieve.errors import UnusableInputError
-from matchsieve.llm.batches import (
-    as_binaries,
-    expand_ranges,
-    joined_bytes,
-    whole_text,
-    with_computed,
-)
+from matchsieve.llm.batches import as_binaries, expand_ranges, joined_bytes, with_computed
+from matchsieve.llm.columns import whole_text
 from matchsieve.llm.pre_tokens import BLOCK_BYTES
 from matchsieve.llm.vocabulary import ABSORBED, Vocabulary
 

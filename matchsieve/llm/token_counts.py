@@ -6,7 +6,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchsieve.llm.batches import joined_bytes, whole_text, with_computed
+from matchsieve.llm.batches import joined_bytes, with_computed
+from matchsieve.llm.columns import whole_text
 from matchsieve.llm.pre_tokens import BLOCK_BYTES
 from matchsieve.llm.vocabulary import ABSORBED, Vocabulary
 

@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchsieve.llm.batches import as_lists, whole_text, with_computed
+from matchsieve.llm.batches import as_lists, with_computed
+from matchsieve.llm.columns import whole_text
 from matchsieve.llm.labelled import labelled_sample
 from matchsieve.llm.ordinal import SparseRows, exceedance, fit_cumulative_link
 from matchsieve.llm.words import hash_strings, split_terms

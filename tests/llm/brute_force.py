@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable
+from itertools import groupby
 
 _BASE_PATTERNS = {
     "assign": (
@@ -38,3 +39,14 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
         if len(match[group]) >= shortest
     ]
     return sorted(found, key=lambda secret: secret[1])
+
+
+def assert_gapless(pieces: Iterable, capacity: int) -> None:
+    """Fail unless the pieces of each sequence follow each other from 0 and fit `capacity`."""
+    ordered = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
+    for _, held in groupby(ordered, lambda piece: piece.sequence_id):
+        filled = 0
+        for piece in held:
+            assert piece.offset == filled
+            filled += piece.length
+        assert filled <= capacity

@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from matchsieve.llm.batches import even_spans, whole_text, with_computed
+from matchsieve.llm.batches import even_spans, with_computed
+from matchsieve.llm.columns import whole_text
 from matchsieve.llm.words import split_terms, split_words
 from tests.compare import plan_of, rows_of
 from tests.llm.texts import ODD_TEXTS, documents

@@ -17,14 +17,7 @@ from matchsieve.llm.quality_classifier import (
 )
 from matchsieve.llm.toxicity import fit_toxicity, grade_toxicity
 from matchsieve.operators.frames import local_frame
-from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_words
-
-# Insults that are made up for the tests.
-INSULTS = "grobnak snerdle vlatch quzzik phlemp".split()
-
-
-def insulting(seed, insults):
-    return with_words(prose(seed), random.Random(seed).choices(INSULTS, k=insults), seed)
+from tests.llm.texts import INSULTS, ODD_TEXTS, by_id, documents, insulting, prose, with_words
 
 
 def junk(seed):

@@ -16,19 +16,10 @@ from matchsieve.llm.configurations import (
 )
 from matchsieve.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from matchsieve.llm.streaming_bpe import ID_TYPE
+from tests.llm.brute_force import assert_gapless
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 
-def assert_gapless(pieces, capacity):
-    ordered = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
-    for _, held in groupby(ordered, lambda piece: piece.sequence_id):
-        filled = 0
-        for piece in held:
-            assert piece.offset == filled
-            filled += piece.length
-        assert filled <= capacity
-
-
 def placed_lengths(plan, capacity):
     assert all(sum(configuration) <= capacity for configuration in plan)
     placed = np.zeros(capacity + 1)

@@ -15,10 +15,8 @@ import pytest
 import corpus_pipeline
 from matchsieve.llm import queries
 from matchsieve.session import side_by_side
-from tests.llm.brute_force import base_secrets
-from tests.llm.test_classifiers import insulting
-from tests.llm.test_packing import assert_gapless
-from tests.llm.texts import ODD_TEXTS, prose
+from tests.llm.brute_force import assert_gapless, base_secrets
+from tests.llm.texts import ODD_TEXTS, insulting, prose
 
 QUERIES = [
     queries.toxicity_grades,

@@ -21,6 +21,8 @@ ODD_TEXTS = [
     "12345 3.14 a1b2 $%&#| <b>",
 ]
 
+INSULTS = "grobnak snerdle vlatch quzzik phlemp".split()
+
 _SYLLABLES = "ba de ki lo mu na pe ri so tu va wo".split()
 _COMMON = "the a is of and to".split()
 
@@ -46,6 +48,11 @@ def with_words(text: str, words: Iterable[str], seed: int) -> str:
     return " ".join(own)
 
 
+def insulting(seed: int, insults: int) -> str:
+    """Prose with so many of the invented `INSULTS`."""
+    return with_words(prose(seed), random.Random(seed).choices(INSULTS, k=insults), seed)
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """A table of `texts`, numbered from 0."""
     return local_frame(spark, enumerate(texts), "doc_id long, text string").coalesce(2)
