@@ -16,11 +16,11 @@ from matchsieve.llm.secret_scan import redact_secrets, scan_secrets
 from matchsieve.llm.simhash import SimHashSettings, drop_near_duplicates
 from matchsieve.llm.toxicity import fit_toxicity, grade_toxicity
 from matchsieve.llm.vocabulary import Vocabulary, tokenizer_path
-from matchsieve.operators.frames import derive
+from matchsieve.operators.frames import derive, has
 from matchsieve.session import shared_folder
 from matchsieve.sources.files import Files
 
-_USED_COLUMNS = ("doc_id", "text", "source")
+_USED_COLUMNS = ("doc_id", "text", "source", "n_chars")
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,11 +43,15 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with the secrets in its text redacted and `n_chars` counted anew."""
-    redacted = _with_same_columns(docs, lambda own: redact_secrets(scan_secrets(own)))
-    if kind := dict(docs.dtypes).get("n_chars"):
-        return derive(redacted, n_chars=f"coalesce(cast(length(text) AS {kind}), n_chars)")
-    return redacted
+    """Keep every document. One with secrets has them redacted and its `n_chars` counted anew."""
+
+    def redact(own: DataFrame) -> DataFrame:
+        redacted = redact_secrets(scan_secrets(own))
+        if not has(own, "n_chars"):
+            return redacted
+        return derive(redacted, n_chars="if(size(secrets) > 0, length(text), n_chars)")
+
+    return _with_same_columns(docs, redact)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
