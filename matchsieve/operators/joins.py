@@ -6,14 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchsieve.operators.frames import derive, summarise
+from matchsieve.operators.frames import derive, summarise, unused_name
 from matchsieve.operators.slices import MAX_CUTS, group_hash, is_among, large_groups
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
 # Parts are hashed to tasks, so some meet. Several per slice even that out.
 _PARTS_PER_SLICE = 8
-_SALT = "_salt"
 
 
 def look_up(
@@ -30,14 +29,15 @@ def look_up(
     should be stored or checkpointed.
     """
     hot_keys = large_groups(rows, key, rows.count())
+    salt = unused_name(rows, "salt")
     if hot_keys:
         most = min(_PARTS_PER_SLICE * max(hot_keys.values()), MAX_CUTS)
         parts = f"if({is_among(key, hot_keys)}, {most}, 1)"
-        rows = derive(rows, {_SALT: f"int(pmod({group_hash(identity)}, {parts}))"})
-        copies = f"explode(sequence(0, {parts} - 1)) AS {_SALT}"
+        rows = derive(rows, {salt: f"int(pmod({group_hash(identity)}, {parts}))"})
+        copies = f"explode(sequence(0, {parts} - 1)) AS {salt}"
         tables = [table.selectExpr("*", copies) for table in tables]
-        key = [*key, _SALT]
-    return reduce(lambda found, table: found.join(table, list(key), how), tables, rows).drop(_SALT)
+        key = [*key, salt]
+    return reduce(lambda found, table: found.join(table, list(key), how), tables, rows).drop(salt)
 
 
 def attach(
