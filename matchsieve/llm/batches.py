@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matchsieve.llm.columns import unused_name
+from matchsieve.operators.frames import unused_name
 
 
 def with_computed(

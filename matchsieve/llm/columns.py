@@ -1,17 +1,9 @@
-"""Reading texts from a table, and adding working columns to it without a clash of names."""
+"""Reading texts from a table."""
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def whole_text(column: str) -> Column:
     """The text in `column`: empty for a null, and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
-
-
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that no column of `rows` has."""
-    taken = {name.lower() for name in rows.columns}
-    return next(name for number in count() if (name := f"_{stem}{number}") not in taken)

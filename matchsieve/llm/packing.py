@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchsieve.errors import UnusableInputError
-from matchsieve.llm.columns import unused_name
 from matchsieve.llm.configurations import Configuration, plan_sequences
 from matchsieve.llm.streaming_bpe import ID_BYTES, encode_texts
 from matchsieve.llm.vocabulary import Vocabulary
-from matchsieve.operators.frames import derive, local_frame, materialize
+from matchsieve.operators.frames import derive, local_frame, materialize, unused_name
 
 SEQUENCE_TOKENS = 2048
 

@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchsieve.llm.columns import unused_name, whole_text
-from matchsieve.operators.frames import derive, materialize, summarise
+from matchsieve.llm.columns import whole_text
+from matchsieve.operators.frames import derive, materialize, summarise, unused_name
 from matchsieve.operators.joins import look_up
 
 

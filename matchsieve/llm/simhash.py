@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchsieve.llm.batches import even_spans, expand_ranges, with_computed
-from matchsieve.llm.columns import unused_name, whole_text
+from matchsieve.llm.columns import whole_text
 from matchsieve.llm.components import with_component_ids
 from matchsieve.llm.pigeonhole import BITS, SearchPlan, bit_matrix, plan_search
 from matchsieve.llm.words import extend_hashes
-from matchsieve.operators.frames import derive, materialize, summarise
+from matchsieve.operators.frames import derive, materialize, summarise, unused_name
 from matchsieve.operators.joins import broadcast_if_small
 
 HASH_SEED = 42

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchsieve.llm.columns import unused_name, whole_text
+from matchsieve.llm.columns import whole_text
 from matchsieve.llm.segmentation import MAX_WORD_CHARS, MIN_WORD_CHARS, segment_names
-from matchsieve.operators.frames import derive, local_frame, materialize, summarise
+from matchsieve.operators.frames import derive, local_frame, materialize, summarise, unused_name
 from matchsieve.operators.joins import look_up
 
 # Words that mark gambling, adult, drug, fraud and advertising sites.
