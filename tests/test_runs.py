@@ -72,7 +72,8 @@ def test_the_monthly_run_labels_and_scores_three_seasons(retrained, medium_table
 
 def test_a_stopped_weekly_run_resumes_and_keeps_the_model(retrained, medium_tables, monkeypatch):
     model = saved_version(retrained, "league")
-    unbroken = rows_of(runs.weekly_scoring(Run(retrained, "unbroken"), medium_tables, TODAY))
+    unbroken = runs.weekly_scoring(Run(retrained, "unbroken"), medium_tables, TODAY)
+    unbroken = rows_of(unbroken.drop("scored_at"))
 
     run = Run(retrained, "stopped", retries=0)
     with monkeypatch.context() as broken, pytest.raises(OSError):
@@ -81,7 +82,7 @@ def test_a_stopped_weekly_run_resumes_and_keeps_the_model(retrained, medium_tabl
     finished = [retrained.version(table) for table in (tables.RAW_LEAGUE, tables.PROCESSED_CUP)]
     resumed = runs.weekly_scoring(run, medium_tables, TODAY)
 
-    assert_same_rows(rows_of(resumed), unbroken)
+    assert_same_rows(rows_of(resumed.drop("scored_at")), unbroken)
     assert_score_laws(resumed.toPandas())
     assert rows_of(resumed.select("season").distinct()) == [("2024-2025",)]
     assert [retrained.version(t) for t in (tables.RAW_LEAGUE, tables.PROCESSED_CUP)] == finished
