@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from matchsieve.llm.components import component_roots, with_component_ids
 from matchsieve.llm.spot_signatures import (
+    ROUNDING_SLACK,
     SpotSettings,
     likeness,
     prefix_size,
@@ -21,7 +22,9 @@ from matchsieve.operators.joins import look_up
 from matchsieve.operators.ordering import first_per_key
 
 _LIST = ["signature", "band"]
+_MEMBER = [*_LIST, "node", "size", "from_end"]
 _LEADER_PASSES = 2
+_BLOCK_MEMBERS = 512
 
 
 def near_duplicate_classes(
@@ -43,13 +46,8 @@ def near_duplicate_classes(
         found = _verified(led.selectExpr("node", "leader AS other"), sets, threshold)
         links = component_roots(links.union(found)).toDF("node", "parent")
         classed = members.drop("class").join(links, "node", "left")
-        members = materialize(classed.selectExpr(*_LIST, "node", "coalesce(parent, node) AS class"))
-
-    # Of two sets in different classes, at least one is outside the class of their list's leader.
-    outsiders = _with_leaders(members, _LEADER_PASSES).where("class != leader_class")
-    others = members.selectExpr(*_LIST, "node AS other", "class AS other_class")
-    pairs = outsiders.join(others, _LIST).where("class != other_class")
-    links = links.union(_verified(pairs, sets, threshold))
+        members = materialize(classed.selectExpr(*_MEMBER, "coalesce(parent, node) AS class"))
+    links = links.union(_verified(_open_pairs(members, threshold), sets, threshold))
 
     sized = rows.selectExpr("doc_id", "node", "size(signatures) AS n_signatures")
     classes = with_component_ids(sized, "node", links, "class_id")
@@ -68,18 +66,42 @@ def _list_members(sets: DataFrame, threshold: float) -> DataFrame:
     prefixes = ranked.where(f"size - from_end < {prefix_size('size', threshold)}")
     band = size_band("size", threshold)
     bands = f"explode(array({band}, {band} + 1)) AS band"
-    return prefixes.selectExpr("signature", bands, "node", "node AS class")
+    return prefixes.selectExpr("*", bands).selectExpr(*_MEMBER, "node AS class")
 
 
 def _with_leaders(members: DataFrame, turn: int) -> DataFrame:
     drawn = f"min(struct(xxhash64({turn}, signature, node), node, class))"
-    leaders = summarise(members.groupBy(_LIST), drawn=drawn)
-    named = leaders.selectExpr(*_LIST, "drawn.node AS leader", "drawn.class AS leader_class")
-    return look_up(members, [named], _LIST, ["node"])
+    leaders = summarise(members.groupBy(_LIST), drawn=drawn, listed="count(*)").selectExpr(
+        *_LIST, "listed", "drawn.node AS leader", "drawn.class AS leader_class"
+    )
+    return look_up(members, [leaders], _LIST, ["node"])
+
+
+def _open_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a list that are in different classes and could still be alike.
+
+    At least one of such a pair is outside the leader's class. A pair needs to be found only under
+    the rarest signature it shares, and then the signatures from there on must be enough.
+    """
+    blocks = f"(listed div {_BLOCK_MEMBERS} + 1)"
+    led = materialize(_with_leaders(members, _LEADER_PASSES))
+    outsiders = derive(led.where("class != leader_class"), block=f"explode(sequence(1, {blocks}))")
+    others = led.selectExpr(
+        *_LIST,
+        f"pmod(xxhash64(node), {blocks}) + 1 AS block",
+        "struct(node, class, size, from_end) AS partner",
+    )
+    needed = f"{threshold / (1 + threshold) - ROUNDING_SLACK}D * (size + partner.size)"
+    pairs = outsiders.join(others, [*_LIST, "block"]).where(
+        f"""class != partner.class AND least(from_end, partner.from_end) >= {needed}
+        AND band = {size_band("greatest(size, partner.size)", threshold)}"""
+    )
+    return pairs.selectExpr("node", "partner.node AS other")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """As links, the pairs of `node` and `other` that are alike."""
     ordered = pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS parent")
-    both = ordered.distinct().join(sets, "node").join(sets.toDF("parent", "theirs"), "parent")
+    one = look_up(materialize(ordered.distinct()), [sets], ["node"], ["parent"])
+    both = look_up(one, [sets.toDF("parent", "theirs")], ["parent"], ["node"])
     return both.where(f"{likeness('signatures', 'theirs', threshold)} > 0").select("node", "parent")

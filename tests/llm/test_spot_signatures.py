@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from matchsieve.llm.spot_matching import near_duplicate_classes
+from matchsieve.llm import spot_matching
 from matchsieve.llm.spot_signatures import SpotSettings, likeness, with_spot_signatures
 from matchsieve.operators.frames import local_frame
 from tests.llm.brute_force import smallest_reachable
@@ -66,13 +66,16 @@ def test_pruning_drops_only_pairs_below_the_threshold(spark, threshold):
         assert found == (exact if exact >= threshold else 0)
 
 
-def test_classes_equal_brute_force(spark):
+@pytest.mark.parametrize("leader_passes", [0, 2])
+def test_classes_equal_brute_force(spark, monkeypatch, leader_passes):
+    monkeypatch.setattr(spot_matching, "_LEADER_PASSES", leader_passes)
+    monkeypatch.setattr(spot_matching, "_BLOCK_MEMBERS", 3)
     texts = varied_texts()
     sets, ids = list(map(plain_signatures, texts)), range(len(texts))
     links = [(a, b) for a, b in combinations(ids, 2) if jaccard(sets[a], sets[b]) >= 0.8]
     expected = smallest_reachable(ids, links)
 
     table = documents(spark, texts)
-    found = near_duplicate_classes(table.union(table)).select("doc_id", "class_id").collect()
-    assert sorted(map(tuple, found)) == sorted([*expected.items()] * 2)
+    found = spot_matching.near_duplicate_classes(table.union(table)).select("doc_id", "class_id")
+    assert sorted(map(tuple, found.collect())) == sorted([*expected.items()] * 2)
     assert len(set(expected.values())) < len(set(map(frozenset, sets)))
