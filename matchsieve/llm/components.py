@@ -11,12 +11,12 @@ def component_roots(links: DataFrame) -> DataFrame:
     """The `root`, the smallest node of its component, of every other `node` in `links`.
 
     `links` has the columns `node` and `parent`, with `node` the larger. The number of links never
-    grows, the steps needed grow with the logarithm of a component's size, and no step gathers the
-    links of a node in one task.
+    grows, the steps needed grow with the logarithm of a component's size, and the links of a
+    hub are salted over many tasks.
     """
     links = materialize(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     return links.withColumnRenamed("parent", "root")
 
 
@@ -40,13 +40,13 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from its parent on to that parent's lowest parent."""
     onward = _lowest_parents(links).withColumnRenamed("node", "parent")
-    joined = links.join(onward, "parent", "left")
+    joined = look_up(links, [onward], ["parent"], ["node"], "left")
     return joined.selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang every node and its other parents below its lowest parent."""
-    joined = links.join(_lowest_parents(links), "node")
+    joined = look_up(links, [_lowest_parents(links)], ["node"], ["parent"])
     moved = joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
     return moved.distinct()
 

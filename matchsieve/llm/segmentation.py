@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from matchsieve.operators.frames import derive, summarise
+from matchsieve.operators.joins import look_up
 
 MAX_WORD_CHARS = 20
 MIN_WORD_CHARS = 2
@@ -22,8 +23,8 @@ _UNKNOWN_LETTER_COST = math.log(10)
 def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
     """The `words` of each distinct `name` of letters a to z, under a unigram model.
 
-    `word_counts` is checkpointed and has one positive `count` per `word`. A stretch without any
-    known word stays in one piece.
+    Both tables should be checkpointed. `word_counts` has one positive `count` per `word`. A stretch
+    without any known word stays in one piece.
     """
     log_total = math.log(summarise(word_counts, total="sum(count)").first().total or 1)
     # Bytes are cut at an offset at once, however long the name; the hash stands in for it.
@@ -35,7 +36,7 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
         "key", "start", "size", "string(substring(letters, start + 1, size)) AS word"
     )
     edge = f"struct(start, start + size AS end, {log_total}D - ln(count) AS cost)"
-    known = substrings.join(word_counts, "word").groupBy("key")
+    known = look_up(substrings, [word_counts], ["word"], ["key", "start"]).groupBy("key")
     lattices = keyed.join(summarise(known, edges=f"collect_list({edge})"), "key", "left")
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

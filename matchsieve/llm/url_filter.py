@@ -53,11 +53,12 @@ class AddressModel:
 def filter_urls(
     pages: DataFrame, rules: Mapping[str, str], seeds: Sequence[str] = BLOCK_SEEDS
 ) -> DataFrame:
-    """Add `host`, `path`, `rule`, `block_probability` and `verdict` to pages with `url` and `html`.
+    """Add `host`, `path`, `rule`, `block_probability` and `verdict` to the rows of `pages`.
 
-    `rules` maps a host with a path prefix, such as `example.org/es/`, to `allow` or `block`. Where
-    none fits, an address is blocked if that is likelier than not. One without words, such as a null
-    url, has probability 0. A null `html` adds nothing to the dictionary.
+    They need `page_id`, `url` and `html`. `rules` maps a host with a path prefix, such as
+    `example.org/es/`, to `allow` or `block`. Where none fits, an address is blocked if that is
+    likelier than not. One without words, such as a null url, has probability 0. A null `html` adds
+    nothing to the dictionary.
     """
     parsed = with_rule(with_host_and_path(pages), rules)
     key, found = unused_name(pages, "address"), unused_name(pages, "probability")
@@ -68,7 +69,7 @@ def filter_urls(
     labels = words.groupBy("address").agg(F.max(F.col("word").isin(*seeds)).alias("blocked"))
     scores = score_addresses(words, fit_addresses(words, labels)).toDF(key, found)
 
-    scored = keyed.join(scores, key, "left")
+    scored = look_up(keyed, [scores], [key], ["page_id"], "left")
     probability = F.coalesce(found, F.lit(0.0))
     verdicts = F.create_map(*(F.lit(part) for rule in rules.items() for part in rule))
     by_rule = verdicts.cast("map<string, string>")[F.col("rule")]

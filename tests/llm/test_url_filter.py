@@ -101,8 +101,8 @@ def test_rules_come_first_and_words_decide_the_rest(spark, tiny_slices):
         "://": "allow",
         None: "allow",
     }
-    rows = [(url, html if n % 2 else None) for n, url in enumerate([*crawl, *expected, *expected])]
-    pages = local_frame(spark, rows, "url string, html string").coalesce(2)
+    rows = [(n, url, html if n % 2 else None) for n, url in enumerate([*crawl, *expected])]
+    pages = local_frame(spark, rows, "page_id long, url string, html string").coalesce(2)
     judged = filter_urls(pages.selectExpr("*", "1 AS host", "2 AS word"), URL_RULES).collect()
     assert len(judged) == len(rows)
     assert {row.url: row.verdict for row in judged if row.url in expected} == expected
