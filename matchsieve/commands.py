@@ -152,7 +152,7 @@ def merge(warehouse: Warehouse, options: Namespace) -> None:
     """Merge new and corrected matches into the clean history."""
     if not warehouse.exists(tables.CLEAN_HISTORY):
         history.store_clean_history(warehouse, _input(warehouse, options, "league_matches"))
-    history.merge_matches(warehouse, *_downloads(warehouse, options))
+    history.merge_matches(warehouse, history.incoming_matches(*_downloads(warehouse, options)))
 
 
 def audit(warehouse: Warehouse, options: Namespace) -> DataFrame:

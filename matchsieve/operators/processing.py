@@ -14,12 +14,14 @@ from matchsieve.operators.cleaning import complete_matches, drop_repeats, tidy_m
 from matchsieve.operators.distribution import Spread
 from matchsieve.operators.features import add_league_features, add_match_totals
 from matchsieve.operators.flags import add_flags
-from matchsieve.operators.form import FORM_SIDES, form_before_match
+from matchsieve.operators.form import form_before_match
 from matchsieve.operators.frames import derive, materialize, present, summarise
 from matchsieve.schemas import RESULT, MatchKeys
 from matchsieve.session import side_by_side
 from matchsieve.sources.layout import FIRST_YEAR
 
+_MIN_ROWS_PER_TASK = 10_000
+
 
 def process_matches(
     raw: DataFrame, rules: FlagRules = DEFAULT_FLAG_RULES, by_season: bool = False
@@ -73,22 +75,17 @@ def _count_matches(results: DataFrame, group: str) -> dict[int, int]:
 
 
 def _joined_within_seasons(rows: DataFrame, form: DataFrame, sizes: dict[int, int]) -> DataFrame:
-    """Join by ordinal in partitions of one season each. A season gets its share by `sizes`.
-
-    A join would insist on partitions by ordinal alone. Instead both sides are shuffled together,
-    and sorted so that each row directly follows its form.
-    """
-    wanted = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Join by ordinal in partitions of one season each. A season gets its share by `sizes`."""
+    total = max(sum(sizes.values()), 1)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_task = max(total / partitions, _MIN_ROWS_PER_TASK)
     ordinal = MatchKeys.of(rows).ordinal
     lot, cases, taken = f"xxhash64({', '.join(ordinal)})", [], 0
     for year, size in sorted(sizes.items()) or [(0, 1)]:
-        share = math.ceil(wanted * size / max(sum(sizes.values()), 1))
+        share = math.ceil(size / rows_per_task)
         cases.append(f"WHEN {year} THEN {taken} + pmod({lot}, {share})")
         taken += share
     task = f"int(CASE {FIRST_YEAR} {' '.join(cases)} ELSE pmod({lot}, {taken}) END)"
 
-    forms = form.selectExpr(*ordinal, "season", f"struct({', '.join(FORM_SIDES)}) AS _form")
-    both = derive(rows.unionByName(forms, allowMissingColumns=True), _task=task)
-    window = f"PARTITION BY {', '.join(ordinal)}, _task ORDER BY _form IS NULL"
-    paired = derive(both.repartitionById(taken, "_task"), _form=f"lag(_form) OVER ({window})")
-    return paired.where("_form IS NOT NULL").select(*rows.columns, "_form.*")
+    rows, form = (derive(side, _task=task).repartitionById(taken, "_task") for side in (rows, form))
+    return rows.join(form.drop("season").hint("merge"), [*ordinal, "_task"]).drop("_task")

@@ -6,6 +6,7 @@ from matchsieve.jobs import history, ingest, tables
 from matchsieve.operators.frames import summarise
 from matchsieve.plans import stages
 from matchsieve.schemas import MATCH_KEY, RESULT
+from matchsieve.session import side_by_side
 from matchsieve.sources import csv_exchange, league_csv, manifests
 from matchsieve.sources.inputs import read_aliases, read_input
 from matchsieve.sources.warehouse import Warehouse
@@ -75,8 +76,12 @@ def season_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_landed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean history after new and corrected matches have been merged in, match by match."""
     warehouse = Warehouse(spark)
-    history.store_clean_history(warehouse, stages.league_history(spark, data_dir))
-    merged = history.merge_matches(warehouse, *_downloads(spark, data_dir))
+    incoming, _ = side_by_side(
+        spark,
+        lambda: history.incoming_matches(*_downloads(spark, data_dir)),
+        lambda: history.store_clean_history(warehouse, stages.league_history(spark, data_dir)),
+    )
+    merged = history.merge_matches(warehouse, incoming)
     return merged.select(*MATCH_KEY, "merge_action", "row_id", "season", "league_code", *RESULT)
 
 

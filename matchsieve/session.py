@@ -28,6 +28,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     # The JVM's own lower-casing has a fast path for ASCII and no tables to build at start-up.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A task that writes to only one or two folders then need not sort its rows by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # Match tables are wide. Fused into one generated method, their projections pass the 8000 bytes
     # beyond which the JVM never compiles a method, and run five times slower. With these two
     # settings Spark generates many small methods for them instead.

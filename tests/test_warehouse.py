@@ -28,6 +28,10 @@ def keyed(spark, *rows):
     return local_frame(spark, rows, "key string, season string, value int")
 
 
+def merge(warehouse, downloads):
+    return history.merge_matches(warehouse, history.incoming_matches(downloads, STANDARD_ALIASES))
+
+
 def files_of(rows):
     return set(rows.inputFiles())
 
@@ -120,7 +124,7 @@ def test_merging_one_match_writes_its_month_alone_and_once(spark, warehouse, mon
 
     monkeypatch.setattr(DataFrameWriter, "parquet", noted)
     downloads = frame(spark, "league_files", [download(7, HEADER, "D,2/2/24,E,F,1,0,H")])
-    assert history.merge_matches(warehouse, downloads, STANDARD_ALIASES).count() == 13
+    assert merge(warehouse, downloads).count() == 13
 
     changed = before ^ files_of(warehouse.read(tables.CLEAN_HISTORY))
     assert len(before) == 4 and len(writes) == 1
@@ -132,7 +136,7 @@ def test_merged_matches_are_processed_with_their_form(spark, warehouse):
     history.store_clean_history(warehouse, frame(spark, "league_matches", stored))
     first = download(7, HEADER, "D,10/1/24,A,C,2,0,H", "D,20/1/24,A,D,0,0,D", "D,30/1/24,A,E,1,0,H")
     for file in (first, download(8, HEADER, "D,20/1/24,A,D,3,0,H")):
-        history.merge_matches(warehouse, frame(spark, "league_files", [file]), STANDARD_ALIASES)
+        merge(warehouse, frame(spark, "league_files", [file]))
 
     merged = history.read_history(warehouse, tables.CLEAN_HISTORY)
     processed = process_league_history(warehouse, merged).matches.orderBy("match_date")
@@ -203,10 +207,10 @@ def test_a_stopped_merge_can_be_run_again(spark, warehouse, monkeypatch, caplog)
 
     stop_while_publishing(monkeypatch)
     with pytest.raises(Stopped):
-        history.merge_matches(warehouse, downloads, STANDARD_ALIASES)
+        merge(warehouse, downloads)
     with caplog.at_level("INFO", "matchsieve"):
         for _ in range(2):
-            merged = history.merge_matches(warehouse, downloads, STANDARD_ALIASES)
+            merged = merge(warehouse, downloads)
 
     assert_same_rows(
         rows_of(merged.select("row_id", "season", "ft_result")),
