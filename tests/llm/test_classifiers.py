@@ -1,6 +1,5 @@
 """The toxicity and quality models learn from examples and are right on held-out texts."""
 
-import random
 from dataclasses import replace
 
 import numpy as np

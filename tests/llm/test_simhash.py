@@ -113,7 +113,7 @@ def test_partitions_widen_as_the_corpus_grows():
     assert [cheapest_partition_count(10**power, 3) for power in (5, 8, 10)] == [4, 3, 2]
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+def test_components_of_a_long_chain_and_a_star(spark, tiny_slices):
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(200, 400)), (7000, 6000)] * 2
     table = local_frame(spark, ((max(link), min(link)) for link in links), "node long, parent long")
