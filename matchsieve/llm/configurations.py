@@ -20,18 +20,30 @@ _PRICE_STEP = 0.1
 # A configuration enters with this share of its scarcest length, and leaves once it covers less
 # than the second share of each of its lengths.
 _ENTRY_SHARE, _NEGLIGIBLE_SHARE = 0.1, 0.002
+# Pricing ends early once the solution wastes less than this share of its room.
+_NEGLIGIBLE_WASTE = 1e-4
+_ROUNDING_PASSES = 4
+_SMALL_LOSS = 2
 _TINY = 1e-30
 
 
-def plan_sequences(counts: np.ndarray) -> dict[Configuration, int]:
+def plan_sequences(counts: np.ndarray) -> Counter[Configuration]:
     """How many sequences take each configuration, so that `counts[n]` pieces of length `n` fit.
 
     The capacity is the last index of `counts`. The fractional solution is rounded down, to the
-    nearest and up; best fit places whatever pieces remain, and the shortest plan wins.
+    nearest and up, and best fit places the pieces that remain. While that loses sequences, the
+    nearest rounding is kept and the program is solved again for the rest. The shortest plan wins,
+    and none is longer than the best-fit plan that the program starts from.
     """
-    fractional = solve_relaxation(counts)
-    plans = (_rounded(fractional, counts, bias) for bias in (0.0, 0.5, 0.9))
-    return min(plans, key=lambda plan: sum(plan.values()))
+    fixed, stock, plans = Counter(), counts, []
+    for _ in range(_ROUNDING_PASSES):
+        fractional = solve_relaxation(stock)
+        down, nearest, up = (_rounded(fractional, stock, bias) for bias in (0.0, 0.5, 0.9))
+        plans += [best_fit(left, fixed + taken) for taken, left in (down, nearest, up)]
+        if min(map(Counter.total, plans)) < fixed.total() + sum(fractional.values()) + _SMALL_LOSS:
+            break
+        fixed, stock = fixed + nearest[0], nearest[1]
+    return min([*plans, best_fit(counts, {})], key=Counter.total)
 
 
 def solve_relaxation(counts: np.ndarray) -> dict[Configuration, float]:
@@ -41,7 +53,8 @@ def solve_relaxation(counts: np.ndarray) -> dict[Configuration, float]:
     copies of a configuration are multiplied by its value at these prices, against a cost of 1.
     A best-fit plan is the starting point.
     """
-    prices = np.arange(len(counts)) / (len(counts) - 1) * (counts > 0)
+    capacity = len(counts) - 1
+    prices = np.arange(len(counts)) / capacity * (counts > 0)
     solution: dict[Configuration, float] = dict(best_fit(counts, {}))
     random = np.random.default_rng(0)
     for tolerance in _PRICING_TOLERANCES if solution else ():
@@ -49,6 +62,9 @@ def solve_relaxation(counts: np.ndarray) -> dict[Configuration, float]:
             scarcest = min(counts[length] / n for length, n in Counter(configuration).items())
             solution.setdefault(configuration, _ENTRY_SHARE * scarcest)
         solution, prices = _reweigh(solution, prices, counts)
+        filled = sum(copies * sum(configuration) for configuration, copies in solution.items())
+        if filled >= (1 - _NEGLIGIBLE_WASTE) * capacity * sum(solution.values()):
+            break
     return solution
 
 
@@ -84,7 +100,7 @@ def valuable_configurations(
         yield tuple(sorted(taken.elements(), reverse=True))
 
 
-def best_fit(counts: np.ndarray, started: dict[Configuration, int]) -> dict[Configuration, int]:
+def best_fit(counts: np.ndarray, started: dict[Configuration, int]) -> Counter[Configuration]:
     """Add pieces to the `started` plan, longest first, each where it leaves the least room."""
     capacity = len(counts) - 1
     groups = sorted((capacity - sum(held), held, copies) for held, copies in started.items())
@@ -103,7 +119,8 @@ def best_fit(counts: np.ndarray, started: dict[Configuration, int]) -> dict[Conf
     plan: Counter[Configuration] = Counter()
     for _, held, copies in groups:
         plan[tuple(sorted(held, reverse=True))] += copies
-    return {held: copies for held, copies in plan.items() if held}
+    del plan[()]
+    return plan
 
 
 def _reweigh(
@@ -129,8 +146,9 @@ def _reweigh(
 
 def _rounded(
     fractional: dict[Configuration, float], counts: np.ndarray, bias: float
-) -> dict[Configuration, int]:
-    stock, plan = counts.tolist(), {}
+) -> tuple[Counter[Configuration], np.ndarray]:
+    """Whole copies of the configurations as far as the pieces go, and the pieces that are left."""
+    stock, plan = counts.tolist(), Counter()
     for configuration, share in sorted(fractional.items(), key=lambda entry: -entry[1]):
         needs = Counter(configuration)
         copies = min(int(share + bias), *(stock[length] // n for length, n in needs.items()))
@@ -138,4 +156,4 @@ def _rounded(
             plan[configuration] = copies
             for length, n in needs.items():
                 stock[length] -= n * copies
-    return best_fit(np.array(stock), plan)
+    return plan, np.array(stock)
