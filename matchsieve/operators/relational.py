@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from matchsieve.errors import UnusableInputError
 from matchsieve.functions.numbers import finite, non_negative
 from matchsieve.functions.odds import movement
 from matchsieve.functions.text import is_result, result_letter
@@ -132,6 +133,8 @@ def match_stats_rows(matches: DataFrame) -> DataFrame:
 
 def pair_scores(scores: DataFrame, processed: DataFrame) -> DataFrame:
     """Each score with the `match_id` and `alert_reasons` of its match, null if it has none."""
+    if not has(processed, "row_id"):
+        raise UnusableInputError("Only scores of the stored league history have a match id")
     reasons = accepted(processed).selectExpr(
         *MATCH_KEY, "match_id", f"to_json({raised_flags(processed)}) AS alert_reasons"
     )

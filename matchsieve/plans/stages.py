@@ -25,7 +25,7 @@ from matchsieve.sources.warehouse import Warehouse
 RUN_DATE = date(2025, 5, 12)
 
 _ANALYSED_COLUMNS = (
-    *("row_id", "season", "league_code", *MATCH_KEY, *RESULT),
+    *("row_id", "season", "league_code", *MATCH_KEY, *RESULT, "referee"),
     *(f"avg_odds_{outcome}" for outcome in OUTCOMES),
     *("total_fouls", "total_corners", *LEAGUE_MODEL.features, "total_flags"),
 )
