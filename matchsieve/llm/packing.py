@@ -50,14 +50,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """Add `sequence_id`, counted from 0, and the gapless `offset` at which each piece lies there.
 
     Only the histogram of `length` leaves the cluster. The plan made from it says where the n-th
-    piece of each length goes. Pieces are ranked within shards, so that a length shared by most of
-    them is as harmless as any other. A length outside 1 to `capacity` is an error.
+    piece of each length goes. Pieces are ranked within the partitions they come from, so a length
+    or an id that most of them share is harmless. A length outside 1 to `capacity` is an error.
     """
     spark = pieces.sparkSession
     shard, rank, slot = (unused_name(pieces, stem) for stem in ("shard", "rank", "slot"))
-    shard_count = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lot = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shard_count))
-    pieces = materialize(pieces.withColumn(shard, lot))
+    pieces = materialize(pieces.withColumn(shard, F.spark_partition_id()))
     shards = materialize(pieces.groupBy("length", shard).count())
 
     plan = plan_sequences(_histogram(shards, capacity))
