@@ -16,7 +16,7 @@ from matchsieve.llm.secret_scan import redact_secrets, scan_secrets
 from matchsieve.llm.simhash import SimHashSettings, drop_near_duplicates
 from matchsieve.llm.toxicity import fit_toxicity, grade_toxicity
 from matchsieve.llm.vocabulary import Vocabulary, tokenizer_path
-from matchsieve.operators.frames import derive, has
+from matchsieve.operators.frames import derive, has, use_all_cores
 from matchsieve.session import shared_folder
 from matchsieve.sources.files import Files
 
@@ -76,7 +76,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     the final documents that it refers to; earlier tables are removed once they have been used.
     """
     folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
-    docs = read_table(spark, sf_dir, "documents")
+    docs = use_all_cores(read_table(spark, sf_dir, "documents"), "doc_id")
     for number, (name, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
