@@ -28,13 +28,14 @@ def with_component_ids(rows: DataFrame, node: str, links: DataFrame, name: str)
     firsts = summarise(rows.groupBy(F.col(node).alias("node")), first_id="min(doc_id)")
     rooted = firsts.join(component_roots(links), "node", "left")
     members = materialize(derive(rooted, root="coalesce(root, node)"))
-    smallest = members.groupBy("root").agg(F.min("first_id").alias(name))
+    smallest = materialize(members.groupBy("root").agg(F.min("first_id").alias(name)))
     named = look_up(members, [smallest], ["root"], ["node"]).select(F.col("node").alias(node), name)
     return look_up(rows, [named], [node], ["doc_id"]).select(*rows.columns, name)
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
-    return summarise(links.groupBy("node"), lowest="min(parent)")
+    """Checkpointed, since adaptive execution splits no join that an aggregate feeds directly."""
+    return materialize(summarise(links.groupBy("node"), lowest="min(parent)"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
