@@ -19,7 +19,7 @@ def with_computed(
     schema: str,
     compute: Callable[..., Sequence],
     inputs: Sequence[Column],
-    slice_bytes: int = 2**21,
+    slice_bytes: int = 2**20,
 ) -> DataFrame:
     """Add or replace the columns of `schema`, computed from non-null text or binary `inputs`.
 
@@ -38,6 +38,8 @@ def with_computed(
                 results = zip(compute(*batch[start:end].flatten()), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            # Workers are reused, and would otherwise hold on to the most they ever needed.
+            pa.default_memory_pool().release_unused()
 
     # Behind a generator, a later filter on the result cannot make Spark compute it twice.
     result = unused_name(rows, "computed")

@@ -12,7 +12,7 @@ from matchsieve.errors import UnusableInputError
 from matchsieve.llm.batches import as_binaries
 from matchsieve.llm.words import Words
 
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**20
 PART_CHARS = 2**16
 
 # Both supported word patterns take these contractions first, and then runs of letters, of numbers
