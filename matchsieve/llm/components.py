@@ -20,17 +20,19 @@ def component_roots(links: DataFrame) -> DataFrame:
     return links.withColumnRenamed("parent", "root")
 
 
-def with_component_ids(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
-    """Add `name`, the smallest `doc_id` among all rows whose `node` is reachable over `links`.
+def with_component_ids(
+    rows: DataFrame, node: str, links: DataFrame, name: str, row_id: str = "doc_id"
+) -> DataFrame:
+    """Add `name`, the smallest `row_id` among all rows whose `node` is reachable over `links`.
 
     `rows` should be checkpointed. Null ids are ignored; a component of null ids alone has none.
     """
-    firsts = summarise(rows.groupBy(F.col(node).alias("node")), first_id="min(doc_id)")
+    firsts = summarise(rows.groupBy(F.col(node).alias("node")), first_id=f"min({row_id})")
     rooted = firsts.join(component_roots(links), "node", "left")
     members = materialize(derive(rooted, root="coalesce(root, node)"))
     smallest = materialize(members.groupBy("root").agg(F.min("first_id").alias(name)))
     named = look_up(members, [smallest], ["root"], ["node"]).select(F.col("node").alias(node), name)
-    return look_up(rows, [named], [node], ["doc_id"]).select(*rows.columns, name)
+    return look_up(rows, [named], [node], [row_id]).select(*rows.columns, name)
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:

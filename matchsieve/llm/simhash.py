@@ -63,21 +63,22 @@ def near_duplicate_groups(
     That is the smallest id reachable over fingerprints within `max_distance` bits, the row's own
     included. Wordless texts are linked like any other. Null ids are never a `component_id`.
     """
-    hashed = with_simhash(documents.select("doc_id", "text"), settings.shingle_words)
-    rows = materialize(hashed.select("doc_id", F.xxhash64("text").alias("text_hash"), "simhash"))
-    links = close_links(materialize(rows.select("simhash").distinct()), settings)
+    rows, links = _fingerprints_and_links(documents, settings)
     return with_component_ids(rows, "simhash", links, "component_id")
 
 
 def drop_near_duplicates(
     documents: DataFrame, settings: SimHashSettings = SimHashSettings()
 ) -> DataFrame:
-    """Keep the document with the smallest id of each group; if that row is repeated, keep it once.
+    """Keep exactly one row of each group: that of the smallest id, with null ids last.
 
-    Rows without an id go if their group has one, and otherwise stay once per text.
+    Among texts that share this id, the smallest hash decides. A repeated row stays once.
     """
-    groups = near_duplicate_groups(documents, settings).groupBy("doc_id", "text_hash")
-    verdicts = summarise(groups, copies="count(*)", stays="max(doc_id <=> component_id)")
+    rows, links = _fingerprints_and_links(documents, settings)
+    ranked = derive(rows, rank="struct(doc_id IS NULL AS is_unnamed, doc_id, text_hash)")
+    groups = with_component_ids(ranked, "simhash", links, "first_rank", row_id="rank")
+    alike = groups.groupBy("doc_id", "text_hash")
+    verdicts = summarise(alike, copies="count(*)", stays="max(rank <=> first_rank)")
     key = unused_name(documents, "key")
     affected = verdicts.where("copies > 1 OR NOT stays")
     affected = materialize(affected.select(F.struct("doc_id", "text_hash").alias(key), "stays"))
@@ -105,6 +106,14 @@ def close_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame
     return ordered.mapInArrow(lambda rows: _verified(rows, plan.distance), "node long, parent long")
 
 
+def _fingerprints_and_links(
+    documents: DataFrame, settings: SimHashSettings
+) -> tuple[DataFrame, DataFrame]:
+    hashed = with_simhash(documents.select("doc_id", "text"), settings.shingle_words)
+    rows = materialize(hashed.select("doc_id", F.xxhash64("text").alias("text_hash"), "simhash"))
+    return rows, close_links(materialize(rows.select("simhash").distinct()), settings)
+
+
 def _majority_bits(words: list[bytes], shingle_words: int) -> np.ndarray:
     shifted = (words[skip:] for skip in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted, strict=False))

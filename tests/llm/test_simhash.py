@@ -130,3 +130,17 @@ def test_one_row_of_each_group_stays(spark, no_broadcasts):
     kept = sorted(map(tuple, drop_near_duplicates(table).collect()), key=str)
     expected = [(3, first.upper()), (3, second), (None, third), (8, ""), (5, fourth)]
     assert kept == sorted(((*row, 1) for row in expected), key=str)
+
+
+def test_one_row_stays_of_near_copies_that_share_their_id_or_have_none(spark, tiny_slices):
+    first, second = prose(0), prose(1)
+    rows = [(3, first), (3, first.upper()), (3, f" {first}"), (4, first)]
+    rows += [(None, second), (None, second.upper()), (7, None), (7, ""), (7, " ")]
+
+    def kept(ordered):
+        table = local_frame(spark, ordered, "doc_id long, text string").coalesce(2)
+        return sorted(map(tuple, drop_near_duplicates(table).collect()), key=str)
+
+    forward = kept(rows)
+    assert [doc_id for doc_id, _ in forward] == [3, 7, None]
+    assert forward == kept(rows[::-1])
