@@ -6,10 +6,11 @@ chosen on a sample, by how many texts a rule rejects per second that it costs.
 
 import string
 import time
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from matchsieve.llm.batches import with_computed
 from matchsieve.llm.columns import whole_text
+from matchsieve.llm.words import word_blocks
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SAMPLE_ROWS = 2_000
@@ -37,19 +39,21 @@ class TextMeasures:
         return len(self._data) - len(self._data.translate(None, ascii_characters.encode()))
 
     @cached_property
-    def words(self) -> list[bytes]:
-        """The runs of characters between ASCII white space."""
-        return self._data.split()
+    def word_ids(self) -> np.ndarray:
+        """For each word a number from 0, which equal words share."""
+        numbers = defaultdict(count().__next__)
+        words = chain.from_iterable(word_blocks(self._data))
+        return np.fromiter(map(numbers.__getitem__, words), np.int32)
 
     @cached_property
     def lines(self) -> list[bytes]:
         """The lines that have a word."""
         return [line for line in self._data.split(b"\n") if line.strip()]
 
-    @property
+    @cached_property
     def n_words(self) -> int:
-        """The number of words."""
-        return len(self.words)
+        """The number of words, which are the runs of characters between ASCII white space."""
+        return sum(map(len, word_blocks(self._data)))
 
     @cached_property
     def word_chars(self) -> int:
@@ -69,12 +73,13 @@ class TextMeasures:
     @cached_property
     def n_repeat_words(self) -> int:
         """The number of words in a window that occurs twice or more, its first time included."""
-        windows = list(zip(*(self.words[skip:] for skip in range(WINDOW_WORDS)), strict=False))
-        occurrences = Counter(windows)
-        if len(occurrences) == len(windows):
+        windows = _window_ids(self.word_ids)
+        ordered = np.sort(windows)
+        repeats = ordered[1:][ordered[1:] == ordered[:-1]]
+        if not len(repeats):
             return 0
-        repeated = np.fromiter(map(occurrences.get, windows), np.int64, len(windows)) > 1
-        return int(np.convolve(repeated, np.ones(WINDOW_WORDS, bool)).sum())
+        is_repeated = repeats.take(repeats.searchsorted(windows), mode="clip") == windows
+        return int(np.convolve(is_repeated, np.ones(WINDOW_WORDS, bool)).sum())
 
 
 Rule = Callable[[TextMeasures], bool]
@@ -198,6 +203,18 @@ def apply_cascade(
     return with_computed(documents, ", ".join(columns), judge, [whole_text(text)])
 
 
+def _window_ids(word_ids: np.ndarray) -> np.ndarray:
+    """For each window a number that only equal windows share: its word ids, read as digits."""
+    base = int(word_ids.max(initial=0)) + 1
+    windows, bound = word_ids.astype(np.int64), base
+    for skip in range(1, WINDOW_WORDS):
+        # Ranks take the place of numbers that one more digit would overflow.
+        if bound * base >= 2**63:
+            windows, bound = np.sort(windows).searchsorted(windows), len(windows)
+        windows, bound = windows[:-1] * base + word_ids[skip:], bound * base
+    return windows
+
+
 def _timed(rule: Rule, data: bytes) -> tuple[bool, float]:
     started = time.perf_counter()
     return bool(rule(TextMeasures(data))), time.perf_counter() - started

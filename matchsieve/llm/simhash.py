@@ -4,7 +4,7 @@ Texts stay where they are: only ids and fingerprints are shuffled, and equal fin
 searched once. No link is lost, although most of those within a group are never written down.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -18,13 +18,12 @@ from matchsieve.llm.batches import even_spans, expand_ranges, with_computed
 from matchsieve.llm.columns import whole_text
 from matchsieve.llm.components import with_component_ids
 from matchsieve.llm.pigeonhole import BITS, SearchPlan, bit_matrix, plan_search
-from matchsieve.llm.words import extend_hashes
+from matchsieve.llm.words import extend_hashes, word_blocks
 from matchsieve.operators.frames import derive, materialize, summarise, unused_name
 from matchsieve.operators.joins import broadcast_if_small
 
 HASH_SEED = 42
 
-_SHINGLES_AT_ONCE = 2**16 - 1
 _CANDIDATES_AT_ONCE = 2**20
 
 
@@ -49,7 +48,7 @@ def with_simhash(documents: DataFrame, shingle_words: int = 3, text: str = "text
 
     def fingerprint(texts: pa.Array) -> list[np.ndarray]:
         encoded = texts.cast(pa.large_binary()).to_pylist()
-        majorities = [_majority_bits(data.lower().split(), shingle_words) for data in encoded]
+        majorities = [_majority_bits(data, shingle_words) for data in encoded]
         return [np.packbits(majorities, bitorder="little").view("<i8")]
 
     return with_computed(documents, "simhash long", fingerprint, [whole_text(text)])
@@ -114,14 +113,25 @@ def _fingerprints_and_links(
     return rows, close_links(materialize(rows.select("simhash").distinct()), settings)
 
 
-def _majority_bits(words: list[bytes], shingle_words: int) -> np.ndarray:
-    shifted = (words[skip:] for skip in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted, strict=False))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.zeros(BITS, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        votes += bit_matrix(hashes[start : start + _SHINGLES_AT_ONCE]).sum(axis=0, dtype=np.uint16)
-    return 2 * votes > len(hashes)
+def _majority_bits(data: bytes, shingle_words: int) -> np.ndarray:
+    votes, total = np.zeros(BITS, np.int64), 0
+    for shingles in _shingle_blocks(data.lower(), shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+        votes += bit_matrix(hashes).sum(axis=0, dtype=np.min_scalar_type(len(hashes)))
+        total += len(hashes)
+    return 2 * votes > total
+
+
+def _shingle_blocks(data: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """A text's shingles in blocks. Words that start none yet are carried into the next block."""
+    carried, is_short = [], True
+    for block in word_blocks(data):
+        words = carried + block
+        complete = max(len(words) - shingle_words + 1, 0)
+        yield map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words)), strict=False))
+        carried, is_short = words[complete:], is_short and not complete
+    if is_short and carried:
+        yield [b" ".join(carried)]
 
 
 def _visits(batches: Iterator[pa.RecordBatch], plan: SearchPlan) -> Iterator[pa.RecordBatch]:

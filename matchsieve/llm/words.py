@@ -1,6 +1,8 @@
 """The words of many texts as arrays, so that each distinct word is worked on once."""
 
+import re
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +15,7 @@ from matchsieve.llm.batches import as_binaries, joined_bytes
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _TYPOGRAPHIC_MARKS = "¡¿«»‹›‘’‚“”„–—…·\N{NO-BREAK SPACE}"
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,16 @@ def split_terms(texts: pa.Array) -> Words:
     return _without_empty(terms.dictionary, terms.indices.to_numpy()[words.ids], words.owners)
 
 
+def word_blocks(data: bytes, block_bytes: int = 2**16) -> Iterator[list[bytes]]:
+    """The words of one UTF-8 text, about `block_bytes` at a time. No word is cut."""
+    start = 0
+    while start < len(data):
+        cut = _WHITE_SPACE.search(data, start + block_bytes)
+        end = cut.end() if cut else len(data)
+        yield data[start:end].split()
+        start = end
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each string."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 
 from matchsieve.llm.batches import even_spans, with_computed
 from matchsieve.llm.columns import whole_text
-from matchsieve.llm.words import split_terms, split_words
+from matchsieve.llm.words import split_terms, split_words, word_blocks
 from tests.compare import plan_of, rows_of
 from tests.llm.texts import ODD_TEXTS, documents
 
@@ -52,3 +52,10 @@ def test_words_and_terms_of_a_slice_of_texts():
     assert listed(split_words(texts)) == [*((0, word) for word in written), (2, "!!")]
     terms = ["ünder", "the", "sea", "you", "know\xa0it"]
     assert listed(split_terms(texts)) == [(0, term) for term in terms]
+
+
+def test_blocks_of_any_size_hold_all_words_uncut():
+    data = f" é🙂\x0btwo \n\n\x1cthree{' ' * 30}{'x' * 40}\tlast".encode()
+    for size in range(1, len(data) + 2):
+        assert sum(word_blocks(data, size), []) == data.split()
+    assert not list(word_blocks(b""))

@@ -1,5 +1,8 @@
 """The rules' measures, their order, and that the cascade stops early without changing verdicts."""
 
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -44,6 +47,23 @@ def test_measures_worked_by_hand(text, expected):
     assert tuple(getattr(measured, name) for name in MEASURES) == expected
 
 
+@pytest.mark.parametrize(
+    "distinct, length", [(1, 4), (2, 30), (6, 500), (6_000, 40_000), (10**6, 90_000)]
+)
+def test_repeated_words_equal_brute_force_however_many_words_differ(distinct, length):
+    draw = random.Random(0)
+    words = [f"w{draw.randrange(distinct)}" for _ in range(length)]
+    for _ in range(length // 100):
+        start = draw.randrange(length)
+        words += words[start : start + draw.randint(3, 9)]
+    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+    seen = Counter(windows)
+    covered = {n + step for n, own in enumerate(windows) if seen[own] > 1 for step in range(5)}
+
+    measured = TextMeasures(" ".join(words).encode())
+    assert (measured.n_words, measured.n_repeat_words) == (len(words), len(covered))
+
+
 def test_each_rule_catches_its_own_junk_and_no_prose():
     for name, text in JUNK.items():
         assert [rule.__name__ for rule in RULES if rule(TextMeasures(text.encode()))] == [name]

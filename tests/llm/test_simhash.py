@@ -19,10 +19,11 @@ from matchsieve.llm.simhash import (
     close_links,
     drop_near_duplicates,
     near_duplicate_groups,
+    with_simhash,
 )
 from matchsieve.operators.frames import local_frame
 from tests.llm.brute_force import smallest_reachable
-from tests.llm.texts import ODD_TEXTS, documents, prose, with_words
+from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_words
 
 ALL_BITS = 2**64 - 1
 
@@ -67,6 +68,14 @@ def test_groups_equal_brute_force(spark, tiny_slices):
     assert len({row.component_id for row in rows}) < len(set(expected))
 
 
+def test_shingles_span_the_blocks_of_a_long_text(spark):
+    gap, long_word = " " * 140_000, "W" * 70_000
+    texts = [gap, *(gap.join("abcde"[:size]) for size in range(1, 6)), f"{gap}a{gap}"]
+    texts += [" ".join(f"{long_word}{n}" for n in range(5)), "a " * 70_000, prose(1, 25_000)]
+    found = by_id(with_simhash(documents(spark, texts)), "simhash")
+    assert [value & ALL_BITS for value in found] == list(map(plain_simhash, texts))
+
+
 @pytest.mark.parametrize("partitions, tile_rows", [(4, 512), (4, 5), (3, 16), (2, 16)])
 def test_no_link_is_lost_however_the_search_is_laid_out(spark, partitions, tile_rows):
     values = clustered_fingerprints()
