@@ -30,6 +30,8 @@ class Kind:
     min_chars: int = 0
     # The pattern is tried only on texts that contain one of these.
     hints: tuple[str, ...] = ("",)
+    # And only on those that match this: a part of every match that is quicker to search for.
+    screen: str | None = None
 
 
 # Matches of these kinds are always reported.
@@ -48,7 +50,12 @@ BASE_KINDS = (
 FURTHER_KINDS = (
     Kind("bearer", r"Bearer +([A-Za-z0-9+/_.~=-]+)", 1, 16, hints=("Bearer ",)),
     Kind("url", r"://[^\s/:@]+:([^\s/@]+)(?=@)", 1, 8, hints=("://",)),
-    Kind("opaque", r"(?<![\w+/-])(?=[\w+/-]{24})(?=[\w+/-]*[0-9])(?=[\w+/-]*[A-Z])[\w+/-]+={0,2}"),
+    Kind(
+        "opaque",
+        r"(?<![\w+/-])(?=[\w+/-]{24})(?=[\w+/-]*[0-9])(?=[\w+/-]*[A-Z])[\w+/-]+={0,2}",
+        # A digit among 24 characters has 12 of them on one side.
+        screen=r"[0-9](?:[\w+/-]{12}|(?<=[\w+/-]{13}))",
+    ),
 )
 KINDS = (*BASE_KINDS, *FURTHER_KINDS)
 
@@ -131,7 +138,10 @@ def redact_secrets(
 
 
 def _occurs(kind: Kind, text: Column) -> Column:
-    return reduce(operator.or_, map(text.contains, kind.hints)) & text.rlike(kind.pattern)
+    is_likely = reduce(operator.or_, map(text.contains, kind.hints))
+    if kind.screen:
+        is_likely &= text.rlike(kind.screen)
+    return is_likely & text.rlike(kind.pattern)
 
 
 def _candidates(texts: DataFrame) -> DataFrame:

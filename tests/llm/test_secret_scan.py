@@ -56,6 +56,15 @@ def test_ownership_tells_examples_from_live_credentials(spark, tiny_slices, no_b
     }
 
 
+def test_an_opaque_key_is_found_wherever_its_only_digit_stands(spark):
+    letters = "QwErTyUiOpAsDfGhJkLzXcV"
+    keys = [f"{letters[:place]}7{letters[place:]}" for place in range(1, len(letters))]
+    texts = [*keys, *(f"🙂 {key}." for key in keys), *(key[1:] for key in keys)]
+    found = by_id(scan_secrets(owned(spark, texts)), "secrets")
+    spans = [[(s.kind, s.start, s.end) for s in secrets] for secrets in found]
+    assert spans == [own for own in ([("opaque", 0, 24)], [("opaque", 2, 26)], []) for _ in keys]
+
+
 def test_redaction_replaces_values_and_nothing_else(spark):
     cases = {
         None: None,
