@@ -1,11 +1,13 @@
 """Queries behind the dashboard, on the scores made from an outside model's stored outputs."""
 
 from functools import partial
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchsieve.jobs import reporting, run_log, tables
 from matchsieve.operators.ensemble import complete_outputs
+from matchsieve.operators.frames import materialize
 from matchsieve.plans import stages
 from matchsieve.reports import alerts, details, scores, search
 from matchsieve.schemas import MATCH_KEY, RESULT, SCORES
@@ -91,6 +93,19 @@ def match_search_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_pages(stages.outside_scores(spark, data_dir), searches, "integrity_score")
 
 
+def match_table_sorting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wanted page of each saved search, sorted by each column of the match table, both ways."""
+    searches = search.load_searches(read_input(spark, data_dir, "saved_searches"))
+    orderings = list(starmap(search.Ordering, product(search.TABLE_COLUMNS, (False, True))))
+    return search.sorted_pages(stages.outside_scores(spark, data_dir), searches, orderings)
+
+
+def cup_match_browser(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wanted page of cup matches for each saved search, with round, venue and crowd."""
+    searches = search.load_searches(read_input(spark, data_dir, "saved_searches"))
+    return search.cup_pages(materialize(stages.cup_results(spark, data_dir)), searches)
+
+
 def match_detail_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each detail request, the match's score, severity bands and flag count."""
     return details.match_details(

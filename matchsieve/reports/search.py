@@ -1,10 +1,11 @@
-"""Filtering the scored matches and paging through the hits, in the order of any column."""
+"""Filtering scored or cup matches and paging through the hits, in the order of any column."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,15 +28,32 @@ _DISPLAY = {
     "date_text": "string(match_date)",
     "score_display": "array_join(array(string(home_goals), string(away_goals)), ' - ', '?')",
 }
+_CUP_SHOWN = (
+    *("event_id", "date_text", "season", *TEAMS, "score_display", "ft_result"),
+    *("round_title", "stadium", "country", "attendance"),
+)
 
-SORT_COLUMNS = ("match_date", *TEAMS, "home_goals", "away_goals", *_SHOWN)
+TABLE_COLUMNS = ("match_date", *TEAMS, "score_display", *_SHOWN)
+SORT_COLUMNS = (*TABLE_COLUMNS, "home_goals", "away_goals")
 
-# The hits of a search that have the same value in the sort column.
-_TIE = ["search_id", "earlier_hits"]
+# Rises from the newest match to the oldest, and on to those without a date.
+_AGE = f"coalesce(-bigint(unix_date(match_date)), {2**62}L)"
+
+# The hits of one search in one order, and those among them that are so far tied.
+_LISTING = ["search_id", "sort_column", "descending"]
+_TIE = [*_LISTING, "earlier_hits"]
+# What the hits of a search that have the same value in a sort column agree on.
+_SAME_VALUE = ["search_id", "skipped", "sort_column", "known", "value"]
 
 _LOWER_TEAMS = {f"_lower_{team}": f"lower({team})" for team in TEAMS}
 _SATISFIED_TYPE = "array<struct<search_id: bigint, skipped: bigint>>"
-_PAGE_TIES_SCHEMA = "wanted_by bigint, value string, earlier_hits bigint, total_hits bigint"
+
+
+class Ordering(NamedTuple):
+    """An order of the hits. Nulls come last in both directions, and ties go newest first."""
+
+    column: str = "match_date"
+    descending: bool = True
 
 
 @dataclass(frozen=True)
@@ -94,44 +112,101 @@ def search_pages(
 ) -> DataFrame:
     """Answer each of `searches` with its page of hits; many of them share a pass over `scores`.
 
-    Those may be league or cup scores. Hits are in the order of `sort_by`, with nulls last and ties
-    in input order. They are never sorted as a whole, so a deep page costs no more than the first:
-    one pass counts them per value, which tells the values that a page touches; a second reads and
-    ranks only those.
+    Those may be league or cup scores. Hits are in the order of `sort_by` with nulls last; ties go
+    newest first, and then in input order.
     """
-    if sort_by not in SORT_COLUMNS:
-        raise UnusableInputError(f"Hits can be sorted by {', '.join(SORT_COLUMNS)}")
-    scores = scores if has(scores, "match_date") else as_competition(scores)
-    groups = batched(searches, _SEARCHES_PER_PASS)
-    pages = [_pages(scores, group, sort_by, descending) for group in groups]
-    return union_all(pages or [_pages(scores, (), sort_by, descending)])
+    identity = score_identity(scores)
+    shown = [*identity, "date_text", *TEAMS, "score_display", *_SHOWN]
+    pages = _pages(scores, searches, [Ordering(sort_by, descending)], identity, shown)
+    return pages.drop("sort_column", "sort_direction")
+
+
+def sorted_pages(
+    scores: DataFrame, searches: Iterable[Search], orderings: Sequence[Ordering]
+) -> DataFrame:
+    """The page of each search in each of `orderings`, which all share the passes over `scores`."""
+    identity = score_identity(scores)
+    return _pages(scores, searches, orderings, identity, [*identity, *TABLE_COLUMNS])
+
+
+def cup_pages(cup_matches: DataFrame, searches: Iterable[Search]) -> DataFrame:
+    """The page of stored raw cup matches for each search, latest kickoff first, then by event id.
+
+    The cup is one competition without scores, so only the season and team filters apply.
+    """
+    applicable = (replace(search, league_names=None, alert_levels=None) for search in searches)
+    within_day = ["-unix_micros(kickoff)", "event_id"]
+    pages = _pages(cup_matches, applicable, [Ordering()], within_day, _CUP_SHOWN)
+    return pages.drop("sort_column", "sort_direction")
 
 
 def _pages(
-    scores: DataFrame, searches: Sequence[Search], column: str, descending: bool
+    matches: DataFrame,
+    searches: Iterable[Search],
+    orderings: Sequence[Ordering],
+    within_day: Sequence[str],
+    shown: Sequence[str],
 ) -> DataFrame:
-    spark, identity = scores.sparkSession, score_identity(scores)
-    satisfied, value_type = _satisfied(spark, searches), scores.schema[column].dataType
-    scores = derive(scores, _LOWER_TEAMS)
+    """Hits are never sorted as a whole, so a deep page costs no more than the first.
 
-    def hits(rows: DataFrame) -> DataFrame:
-        return rows.select("*", F.inline(satisfied)).where("search_id IS NOT NULL")
+    Only those that tie with a hit of the page on value and day are ranked, by `within_day`.
+    """
+    if not orderings or any(column not in SORT_COLUMNS for column, _ in orderings):
+        raise UnusableInputError(f"Hits can be sorted by {', '.join(SORT_COLUMNS)}")
+    matches = matches if has(matches, "match_date") else as_competition(matches)
+    last_terms = {f"_term_{index}": term for index, term in enumerate(within_day)}
+    matches = derive(matches, _LOWER_TEAMS | _DISPLAY | last_terms, age=_AGE)
+
+    def answer(group: Sequence[Search]) -> DataFrame:
+        near = _hits_near_pages(matches, _satisfied(matches.sparkSession, group), orderings)
+        listed = near.select(*_TIE, "skipped", "total_hits", *shown, *last_terms)
+        ranked = with_running_total(listed, _TIE, list(last_terms))
+        placed = derive(ranked, place="earlier_hits + before + 1")
+        return placed.where(f"place - skipped BETWEEN 1 AND {PAGE_SIZE}")
+
+    pages = [answer(group) for group in batched(searches, _SEARCHES_PER_PASS)] or [answer(())]
+    direction = "if(descending, 'desc', 'asc') AS sort_direction"
+    return union_all(pages).selectExpr(
+        "search_id", "sort_column", direction, "place", "total_hits", *shown
+    )
+
+
+def _hits_near_pages(
+    matches: DataFrame, satisfied: Column, orderings: Sequence[Ordering]
+) -> DataFrame:
+    """The hits that share value and day with a hit on their page, with the `earlier_hits`.
 
-    # A page touches no more values than it has rows, which bounds this list and the broadcast.
-    touched = _page_ties(hits(scores), column, descending).collect()
-    values = {tie.value for tie in touched}
-    wanted = F.col(column).isin([F.lit(value).cast(value_type) for value in values - {None}])
-    nearby = hits(scores.where(wanted | F.isnull(column) if None in values else wanted))
+    One pass counts the hits per value. A value such as an alert level can hold most of them, so
+    another counts those of the values on a page per day. Only counts are shuffled.
+    """
+    columns = list(dict.fromkeys(ordering.column for ordering in orderings))
+    values = _on_pages(_value_counts(_hits(matches, satisfied, columns), orderings))
+    nearby = _hits(_pruned(matches, columns, values), satisfied, columns)
+    tied = nearby.join(F.broadcast(values), _SAME_VALUE)
+    if columns == ["match_date"]:
+        return tied
+
+    per_day = tied.groupBy(*values.columns, "age").count()
+    counted = with_running_total(per_day, _TIE, ["age"], "count")
+    days = _on_pages(derive(counted, earlier_hits="earlier_hits + before").select(per_day.columns))
+    return nearby.join(F.broadcast(days), [*_SAME_VALUE, "age"])
+
+
+def _hits(matches: DataFrame, satisfied: Column, columns: Sequence[str]) -> DataFrame:
+    """A row per match, search that it satisfies, and sort column.
+
+    `value` is that column as text. Dates and numbers also have a `number` to be sorted by.
+    """
+    types = dict(matches.dtypes)
 
-    ties = F.broadcast(local_frame(spark, touched, _PAGE_TIES_SCHEMA))
-    same_value = F.col(column).eqNullSafe(F.col("value").cast(value_type))
-    tied = nearby.join(ties, same_value & (F.col("search_id") == F.col("wanted_by")))
-    shown = ["total_hits", *identity, "date_text", *TEAMS, "score_display", *_SHOWN]
-    listed = derive(tied, _DISPLAY).select(*_TIE, "skipped", *shown)
+    def entry(column: str) -> str:
+        number = {"string": "NULL", "date": f"unix_date({column})"}.get(types[column], column)
+        return f"""struct('{column}' AS sort_column, {column} IS NOT NULL AS known,
+            double({number}) AS number, coalesce(string({column}), '') AS value)"""
 
-    placed = derive(with_running_total(listed, _TIE, identity), place="earlier_hits + before + 1")
-    page = placed.where(f"place - skipped BETWEEN 1 AND {PAGE_SIZE}")
-    return page.select("search_id", "place", *shown)
+    valued = derive(matches, _values=f"array({', '.join(map(entry, columns))})")
+    found = valued.select("*", F.inline(satisfied)).where("search_id IS NOT NULL")
+    return found.selectExpr("*", "inline(_values)")
 
 
 def _satisfied(spark: SparkSession, searches: Sequence[Search]) -> Column:
@@ -144,15 +219,38 @@ def _satisfied(spark: SparkSession, searches: Sequence[Search]) -> Column:
     return F.array(*map(if_satisfied, searches)).cast(_SATISFIED_TYPE)
 
 
-def _page_ties(hits: DataFrame, column: str, descending: bool) -> DataFrame:
-    """The values of `column` on each search's page, as text, and how many hits come before each."""
-    per_value = hits.groupBy("search_id", "skipped", column).count()
-    order = [column] if descending else [f"{column} IS NULL", column]
-    counted = with_running_total(per_value, ["search_id"], order, "count")
-    if descending:
-        counted = derive(counted, before="total - before - count")
-    touched = counted.where(f"before < skipped + {PAGE_SIZE} AND before + count > skipped")
-    return touched.selectExpr("search_id", f"string({column}) AS value", "before", "total")
+def _value_counts(hits: DataFrame, orderings: Sequence[Ordering]) -> DataFrame:
+    """Per search, ordering and value: the `count` of hits with it, and of those before it."""
+    schema = "sort_column string, descending boolean"
+    wanted = F.broadcast(local_frame(hits.sparkSession, set(orderings), schema))
+    per_value = hits.groupBy(*_SAME_VALUE, "number").count().join(wanted, "sort_column")
+    # A descending order is counted from the far end, so its nulls are put first here.
+    order = ["known = descending", "number", "value"]
+    return with_running_total(per_value, _LISTING, order, "count").selectExpr(
+        *_SAME_VALUE,
+        "descending",
+        "count",
+        "if(descending, total - before - count, before) AS earlier_hits",
+        "total AS total_hits",
+    )
+
+
+def _on_pages(ties: DataFrame) -> DataFrame:
+    """The counted `ties` that reach into their page, which are no more than the page has rows."""
+    reach = f"earlier_hits < skipped + {PAGE_SIZE} AND earlier_hits + count > skipped"
+    touched = ties.where(reach).drop("count")
+    return local_frame(ties.sparkSession, touched.collect(), touched.schema.simpleString())
+
+
+def _pruned(matches: DataFrame, columns: Sequence[str], values: DataFrame) -> DataFrame:
+    """With one sort column, let the scan skip the matches that have none of the pages' `values`."""
+    if len(columns) > 1:
+        return matches
+    [column] = columns
+    listed = set(values.select("known", "value").collect())
+    kind = matches.schema[column].dataType
+    wanted = F.col(column).isin([F.lit(value).cast(kind) for known, value in listed if known])
+    return matches.where(wanted if all(known for known, _ in listed) else wanted | F.isnull(column))
 
 
 def _is_valid_pattern(spark: SparkSession, pattern: str) -> bool:

@@ -64,6 +64,19 @@ def test_hits_can_be_sorted_by_another_column(spark, monkeypatch, descending, ex
     assert [hit.output_id for hit in hits.collect()] == expected
 
 
+def test_ties_go_newest_first_in_both_directions_and_across_pages(spark, monkeypatch, either_plan):
+    monkeypatch.setattr(search, "PAGE_SIZE", 2)
+    scores = derive(
+        scored(spark, *[("Elm", "normal")] * 5),
+        home_goals="get(array(2, 2, 10, 2, 2), int(output_id))",
+        match_date="match_date + get(array(1, NULL, 0, 5, 1), int(output_id))",
+    )
+    orderings = [search.Ordering("score_display", descending) for descending in (False, True)]
+    pages = search.sorted_pages(scores, [Search(n, page_no=n) for n in (1, 2, 3, 4)], orderings)
+    hits = [hit.output_id for hit in pages.orderBy("sort_direction", "place").collect()]
+    assert hits == [2, 3, 0, 4, 1] + [3, 0, 4, 1, 2]
+
+
 def test_cup_matches_can_be_searched(spark):
     cup = scored(spark, ("Elm", "normal"), ("Oak", "monitor"), ("Elms", "monitor"))
     cup = cup.withColumnsRenamed({"output_id": "event_no", "scored_at": "kickoff"})
