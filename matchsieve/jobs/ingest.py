@@ -1,5 +1,6 @@
 """Loading landed downloads into the two raw tables."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,15 @@ from matchsieve.operators.joins import broadcast_if_small
 from matchsieve.sources import cup_json, league_csv
 from matchsieve.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+
+def quarantine_misplaced(warehouse: Warehouse, table: str, misplaced: DataFrame) -> None:
+    """Store and report the files that lie at an odd path in the folder of the input `table`."""
+    quarantine = tables.MISPLACED_FILES[table]
+    if count := warehouse.replace(quarantine, misplaced).count():
+        log.warning("%d files of %s have an odd path; see %s", count, table, quarantine)
+
 
 def of_leagues(downloads: DataFrame, leagues: DataFrame, wanted: DataFrame) -> DataFrame:
     """The downloads of the `wanted` leagues, each given in a column `league` by code or by name."""

@@ -49,9 +49,7 @@ class Downloads:
         """The wanted seasons of the input `table`. Files at an odd path are quarantined."""
         misplaced = read_misplaced(warehouse.spark, self.data_dir, table)
         if misplaced is not None:
-            quarantine = tables.MISPLACED_FILES[table]
-            if count := warehouse.replace(quarantine, misplaced).count():
-                log.warning("%d files of %s have an odd path; see %s", count, table, quarantine)
+            ingest.quarantine_misplaced(warehouse, table, misplaced)
         wanted = [season.label for season in last_seasons(self.run_date, self.seasons, first_year)]
         return read_input(warehouse.spark, self.data_dir, table).where(F.col("season").isin(wanted))
 

@@ -15,6 +15,12 @@ WHAT_IF_SCORES = "scores/what_if"
 ALERTS = "scores/alerts"
 RUN_LOG = "run_log"
 
+MATCH_DETAILS = "published/match_details"
+NOTIFICATIONS = "published/notifications"
+
+LEAGUE_FOLDER_REPORT = "reports/league_folder"
+CUP_FOLDER_REPORT = "reports/cup_folder"
+
 MATCHES = "relational/matches"
 BETTING_ODDS = "relational/betting_odds"
 MATCH_STATS = "relational/match_stats"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchsieve.functions.odds import result_of
 from matchsieve.functions.text import as_decimal, as_utc_time
 from matchsieve.operators.features import add_cup_features
-from matchsieve.operators.frames import derive, materialize, summarise, use_all_cores
+from matchsieve.operators.frames import derive, materialize, present, summarise, use_all_cores
 from matchsieve.operators.ordering import first_per_key
 from matchsieve.schemas import SIDES
 
@@ -35,6 +35,9 @@ FIRST_HALF_SECONDS = 2700
 # Of several listings of one event, the first in this order counts.
 LISTING_ORDER = ("kickoff NULLS LAST", "board_id", "event_no")
 
+# What its events keep of a board. Only boards that were read from a folder have a path.
+_BOARD_FACTS = ("season", "file_path")
+
 _EVENT_FATES = ("too_few_sides", "not_completed", "bad_score", "repeated", "kept")
 
 
@@ -58,22 +61,39 @@ def read_matches(boards: DataFrame, timeline: bool = True, statistics: bool = Tr
     Spark cannot prune a JSON schema through the list of events. Leaving out both optional parts
     where a job does not need them halves the time spent on parsing.
     """
-    events = _list_events(boards, event_schema(timeline, statistics)).where("fault IS NULL")
+    return first_listings(read_listings(boards, timeline, statistics))
+
+
+def read_listings(boards: DataFrame, timeline: bool = True, statistics: bool = True) -> DataFrame:
+    """Every listed event with its board's `status` and its `fault`; a row for a board with none."""
+    events = _list_events(boards, event_schema(timeline, statistics))
     columns = _result() | _context()
     if timeline:
         events = _with_plays_by_side(events)
         columns |= _timeline()
     if statistics:
         columns |= _statistics()
-    listings = events.selectExpr(
+    return events.selectExpr(
         "event_id",
         "board_id",
         "event_no",
-        "season",
+        *present(boards, _BOARD_FACTS),
         "kickoff",
         *(f"{sql} AS {name}" for name, sql in columns.items()),
+        "status",
+        "fault",
     )
-    matches = first_per_key(listings, ["event_id"], LISTING_ORDER)
+
+
+def faulty_listings(listings: DataFrame) -> DataFrame:
+    """The `rejections` among `listings`, leaving aside events that are merely listed again."""
+    return rejections(derive(listings, fate="if(event_no IS NULL, NULL, coalesce(fault, 'kept'))"))
+
+
+def first_listings(listings: DataFrame) -> DataFrame:
+    """The matches among `listings`: the first faultless listing of each event, with features."""
+    faultless = listings.where("fault IS NULL").drop("status", "fault")
+    matches = first_per_key(faultless, ["event_id"], LISTING_ORDER)
     return add_cup_features(derive(matches, ft_result=result_of("home_goals", "away_goals")))
 
 
@@ -107,6 +127,7 @@ def rejections(judged: DataFrame) -> DataFrame:
         "event_no",
         "if(event_no IS NULL, NULL, event_id) AS event_id",
         "coalesce(fate, status) AS reason",
+        *present(judged, ["file_path"]),
     )
 
 
@@ -125,7 +146,7 @@ def _open_boards(boards: DataFrame, event_type: str) -> DataFrame:
     readable = f"size(parts) = 2 AND get(parts, 0) IS NOT NULL AND {is_closed}"
     return parsed.selectExpr(
         "board_id",
-        "season",
+        *present(boards, _BOARD_FACTS),
         f"""CASE WHEN {readable} THEN 'ok'
                  WHEN http_status = 200 THEN 'unreadable' ELSE 'failed' END AS status""",
         f"if({readable}, get(parts, 0).events, NULL) AS events",
@@ -135,7 +156,10 @@ def _open_boards(boards: DataFrame, event_type: str) -> DataFrame:
 def _list_events(boards: DataFrame, event_type: str) -> DataFrame:
     """One row per event, with its two sides and the `fault` that disqualifies it, if any."""
     events = _open_boards(boards, event_type).selectExpr(
-        "board_id", "season", "status", "posexplode_outer(events) AS (index, event)"
+        "board_id",
+        *present(boards, _BOARD_FACTS),
+        "status",
+        "posexplode_outer(events) AS (index, event)",
     )
     events = derive(
         events,

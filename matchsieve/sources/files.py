@@ -24,6 +24,10 @@ class Files:
         listing = self._system(folder).listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in listing)
 
+    def absolute(self, path: str) -> str:
+        """`path` from the root of its file system, without scheme and host."""
+        return self._system(path).makeQualified(self._path(path)).toUri().getPath()
+
     def size(self, path: str) -> int:
         """The number of bytes at or below `path`."""
         return self._system(path).getContentSummary(self._path(path)).getLength()

@@ -13,7 +13,7 @@ from matchsieve.operators.frames import collect_lookup, derive
 from matchsieve.schemas import INPUT_SCHEMAS
 from matchsieve.sources.files import Files
 from matchsieve.sources.headers import STANDARD_ALIASES
-from matchsieve.sources.landing import misplaced_files, read_cup_folder, read_league_folder
+from matchsieve.sources.landing import misplaced, read_cup_folder, read_files, read_league_folder
 
 _FOLDER_READERS = {"league_files": read_league_folder, "cup_scoreboards": read_cup_folder}
 _TEXT_READERS = {"int": as_count, "date": as_date}
@@ -51,7 +51,7 @@ def read_misplaced(spark: SparkSession, data_dir: str, table: str) -> DataFrame
     """The files that `read_input` passes over in a download folder; None if it reads no folder."""
     if Files(spark).exists(input_path(data_dir, table)) or not has_input(spark, data_dir, table):
         return None
-    return misplaced_files(spark, _stem(data_dir, table), table)
+    return misplaced(read_files(spark, _stem(data_dir, table)), table)
 
 
 def read_aliases(spark: SparkSession, data_dir: str) -> dict[str, str]:

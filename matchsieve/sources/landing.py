@@ -1,73 +1,105 @@
 """Downloads that lie in a folder as plain files, read into the shape of the input tables.
 
-What a file was fetched for is told by its path, and when by its modification time. Its id is a
-hash of both, so it stays the same from run to run and changes when the file is fetched again.
+What a file was fetched for is told by its path, and when by its modification time. Unless its name
+gives an id, that is a hash of both: it stays the same from run to run, and changes when the file
+is fetched again. A filter on what the path tells leaves all other files unopened.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchsieve.errors import MissingTableError
+from matchsieve.operators.frames import local_frame, materialize
 from matchsieve.sources.files import Files
 from matchsieve.sources.manifests import ROLLOVER_MONTH
 
-_LEAGUE_PATH = r"/(\d\d)\d\d/([^/]+)\.csv\z"
-_BOARD_PATH = r"/(\d{4})-?(\d\d)-?(\d\d)[^/]*\.json\z"
+_LEAGUE_PATH = r"^(\d\d)(\d\d)/([^/]+)\.csv\z"
+_BOARD_PATH = r"(?:^|/)(\d{4})-?(\d\d)-?(\d\d)(?:/(-?\d+)|[^/]*)\.json\z"
+
+
+def _part(pattern: str, group: int) -> str:
+    return f"regexp_extract(file_path, r'{pattern}', {group})"
+
+
+_FIRST_YEAR, _SECOND_YEAR = (f"try_cast({_part(_LEAGUE_PATH, n)} AS int)" for n in (1, 2))
 _BOARD_DAY = "try_cast(concat_ws('-', {}) AS date)".format(
-    ", ".join(f"regexp_extract(path, r'{_BOARD_PATH}', {group})" for group in (1, 2, 3))
+    ", ".join(_part(_BOARD_PATH, group) for group in (1, 2, 3))
 )
 _WELL_PLACED = {
-    "league_files": f"path RLIKE r'{_LEAGUE_PATH}'",
+    "league_files": f"({_FIRST_YEAR} + 1) % 100 = {_SECOND_YEAR}",
     "cup_scoreboards": f"{_BOARD_DAY} IS NOT NULL",
 }
 
 
 def read_league_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files `<season code>/<league code>.csv` under `folder`, as rows of `league_files`."""
-    year = f"2000 + int(regexp_extract(path, r'{_LEAGUE_PATH}', 1))"
-    return _landed(spark, folder, "league_files").selectExpr(
+    """The league downloads under `folder`, as rows of `league_files`."""
+    return league_downloads(read_files(spark, folder))
+
+
+def read_cup_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The scoreboards under `folder`, as rows of `cup_scoreboards`."""
+    return cup_boards(read_files(spark, folder)).drop("file_path")
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file under `folder` as a row, with its relative `file_path` and its `text`.
+
+    Text that is not UTF-8 is taken to be Latin-1. Spark lists empty files but gives them no row,
+    so they are added from its listing, without a time.
+    """
+    files = Files(spark)
+    if not files.exists(folder):
+        raise MissingTableError(f"No downloads found at {folder}")
+    start = len(files.absolute(folder).rstrip("/")) + 2
+
+    def relative(uri: str) -> str:
+        from_root = f"regexp_replace({uri}, '^[^:/]+:(//[^/]*)?', '')"
+        return f"substr(url_decode(replace({from_root}, '+', '%2B')), {start}) AS file_path"
+
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    filled = scan.selectExpr(
+        relative("_metadata.file_path"),
+        "modificationTime AS fetched_at",
+        "coalesce(try_validate_utf8(string(content)), decode(content, 'ISO-8859-1')) AS text",
+    )
+    listed = local_frame(spark, zip(scan.inputFiles()), "uri string").selectExpr(relative("uri"))
+    empty = materialize(listed.join(filled.select("file_path"), "file_path", "left_anti"))
+    every = filled.union(empty.selectExpr("file_path", "timestamp(NULL)", "''"))
+    return every.selectExpr("*", "xxhash64(file_path, fetched_at) AS id")
+
+
+def league_downloads(files: DataFrame) -> DataFrame:
+    """Those of `files` that lie at `<season code>/<league code>.csv`, such as `2425/AB1.csv`."""
+    return files.where(_WELL_PLACED["league_files"]).selectExpr(
         "id AS file_id",
-        f"regexp_extract(path, r'{_LEAGUE_PATH}', 2) AS league_code",
-        f"{_season(year)} AS season",
+        f"{_part(_LEAGUE_PATH, 3)} AS league_code",
+        f"{_season(f'2000 + {_FIRST_YEAR}')} AS season",
         "fetched_at",
         "text AS csv_text",
     )
 
 
-def read_cup_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON files under `folder` whose names start with a date, as rows of `cup_scoreboards`."""
-    dated = _landed(spark, folder, "cup_scoreboards").selectExpr("*", f"{_BOARD_DAY} AS match_day")
+def cup_boards(files: DataFrame) -> DataFrame:
+    """Those of `files` that lie at `<day>/<board id>.json`, or whose name starts with their day.
+
+    A board id is a number that no other board in the folder has.
+    """
+    dated = files.where(_WELL_PLACED["cup_scoreboards"]).selectExpr("*", f"{_BOARD_DAY} match_day")
     year = f"year(match_day) - int(month(match_day) < {ROLLOVER_MONTH})"
     return dated.selectExpr(
-        "id AS board_id",
+        f"coalesce(try_cast({_part(_BOARD_PATH, 4)} AS bigint), id) AS board_id",
         f"{_season(year)} AS season",
         "match_day",
         "fetched_at",
         "200 AS http_status",
         "text AS json_text",
+        "file_path",
     )
 
 
-def misplaced_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The files in the `folder` of `table` whose path does not say what they were fetched for."""
-    misplaced = _files(spark, folder).where(f"NOT ({_WELL_PLACED[table]})")
-    return misplaced.selectExpr("path", "modificationTime AS fetched_at", "'odd_path' AS reason")
-
-
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    if not Files(spark).exists(folder):
-        raise MissingTableError(f"No downloads found at {folder}")
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-
-
-def _landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Each well-placed file as one row. Text that is not UTF-8 is taken to be Latin-1."""
-    files = _files(spark, folder).where(_WELL_PLACED[table])
-    return files.selectExpr(
-        "path",
-        "xxhash64(path, modificationTime) AS id",
-        "modificationTime AS fetched_at",
-        "coalesce(try_validate_utf8(string(content)), decode(content, 'ISO-8859-1')) AS text",
-    )
+def misplaced(files: DataFrame, table: str) -> DataFrame:
+    """Those of the `files` of `table` whose path does not say what they were fetched for."""
+    odd = files.where(f"({_WELL_PLACED[table]}) IS NOT TRUE")
+    return odd.selectExpr("file_path AS path", "fetched_at", "'odd_path' AS reason")
 
 
 def _season(start_year: str) -> str:

@@ -12,6 +12,12 @@ ROLLOVER_MONTH = 7
 FIRST_LEAGUE_YEAR = 2014
 FIRST_CUP_YEAR = 2015
 
+# Where the download of a league and season lies in its folder, such as `2425/AB1.csv`.
+LEAGUE_FILE_PATH = "concat(substr(season, 3, 2), right(season, 2), '/', league_code, '.csv')"
+
+# Nearly all cup matches are played from Monday to Thursday.
+QUICK_DAY = "weekday(match_day) <= 3"
+
 
 @dataclass(frozen=True)
 class Season:
@@ -41,28 +47,36 @@ def last_seasons(run_date: date, count: int, first_year: int) -> list[Season]:
     return [Season(year) for year in range(max(first_year, current - count + 1), current + 1)]
 
 
-def league_manifest(
-    leagues: DataFrame, downloads: DataFrame, run_date: date, seasons: int
-) -> DataFrame:
-    """One row per league and season to fetch, with its downloads so far, usable or not."""
+def is_cup_day(run_date: date, seasons: int) -> str:
+    """Whether `match_day` is a cup day of the last `seasons` that has come by `run_date`."""
+    spans = (season.cup_days for season in last_seasons(run_date, seasons, FIRST_CUP_YEAR))
+    within = [f"match_day BETWEEN DATE '{a}' AND DATE '{min(b, run_date)}'" for a, b in spans]
+    return f"({' OR '.join(within) or 'false'})"
+
+
+def needed_league_files(leagues: DataFrame, run_date: date, seasons: int) -> DataFrame:
+    """One row per league and season to fetch, with the path of its file."""
     wanted = last_seasons(run_date, seasons, FIRST_LEAGUE_YEAR)
     pairs = ", ".join(f"'{season.label}', '{season.code}'" for season in wanted)
     needed = leagues.selectExpr(
         "*", f"explode(cast(map({pairs}) AS map<string, string>)) AS (season, season_code)"
     )
+    path = f"{LEAGUE_FILE_PATH} AS file_path"
+    return needed.selectExpr("league_code", "season", "season_code", "league_name", path)
+
+
+def league_manifest(
+    leagues: DataFrame, downloads: DataFrame, run_date: date, seasons: int
+) -> DataFrame:
+    """One row per league and season to fetch, with its downloads so far, usable or not."""
+    needed = needed_league_files(leagues, run_date, seasons)
     landed = summarise(
         downloads.groupBy("league_code", "season"),
         downloads="count(*)",
         last_fetched_at="max(fetched_at)",
     )
     return needed.join(landed, ["league_code", "season"], "left").selectExpr(
-        "league_code",
-        "season",
-        "season_code",
-        "league_name",
-        "concat(season_code, '/', league_code, '.csv') AS file_path",
-        "coalesce(downloads, 0) AS downloads",
-        "last_fetched_at",
+        *needed.columns, "coalesce(downloads, 0) AS downloads", "last_fetched_at"
     )
 
 
@@ -81,7 +95,7 @@ def cup_manifest(boards: DataFrame, run_date: date, seasons: int) -> DataFrame:
     return needed.join(landed, "match_day", "left").selectExpr(
         "match_day",
         "season",
-        "weekday(match_day) <= 3 AS quick_mode",
+        f"{QUICK_DAY} AS quick_mode",
         "coalesce(boards, 0) AS boards",
         "coalesce(answered, 0) AS answered_boards",
     )
