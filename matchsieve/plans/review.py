@@ -2,14 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchsieve.jobs import scoring
+from matchsieve.jobs import publishing, scoring
 from matchsieve.jobs.relational import load_integrity_scores
 from matchsieve.plans import stages
 from matchsieve.reports import alerts, details, search
+from matchsieve.schemas import MATCH_KEY, SCORES
 from matchsieve.sources.inputs import read_input
 from matchsieve.sources.warehouse import Warehouse
 
 
+def train_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, score and publish; per match, its verdict and what each published table holds."""
+    warehouse = Warehouse(spark)
+    _league_scores(warehouse, data_dir)
+    labels = read_input(spark, data_dir, "display_labels")
+    publishing.publish_scores(warehouse, read_input(spark, data_dir, "match_lookups"), labels)
+    return publishing.published_matches(warehouse, labels).select(
+        *("row_id", "league_name", *MATCH_KEY, *SCORES, *details.BANDS, "level_caption"),
+        *("alert_reasons", "answered_requests", "in_scores_table", "notifications"),
+    )
+
+
 def trained_match_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each detail request, the league model's score, its severity bands and the flag count."""
     scores, matches = _league_scores(Warehouse(spark), data_dir)

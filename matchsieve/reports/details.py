@@ -10,7 +10,7 @@ from matchsieve.operators.frames import derive, materialize, present, text_map
 from matchsieve.operators.joins import look_up, narrowed_to
 from matchsieve.operators.ordering import first_per_key
 from matchsieve.reports.scores import add_level_labels
-from matchsieve.schemas import MATCH_KEY, RESULT, SIDES, MatchKeys, score_identity
+from matchsieve.schemas import MATCH_KEY, RESULT, SCORES, SIDES, MatchKeys, score_identity
 
 # The key figures of a match, each with the test that makes it stand out.
 HIGHLIGHTS = {
@@ -23,6 +23,11 @@ HIGHLIGHTS = {
     "total_flags": ">= 2",
 }
 
+BANDS = {
+    f"{model}_band": " + ".join(f"int({model}_score >= {low})" for low in SEVERITY_BANDS)
+    for model in ("iso", "rf", "lr")
+}
+
 _FACTS = (
     *RESULT,
     "ht_result",
@@ -81,12 +86,8 @@ def match_details(
     """
     key = list(MATCH_KEY)
     output = present(scores, ["output_id"])
-    bands = {
-        f"{model}_band": " + ".join(f"int({model}_score >= {low})" for low in SEVERITY_BANDS)
-        for model in ("iso", "rf", "lr")
-    }
-    first_scores = derive(first_per_key(scores, key, score_identity(scores)), bands)
-    verdicts = first_scores.select(*key, *output, "integrity_score", "alert_level", *bands)
+    first_scores = derive(first_per_key(scores, key, score_identity(scores)), BANDS)
+    verdicts = first_scores.select(*key, *output, "integrity_score", "alert_level", *BANDS)
     flags = matches.select(*key, *MatchKeys.of(matches).ordinal, "total_flags")
 
     found = _answer(requests, [verdicts, flags], "left")
@@ -96,11 +97,32 @@ def match_details(
         "integrity_score",
         "alert_level",
         "caption AS level_caption",
-        *bands,
+        *BANDS,
         *flags.columns[len(key) :],
     )
 
 
+def explain_scores(scores: DataFrame, matches: DataFrame, display_labels: DataFrame) -> DataFrame:
+    """The scores of one run on processed `matches`, with bands, flag reasons and key figures."""
+    ordinal = list(MatchKeys.of(matches).ordinal)
+    figures = present(matches, HIGHLIGHTS)
+    standing_out = ", ".join(f"if({name} {HIGHLIGHTS[name]}, '{name}', NULL)" for name in figures)
+    reasons = flag_reasons(matches, display_labels).selectExpr(
+        *ordinal,
+        *("flag_names", "captions", "explanations", *figures),
+        f"array_compact(array({standing_out})) AS highlighted",
+    )
+    verdicts = derive(add_level_labels(scores, display_labels), BANDS).selectExpr(
+        *ordinal, "league_name", *MATCH_KEY, *SCORES, *BANDS, "caption AS level_caption"
+    )
+    return verdicts.join(reasons, ordinal)
+
+
+def answer_requests(requests: DataFrame, explained: DataFrame) -> DataFrame:
+    """One row per request with the `explained` score of its match, or nulls if there is none."""
+    return _answer(requests, [explained], "left")
+
+
 def _answer(requests: DataFrame, per_match: list[DataFrame], how: str = "inner") -> DataFrame:
     """Each request once, with what the tables that have one row per match say about it."""
     distinct = materialize(requests.select("request_id", *MATCH_KEY).distinct())
