@@ -8,7 +8,7 @@ from datetime import date
 from matchsieve import commands
 from matchsieve.config import ALERT_LEVELS
 from matchsieve.errors import MatchsieveError
-from matchsieve.jobs import runs, scoring, tables
+from matchsieve.jobs import folders, runs, scoring, tables
 from matchsieve.reports.search import SORT_COLUMNS
 from matchsieve.session import build_session
 from matchsieve.sources.warehouse import Warehouse
@@ -55,6 +55,12 @@ def _parser() -> ArgumentParser:
         add("all", commands.ingest_and_process, runs.FULL_RUN_SEASONS),
     ):
         added.add_argument("--league", action="append", help="a code or name; may be repeated")
+    league_folder = add("league-folder", commands.ingest_league_folder, folders.DEFAULT_SEASONS)
+    league_folder.add_argument("--code", action="append", help="a league code; may be repeated")
+    cup_folder = add("cup-folder", commands.ingest_cup_folder, folders.DEFAULT_SEASONS)
+    cup_folder.add_argument("--mode", choices=folders.CUP_MODES, default="quick")
+    for added in (league_folder, cup_folder):
+        added.add_argument("folder", help="where the downloaded files lie")
     add("process", commands.process)
     stored = add("process-history", commands.process_history).add_mutually_exclusive_group()
     for word, table in {"refreshed": tables.RAW_HISTORY, "merged": tables.CLEAN_HISTORY}.items():
@@ -73,6 +79,8 @@ def _parser() -> ArgumentParser:
     add("dashboard", commands.dashboard)
     add("refresh", commands.refresh)
     add("merge", commands.merge)
+    add("rescore", commands.rescore)
+    add("publish", commands.publish)
     add("audit", commands.audit)
     add("load-tables", commands.load_tables).add_argument(
         "--own-scores", action="store_true", help="load the league model's, not the outside ones"
@@ -86,15 +94,17 @@ def _parser() -> ArgumentParser:
 
     search.add_argument("--league", action="append", help="a league name; may be repeated")
     search.add_argument("--level", action="append", choices=ALERT_LEVELS, help="may be repeated")
-    search.add_argument("--team", help="a regular expression to be found in either team")
-    search.add_argument("--page", type=int, default=1)
+    browse_cup = add("browse-cup", commands.browse_cup)
+    for added in (search, browse_cup):
+        added.add_argument("--team", help="a regular expression to be found in either team")
+        added.add_argument("--page", type=int, default=1)
     search.add_argument("--sort", choices=SORT_COLUMNS, default="match_date")
     search.add_argument("--ascending", action="store_true", help="show the lowest values first")
 
     export = add("export", commands.export)
     for added in (export, add("unused", commands.unused)):
         added.add_argument("--table", default=tables.LEAGUE_SCORES, help="the warehouse table")
-    for added in (search, export):
+    for added in (search, browse_cup, export):
         added.add_argument("--season", action="append", help="such as 2024-2025; may be repeated")
 
     stream = add("stream", commands.stream)

@@ -7,7 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchsieve.jobs import history, relational, reporting, runs, scoring, tables
+from matchsieve.jobs import (
+    folders,
+    history,
+    publishing,
+    relational,
+    reporting,
+    rescoring,
+    runs,
+    scoring,
+    tables,
+)
 from matchsieve.jobs.process import process_league_history
 from matchsieve.jobs.resume import Run
 from matchsieve.operators.ensemble import add_scores
@@ -16,7 +26,7 @@ from matchsieve.operators.frames import derive, local_frame
 from matchsieve.operators.processing import process_matches
 from matchsieve.reports import details, flags, scores
 from matchsieve.reports.constraints import audit_constraints
-from matchsieve.reports.search import Search, search_pages
+from matchsieve.reports.search import Search, cup_pages, search_pages
 from matchsieve.schemas import MatchKeys
 from matchsieve.sources.csv_exchange import write_csv
 from matchsieve.sources.inputs import has_input, read_aliases, read_input
@@ -42,6 +52,21 @@ def ingest(warehouse: Warehouse, options: Namespace) -> None:
     _load("ingest", warehouse, options)
 
 
+def ingest_league_folder(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Load the raw league table from a folder of CSV files, and show what each of them gave."""
+    aliases = read_aliases(warehouse.spark, options.data)
+    leagues = _input(warehouse, options, "leagues")
+    chosen = (options.date, options.seasons, options.code or ())
+    load = folders.ingest_league_folder(warehouse, options.folder, aliases, leagues, *chosen)
+    return load.report.orderBy("league_code", "season")
+
+
+def ingest_cup_folder(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Load the raw cup table from a folder of JSON files, and show the matches per season."""
+    chosen = (options.date, options.seasons, options.mode)
+    return folders.ingest_cup_folder(warehouse, options.folder, *chosen).report.orderBy("season")
+
+
 def process(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Clean and flag the raw tables."""
     return runs.ingest_and_process(warehouse, options.data, options.date, "process")
@@ -107,6 +132,18 @@ def search(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return page.drop("search_id").orderBy("place")
 
 
+def browse_cup(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Show one page of the cup matches with round, venue and crowd, newest first."""
+    wanted = Search(seasons=options.season, team_search=options.team, page_no=options.page)
+    return cup_pages(warehouse.read(tables.RAW_CUP), [wanted]).drop("search_id").orderBy("place")
+
+
+def publish(warehouse: Warehouse, options: Namespace) -> None:
+    """Write match details, notifications and the relational scores from the stored scores."""
+    inputs = (_input(warehouse, options, table) for table in ("match_lookups", "display_labels"))
+    publishing.publish_scores(warehouse, *inputs)
+
+
 def show_match(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Show a scored league match with its severity bands, statistics and both teams' form."""
     asked = [(0, options.day, options.home, options.away)]
@@ -150,11 +187,19 @@ def refresh(warehouse: Warehouse, options: Namespace) -> None:
 
 def merge(warehouse: Warehouse, options: Namespace) -> None:
     """Merge new and corrected matches into the clean history."""
-    if not warehouse.exists(tables.CLEAN_HISTORY):
-        history.store_clean_history(warehouse, _input(warehouse, options, "league_matches"))
+    _start_clean_history(warehouse, options)
     history.merge_matches(warehouse, history.incoming_matches(*_downloads(warehouse, options)))
 
 
+def rescore(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Merge the downloads into the clean history, process it and score it with the saved model."""
+    _start_clean_history(warehouse, options)
+    leagues = _input(warehouse, options, "leagues")
+    merged = rescoring.merge_and_rescore(warehouse, *_downloads(warehouse, options), leagues)
+    kinds = ["merge_action", "alert_level"]
+    return merged.groupBy(kinds).count().orderBy(kinds)
+
+
 def audit(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Count the stored rows that break a constraint of the relational tables."""
     rows = _input(warehouse, options, "league_matches")
@@ -179,6 +224,11 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
     _start_stream(warehouse, options).awaitTermination()
 
 
+def _start_clean_history(warehouse: Warehouse, options: Namespace) -> None:
+    if not warehouse.exists(tables.CLEAN_HISTORY):
+        history.store_clean_history(warehouse, _input(warehouse, options, "league_matches"))
+
+
 def _start_stream(warehouse: Warehouse, options: Namespace) -> StreamingQuery:
     spark, interval = warehouse.spark, options.interval
     arrivals = read_arrivals(spark, options.landing, STREAMS[options.live_table])
