@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from matchsieve.jobs import tables
 from matchsieve.jobs.relational import load_integrity_scores
 from matchsieve.operators.frames import derive, summarise
+from matchsieve.operators.relational import require_match_ids
 from matchsieve.reports.alerts import notifications
 from matchsieve.reports.details import answer_requests, explain_scores
 from matchsieve.session import side_by_side
@@ -15,9 +16,11 @@ def publish_scores(warehouse: Warehouse, requests: DataFrame, display_labels: Da
     """Write the answers to detail `requests`, the notifications and the relational scores table.
 
     All come from the stored scores of the league history, so this can run any time after training
-    or scoring, and fails without them. Each table is replaced, so a second run adds no rows.
+    or scoring. Without such scores it fails before it writes anything. Each table is replaced, so
+    a second run adds no rows.
     """
     scores, matches = _stored(warehouse)
+    require_match_ids(matches)
     explained = explain_scores(scores, matches, display_labels)
     side_by_side(
         warehouse.spark,

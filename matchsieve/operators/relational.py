@@ -131,10 +131,15 @@ def match_stats_rows(matches: DataFrame) -> DataFrame:
     return _declared(counted, MATCH_STATS_SCHEMA)
 
 
-def pair_scores(scores: DataFrame, processed: DataFrame) -> DataFrame:
-    """Each score with the `match_id` and `alert_reasons` of its match, null if it has none."""
+def require_match_ids(processed: DataFrame) -> None:
+    """Fail unless the `processed` matches are those that the relational tables know by id."""
     if not has(processed, "row_id"):
         raise UnusableInputError("Only scores of the stored league history have a match id")
+
+
+def pair_scores(scores: DataFrame, processed: DataFrame) -> DataFrame:
+    """Each score with the `match_id` and `alert_reasons` of its match, null if it has none."""
+    require_match_ids(processed)
     reasons = accepted(processed).selectExpr(
         *MATCH_KEY, "match_id", f"to_json({raised_flags(processed)}) AS alert_reasons"
     )

@@ -12,7 +12,7 @@ from matchsieve.sources.csv_exchange import read_csv
 from matchsieve.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.laws import assert_score_laws
-from tests.made_up import HEADER, download, write
+from tests.made_up import HEADER, board, download, event, write
 
 
 def run(warehouse, data_dir, *arguments) -> int:
@@ -88,6 +88,26 @@ def test_downloads_at_an_odd_path_are_quarantined(warehouse, tmp_path):
     assert sorted(Path(file.path).name for file in misplaced) == ["L2.csv", "L3.txt"]
 
 
+def test_folders_can_be_loaded_and_the_cup_browsed(warehouse, tmp_path, capsys):
+    write(tmp_path / "leagues.parquet", "leagues", [])
+    final = event("e1", "2023-09-22T19:00Z", venue={"fullName": "Elm Park"})
+    files = {
+        "csv/2324/L1.csv": f"{HEADER}\nD,1/2/24,A,B,1,0,H",
+        "json/20230922/1.json": board(1, final)["json_text"],
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(text)
+
+    for shown, command in {
+        "loaded": ["league-folder", str(tmp_path / "csv"), "--code", "L1"],
+        "thorough": ["cup-folder", str(tmp_path / "json"), "--mode", "thorough"],
+        "Elm Park": ["browse-cup", "--team", "home", "--season", "2023-2024"],
+    }.items():
+        assert run(warehouse, str(tmp_path), *command) == 0
+        assert shown in capsys.readouterr().out
+
+
 def test_what_if_stores_its_scores(trained, small_tables):
     assert run(trained, small_tables, "what-if") == 0
     assert_score_laws(trained.read(tables.WHAT_IF_SCORES).toPandas())
@@ -119,6 +139,18 @@ def test_the_relational_tables_refer_only_to_loaded_matches(trained, small_table
     assert trained.read(tables.INTEGRITY_SCORES).count() == trained.read(tables.MATCHES).count()
 
 
+def test_only_scores_with_match_ids_are_published(spark, trained, small_tables, tmp_path, capsys):
+    unmerged = shutil.ignore_patterns("history")
+    warehouse = Warehouse(spark, shutil.copytree(trained.root, tmp_path / "copy", ignore=unmerged))
+    assert run(warehouse, small_tables, "publish") == 0
+    published = warehouse.version(tables.MATCH_DETAILS)
+
+    assert run(warehouse, small_tables, "rescore") == 0
+    assert "inserted" in capsys.readouterr().out
+    assert run(warehouse, small_tables, "publish") == 1
+    assert published and warehouse.version(tables.MATCH_DETAILS) == published
+
+
 def test_a_stream_catches_up_and_stops(warehouse, small_tables, tmp_path_factory):
     landing = str(tmp_path_factory.mktemp("landing"))
     shutil.copy(Path(small_tables) / "model_outputs.parquet", landing)
