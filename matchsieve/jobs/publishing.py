@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from matchsieve.jobs import tables
 from matchsieve.jobs.relational import load_integrity_scores
 from matchsieve.operators.frames import derive, summarise
+from matchsieve.operators.joins import never_broadcast
 from matchsieve.operators.relational import require_match_ids
 from matchsieve.reports.alerts import notifications
 from matchsieve.reports.details import answer_requests, explain_scores
@@ -35,12 +36,13 @@ def published_matches(warehouse: Warehouse, display_labels: DataFrame) -> DataFr
     answers = warehouse.read(tables.MATCH_DETAILS).groupBy("row_id")
     notices = warehouse.read(tables.NOTIFICATIONS).groupBy("row_id")
     loaded = warehouse.read(tables.INTEGRITY_SCORES)
-    found = (
-        explain_scores(*_stored(warehouse), display_labels)
-        .join(summarise(answers, answered_requests="count(*)"), "row_id", "left")
-        .join(loaded.selectExpr("match_id AS row_id", "true AS in_scores_table"), "row_id", "left")
-        .join(summarise(notices, notifications="count(*)"), "row_id", "left")
-    )
+    found = explain_scores(*_stored(warehouse), display_labels)
+    for published in (
+        summarise(answers, answered_requests="count(*)"),
+        loaded.selectExpr("match_id AS row_id", "true AS in_scores_table"),
+        summarise(notices, notifications="count(*)"),
+    ):
+        found = found.join(never_broadcast(published), "row_id", "left")
     counted = found.fillna({"answered_requests": 0, "in_scores_table": False, "notifications": 0})
     return derive(counted, alert_reasons="to_json(flag_names)")
 

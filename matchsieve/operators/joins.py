@@ -58,6 +58,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _is_small(rows) else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark `rows` for a shuffled join, because both sides of it grow with the history.
+
+    Spark judges a few columns of a stored table by their share of its compressed files. By that
+    measure millions of rows can seem small enough to gather on the driver.
+    """
+    return rows.hint("merge")
+
+
 def narrowed_to(tables: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]:
     """Prepare large `tables` for a join on the checkpointed `keys`.
 

@@ -13,7 +13,7 @@ from matchsieve.operators.cleaning import complete_matches, drop_repeats
 from matchsieve.operators.flags import raised_flags
 from matchsieve.operators.form import team_records
 from matchsieve.operators.frames import derive, has
-from matchsieve.operators.joins import look_up
+from matchsieve.operators.joins import look_up, never_broadcast
 from matchsieve.operators.ordering import first_per_key
 from matchsieve.schemas import (
     BOOKMAKERS,
@@ -145,7 +145,7 @@ def pair_scores(scores: DataFrame, processed: DataFrame) -> DataFrame:
     )
     identity = score_identity(scores)
     verdicts = scores.select(*MATCH_KEY, *identity, "scored_at", "integrity_score", "alert_level")
-    return look_up(verdicts, [reasons], MATCH_KEY, identity, "left")
+    return look_up(verdicts, [never_broadcast(reasons)], MATCH_KEY, identity, "left")
 
 
 def integrity_score_rows(paired_scores: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from matchsieve.config import DEFAULT_FLAG_RULES, FLAGS, SEVERITY_BANDS
 from matchsieve.functions.numbers import double
 from matchsieve.operators.flags import raised_flags
 from matchsieve.operators.frames import derive, materialize, present, text_map
-from matchsieve.operators.joins import look_up, narrowed_to
+from matchsieve.operators.joins import look_up, narrowed_to, never_broadcast
 from matchsieve.operators.ordering import first_per_key
 from matchsieve.reports.scores import add_level_labels
 from matchsieve.schemas import MATCH_KEY, RESULT, SCORES, SIDES, MatchKeys, score_identity
@@ -115,7 +115,7 @@ def explain_scores(scores: DataFrame, matches: DataFrame, display_labels: DataFr
     verdicts = derive(add_level_labels(scores, display_labels), BANDS).selectExpr(
         *ordinal, "league_name", *MATCH_KEY, *SCORES, *BANDS, "caption AS level_caption"
     )
-    return verdicts.join(reasons, ordinal)
+    return verdicts.join(never_broadcast(reasons), ordinal)
 
 
 def answer_requests(requests: DataFrame, explained: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """What follows a training run: publishing its scores, and scoring the history after a merge."""
 
 import json
+import re
 
 import numpy as np
 import pytest
@@ -8,12 +9,15 @@ import pytest
 from matchsieve.errors import MissingModelError, MissingTableError
 from matchsieve.jobs import history, publishing, rescoring, scoring, tables
 from matchsieve.models.registry import saved_version
+from matchsieve.operators.frames import derive
+from matchsieve.operators.processing import process_history
+from matchsieve.operators.relational import pair_scores
 from matchsieve.plans import sql, stages
 from matchsieve.schemas import MATCH_KEY, SCORES
 from matchsieve.sources.headers import STANDARD_ALIASES
 from matchsieve.sources.inputs import read_aliases, read_input
 from matchsieve.sources.warehouse import Warehouse
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, plan_of, rows_of, run_sql
 from tests.laws import assert_score_laws
 from tests.made_up import HEADER, download, frame, match
 
@@ -59,6 +63,24 @@ def test_all_published_tables_show_the_stored_scores(spark, trained, small_table
     assert (matches.alert_reasons.map(json.loads).map(len) == matches.total_flags).all()
 
 
+def test_publishing_gathers_no_table_of_matches_on_the_driver(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    warehouse = Warehouse(session, str(tmp_path))
+    stored = frame(session, "league_matches", [match(1, 1, "A", "B"), match(2, 2, "C", "D")])
+    matches = warehouse.replace(tables.PROCESSED_LEAGUE, process_history(stored))
+    verdict = dict.fromkeys(SCORES, "90D") | {"alert_level": "'high_alert'"}
+    scores = derive(matches, verdict, league_name="league_code", scored_at="landed_at")
+    scores = warehouse.replace(tables.LEAGUE_SCORES, scores)
+    requests, labels = (frame(session, name, []) for name in ("match_lookups", "display_labels"))
+    publishing.publish_scores(warehouse, requests, labels)
+
+    for joined in (publishing.published_matches(warehouse, labels), pair_scores(scores, matches)):
+        broadcast_by = re.findall(r"BroadcastHashJoin.*\nLeft keys \S+ \[(\w+)", plan_of(joined))
+        assert set(broadcast_by) <= {"alert_level"}
+        assert joined.count() == 2
+
+
 def test_a_merge_scores_every_match_and_can_be_repeated(spark, trained, small_tables):
     features = list(scoring.LEAGUE_MODEL.features)
     before = trained.read(tables.PROCESSED_LEAGUE).select("row_id", *features)
