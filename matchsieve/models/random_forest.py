@@ -1,4 +1,7 @@
-"""MLlib's random forest, fitted on the whole train side with balanced class weights.
+"""A random forest, fitted on the whole train side with balanced class weights.
+
+MLlib keeps a draw per match and tree, and takes every match down every tree once per level. A long
+history is therefore counted first, and the same kind of forest is grown from the counts.
 
 The trees regress on the 0/1 label. That picks the same splits as the Gini impurity, and a leaf's
 mean is its probability. MLlib's classification trees would merge neighbouring leaves that favour
@@ -14,9 +17,11 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 
 from matchsieve.functions.numbers import double
+from matchsieve.models.counted_forest import CountedForest, bin_cuts, count_cells
 from matchsieve.models.examples import Examples
 from matchsieve.models.training_set import MLLIB_COLUMNS, lay_out, with_vector
 from matchsieve.operators.frames import derive, local_frame
+from matchsieve.sources.files import Files
 
 _BINS = 64
 
@@ -29,55 +34,85 @@ _WEIGHT_STEP = 2**-12
 
 _USUAL_TASKS = 8
 
+# Up to this many matches, MLlib's draws and node ids per match and tree fit in memory.
+SHORT_HISTORY_ROWS = 100_000
+
+# As many cells as one task can hold. Features that fill more are left to MLlib.
+MAX_CELLS = 1_000_000
+
+_COUNTED_TREES = "counted_trees"
+
 
 @dataclass(frozen=True)
 class RandomForest:
     """A fitted forest that tells suspicious matches from normal ones."""
 
-    model: RandomForestRegressionModel
+    model: RandomForestRegressionModel | CountedForest
 
     @staticmethod
     def fit(examples: Examples) -> RandomForest:
-        """Grow the trees on the train side."""
-        settings = examples.settings
-        forest = RandomForestRegressor(
-            numTrees=settings.forest_trees,
-            maxDepth=settings.forest_depth,
-            minInstancesPerNode=settings.forest_min_leaf,
-            featureSubsetStrategy="sqrt",
-            bootstrap=False,
-            subsamplingRate=_SHARE_PER_TREE,
-            maxBins=_BINS,
-            cacheNodeIds=True,
-            checkpointInterval=-1,
-            seed=settings.seed,
-            **MLLIB_COLUMNS,
-        )
+        """Grow the trees on the train side: from counts, if it is long and they are far fewer."""
         step = double(_WEIGHT_STEP)
         weighted = derive(examples.train_side(), weight=f"rint(class_weight / {step}) * {step}")
-        return RandomForest(forest.fit(lay_out(weighted, examples.identity, _USUAL_TASKS)))
+        if examples.train_rows > SHORT_HISTORY_ROWS:
+            cuts = bin_cuts(weighted, _BINS)
+            cells = count_cells(weighted, cuts)
+            if cells.count() <= min(MAX_CELLS, examples.train_rows // 2):
+                counted = CountedForest.fit(cells, cuts, _SHARE_PER_TREE, examples.settings)
+                return RandomForest(counted)
+        return RandomForest(_fit_on_rows(weighted, examples))
 
     @staticmethod
     def load(path: str) -> RandomForest:
         """The forest saved at `path`."""
+        spark, counted = SparkSession.active(), f"{path}/{_COUNTED_TREES}"
+        if Files(spark).exists(counted):
+            return RandomForest(CountedForest.from_frame(spark.read.parquet(counted)))
         return RandomForest(RandomForestRegressionModel.load(path))
 
     def save(self, path: str) -> None:
         """Write the forest to a new folder."""
-        self.model.save(path)
+        if isinstance(self.model, CountedForest):
+            trees = SparkSession.active().createDataFrame(self.model.trees)
+            trees.write.parquet(f"{path}/{_COUNTED_TREES}")
+        else:
+            self.model.save(path)
 
     def add_probability(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of label 1 for each row's `FEATURE_ARRAY`."""
+        if isinstance(self.model, CountedForest):
+            return rows.withColumn(name, self.model.probability())
         predicted = self.model.transform(with_vector(rows))
         probability = predicted[MLLIB_COLUMNS["predictionCol"]]
         return predicted.select(*rows.columns, probability.alias(name))
 
     def importances(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
         """Each feature's share of the impurity decrease, and its `place` by that share."""
-        shares = dict(zip(features, self.model.featureImportances.toArray().tolist(), strict=True))
+        counted = isinstance(self.model, CountedForest)
+        found = self.model.importances() if counted else self.model.featureImportances.toArray()
+        shares = dict(zip(features, found.tolist(), strict=True))
         ranked = sorted(shares, key=lambda feature: (-shares[feature], feature))
         return local_frame(
             spark,
             [(feature, shares[feature], place) for place, feature in enumerate(ranked, start=1)],
             "feature string, importance double, place int",
         )
+
+
+def _fit_on_rows(weighted: DataFrame, examples: Examples) -> RandomForestRegressionModel:
+    settings = examples.settings
+    forest = RandomForestRegressor(
+        numTrees=settings.forest_trees,
+        maxDepth=settings.forest_depth,
+        minInstancesPerNode=settings.forest_min_leaf,
+        featureSubsetStrategy="sqrt",
+        bootstrap=False,
+        subsamplingRate=_SHARE_PER_TREE,
+        maxBins=_BINS,
+        # Node ids that fall out of memory are computed again through all earlier levels.
+        cacheNodeIds=examples.train_rows <= SHORT_HISTORY_ROWS,
+        checkpointInterval=-1,
+        seed=settings.seed,
+        **MLLIB_COLUMNS,
+    )
+    return forest.fit(lay_out(weighted, examples.identity, _USUAL_TASKS))

@@ -14,6 +14,7 @@ from matchsieve.models.regression import Regression
 from matchsieve.models.scaling import Scaling
 from matchsieve.models.split import Split
 from matchsieve.operators.frames import materialize, use_all_cores
+from matchsieve.operators.joins import never_broadcast
 from matchsieve.plans import stages
 from matchsieve.schemas import MATCH_KEY, RESULT, SCORES
 from matchsieve.sources.inputs import read_input
@@ -92,7 +93,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = scoring.train_and_score(warehouse)
     trained = materialize(trained.selectExpr("row_id", "integrity_score AS trained_score"))
     rescored = scoring.score_with_saved_model(warehouse)
-    return rescored.select("row_id", *MATCH_KEY, *SCORES).join(trained, "row_id")
+    return rescored.select("row_id", *MATCH_KEY, *SCORES).join(never_broadcast(trained), "row_id")
 
 
 def cup_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
