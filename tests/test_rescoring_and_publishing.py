@@ -107,6 +107,19 @@ def test_a_merge_scores_every_match_and_can_be_repeated(spark, trained, small_ta
     assert saved_version(trained, "league") == model
 
 
+def test_rescoring_gathers_no_table_of_matches_on_the_driver(spark, trained):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    warehouse = Warehouse(session, trained.root)
+    stored = frame(session, "league_matches", [match(1, 1, "A", "B")])
+    history.store_clean_history(warehouse, stored)
+    downloads = frame(session, "league_files", [download(1, HEADER, "D,1/3/24,C,D,1,0,H")])
+
+    merged = rescoring.merge_and_rescore(warehouse, downloads, STANDARD_ALIASES)
+    assert not re.search(r"BroadcastHashJoin.*\nLeft keys \S+ \[file_id", plan_of(merged))
+    assert merged.count() == 2
+
+
 def test_merged_matches_keep_the_features_of_the_rows_as_delivered(spark, warehouse):
     stored = [match(1, 1, "A", "B") | {"ft_result": " h", "ht_result": "H"}]
     history.store_clean_history(warehouse, frame(spark, "league_matches", stored))
