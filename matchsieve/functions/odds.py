@@ -2,16 +2,20 @@
 
 from collections.abc import Sequence
 
-from matchsieve.functions.numbers import finite, finite_or_zero, indicator, is_finite
+from matchsieve.functions.numbers import finite, finite_or_zero, is_finite
 
 # Probabilities closer than this count as equal when the favourite is chosen.
 _TIE_TOLERANCE = "1e-12"
 
 
 def mean_price(prices: Sequence[str]) -> str:
-    """The mean of the finite `prices`, null if there is none."""
+    """The mean of the finite `prices`, null if there is none.
+
+    Spark does not fuse a projection that holds a lambda with its neighbours. Fused, the price
+    features make one generated method that is too large for the JVM to compile.
+    """
     summed = " + ".join(map(finite_or_zero, prices))
-    counted = " + ".join(indicator(is_finite(price)) for price in prices)
+    counted = f"size(filter(array({', '.join(prices)}), price -> {is_finite('price')}))"
     return f"try_divide({summed}, {counted})"
 
 

@@ -7,6 +7,7 @@ work per tree then depends on the number of cells, which levels off as the histo
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from matchsieve.config import ModelSettings
 from matchsieve.models import counted_trees, isolation_trees
 from matchsieve.models.counted_trees import grow_tree, to_cells
-from matchsieve.models.isolation_trees import mean_path_lengths
+from matchsieve.models.isolation_trees import mean_path_lengths, point_blocks
 from matchsieve.models.scaling import FEATURE_ARRAY
 from matchsieve.operators.distribution import frequency_table
 from matchsieve.operators.frames import derive, materialize, summarise
@@ -112,12 +113,12 @@ class CountedForest:
         cuts = [np.array(its_cuts) for its_cuts in self.trees["cuts"][0].as_py()]
 
         @F.arrow_udf("double")
-        def probability(batch: pa.Array) -> pa.Array:
-            cells = to_cells(batch.flatten().to_numpy().reshape(-1, len(cuts)), cuts)
-            distinct, places = np.unique(cells, return_inverse=True)
-            bins = distinct.view(np.uint8).reshape(-1, len(cuts)).astype(float)
-            # These leaves hold a probability where those of an isolation tree hold a path length.
-            return pa.array(mean_path_lengths(bins, *arrays)[places])
+        def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for points in point_blocks(batches):
+                distinct, places = np.unique(to_cells(points, cuts), return_inverse=True)
+                bins = distinct.view(np.uint8).reshape(-1, len(cuts))
+                # These leaves hold a probability where an isolation tree's hold a path length.
+                yield pa.array(mean_path_lengths(bins, *arrays)[places])
 
         return probability(FEATURE_ARRAY)
 

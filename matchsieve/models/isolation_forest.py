@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,12 @@ from pyspark.sql import functions as F
 from matchsieve.config import DEFAULT_MODEL_SETTINGS, ModelSettings
 from matchsieve.functions.numbers import double
 from matchsieve.models import isolation_trees
-from matchsieve.models.isolation_trees import expected_path_length, grow_tree, mean_path_lengths
+from matchsieve.models.isolation_trees import (
+    expected_path_length,
+    grow_tree,
+    mean_path_lengths,
+    point_blocks,
+)
 from matchsieve.models.scaling import FEATURE_ARRAY
 from matchsieve.operators.distribution import exact_quantile
 from matchsieve.operators.frames import derive
@@ -71,9 +77,9 @@ class IsolationForest:
         usual_path = expected_path_length(self.trees["sample_size"][0].as_py()) or 1.0
 
         @F.arrow_udf("double")
-        def anomaly_score(batch: pa.Array) -> pa.Array:
-            points = batch.flatten().to_numpy().reshape(len(batch), -1)
-            return pa.array(np.exp2(-mean_path_lengths(points, *arrays) / usual_path))
+        def anomaly_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for points in point_blocks(batches):
+                yield pa.array(np.exp2(-mean_path_lengths(points, *arrays) / usual_path))
 
         return anomaly_score(FEATURE_ARRAY)
 

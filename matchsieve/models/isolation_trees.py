@@ -5,7 +5,13 @@ A tree is stored as a complete binary tree: node 1 is the root, and node `i` has
 long and a whole batch of points can descend a tree together.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
+
+# The more points descend the trees together, the more of them share a path.
+BLOCK_ROWS = 150_000
 
 
 def expected_path_length(size: int) -> float:
@@ -44,16 +50,49 @@ def grow_tree(
 def mean_path_lengths(
     points: np.ndarray, features: np.ndarray, thresholds: np.ndarray, path_lengths: np.ndarray
 ) -> np.ndarray:
-    """Each point's path length averaged over the trees, which are the rows of the other arrays."""
+    """Each point's path length averaged over the trees, which are the rows of the other arrays.
+
+    Most features are flags or small counts. Sorted by those, the points form runs that a tree does
+    not cut, and only the first point of each run has to descend it.
+    """
     trees, leaves = features.shape
-    count = len(points)
-    by_feature, rows = points.T.ravel(), np.arange(count)
+    count, width = points.shape
+    finest = np.argmax([len(np.unique(column)) for column in points[:: count // 1024 + 1].T])
+    others = [column for feature, column in enumerate(points.T) if feature != finest]
+    order = np.lexsort([points[:, finest], *others])
+    points = points[order]
+    begins_group = np.ones(count, bool)
+    begins_group[1:] = np.delete(points[1:] != points[:-1], finest, axis=1).any(axis=1)
+    values, ranks = np.unique(points[:, finest], return_inverse=True)
+
     summed = np.zeros(count)
     for tree in range(trees):
-        feature_starts = features[tree].astype(np.intp) * count
-        nodes = np.ones(count, dtype=np.intp)
+        cuts = np.union1d(thresholds[tree][features[tree] == finest], np.inf)
+        bins = np.searchsorted(cuts, values).take(ranks)
+        begins_run = begins_group.copy()
+        begins_run[1:] |= bins[1:] != bins[:-1]
+        starts = np.flatnonzero(begins_run)
+
+        firsts, offsets = points.take(starts, axis=0), np.arange(len(starts)) * width
+        tested, nodes = features[tree].astype(np.intp), np.ones(len(starts), np.intp)
         for _ in range(leaves.bit_length() - 1):
-            values = by_feature.take(feature_starts.take(nodes) + rows)
-            nodes = 2 * nodes + (values > thresholds[tree].take(nodes))
-        summed += path_lengths[tree].take(nodes - leaves)
-    return summed / trees
+            goes_right = firsts.take(offsets + tested.take(nodes)) > thresholds[tree].take(nodes)
+            nodes = 2 * nodes + goes_right
+        summed += path_lengths[tree].take(nodes - leaves).repeat(np.diff(starts, append=count))
+
+    means = np.empty(count)
+    means[order] = summed / trees
+    return means
+
+
+def point_blocks(batches: Iterable[pa.Array]) -> Iterator[np.ndarray]:
+    """The feature arrays of consecutive `batches`, as matrices of about `BLOCK_ROWS` rows."""
+    held, count = [], 0
+    for batch in filter(len, batches):
+        held.append(batch.flatten().to_numpy().reshape(len(batch), -1))
+        count += len(batch)
+        if count >= BLOCK_ROWS:
+            yield np.concatenate(held)
+            held, count = [], 0
+    if held:
+        yield np.concatenate(held)
