@@ -50,7 +50,7 @@ def train_and_score(
 ) -> DataFrame:
     """Train on the processed table, replace the saved model and the scores, and log the run."""
     matches = _needed(warehouse.read(spec.matches_table), [*spec.features, *LABEL_INPUTS])
-    training = train(matches, spec.features, spec.settings)
+    training = train(matches, spec.features, spec.settings, _described(matches))
     scored, _ = side_by_side(
         warehouse.spark, training.scores, lambda: save_model(warehouse, spec.prefix, training.model)
     )

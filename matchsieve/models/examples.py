@@ -62,3 +62,7 @@ class Examples:
     def train_side(self) -> DataFrame:
         """The rows that classifiers may learn from."""
         return self.rows.where("side = 'train'")
+
+    def test_side(self) -> DataFrame:
+        """The rows that are held out to judge the classifiers."""
+        return self.rows.where("side = 'test'")
