@@ -4,6 +4,7 @@ RAW_LEAGUE = "raw/league_matches"
 RAW_CUP = "raw/cup_matches"
 PROCESSED_LEAGUE = "processed/league_matches"
 PROCESSED_CUP = "processed/cup_matches"
+MODEL_INPUTS = "processed/model_inputs"
 
 RAW_HISTORY = "history/raw_matches"
 CLEAN_HISTORY = "history/clean_matches"

@@ -14,7 +14,7 @@ from matchsieve.models.registry import save_model
 from matchsieve.operators.cleaning import clean_matches
 from matchsieve.operators.ensemble import add_scores
 from matchsieve.operators.features import add_league_features, add_league_name
-from matchsieve.operators.frames import materialize, present
+from matchsieve.operators.frames import present
 from matchsieve.operators.processing import process_matches
 from matchsieve.schemas import MATCH_KEY, OUTCOMES, RESULT
 from matchsieve.sources import cup_json
@@ -81,9 +81,14 @@ def outside_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_inputs(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
-    """What labels are made of, and further `columns` of the processed matches, checkpointed."""
+    """What labels are made of, and further `columns` of the processed matches, stored.
+
+    Training reads them a dozen times, mostly for a column or two. A checkpoint would have to
+    decode every whole row each time.
+    """
     matches = processed_league(spark, data_dir)
-    return materialize(matches.select(present(matches, ["row_id", *LABEL_INPUTS, *columns])))
+    inputs = matches.select(present(matches, ["row_id", *LABEL_INPUTS, *columns]))
+    return Warehouse(spark).replace(tables.MODEL_INPUTS, inputs)
 
 
 def league_training(spark: SparkSession, data_dir: str) -> Training:
