@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from matchsieve.functions.numbers import finite, finite_or_zero, is_finite
+from matchsieve.functions.numbers import finite, finite_or_zero, indicator, is_finite
 
 # Probabilities closer than this count as equal when the favourite is chosen.
 _TIE_TOLERANCE = "1e-12"
@@ -12,10 +12,12 @@ def mean_price(prices: Sequence[str]) -> str:
     """The mean of the finite `prices`, null if there is none.
 
     Spark does not fuse a projection that holds a lambda with its neighbours. Fused, the price
-    features make one generated method that is too large for the JVM to compile.
+    features make one generated method that is too large for the JVM to compile. A lambda is
+    interpreted, though, so only the first price goes through one.
     """
     summed = " + ".join(map(finite_or_zero, prices))
-    counted = f"size(filter(array({', '.join(prices)}), price -> {is_finite('price')}))"
+    first_is_finite = f"exists(array({prices[0]}), price -> {is_finite('price')})"
+    counted = " + ".join(map(indicator, [first_is_finite, *map(is_finite, prices[1:])]))
     return f"try_divide({summed}, {counted})"
 
 

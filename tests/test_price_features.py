@@ -1,7 +1,11 @@
 """The price features in a session with Spark's default settings."""
 
+import re
+
+from matchsieve.functions.odds import mean_price
 from matchsieve.operators.features import add_odds_consensus
 from matchsieve.schemas import OUTCOMES, PRICE_SOURCES
+from tests.compare import plan_of, rows_of
 
 
 def test_mean_prices_are_not_fused_into_one_generated_method(spark, capsys):
@@ -18,3 +22,11 @@ def test_mean_prices_are_not_fused_into_one_generated_method(spark, capsys):
     [step] = [line for line in capsys.readouterr().out.splitlines() if "avg_odds_home" in line]
     assert step.startswith("Project"), "a fused step starts with an asterisk"
     assert means.first().avg_odds_home == 3
+
+
+def test_only_one_price_of_a_mean_is_interpreted(spark):
+    quotes = [(None, 2.0, 4.0), (float("nan"), 5.0, None), (1.0, float("inf"), 3.0), (None,) * 3]
+    rows = spark.createDataFrame(quotes, "a double, b double, c double")
+    means = rows.selectExpr(f"{mean_price(rows.columns)} AS mean")
+    assert rows_of(means) == [(3,), (5,), (2,), (None,)]
+    assert re.search(r"array\(a#\d+\), lambdafunction", plan_of(means))
