@@ -42,8 +42,7 @@ class IntegrityModel:
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Replace `FEATURE_ARRAY` by the probabilities of both classifiers, checkpointed."""
-        rows = self.forest.add_probability(rows, "rf_proba")
-        return materialize(self.regression.add_probability(rows, "lr_proba").drop(FEATURE_ARRAY))
+        return _classify(rows, self.forest, self.regression)
 
     def _outputs(self, matches: DataFrame) -> DataFrame:
         rows = self.scaling.add_feature_array(use_all_cores(matches))
@@ -63,7 +62,7 @@ class Training:
     @cached_property
     def outputs(self) -> DataFrame:
         """The examples of both sides with the three raw model outputs."""
-        return self.model.classify(self.isolated)
+        return self.anomalies if self.scores_wanted else self.model.classify(self.isolated)
 
     @cached_property
     def holdout_quality(self) -> DataFrame:
@@ -123,32 +122,37 @@ def train(
     """Fit the three models side by side on stored or checkpointed processed matches.
 
     A caller that will ask for all scores names the `scored_columns` that it wants beside them, and
-    spares the matches a second pass through the isolation forest. Otherwise just one number per
+    the matches then go through all three models in one pass. Otherwise just one number per
     match is checkpointed, and only the hold-out side is classified to judge the models.
     """
     examples = Examples.prepare(matches, features, settings)
     kept = [*(scored_columns or matches.drop("label").columns), *examples.identity]
     rows = examples.rows.select(present(examples.rows, [*kept, "label", "side", FEATURE_ARRAY]))
 
-    def isolate() -> tuple[IsolationForest, DataFrame, DataFrame, AnomalyRange]:
+    def isolate() -> tuple[IsolationForest, DataFrame, DataFrame | None]:
         isolation = IsolationForest.fit(rows, examples.identity, settings)
         isolated = _add_iso_raw(use_all_cores(rows, *examples.identity), isolation)
-        if scored_columns:
-            isolated = anomalies = materialize(isolated)
-        else:
-            anomalies = materialize(isolated.select("iso_raw"))
-        return isolation, isolated, anomalies, AnomalyRange.of(anomalies)
+        anomalies = None if scored_columns else materialize(isolated.select("iso_raw"))
+        return isolation, isolated, anomalies
 
-    forest, regression, (isolation, isolated, anomalies, anomaly_range), cards = side_by_side(
+    forest, regression, (isolation, isolated, anomalies), cards = side_by_side(
         matches.sparkSession,
         lambda: RandomForest.fit(examples),
         lambda: Regression.fit(examples),
         isolate,
         lambda: Spread.of(matches, "total_cards"),
     )
+    if scored_columns:
+        anomalies = _classify(isolated, forest, regression)
+    anomaly_range = AnomalyRange.of(anomalies)
     model = IntegrityModel(examples.scaling, isolation, forest, regression, cards, anomaly_range)
     return Training(model, examples, isolated, anomalies, scores_wanted=bool(scored_columns))
 
 
+def _classify(rows: DataFrame, forest: RandomForest, regression: Regression) -> DataFrame:
+    rows = forest.add_probability(rows, "rf_proba")
+    return materialize(regression.add_probability(rows, "lr_proba").drop(FEATURE_ARRAY))
+
+
 def _add_iso_raw(rows: DataFrame, isolation: IsolationForest) -> DataFrame:
     return rows.withColumn("iso_raw", -isolation.anomaly_score())

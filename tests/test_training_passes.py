@@ -1,4 +1,4 @@
-"""What a training run computes and keeps when nobody asks for the scores of all matches."""
+"""What a training run computes and keeps, with and without the scores of all matches."""
 
 from dataclasses import replace
 
@@ -32,3 +32,15 @@ def test_judging_a_model_classifies_only_the_hold_out_side(spark, monkeypatch):
     assert_same_rows(quality, rows_of(scored.holdout_quality))
     assert_same_rows(judged.metrics().items(), scored.metrics().items())
     assert_same_rows(*(rows_of(run.scores().select("row_id", *SCORES)) for run in (judged, scored)))
+
+
+def test_scoring_all_matches_keeps_them_once_and_without_features(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(
+        integrity, "materialize", lambda rows: kept.append(rows.columns) or materialize(rows)
+    )
+    matches = spark.range(400).selectExpr("id AS row_id", "id % 4 AS total_flags")
+    settings = replace(DEFAULT_MODEL_SETTINGS, forest_trees=8, isolation_trees=8)
+
+    assert integrity.train(matches, ["total_flags"], settings, ["row_id"]).scores().count() == 400
+    assert kept == [["row_id", "label", "side", "iso_raw", "rf_proba", "lr_proba"]]
