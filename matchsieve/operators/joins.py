@@ -84,12 +84,18 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 def narrowed_to(tables: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]:
     """Prepare large `tables` for a join on the checkpointed `keys`.
 
-    If the keys are few enough to broadcast, rows without one are dropped where they lie instead of
-    being shuffled. Otherwise the tables stay as they are.
+    Rows without one of the keys are dropped where they lie instead of being shuffled: all of them
+    if the keys are few enough to broadcast, and otherwise those that a sieve can rule out.
     """
-    if not is_small(keys):
-        return list(tables)
-    return [table.join(F.broadcast(keys), keys.columns, "left_semi") for table in tables]
+    key = keys.columns
+    if is_small(keys):
+        return [table.join(F.broadcast(keys), key, "left_semi") for table in tables]
+    hashes = materialize(keys.selectExpr(f"{group_hash(key)} AS hash"))
+    # Equal values of different types have different hashes.
+    return [
+        sift(table, key, hashes)[0] if table.select(key).dtypes == keys.dtypes else table
+        for table in tables
+    ]
 
 
 def sift(rows: DataFrame, key: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -81,16 +81,17 @@ def match_details(
 ) -> DataFrame:
     """One row per request: the match's first score with its severity bands, and its flag count.
 
-    Scores are reduced to one per match before the join, so a match that is both asked for and
-    scored very often does not multiply.
+    The scores that may be asked for are reduced to one per match before the join, so a match that
+    is both asked for and scored very often does not multiply.
     """
     key = list(MATCH_KEY)
+    distinct, (scores, matches) = _asked_for(requests, [scores, matches])
     output = present(scores, ["output_id"])
     first_scores = derive(first_per_key(scores, key, score_identity(scores)), BANDS)
     verdicts = first_scores.select(*key, *output, "integrity_score", "alert_level", *BANDS)
     flags = matches.select(*key, *MatchKeys.of(matches).ordinal, "total_flags")
 
-    found = _answer(requests, [verdicts, flags], "left")
+    found = look_up(distinct, [verdicts, flags], key, ["request_id"], "left")
     return add_level_labels(found, display_labels).selectExpr(
         "request_id",
         *output,
@@ -125,6 +126,10 @@ def answer_requests(requests: DataFrame, explained: DataFrame) -> DataFrame:
 
 def _answer(requests: DataFrame, per_match: list[DataFrame], how: str = "inner") -> DataFrame:
     """Each request once, with what the tables that have one row per match say about it."""
+    return look_up(*_asked_for(requests, per_match), MATCH_KEY, ["request_id"], how)
+
+
+def _asked_for(requests: DataFrame, tables: list[DataFrame]) -> tuple[DataFrame, list[DataFrame]]:
+    """Each request once, and those rows of `tables` whose match one of them may ask for."""
     distinct = materialize(requests.select("request_id", *MATCH_KEY).distinct())
-    asked_for = narrowed_to(per_match, distinct.select(*MATCH_KEY))
-    return look_up(distinct, asked_for, MATCH_KEY, ["request_id"], how)
+    return distinct, narrowed_to(tables, distinct.select(*MATCH_KEY))
