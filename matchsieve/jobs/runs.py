@@ -14,7 +14,7 @@ from matchsieve.jobs import ingest, scoring, tables
 from matchsieve.jobs.process import Processed, process_raw_table
 from matchsieve.jobs.resume import Run
 from matchsieve.models.registry import saved_version
-from matchsieve.operators.frames import has, local_frame, union_all
+from matchsieve.operators.frames import has, local_frame, scan_tasks, union_all
 from matchsieve.reports.coverage import as_competition
 from matchsieve.reports.flags import top_flagged
 from matchsieve.schemas import MATCH_KEY, RESULT
@@ -45,13 +45,19 @@ class Downloads:
     seasons: int
     leagues: Sequence[str] = ()
 
-    def read(self, warehouse: Warehouse, table: str, first_year: int) -> DataFrame:
-        """The wanted seasons of the input `table`. Files at an odd path are quarantined."""
+    def read(self, warehouse: Warehouse, table: str, identity: str, first_year: int) -> DataFrame:
+        """The wanted seasons of the input `table`. Files at an odd path are quarantined.
+
+        Downloads are stored as they arrive, so the last seasons lie together in a few parts of the
+        table. They are dealt out by `identity`, or those few tasks would parse them all.
+        """
         misplaced = read_misplaced(warehouse.spark, self.data_dir, table)
         if misplaced is not None:
             ingest.quarantine_misplaced(warehouse, table, misplaced)
         wanted = [season.label for season in last_seasons(self.run_date, self.seasons, first_year)]
-        return read_input(warehouse.spark, self.data_dir, table).where(F.col("season").isin(wanted))
+        stored = read_input(warehouse.spark, self.data_dir, table)
+        tasks = max(scan_tasks(stored), warehouse.spark.sparkContext.defaultParallelism)
+        return stored.where(F.col("season").isin(wanted)).repartition(tasks, identity)
 
 
 @dataclass(frozen=True)
@@ -68,7 +74,7 @@ class _Source:
 
 def _ingest_leagues(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
     spark = warehouse.spark
-    files = downloads.read(warehouse, "league_files", FIRST_LEAGUE_YEAR)
+    files = downloads.read(warehouse, "league_files", "file_id", FIRST_LEAGUE_YEAR)
     leagues = read_input(spark, downloads.data_dir, "leagues")
     if downloads.leagues:
         wanted = local_frame(spark, zip(downloads.leagues), "league string")
@@ -78,7 +84,7 @@ def _ingest_leagues(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
 
 
 def _ingest_cup(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
-    boards = downloads.read(warehouse, "cup_scoreboards", FIRST_CUP_YEAR)
+    boards = downloads.read(warehouse, "cup_scoreboards", "board_id", FIRST_CUP_YEAR)
     return ingest.ingest_cup(warehouse, boards)
 
 
