@@ -35,12 +35,14 @@ _TREE_SCHEMA = (
 )
 
 
-def bin_cuts(rows: DataFrame, bins: int) -> list[np.ndarray]:
+def bin_cuts(rows: DataFrame, bins: int, matches: str = "1") -> list[np.ndarray]:
     """Per feature of `FEATURE_ARRAY`, the cuts between up to `bins` bins of about equal `weight`.
 
     A feature with no more values than that has a bin for each. Cuts lie midway between two values.
+    A row stands for as many matches as the SQL expression `matches` says.
     """
-    values = rows.selectExpr("weight", f"posexplode({FEATURE_ARRAY}) AS (series, value)")
+    weighted = derive(rows, weight=f"weight * {matches}")
+    values = weighted.selectExpr("weight", f"posexplode({FEATURE_ARRAY}) AS (series, value)")
     table = frequency_table(values, "weight")
     sizes = [size for _, size in sorted(table.groupBy("series").count().collect())]
     has_few = f"array({', '.join(str(size <= bins) for size in sizes)})[series]"
@@ -51,7 +53,7 @@ def bin_cuts(rows: DataFrame, bins: int) -> list[np.ndarray]:
     return [highs[:-1] / 2 + lows[1:] / 2 for lows, highs in of_features]
 
 
-def count_cells(rows: DataFrame, cuts: list[np.ndarray]) -> DataFrame:
+def count_cells(rows: DataFrame, cuts: list[np.ndarray], matches: str = "1") -> DataFrame:
     """One row per `cell` and `label`, with its `weight` per match and its `count`, checkpointed."""
 
     @F.arrow_udf("binary")
@@ -59,7 +61,8 @@ def count_cells(rows: DataFrame, cuts: list[np.ndarray]) -> DataFrame:
         cells = to_cells(batch.flatten().to_numpy().reshape(-1, len(cuts)), cuts)
         return pa.array(cells.tolist(), pa.binary())
 
-    return materialize(rows.groupBy(cell(FEATURE_ARRAY).alias("cell"), "label", "weight").count())
+    by_cell = rows.groupBy(cell(FEATURE_ARRAY).alias("cell"), "label", "weight")
+    return materialize(summarise(by_cell, count=f"sum({matches})"))
 
 
 @dataclass(frozen=True)

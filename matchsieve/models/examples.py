@@ -9,17 +9,23 @@ from pyspark.sql import DataFrame
 
 from matchsieve.config import DEFAULT_LABEL_RULES, DEFAULT_MODEL_SETTINGS, LabelRules, ModelSettings
 from matchsieve.models.labels import add_labels
-from matchsieve.models.scaling import Scaling
+from matchsieve.models.scaling import FEATURE_ARRAY, Scaling
 from matchsieve.models.split import Split
+from matchsieve.operators.frames import derive, materialize
 from matchsieve.schemas import MatchKeys
 from matchsieve.session import side_by_side
 
 
 @dataclass(frozen=True)
 class Examples:
-    """The matches with their feature array, label, side and class weight."""
+    """The matches with their feature array, label, side and class weight.
+
+    `alike` has one row for all matches that agree in those four, with their `count`. Most features
+    take few values, so it grows more slowly than the matches. It is checkpointed.
+    """
 
     rows: DataFrame
+    alike: DataFrame
     identity: tuple[str, ...]
     scaling: Scaling
     split: Split
@@ -42,7 +48,8 @@ class Examples:
         split = Split.draw(labelled, identity, settings)
         split.require_both_labels()
         rows = scaling.add_feature_array(split.add_sides(labelled))
-        return Examples(rows, identity, scaling, split, settings)
+        alike = materialize(_count_alike(rows, len(scaling.features)))
+        return Examples(rows, alike, identity, scaling, split, settings)
 
     @property
     def train_rows(self) -> int:
@@ -63,6 +70,18 @@ class Examples:
         """The rows that classifiers may learn from."""
         return self.rows.where("side = 'train'")
 
+    def counted_train_side(self) -> DataFrame:
+        """The train side as rows of `alike`."""
+        return self.alike.where("side = 'train'")
+
     def test_side(self) -> DataFrame:
         """The rows that are held out to judge the classifiers."""
         return self.rows.where("side = 'test'")
+
+
+def _count_alike(rows: DataFrame, width: int) -> DataFrame:
+    """The features are grouped one by one, since grouping by an array of doubles is interpreted."""
+    features = {f"_feature{index}": f"{FEATURE_ARRAY}[{index}]" for index in range(width)}
+    kind = ("label", "side", "class_weight")
+    counted = derive(rows, features).groupBy(*features, *kind).count()
+    return counted.selectExpr(f"array({', '.join(features)}) AS {FEATURE_ARRAY}", *kind, "count")

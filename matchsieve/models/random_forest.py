@@ -52,15 +52,14 @@ class RandomForest:
     @staticmethod
     def fit(examples: Examples) -> RandomForest:
         """Grow the trees on the train side: from counts, if it is long and they are far fewer."""
-        step = double(_WEIGHT_STEP)
-        weighted = derive(examples.train_side(), weight=f"rint(class_weight / {step}) * {step}")
         if examples.train_rows > SHORT_HISTORY_ROWS:
-            cuts = bin_cuts(weighted, _BINS)
-            cells = count_cells(weighted, cuts)
+            alike = _weighted(examples.counted_train_side())
+            cuts = bin_cuts(alike, _BINS, matches="count")
+            cells = count_cells(alike, cuts, matches="count")
             if cells.count() <= min(MAX_CELLS, examples.train_rows // 2):
                 counted = CountedForest.fit(cells, cuts, _SHARE_PER_TREE, examples.settings)
                 return RandomForest(counted)
-        return RandomForest(_fit_on_rows(weighted, examples))
+        return RandomForest(_fit_on_rows(_weighted(examples.train_side()), examples))
 
     @staticmethod
     def load(path: str) -> RandomForest:
@@ -99,6 +98,11 @@ class RandomForest:
         )
 
 
+def _weighted(rows: DataFrame) -> DataFrame:
+    step = double(_WEIGHT_STEP)
+    return derive(rows, weight=f"rint(class_weight / {step}) * {step}")
+
+
 def _fit_on_rows(weighted: DataFrame, examples: Examples) -> RandomForestRegressionModel:
     settings = examples.settings
     forest = RandomForestRegressor(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from matchsieve.functions.numbers import double
 from matchsieve.models.examples import Examples
 from matchsieve.models.scaling import FEATURE_ARRAY
-from matchsieve.models.training_set import MLLIB_COLUMNS, count_alike, lay_out
+from matchsieve.models.training_set import MLLIB_COLUMNS, lay_out
 from matchsieve.operators.frames import derive
 
 _TOLERANCE = 1e-10
@@ -37,7 +37,7 @@ class Regression:
             tol=_TOLERANCE,
             **MLLIB_COLUMNS,
         )
-        merged = derive(count_alike(examples.train_side()), weight="count * class_weight")
+        merged = derive(examples.counted_train_side(), weight="count * class_weight")
         model = classifier.fit(lay_out(merged, [FEATURE_ARRAY, "label"], _USUAL_TASKS))
         return Regression(model.intercept, model.coefficients.toArray().tolist())
 

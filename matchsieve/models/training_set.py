@@ -20,14 +20,6 @@ _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 100_000
 
 
-def count_alike(rows: DataFrame) -> DataFrame:
-    """One row per distinct `FEATURE_ARRAY` and `label`, with its `class_weight` and `count`.
-
-    Most features take few values, so these rows grow far more slowly than the matches.
-    """
-    return rows.groupBy(FEATURE_ARRAY, "label", "class_weight").count()
-
-
 def with_vector(rows: DataFrame) -> DataFrame:
     """Add `FEATURE_ARRAY` as the vector column that MLlib reads."""
     return rows.withColumn(MLLIB_COLUMNS["featuresCol"], array_to_vector(rows[FEATURE_ARRAY]))
@@ -42,4 +34,6 @@ def lay_out(rows: DataFrame, key: Sequence[str], usual_tasks: int) -> DataFrame:
     rows = materialize(rows.select(present(rows, [*key, FEATURE_ARRAY, "label", "weight"])))
     count = rows.count()
     tasks = max(min(count // _MIN_ROWS_PER_TASK + 1, usual_tasks), count // _MAX_ROWS_PER_TASK)
-    return with_vector(rows.repartition(tasks, *key).sortWithinPartitions(*key))
+    # Arrays are slow to compare. Their first number settles most comparisons in the same way.
+    lead = [rows[FEATURE_ARRAY][0]] if key[0] == FEATURE_ARRAY else []
+    return with_vector(rows.repartition(tasks, *key).sortWithinPartitions(*lead, *key))
