@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from matchsieve.jobs import tables
 from matchsieve.operators import relational
-from matchsieve.operators.frames import materialize
+from matchsieve.operators.frames import derive, materialize
 from matchsieve.schemas import LEAGUE_PRICES, MATCH_KEY, MATCH_STATS, score_identity
 from matchsieve.session import side_by_side
 from matchsieve.sources.warehouse import Warehouse
@@ -45,7 +45,9 @@ def load_integrity_scores(
     warehouse: Warehouse, scores: DataFrame, processed: DataFrame
 ) -> DataFrame:
     """Load each match's latest score and its reasons; scores without a match are quarantined."""
-    paired = materialize(relational.pair_scores(scores, processed))
+    # Only the quarantine shows date and teams, so they are not kept for the other scores.
+    if_orphaned = {column: f"if(match_id IS NULL, {column}, NULL)" for column in MATCH_KEY}
+    paired = materialize(derive(relational.pair_scores(scores, processed), if_orphaned))
     orphans = paired.where("match_id IS NULL").selectExpr(
         *score_identity(scores), *MATCH_KEY, "'no_such_match' AS reason"
     )

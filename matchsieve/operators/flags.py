@@ -62,6 +62,18 @@ def raised_flags(matches: DataFrame) -> str:
     return f"array_compact(array({names}))"
 
 
+def flag_bits(matches: DataFrame) -> str:
+    """A match's raised flags as one int, with a bit for each of `FLAGS`."""
+    bits = (f"if({flag} = 1, {1 << FLAGS.index(flag)}, 0)" for flag in present(matches, FLAGS))
+    return " + ".join(["0", *bits])
+
+
+def flags_as_json(bits: str) -> str:
+    """The names of the flags in a match's `flag_bits`, as a JSON array without spaces."""
+    names = (f"""if(bit_get({bits}, {i}) = 1, '"{flag}"', NULL)""" for i, flag in enumerate(FLAGS))
+    return f"concat('[', concat_ws(',', {', '.join(names)}), ']')"
+
+
 def flag_cards_by_referee(matches: DataFrame, rules: FlagRules = DEFAULT_FLAG_RULES) -> DataFrame:
     """Compare each match's cards with those of its own referee instead of all matches.
 

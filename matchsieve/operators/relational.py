@@ -10,11 +10,12 @@ from matchsieve.functions.numbers import finite, non_negative
 from matchsieve.functions.odds import movement
 from matchsieve.functions.text import is_result, result_letter
 from matchsieve.operators.cleaning import complete_matches, drop_repeats
-from matchsieve.operators.flags import raised_flags
+from matchsieve.operators.flags import flag_bits, flags_as_json
 from matchsieve.operators.form import team_records
 from matchsieve.operators.frames import derive, has
 from matchsieve.operators.joins import look_up, never_broadcast
-from matchsieve.operators.ordering import first_per_key
+from matchsieve.operators.ordering import first_per_key_in_place
+from matchsieve.operators.slices import group_hash
 from matchsieve.schemas import (
     BOOKMAKERS,
     CLOSING_SOURCE,
@@ -25,6 +26,7 @@ from matchsieve.schemas import (
     OPENING_SOURCE,
     OUTCOMES,
     RESULT,
+    TEAMS,
     score_identity,
     typed,
 )
@@ -138,27 +140,35 @@ def require_match_ids(processed: DataFrame) -> None:
 
 
 def pair_scores(scores: DataFrame, processed: DataFrame) -> DataFrame:
-    """Each score with the `match_id` and `alert_reasons` of its match, null if it has none."""
+    """Each score with the `match_id` and `flag_bits` of its match, null if it has none.
+
+    Many matches share a date. A hash leads the key, so that the join need not sort those by name.
+    """
     require_match_ids(processed)
     reasons = accepted(processed).selectExpr(
-        *MATCH_KEY, "match_id", f"to_json({raised_flags(processed)}) AS alert_reasons"
+        *MATCH_KEY, "match_id", f"{flag_bits(processed)} AS flag_bits"
     )
     identity = score_identity(scores)
     verdicts = scores.select(*MATCH_KEY, *identity, "scored_at", "integrity_score", "alert_level")
-    return look_up(verdicts, [never_broadcast(reasons)], MATCH_KEY, identity, "left")
+    teams = group_hash([f"string({team})" for team in TEAMS])
+    verdicts, reasons = (derive(side, _teams=teams) for side in (verdicts, reasons))
+    paired = look_up(verdicts, [never_broadcast(reasons)], ["_teams", *MATCH_KEY], identity, "left")
+    return paired.drop("_teams")
 
 
 def integrity_score_rows(paired_scores: DataFrame) -> DataFrame:
     """The scores table: the latest score of each match, not yet reviewed.
 
-    Only the scores of an outside model have an `output_id`.
+    Only the scores of an outside model have an `output_id`. A match's only score stays where it
+    lies, for which `paired_scores` is read three times, so it should be stored or checkpointed.
     """
     matched = paired_scores.where("match_id IS NOT NULL")
     latest_first = [f"{column} DESC" for column in ("scored_at", *score_identity(matched))]
-    latest = first_per_key(matched, ["match_id"], latest_first)
+    latest = first_per_key_in_place(matched, ["match_id"], latest_first)
     output_id = "output_id" if has(latest, "output_id") else "bigint(NULL)"
     rows = derive(latest, dict.fromkeys(_SUB_SCORES, "0D"), output_id=output_id, reviewed="false")
-    return _declared(rows, INTEGRITY_SCORES_SCHEMA)
+    explained = derive(rows, alert_reasons=flags_as_json("flag_bits"))
+    return _declared(explained, INTEGRITY_SCORES_SCHEMA)
 
 
 def team_form_rows(matches: DataFrame) -> DataFrame:
