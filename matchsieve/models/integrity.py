@@ -12,14 +12,17 @@ from matchsieve.config import DEFAULT_MODEL_SETTINGS, ENSEMBLE_WEIGHTS, ModelSet
 from matchsieve.models.evaluation import classifier_quality
 from matchsieve.models.examples import Examples
 from matchsieve.models.isolation_forest import IsolationForest, mark_anomalies
-from matchsieve.models.random_forest import RandomForest
+from matchsieve.models.random_forest import SHORT_HISTORY_ROWS, RandomForest
 from matchsieve.models.regression import Regression
 from matchsieve.models.scaling import FEATURE_ARRAY, Scaling
 from matchsieve.operators.distribution import Spread
 from matchsieve.operators.ensemble import AnomalyRange, add_scores
-from matchsieve.operators.frames import materialize, present, use_all_cores
+from matchsieve.operators.frames import has, materialize, present, use_all_cores
 from matchsieve.session import side_by_side
 
+# For how many matches an anomaly output stands, where that can be more than one.
+_MATCHES = "_matches"
+
 
 @dataclass(frozen=True)
 class IntegrityModel:
@@ -109,8 +112,10 @@ class Training:
         return metrics
 
     def _count_anomalies(self) -> int:
-        marked = mark_anomalies(self.anomalies, "-iso_raw", self.examples.settings.contamination)
-        return marked.where("is_anomaly").count()
+        matches = _MATCHES if has(self.anomalies, _MATCHES) else "1"
+        contamination = self.examples.settings.contamination
+        marked = mark_anomalies(self.anomalies, "-iso_raw", contamination, matches)
+        return marked.where("is_anomaly").selectExpr(f"sum({matches})").first()[0] or 0
 
 
 def train(
@@ -122,8 +127,8 @@ def train(
     """Fit the three models side by side on stored or checkpointed processed matches.
 
     A caller that will ask for all scores names the `scored_columns` that it wants beside them, and
-    the matches then go through all three models in one pass. Otherwise just one number per
-    match is checkpointed, and only the hold-out side is classified to judge the models.
+    the matches then go through all three models in one pass. Otherwise just the anomaly
+    outputs are checkpointed, and only the hold-out side is classified to judge the models.
     """
     examples = Examples.prepare(matches, features, settings)
     kept = [*(scored_columns or matches.drop("label").columns), *examples.identity]
@@ -132,8 +137,11 @@ def train(
     def isolate() -> tuple[IsolationForest, DataFrame, DataFrame | None]:
         isolation = IsolationForest.fit(rows, examples.identity, settings)
         isolated = _add_iso_raw(use_all_cores(rows, *examples.identity), isolation)
-        anomalies = None if scored_columns else materialize(isolated.select("iso_raw"))
-        return isolation, isolated, anomalies
+        if scored_columns:
+            return isolation, isolated, None
+        if examples.train_rows > SHORT_HISTORY_ROWS:
+            return isolation, isolated, _counted_anomalies(examples, isolation)
+        return isolation, isolated, materialize(isolated.select("iso_raw"))
 
     forest, regression, (isolation, isolated, anomalies), cards = side_by_side(
         matches.sparkSession,
@@ -154,5 +162,11 @@ def _classify(rows: DataFrame, forest: RandomForest, regression: Regression) ->
     return materialize(regression.add_probability(rows, "lr_proba").drop(FEATURE_ARRAY))
 
 
+def _counted_anomalies(examples: Examples, isolation: IsolationForest) -> DataFrame:
+    """One checkpointed `iso_raw` for all matches that are alike, since they take the same paths."""
+    isolated = _add_iso_raw(use_all_cores(examples.alike), isolation)
+    return materialize(isolated.selectExpr("iso_raw", f"count AS {_MATCHES}"))
+
+
 def _add_iso_raw(rows: DataFrame, isolation: IsolationForest) -> DataFrame:
     return rows.withColumn("iso_raw", -isolation.anomaly_score())

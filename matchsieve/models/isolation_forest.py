@@ -84,9 +84,14 @@ class IsolationForest:
         return anomaly_score(FEATURE_ARRAY)
 
 
-def mark_anomalies(scored: DataFrame, anomaly_score: str, contamination: float) -> DataFrame:
-    """Add `is_anomaly`, true for the `contamination` share of rows with the highest score."""
-    cut = exact_quantile(scored, anomaly_score, 1 - contamination)
+def mark_anomalies(
+    scored: DataFrame, anomaly_score: str, contamination: float, matches: str = "1"
+) -> DataFrame:
+    """Add `is_anomaly`, true for the `contamination` share of matches with the highest score.
+
+    A row stands for as many matches as the SQL expression `matches` says.
+    """
+    cut = exact_quantile(scored, anomaly_score, 1 - contamination, matches)
     return derive(scored, is_anomaly=f"{anomaly_score} > {double(cut)}")
 
 

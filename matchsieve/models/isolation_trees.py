@@ -52,33 +52,41 @@ def mean_path_lengths(
 ) -> np.ndarray:
     """Each point's path length averaged over the trees, which are the rows of the other arrays.
 
-    Most features are flags or small counts. Sorted by those, the points form runs that a tree does
-    not cut, and only the first point of each run has to descend it.
+    Most features are flags or small counts. Points that agree in those descend a tree as one run,
+    sorted by the finest feature, and part only at a node whose threshold lies inside the run.
     """
     trees, leaves = features.shape
     count, width = points.shape
     finest = np.argmax([len(np.unique(column)) for column in points[:: count // 1024 + 1].T])
     others = [column for feature, column in enumerate(points.T) if feature != finest]
-    order = np.lexsort([points[:, finest], *others])
-    points = points[order]
-    begins_group = np.ones(count, bool)
-    begins_group[1:] = np.delete(points[1:] != points[:-1], finest, axis=1).any(axis=1)
-    values, ranks = np.unique(points[:, finest], return_inverse=True)
+    # NaN goes left at every node, as the lowest number does.
+    fine = np.fmax(points[:, finest], -np.inf)
+    order = np.lexsort([fine, *others])
+    points, fine = points[order], fine[order]
+    begins_group = np.ones(count + 1, bool)
+    begins_group[1:-1] = np.delete(points[1:] != points[:-1], finest, axis=1).any(axis=1)
+    bounds = np.flatnonzero(begins_group)
+    values, ranks = np.unique(fine, return_inverse=True)
+    group_keys = begins_group[:-1].cumsum() * len(values)
+    keys = group_keys + ranks
 
     summed = np.zeros(count)
     for tree in range(trees):
-        cuts = np.union1d(thresholds[tree][features[tree] == finest], np.inf)
-        bins = np.searchsorted(cuts, values).take(ranks)
-        begins_run = begins_group.copy()
-        begins_run[1:] |= bins[1:] != bins[:-1]
-        starts = np.flatnonzero(begins_run)
-
-        firsts, offsets = points.take(starts, axis=0), np.arange(len(starts)) * width
-        tested, nodes = features[tree].astype(np.intp), np.ones(len(starts), np.intp)
+        tested, limits = features[tree].astype(np.intp), thresholds[tree]
+        fine_limits = np.where(tested == finest, limits, np.inf)
+        first_right = np.searchsorted(values, fine_limits, "right")
+        starts, ends, nodes = bounds[:-1], bounds[1:], np.ones(len(bounds) - 1, np.intp)
         for _ in range(leaves.bit_length() - 1):
-            goes_right = firsts.take(offsets + tested.take(nodes)) > thresholds[tree].take(nodes)
+            limit = fine_limits.take(nodes)
+            parted = np.flatnonzero((fine.take(starts) <= limit) & (limit < fine.take(ends - 1)))
+            cuts = np.searchsorted(keys, group_keys[starts[parted]] + first_right[nodes[parted]])
+            starts, nodes = np.append(starts, cuts), np.append(nodes, nodes[parted])
+            ends = np.append(ends, ends[parted])
+            ends[parted] = cuts
+            goes_right = points.take(starts * width + tested.take(nodes)) > limits.take(nodes)
             nodes = 2 * nodes + goes_right
-        summed += path_lengths[tree].take(nodes - leaves).repeat(np.diff(starts, append=count))
+        runs = np.argsort(starts, kind="stable")
+        summed += path_lengths[tree].take(nodes[runs] - leaves).repeat((ends - starts)[runs])
 
     means = np.empty(count)
     means[order] = summed / trees

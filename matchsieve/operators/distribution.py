@@ -55,9 +55,10 @@ def quantile(share: float) -> str:
     return f"({lower} + ({upper} - {lower}) * max({position} - floor({position})))"
 
 
-def exact_quantile(rows: DataFrame, value: str, share: float) -> float | None:
-    """One exact quantile of the non-null `value` of all rows."""
-    table = frequency_table(as_series(rows, {"all": value}))
+def exact_quantile(rows: DataFrame, value: str, share: float, weight: str = "1") -> float | None:
+    """One exact quantile of the non-null `value` of all rows, each taken `weight` times."""
+    values = as_series(rows, {"all": value}, keep=[f"{weight} AS _weight"])
+    table = frequency_table(values, "_weight")
     return summarise(table, cut=quantile(share)).first().cut
 
 
